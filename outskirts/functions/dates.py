@@ -35,6 +35,19 @@ def parse_date(column: str, layout: str) -> str:
     return f"if({fits}, try_cast(replace({column}, '/', '-') AS timestamp_ntz), NULL)"
 
 
+def fits_layout(column: str, layout: str) -> str:
+    """SQL for whether the text is a date, and one that speaks for this layout rather than against it."""
+    order = {MONTH_FIRST: f"{day_first_vote(column)} <= 0", DAY_FIRST: f"{day_first_vote(column)} >= 0"}
+    return f"({parse_date(column, layout)} IS NOT NULL AND {order.get(layout, 'true')})"
+
+
+def day_first_vote(column: str) -> str:
+    """SQL for 1 if the text starts like 25/04/2024, -1 if it starts like 04/25/2024, and otherwise 0."""
+    day, any_field, gap = "(?:1[3-9]|2[0-9]|3[01])", "[0-9][0-9]?", "[-/. ]"
+    day_first, month_first = (f"^[^0-9]*{a}{gap}{b}{gap}" for a, b in ((day, any_field), (any_field, day)))
+    return f"(int({column} RLIKE '{day_first}') - int({column} RLIKE '{month_first}'))"
+
+
 def could_be_date(column: str) -> str:
     """SQL for a cheap test that every free-form date passes, and most codes and prose fail."""
     return rf"(length({column}) BETWEEN 6 AND 64 AND {column} RLIKE r'(?U)\d[^\dA-Za-z]|[^\dA-Za-z]\d|^\d{{8}}\z')"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import array_of, by_position, free_names, name_at, text_columns
-from outskirts.functions.dates import FREE_FORMS, PARTS, could_be_date, date_part, parse_date
+from outskirts.functions.dates import DAY_FIRST, MONTH_FIRST, PARTS, could_be_date, date_part, day_first_vote, parse_date
 
 
 def as_timestamp(column: str, layout: str | None) -> str:
@@ -29,7 +29,7 @@ def expand_dates(table: DataFrame, layouts: Mapping[str, str | None]) -> DataFra
 def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str, str]:
     """The text columns in which more than ``min_share`` of all values read as dates in some notation.
 
-    Each is mapped to the reading, month first or day first, that makes more of its values real dates.
+    Each is mapped to the reading, month first or day first, that most of its unambiguous values follow.
     """
     columns = text_columns(table)
     rows, slots = by_position(table)
@@ -40,11 +40,14 @@ def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str
         .groupBy("column_no", F.expr(f"if({could_be_date('value')}, value, NULL)").alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    readable = (F.expr(f"sum(if({parse_date('value', form)} IS NULL, 0, n))") for form in FREE_FORMS)
+    tallies = counts.groupBy("column_no").agg(
+        F.expr(f"sum(if({parse_date('value', MONTH_FIRST)} IS NULL, 0, n)) / sum(n)"),
+        F.expr(f"sum(n * {day_first_vote('value')})"),
+    )
     return {
-        columns[column_no]: FREE_FORMS[n_dates.index(max(n_dates))]
-        for column_no, n_values, *n_dates in sorted(counts.groupBy("column_no").agg(F.sum("n"), *readable).collect())
-        if max(n_dates) > min_share * n_values
+        columns[column_no]: DAY_FIRST if votes > 0 else MONTH_FIRST
+        for column_no, share, votes in sorted(tallies.collect())
+        if share > min_share
     }
 
 

@@ -81,7 +81,7 @@ class Forest:
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str]) -> Forest:
-        """Read a node table. A node without a feature or a threshold is a leaf."""
+        """Read a node table. A node without a feature or a threshold is a leaf, and any nodes below it are ignored."""
         columns = ["tree_id", "node_no", "feature", "threshold", "n_samples"]
         table = nodes.select(*columns).limit(MAX_TREES * NODE_SLOTS).toArrow()
         tree_ids, tree = np.unique(table["tree_id"].to_numpy(), return_inverse=True)
@@ -98,10 +98,11 @@ class Forest:
         trees.feature[tree, node] = np.where(is_split, feature, -1)
         trees.threshold[tree, node] = table["threshold"].fill_null(0.0).to_numpy()
         trees.size[tree, node] = table["n_samples"].to_numpy()
-        has_parent = np.repeat(trees.feature >= 0, 2, axis=1)
-        has_parent[:, 1] = True
-        if has_parent[:, NODE_SLOTS:].any() or (has_parent[:, :NODE_SLOTS] != (trees.size > 0)).any():
-            raise InputError("every tree needs a root, and every split exactly two children")
+        for node_no in range(2, NODE_SLOTS):
+            below_leaf = trees.feature[:, node_no // 2] < 0
+            trees.feature[below_leaf, node_no], trees.size[below_leaf, node_no] = -1, 0
+        if ((trees.size > 0).sum(1) != 2 * (trees.feature >= 0).sum(1) + 1).any():
+            raise InputError("every tree needs a root, and every split two children")
         return cls(list(features), trees)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outskirts.functions.columns import by_position, is_floating, number, stack
-from outskirts.functions.dates import FREE_FORMS, LAYOUTS, parse_date
+from outskirts.functions.dates import FREE_FORMS, LAYOUTS, fits_layout, parse_date
 from outskirts.operators import partitioning
 from outskirts.operators.quantiles import MEDIAN, approx_quantile
 from outskirts.settings import DEFAULTS, Settings
@@ -60,7 +60,7 @@ def detect_date_layouts(
 ) -> dict[str, str]:
     """The date layout of each text column whose first non-null values, in ``key`` order, share one."""
     layouts = LAYOUTS + (FREE_FORMS if settings.free_form_dates else ())
-    fitting = " + ".join(f"if({parse_date('v', layout)} IS NULL, 0, {1 << k})" for k, layout in enumerate(layouts))
+    fitting = " + ".join(f"if({fits_layout('v', layout)}, {1 << k}, 0)" for k, layout in enumerate(layouts))
     found = {}
     for column, sample in _leading_values(table, columns, key, n_rows, settings.date_sample, fitting).items():
         n_fitting = [sum(bits >> k & 1 for bits in sample) for k in range(len(layouts))]

@@ -74,7 +74,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_00
         .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
         .load(uri)
     )
-    name = F.expr("concat('/', url_decode(replace(substring_index(path, '/', -1), '+', '%2B')))")
+    name = F.expr("concat('/', substring_index(path, '/', -1))")
     return arrivals.select(
         F.concat(F.lit(posixpath.basename(uri)), name).alias("file_path"),
         F.col("length").alias("n_bytes"),

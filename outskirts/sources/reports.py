@@ -17,6 +17,7 @@ from outskirts.session import session_config
 
 BYTE_ORDER_MARK = "\ufeff"
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_NESTED = (T.ArrayType, T.MapType, T.StructType)
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -55,14 +56,15 @@ def _field(column: str, data_type: T.DataType) -> str:
         return f"if(isnan({column}), NULL, {column})"
     if isinstance(data_type, T.StringType):
         return f"nullif({column}, '')"
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+    if isinstance(data_type, _NESTED):
         return f"to_json({column})"
     return column
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report back with the types it was written from. Empty fields are null."""
-    by_slot = T.StructType([T.StructField(slot(k), field.dataType) for k, field in enumerate(schema)])
+    """Read a report back with the types it was written from. Empty fields are null, and nested values stay JSON."""
+    types = [T.StringType() if isinstance(field.dataType, _NESTED) else field.dataType for field in schema]
+    by_slot = T.StructType([T.StructField(slot(position), data_type) for position, data_type in enumerate(types)])
     reader = spark.read.schema(by_slot).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(path).toDF(*schema.names)
 
