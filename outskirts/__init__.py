@@ -4,5 +4,31 @@ import sys
 
 from pyspark import cloudpickle
 
+from outskirts.errors import InputError, UnfinishedRunError
+from outskirts.operators.forest import Forest
+from outskirts.operators.preparation import Preparation, prepare_features
+from outskirts.plans.job import AnomalyJob, detect_anomalies, read_report
+from outskirts.plans.model import AnomalyModel, ImportedForest, fit_model
+from outskirts.session import build_session
+from outskirts.settings import Settings
+from outskirts.sources.csv_files import CsvFiles
+
+__all__ = [
+    "AnomalyJob",
+    "AnomalyModel",
+    "CsvFiles",
+    "Forest",
+    "ImportedForest",
+    "InputError",
+    "Preparation",
+    "Settings",
+    "UnfinishedRunError",
+    "build_session",
+    "detect_anomalies",
+    "fit_model",
+    "prepare_features",
+    "read_report",
+]
+
 # Tasks carry the few functions they call, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

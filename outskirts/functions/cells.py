@@ -15,7 +15,6 @@ _PATTERNS = {
     "float": r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z",
     "boolean": r"^(?i:true|false)\z",
 }
-INFERRED_TYPES = tuple(_PATTERNS)
 
 
 def without_null_tokens(cell: str) -> str:
@@ -28,3 +27,16 @@ def typed(cell: str, cell_type: str) -> str:
     if cell_type == "string":
         return cell
     return f"if({cell} RLIKE r'{_PATTERNS[cell_type]}', try_cast({cell} AS {SQL_TYPES[cell_type]}), NULL)"
+
+
+def narrowest_type(cell: str) -> str:
+    """SQL for the name of the first type that the cell fits."""
+    cases = " ".join(f"WHEN {typed(cell, cell_type)} IS NOT NULL THEN '{cell_type}'" for cell_type in _PATTERNS)
+    return f"CASE {cases} ELSE 'string' END"
+
+
+def common_type(cell_types: set[str]) -> str:
+    """The type of a column whose cells have these narrowest types. A column without values is float."""
+    if len(cell_types) == 1:
+        return next(iter(cell_types))
+    return "float" if cell_types <= {"integer", "float"} else "string"

@@ -21,8 +21,11 @@ _POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(MAX_DEPTH // 2)
 _POINTS, _WEIGHTS = (_POINTS + 1) / 2, _WEIGHTS / 2
 _STEPS = np.arange(MAX_DEPTH)
 _STEP_BITS = (1 << _STEPS).astype(np.uint8)
-_ANSWERS = np.arange(2**MAX_DEPTH, dtype=np.uint8)
-_BLOCK_ROWS = 128
+_N_ANSWERS = 2**MAX_DEPTH
+# For each set of failed features, given as a byte, o[j] of all eight.
+_PASSES = ((np.arange(_N_ANSWERS)[:, None] & _STEP_BITS) == 0).astype(float)
+# Work is done in blocks that stay in the processor's cache. Leaves down to the shallow depth share one.
+_BLOCK_ROWS, _BLOCK_ANSWERS, _SHALLOW_DEPTH = 128, 2048, 6
 # Tables hold whole multiples of this unit. Their sums are then exact in any order, which gives equal
 # rows equal values wherever they stand in a batch.
 _UNIT = 2.0**-44
@@ -44,7 +47,7 @@ def shapley_values(trees: Trees, rows: np.ndarray) -> np.ndarray:
         if not len(splits) or not n_rows:
             continue
         paths, table = _contribution_table(feature, size, splits)
-        goes_right = np.stack([columns[f] > cut for f, cut in zip(feature[splits], threshold[splits])])
+        goes_right = np.array([columns[f] > cut for f, cut in zip(feature[splits], threshold[splits].tolist())])
         answers = np.zeros((len(paths), n_rows), np.uint8)
         for split_no in np.searchsorted(splits, paths.T[::-1]):
             answers += answers
@@ -53,7 +56,7 @@ def shapley_values(trees: Trees, rows: np.ndarray) -> np.ndarray:
         # In a wide table a tree touches few of the features, and only those are worth adding to.
         touched = np.unique(feature[splits]) if n_features > 2 * len(splits) else slice(None)
         owner = (feature[paths].reshape(-1, 1) == np.arange(n_features)[touched]).astype(float)
-        first_entry = np.arange(len(paths)) * len(_ANSWERS)
+        first_entry = np.arange(len(paths)) * _N_ANSWERS
         for start in range(0, n_rows, _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
             entries = table.take(answers[:, block].T + first_entry, axis=0)
@@ -70,37 +73,52 @@ def _ancestors(nodes: np.ndarray, depths: np.ndarray) -> np.ndarray:
 def _contribution_table(feature: np.ndarray, size: np.ndarray, splits: np.ndarray):
     """The longest chains of splits in a tree, and what each step adds for every answer to a chain.
 
-    A leaf's splits are the start of some longest chain, so its contributions join that chain's.
+    A leaf's splits are the start of some longest chain, so its contributions join that chain's. A leaf
+    at depth k sees only the first k answers, so the table starts small and doubles with every level.
     """
     paths = _ancestors(splits[(feature[2 * splits] < 0) & (feature[2 * splits + 1] < 0)], _STEPS)
     path_through = np.zeros(NODE_SLOTS, int)
     path_through[paths] = np.arange(len(paths))[:, None]
     leaves = np.flatnonzero((feature < 0) & (size > 0))
-    joins = (np.arange(len(paths))[:, None] == path_through[leaves // 2]) / _UNIT
-    table = joins @ _leaf_contributions(feature, size, leaves).reshape(len(leaves), -1)
-    return paths, np.rint(table).reshape(len(paths), MAX_DEPTH, -1).transpose(0, 2, 1).reshape(-1, MAX_DEPTH)
-
-
-def _leaf_contributions(feature: np.ndarray, size: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """The formula above by (leaf, step, answer). A feature is credited at its first step on the path."""
+    failures, log_odds, gains, loss = _leaf_terms(feature, size, leaves)
+
+    table, start = np.zeros((len(paths), 1, MAX_DEPTH)), 0
+    for depth in range(_SHALLOW_DEPTH, MAX_DEPTH + 1):
+        table = np.concatenate([table] * (2**depth // table.shape[1]), axis=1)
+        stop = np.searchsorted(leaves, 2 ** (depth + 1))
+        for first in range(start, stop, _BLOCK_ANSWERS >> depth):
+            some = slice(first, min(first + (_BLOCK_ANSWERS >> depth), stop))
+            passes = _PASSES.take(failures[some, : 2**depth], axis=0)
+            products = np.exp(passes @ log_odds[some])
+            passes *= products @ gains[some]
+            passes -= products @ loss[some]
+            for path_no, contributions in zip(path_through[leaves[some] // 2].tolist(), passes):
+                table[path_no] += contributions
+        start = stop
+    return paths, np.rint(table, out=table).reshape(-1, MAX_DEPTH)
+
+
+def _leaf_terms(feature: np.ndarray, size: np.ndarray, leaves: np.ndarray):
+    """The parts of the formula that do not depend on the row. A feature is credited at its first step.
+
+    Per leaf, these are: the features that each answer fails; by how much passing a feature raises the
+    product at each quadrature point, as a logarithm; and the weights that turn the products into the
+    gain of a passed feature and the loss of every feature.
+    """
     children = _ancestors(leaves, _STEPS + 1)
     parents = children // 2
-    on_path = children > 0
-    same = (feature[parents][:, :, None] == feature[parents][:, None, :]) & on_path[:, None, :]
+    same = (feature[parents][:, :, None] == feature[parents][:, None, :]) & (children > 0)[:, None, :]
     same &= (same.argmax(2) == _STEPS)[:, :, None]
 
     shares = size[children] / np.maximum(size[parents], 1)
     z = np.where(same, shares[:, None, :], 1.0).prod(2)[:, :, None]
-    route = (children % 2).astype(np.uint8) @ _STEP_BITS
-    passes = ((_ANSWERS ^ route[:, None])[:, None, :] & (same @ _STEP_BITS)[:, :, None]) == 0
+    failures = np.zeros((1, len(leaves)), np.uint8)
+    for feature_bit, turns_right in zip((_STEP_BITS @ same).T, (children % 2 == 1).T):
+        failures = np.concatenate([failures | feature_bit * turns_right, failures | feature_bit * ~turns_right])
 
     if_passed, if_failed = z + _POINTS * (1 - z), z * (1 - _POINTS)
     lengths = NODE_DEPTH[leaves] + average_path_length(size[leaves])
-    weights = (lengths[:, None] * _WEIGHTS * if_failed.prod(1))[:, None, :]
-    passes = passes.astype(float)
-    products = np.exp(np.log(if_passed / if_failed).transpose(0, 2, 1) @ passes)
-    loss = weights / (1 - _POINTS)
-    contributions = (weights * (1 - z) / if_passed + loss) @ products
-    contributions *= passes
-    contributions -= loss @ products
-    return contributions
+    weights = (lengths[:, None] / _UNIT * _WEIGHTS * if_failed.prod(1))[:, None, :]
+    loss = np.repeat(weights / (1 - _POINTS), MAX_DEPTH, axis=1)
+    gains = weights * (1 - z) / if_passed + loss
+    return failures.T, np.log(if_passed / if_failed), gains.mT.copy(), loss.mT.copy()

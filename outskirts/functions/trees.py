@@ -55,7 +55,9 @@ def draw_samples(pool_size: int, n_rows: int, n_trees: int, rng: np.random.Gener
     Every tree draws row numbers from the whole table, and each distinct number is then assigned
     a random pool row. Trees therefore overlap exactly as if each had sampled the table itself.
     """
-    drawn = np.stack([rng.choice(n_rows, min(ROWS_PER_TREE, n_rows), replace=False) for _ in range(n_trees)])
+    if n_rows <= ROWS_PER_TREE:
+        return np.tile(np.arange(n_rows), (n_trees, 1))
+    drawn = np.stack([rng.choice(n_rows, ROWS_PER_TREE, replace=False) for _ in range(n_trees)])
     distinct, slots = np.unique(drawn, return_inverse=True)
     return rng.choice(pool_size, len(distinct), replace=False)[slots].reshape(drawn.shape)
 
@@ -85,8 +87,8 @@ def grow_trees(
         _choose_splits(trees, cells, first_cell[moving], node[moving], allowed, rng)
         moving = moving[feature[node[moving]] >= 0]
         parent = node[moving]
-        child = parent + parent % NODE_SLOTS + (cells[first_cell[moving] + feature[parent]] > threshold[parent])
-        node[moving] = child
+        goes_right = cells[first_cell[moving] + feature[parent]] > threshold[parent]
+        node[moving] = child = parent + (parent & (NODE_SLOTS - 1)) + goes_right
         size += np.bincount(child, minlength=len(size)).astype(np.int32)
     return trees, (node % NODE_SLOTS).reshape(samples.shape)
 

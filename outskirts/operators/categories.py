@@ -5,6 +5,7 @@ A column may have as many values as the table has rows, so counts and codes stay
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts import storage
-from outskirts.functions.columns import array_of, by_position, stack, text_columns
+from outskirts.functions.columns import array_of, by_position, double, stack, text_columns
 from outskirts.operators.partitioning import join_lookup, totals_before
 from outskirts.settings import DEFAULTS
 
@@ -21,6 +22,8 @@ LABEL, FREQUENCY = "label", "frequency"
 NULL_LABEL = "nan"
 # What a hash table needs for one entry, beyond its text.
 _ENTRY_BYTES = 64
+# Codes up to this size, some thirty entries, are written into the plan instead of being joined.
+INLINE_BYTES = 2048
 
 
 def as_category(column: str) -> str:
@@ -49,6 +52,7 @@ class CategoryStats:
     n_values: int = 0
     n_distinct: int = 0
     n_bytes: int = 0
+    n_repeated_bytes: int = 0
     squares: float = 0.0
     cubes: float = 0.0
 
@@ -73,6 +77,7 @@ def category_stats(counts: DataFrame, columns: Sequence[str]) -> dict[str, Categ
         "sum(n_values)",
         "count_if(n_values > 0)",
         f"sum(octet_length(category) + {_ENTRY_BYTES}L)",
+        f"sum(if(n_values > 1, octet_length(category) + {_ENTRY_BYTES}L, 0))",
         "sum(double(n_values) * n_values)",
         "sum(double(n_values) * n_values * n_values)",
     )
@@ -104,7 +109,7 @@ def approx_cardinality(table: DataFrame, label_limit: float = DEFAULTS.label_lim
 class CodedColumn:
     column_no: int
     encoder: str
-    n_bytes: int
+    stats: CategoryStats
 
 
 @dataclass(frozen=True)
@@ -122,21 +127,46 @@ class Codebook:
         An unseen label gives null. An unseen or null frequency value gives 0. With ``fitted_rows`` the
         stored counts tell which values are hot; other rows are counted if a join has to shuffle them.
         """
-        joined, codes, lookup_bytes = rows, {}, 0
-        for name in sorted(slots, key=lambda name: self.columns[name].n_bytes):
-            column, category = self.columns[name], F.expr(as_category(slots[name]))
-            code = f"_code{column.column_no}"
-            entries = self.entries.where(f"column_no = {column.column_no}")
+        found, lookups = self._inlined(slots), []
+        for name in slots.keys() - found.keys():
+            column = self.columns[name]
+            entries, n_bytes = self.entries.where(f"column_no = {column.column_no}"), column.stats.n_bytes
+            found[name] = f"_code{column.column_no}"
+            if fitted_rows and column.encoder == FREQUENCY:
+                # Most values of such a column occur once. They share one code, and need not be joined.
+                once = double(1 / max(column.stats.n_values, 1))
+                entries, n_bytes = entries.where(f"code > {once}"), column.stats.n_repeated_bytes
+                found[name] = f"coalesce({found[name]}, {once})"
+            lookups.append((n_bytes, column.column_no, slots[name], entries))
+
+        joined, total_bytes = rows, 0
+        for n_bytes, column_no, source, entries in sorted(lookups):
+            category = F.expr(as_category(source)).alias("_category")
             if fitted_rows:
                 key_counts = entries.selectExpr("category AS _category", "n_rows")
             else:
-                key_counts = rows.groupBy(category.alias("_category")).agg(F.expr("count(*) AS n_rows"))
+                key_counts = rows.groupBy(category).agg(F.expr("count(*) AS n_rows"))
             # All broadcasts of a stage are in memory together, so their sizes are checked as a sum.
-            lookup_bytes += column.n_bytes
-            lookup = entries.selectExpr("category AS _category", f"code AS {code}")
-            joined = join_lookup(joined.withColumn("_category", category), lookup, "_category", lookup_bytes, key_counts)
-            codes[name] = code if column.encoder == LABEL else f"if({slots[name]} IS NULL, 0D, coalesce({code}, 0D))"
-        return joined, codes
+            total_bytes += n_bytes
+            lookup = entries.selectExpr("category AS _category", f"code AS _code{column_no}")
+            joined = join_lookup(joined.withColumn("_category", category), lookup, "_category", total_bytes, key_counts)
+
+        for name, code in found.items():
+            if self.columns[name].encoder == FREQUENCY:
+                found[name] = f"if({slots[name]} IS NULL, 0D, coalesce({code}, 0D))"
+        return joined, found
+
+    def _inlined(self, slots: Mapping[str, str]) -> dict[str, str]:
+        """SQL map lookups for the columns with few categories. The text is in hex, which needs no escaping."""
+        few = self.only([name for name in slots if 0 < self.columns[name].stats.n_bytes <= INLINE_BYTES])
+        pairs = defaultdict(list)
+        if few.columns:
+            for column_no, text, code in few.entries.selectExpr("column_no", "hex(category)", "code").collect():
+                pairs[column_no].append(f"string(X'{text}'), {double(code)}")
+        return {
+            name: f"map({', '.join(sorted(pairs[column.column_no]))})[{as_category(slots[name])}]"
+            for name, column in few.columns.items()
+        }
 
     def only(self, names: Sequence[str]) -> Codebook:
         columns = {name: column for name, column in self.columns.items() if name in names}
@@ -154,7 +184,11 @@ class Codebook:
     def load(cls, spark: SparkSession, path: str, description: dict) -> Codebook:
         if not description:
             return NO_CODES
-        return cls({name: CodedColumn(**column) for name, column in description.items()}, storage.load_table(spark, path))
+        columns = {
+            name: CodedColumn(column["column_no"], column["encoder"], CategoryStats(**column["stats"]))
+            for name, column in description.items()
+        }
+        return cls(columns, storage.load_table(spark, path))
 
 
 NO_CODES = Codebook({}, None)
@@ -177,7 +211,7 @@ class CategoryCounts:
     def codebook(self, encoders: Mapping[str, str]) -> Codebook:
         """Labels are ranks in code point order, from 0. Frequencies are shares of the non-null values."""
         columns = {
-            name: CodedColumn(column_no, encoders[name], stats.n_bytes)
+            name: CodedColumn(column_no, encoders[name], stats)
             for column_no, (name, stats) in enumerate(self.stats.items())
             if name in encoders
         }

@@ -67,11 +67,11 @@ def learn_cutoff(scored: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
     spark = scored.sparkSession
     flag_all = small_table(spark, [(0.0, 0, 0)], f"{SCORE} double, n_faults bigint, n_sound bigint")
     candidates = materialize(_per_score(with_verdicts(scored.select(key, SCORE), verdicts, key)).union(flag_all))
-    n_candidates, n_faults, n_sound = candidates.selectExpr("count(*)", "sum(n_faults)", "sum(n_sound)").collect()[0]
+    n_faults, n_sound = candidates.selectExpr("sum(n_faults)", "sum(n_sound)").collect()[0]
     if not n_faults:
         return small_table(spark, [], "cutoff double, f1 double, contamination double")
 
-    ranked = totals_before(candidates, [SCORE], {"faults_below": "n_faults", "sound_below": "n_sound"}, n_rows=n_candidates)
+    ranked = totals_before(candidates, [SCORE], {"faults_below": "n_faults", "sound_below": "n_sound"})
     f1, cutoff = (
         ranked.selectExpr(SCORE, f"{n_faults} - faults_below - n_faults AS hits", f"{n_sound} - sound_below - n_sound AS false_alarms")
         .selectExpr(f"max(struct(2 * hits / (hits + false_alarms + {n_faults}), {SCORE}))")

@@ -6,6 +6,7 @@ A negative value means that the feature shortened the row's path, which pushes i
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ EXPLANATION = {SHAP: "array<double>", "top_feature_no": "int", "top_feature": "s
 # Values closer than this differ only by their last bits, and count as tied.
 _TIE = 1e-11
 _FIRST_SAMPLE = 4_000
+_GATHERED_ROWS, _GATHERED_CELLS, _GATHERED_BATCHES = 30_000, 4_000_000, 100
 
 
 def shap_array(forest: Forest, features: Column | str = FEATURES) -> Column:
@@ -31,14 +33,30 @@ def shap_array(forest: Forest, features: Column | str = FEATURES) -> Column:
     trees, width = forest.trees, len(forest.features)
 
     @F.arrow_udf("array<double>")
-    def shapley(vectors: pa.Array) -> pa.Array:
-        values = shapley_values(trees, to_matrix(vectors, width))
-        ends = np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False)) * width
-        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values.reshape(-1), mask=vectors.is_null())
+    def shapley(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for gathered in _gather(batches, min(_GATHERED_ROWS, _GATHERED_CELLS // width)):
+            values = shapley_values(trees, to_matrix(pa.chunked_array(gathered), width)).reshape(-1)
+            for vectors in gathered:
+                offsets = np.append(0, np.cumsum(np.asarray(vectors.is_valid())) * width).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, values[: offsets[-1]], mask=vectors.is_null())
+                values = values[offsets[-1] :]
 
     return shapley(features)
 
 
+def _gather(batches: Iterator[pa.Array], n_rows: int) -> Iterator[list[pa.Array]]:
+    """Group batches until they hold enough rows to explain to pay for tabulating the trees."""
+    gathered, n_present = [], 0
+    for vectors in batches:
+        gathered.append(vectors)
+        n_present += len(vectors) - vectors.null_count
+        if n_present >= n_rows or len(gathered) == _GATHERED_BATCHES:
+            yield gathered
+            gathered, n_present = [], 0
+    if gathered:
+        yield gathered
+
+
 def explain(rows: DataFrame, forest: Forest, where: Column | None = None) -> DataFrame:
     """Add the Shapley values and the feature with the largest absolute one; ties go to the first feature.
 

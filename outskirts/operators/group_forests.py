@@ -52,6 +52,7 @@ def score_by_previous_week(rows: DataFrame, key: str, time: str, width: int, set
     weekly = rows.select(F.col(key).alias("row_key"), FEATURES, F.date_sub(F.col(time).cast("date"), F.weekday(time)).alias("week"))
     # Every row helps to fit its own week's model, and is judged by the one before.
     members = weekly.selectExpr("row_key", FEATURES, "stack(2, week, true, date_sub(week, 7), false) AS (model, fits)")
+    members = members.where("model IS NOT NULL OR NOT fits")
     return _fit_and_score(members, width, settings).where("NOT fits").select(
         F.col("row_key").alias(key),
         F.date_add("model", 7).alias("week_start"),

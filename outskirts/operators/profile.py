@@ -16,6 +16,8 @@ from outskirts.operators import partitioning
 from outskirts.operators.quantiles import MEDIAN, approx_quantile
 from outskirts.settings import DEFAULTS, Settings
 
+_COLUMNS_PER_TOP_K = 50
+
 
 @dataclass(frozen=True)
 class ColumnProfile:
@@ -80,7 +82,7 @@ def _leading_values(
     rows, slots = by_position(table)
     samples: dict[str, list] = {}
     for attempt in count():
-        pending = [column for column in columns if column not in samples]
+        pending = [column for column in columns if column not in samples][:_COLUMNS_PER_TOP_K]
         if not pending:
             return samples
         n_head = n_values * max(len(pending), 4)

@@ -7,7 +7,7 @@ linearly interpolated answer with bounded memory.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import count
@@ -23,8 +23,6 @@ MEDIAN = Fraction(1, 2)
 # A pass brings back about this many values at most, shared among its searches.
 VALUES_PER_PASS = 4_000_000
 MIN_SAMPLE = 5_000
-# Spark sorts its input once an aggregate that collects lists has 128 groups.
-_SEARCHES_PER_PASS = 120
 
 
 def interpolate(lower: float, upper: float, position: Fraction) -> float:
@@ -54,32 +52,36 @@ class _Search:
     done: bool = False
     result: float | None = None
 
-    def advance(self, n: int, below_low: int, to_low: int, below_high: int, to_high: int, sample: np.ndarray) -> None:
+    def advance(self, n: int, values: np.ndarray, counts: np.ndarray, is_sampled: bool) -> None:
+        """Take in a pass's ascending histogram of ``n`` values, of which those inside may be only a sample."""
         position = self.share * (n - 1)
-        ranks = math.floor(position), math.ceil(position)
-        n_inside = max(below_high - to_low, 0)
+        ranks = (math.floor(position), math.ceil(position)) if n else ()
+        inside = (self.low < values) & (values < self.high)
+        n_inside, first_inside = n - counts[~inside].sum(), counts[values <= self.low].sum()
+        n_sampled = counts[inside].sum()
+        ends = np.cumsum(counts) + (values >= self.high) * (n_inside - n_sampled)
+
         for rank in ranks:
-            if below_low <= rank < to_low:
-                self.by_rank[rank] = self.low
-            elif below_high <= rank < to_high:
-                self.by_rank[rank] = self.high
-            elif to_low <= rank < below_high and len(sample) == n_inside:
-                self.by_rank[rank] = sample[rank - to_low]
-
-        rank = next((rank for rank in ranks if rank not in self.by_rank), None)
-        if rank is None:
-            self.done, self.result = True, interpolate(self.by_rank[ranks[0]], self.by_rank[ranks[1]], position)
-        elif rank < below_low:
-            self.low, self.high, self.n_inside = -math.inf, self.low, below_low
-        elif rank >= to_high:
-            self.low, self.high, self.n_inside = self.high, math.inf, n - to_high
-        else:
-            # Five standard deviations of a sample rank on either side.
-            centre, margin = (rank - to_low) / n_inside * len(sample), 2.5 * math.sqrt(len(sample)) + 1
-            first, last = math.floor(centre - margin), math.ceil(centre + margin)
-            self.low = sample[first] if first >= 0 else self.low
-            self.high = sample[last] if last < len(sample) else self.high
-            self.n_inside = n_inside * min(1, (last - first) / max(len(sample), 1))
+            if rank in self.by_rank:
+                continue
+            if is_sampled and first_inside <= rank < first_inside + n_inside:
+                self._close_in(np.repeat(values[inside], counts[inside]), (rank - first_inside) / n_inside, n_inside)
+                return
+            bin_no = np.searchsorted(ends, rank, "right")
+            if not self.low <= values[bin_no] <= self.high:
+                self.low, self.high = (-math.inf, self.low) if values[bin_no] < self.low else (self.high, math.inf)
+                self.n_inside = counts[bin_no]
+                return
+            self.by_rank[rank] = values[bin_no]
+        self.done, self.result = True, interpolate(*map(self.by_rank.get, ranks), position) if n else None
+
+    def _close_in(self, sample: np.ndarray, share: float, n_inside: int) -> None:
+        """Shrink the interval to five standard deviations around the rank's expected place in the sample."""
+        centre, margin = share * len(sample), 2.5 * math.sqrt(len(sample)) + 1
+        first, last = math.floor(centre - margin), math.ceil(centre + margin)
+        self.low = sample[first] if first >= 0 else self.low
+        self.high = sample[last] if last < len(sample) else self.high
+        self.n_inside = n_inside * min(1, (last - first) / max(len(sample), 1))
 
 
 def exact_quantiles(rows: DataFrame, wanted: Sequence[tuple[str, Fraction]], n_rows: int) -> list[float | None]:
@@ -87,43 +89,36 @@ def exact_quantiles(rows: DataFrame, wanted: Sequence[tuple[str, Fraction]], n_r
 
     This is selection by sampling (Floyd and Rivest, 1975). Each pass counts the values around an interval
     and samples those inside; the sample narrows the interval until it can be fetched in full. The counts
-    are exact, so chance affects only the number of passes. No rows are sorted or shuffled.
+    are exact, as ``n_rows`` must be, so chance affects only the number of passes. The table is not sorted.
     """
     searches = [_Search(value, share, n_rows) for value, share in wanted]
     for pass_no in count():
-        running = [search for search in searches if not search.done][:_SEARCHES_PER_PASS]
+        running = [search for search in searches if not search.done][: VALUES_PER_PASS // (2 * MIN_SAMPLE)]
         if not running:
             return [search.result for search in searches]
-        sample_size = min(max(MIN_SAMPLE, 3 * n_rows ** (2 / 3)), VALUES_PER_PASS / 2 / len(running))
-        _narrow(rows, running, sample_size, seed=pass_no)
-
-
-def _narrow(rows: DataFrame, searches: list[_Search], sample_size: float, seed: int) -> None:
-    rates = [1 if s.n_inside <= 2 * sample_size else sample_size / s.n_inside for s in searches]
-    probes = (
+        sample_size = min(max(MIN_SAMPLE, 2 * n_rows ** (2 / 3)), VALUES_PER_PASS / 2 / len(running))
+        rates = [1 if search.n_inside <= 2 * sample_size else sample_size / search.n_inside for search in running]
+        for search, rate, (values, counts) in zip(running, rates, _histograms(rows, running, rates, pass_no)):
+            is_value = ~np.isnan(values)
+            search.advance(n_rows - int(counts[~is_value].sum()), values[is_value], counts[is_value], rate < 1)
+
+
+def _histograms(rows: DataFrame, searches: list[_Search], rates: list[float], seed: int) -> Iterator[tuple]:
+    """Per search, the ascending values and their counts. Those beyond the interval are lumped at infinity."""
+    low, high = (f"{doubles(bounds)}[search]" for bounds in zip(*((s.low, s.high) for s in searches)))
+    lumped = "CASE WHEN x < low THEN double('-inf') WHEN x > high THEN double('inf') ELSE x END"
+    bins = (
         rows.selectExpr(f"posexplode(array({', '.join(number(s.value) for s in searches)})) AS (search, x)")
-        .where("x IS NOT NULL")
-        .selectExpr(
-            "search",
-            "x",
-            f"{doubles(s.low for s in searches)}[search] AS low",
-            f"{doubles(s.high for s in searches)}[search] AS high",
-            f"rand({seed}) < {doubles(rates)}[search] AS drawn",
-        )
-        .groupBy("search")
-        .agg(
-            F.expr("array(count(*), count_if(x < low), count_if(x <= low), count_if(x < high), count_if(x <= high))"),
-            F.expr("collect_list(x) FILTER (WHERE drawn AND low < x AND x < high)"),
-        )
+        .selectExpr("search", "x", f"{low} AS low", f"{high} AS high")
+        .where(f"if(low < x AND x < high, rand({seed}) < {doubles(rates)}[search], true)")
+        .groupBy("search", F.expr(lumped))
+        .count()
         .toArrow()
     )
-    found = {search.as_py(): (counts, sample) for search, counts, sample in zip(*probes.columns)}
-    for search_no, search in enumerate(searches):
-        if search_no in found:
-            counts, sample = found[search_no]
-            search.advance(*counts.as_py(), np.sort(sample.values.to_numpy()))
-        else:
-            search.done = True
+    search, values, counts = (column.to_numpy() for column in bins.columns)
+    order = np.lexsort((values, search))
+    for own in np.split(order, np.searchsorted(search[order], np.arange(1, len(searches)))):
+        yield values[own], counts[own]
 
 
 def group_quantiles(rows: DataFrame, group: str, value: str, size: str, share: Fraction) -> DataFrame:

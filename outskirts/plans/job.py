@@ -110,7 +110,18 @@ class AnomalyJob:
         self.model_dir = storage.join(self.work_dir, "model")
 
     @cached_property
-    def _fitted(self) -> tuple[Prepared, Forest]:
+    def _scored(self) -> DataFrame:
+        path = storage.join(self.work_dir, "scores")
+        with suppress(FileNotFoundError):
+            return storage.load_table(self.spark, path)
+        with storage.scratch_scope():
+            prepared, forest = self._fit()
+            rows = spread(self._by_slot(prepared))
+            if not self.key:
+                rows = rows.withColumn(self._slots[self._row_key], F.monotonically_increasing_id())
+            return storage.save_table(rows.withColumn(SCORE, forest.score()), path)
+
+    def _fit(self) -> tuple[Prepared, Forest]:
         with suppress(FileNotFoundError):
             preparation, forest = load_detector(self.spark, self.model_dir)
             return preparation.transform(self.table, self.table.columns), forest
@@ -120,25 +131,15 @@ class AnomalyJob:
         save_detector(self.spark, prepared.preparation, forest, self.model_dir)
         return prepared, forest
 
-    @cached_property
-    def _scored(self) -> DataFrame:
-        path = storage.join(self.work_dir, "scores")
-        with suppress(FileNotFoundError):
-            return storage.load_table(self.spark, path)
-        prepared, forest = self._fitted
-        rows = spread(self._by_slot(prepared))
-        if not self.key:
-            rows = rows.withColumn(self._slots[self._row_key], F.monotonically_increasing_id())
-        return storage.save_table(rows.withColumn(SCORE, forest.score()), path)
-
     @cached_property
     def model(self) -> AnomalyModel:
         """The fitted model. It is saved at ``model_dir``, from where it can score new rows."""
         with suppress(FileNotFoundError):
             return AnomalyModel.load(self.spark, self.model_dir)
-        prepared, forest = self._fitted
-        cutoff = flag_anomalies(self._scored, self.settings.contamination, prepared.moments.n).cutoff
-        model = AnomalyModel(prepared.preparation, forest, cutoff, principal_axes(prepared.moments))
+        scored = self._scored
+        preparation, forest = load_detector(self.spark, self.model_dir)
+        cutoff = flag_anomalies(scored, self.settings.contamination, preparation.moments.n).cutoff
+        model = AnomalyModel(preparation, forest, cutoff, principal_axes(preparation.moments))
         model.seal(self.spark, self.model_dir)
         return model
 

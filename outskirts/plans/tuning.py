@@ -52,7 +52,7 @@ def grow_until_stable(
 
     Every row keeps its summed path length, so a round runs only the trees that it adds.
     """
-    n_rows, forest, trials = prepared.moments.n, None, []
+    n_rows, forest, scored, trials = prepared.moments.n, None, None, []
     rows = spread(prepared.rows).selectExpr("*", "0D AS length_sum", f"int(NULL) AS {FLAG}")
     for round_no in count(1):
         n_before = forest.n_trees if forest else 0
@@ -62,7 +62,7 @@ def grow_until_stable(
 
         length_sum = F.col("length_sum") + added.path_length() * added.n_trees
         summed = rows.select(*prepared.carry, FEATURES, length_sum.alias("length_sum"), F.col(FLAG).alias("was_anomaly"))
-        scored = storage.materialize(summed.withColumn(SCORE, forest.score_of(F.col("length_sum") / n_trees)))
+        scored = _supersede(scored, summed.withColumn(SCORE, forest.score_of(F.col("length_sum") / n_trees)))
         flagged = flag_anomalies(scored, settings.contamination, n_rows)
         rows = flagged.rows
         n_flagged, n_changed = rows.selectExpr(f"sum({FLAG})", f"sum(abs({FLAG} - was_anomaly))").collect()[0]
@@ -82,10 +82,10 @@ def refit_trimmed(
     row) and ``n_rounds``.
     """
     n_rows = n_fit_rows = prepared.moments.n
-    rows = prepared.rows.selectExpr("*", "true AS in_fit")
+    rows, scored = prepared.rows.selectExpr("*", "true AS in_fit"), None
     for round_no in count(1):
         forest = fit_forest(rows.where("in_fit"), prepared.names, n_fit_rows, settings, key)
-        scored = storage.materialize(spread(rows).withColumn(SCORE, forest.score()))
+        scored = _supersede(scored, spread(rows).withColumn(SCORE, forest.score()))
         flagged = flag_anomalies(scored, settings.contamination, n_rows).rows
         n_fit_rows, n_changed = flagged.selectExpr(f"count_if({FLAG} = 0)", f"count_if(in_fit != ({FLAG} = 0))").collect()[0]
         if round_no >= max_rounds or round_no > 1 and n_changed / n_rows <= tolerance:
@@ -144,6 +144,13 @@ def tune_forest(
     return Search(trials, forests[best], scores)
 
 
+def _supersede(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Store this iteration's rows, which cuts their lineage, and free the table of the one before."""
+    stored = storage.materialize(rows)
+    storage.discard(earlier)
+    return stored
+
+
 def _fit_all(prepared: Prepared, variants: Sequence[Settings], key: str | None) -> list[Forest]:
     rows = prepared.rows
     fits = (partial(fit_forest, rows, prepared.names, prepared.moments.n, variant, key) for variant in variants)

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 # None of these is needed for right results; the library runs in any session.
 _RECOMMENDED = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

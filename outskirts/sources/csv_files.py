@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
-from outskirts.functions.cells import INFERRED_TYPES, SQL_TYPES, typed, without_null_tokens
+from outskirts.functions.cells import SQL_TYPES, common_type, narrowest_type, without_null_tokens
 from outskirts.functions.columns import array_of, free_name, free_names, pick, slot, stack
 from outskirts.operators.partitioning import totals_before
 from outskirts.settings import DEFAULTS
@@ -161,8 +161,7 @@ class CsvFiles:
 
     @cached_property
     def _numbered(self) -> DataFrame:
-        pieces = self._readable
-        return totals_before(pieces, ["file_path", "start"], {"first_row": "n_piece_records"})
+        return totals_before(self._readable, ["file_path", "start"], {"first_row": "n_piece_records"})
 
 
 def list_typed_cells(table: DataFrame) -> DataFrame:
@@ -292,9 +291,8 @@ def _cells(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> D
 
 
 def _infer_types(records: DataFrame, columns: Sequence[str]) -> list[CsvColumn]:
-    n_fitting = (F.expr(f"count({typed('value', cell_type)})") for cell_type in INFERRED_TYPES)
-    result = [CsvColumn(name, "float", 0) for name in columns]
-    for position, n_values, *counts in _cells(records, columns, []).groupBy("position").agg(F.count("*"), *n_fitting).collect():
-        cell_type = next((name for name, n in zip(INFERRED_TYPES, counts) if n == n_values), "string")
-        result[position] = CsvColumn(columns[position], cell_type, n_values)
-    return result
+    found = [{} for _ in columns]
+    tallies = _cells(records, columns, []).groupBy("position", F.expr(narrowest_type("value"))).count()
+    for position, cell_type, n_cells in tallies.collect():
+        found[position][cell_type] = n_cells
+    return [CsvColumn(name, common_type(set(counts)), sum(counts.values())) for name, counts in zip(columns, found)]

@@ -89,7 +89,8 @@ def archived_files(archive: DataFrame) -> DataFrame:
 
 def is_csv_in(folder_name: str) -> Column:
     """Whether ``file_path`` is a ``.csv`` file directly inside the folder. Case matters."""
-    return F.col("file_path").rlike(rf"^\Q{folder_name}\E/[^/]*\.csv\z")
+    path, prefix = F.col("file_path"), f"{folder_name}/"
+    return path.startswith(prefix) & path.endswith(".csv") & ~F.substr(path, F.lit(len(prefix) + 1)).contains("/")
 
 
 def restore_archive(archive: DataFrame, folder: str) -> None:

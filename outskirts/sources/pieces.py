@@ -91,7 +91,7 @@ class Pieces:
             return (self.rows if rows is None else rows).repartition(self.n_tasks)
         if rows is None:
             return spread(self.rows)
-        return spread(self.rows.select("file_path", "content")).join(rows, "file_path", "left").where("start <=> 0")
+        return spread(self.rows.select("file_path", "content")).join(rows, "file_path")
 
 
 def cut_files(files: DataFrame, whole_records: bool = True) -> Pieces:

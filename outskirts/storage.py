@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 from outskirts.functions.columns import by_position
 
 _TABLE_MANIFEST = "_table.json"
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scoped_tables: ContextVar[list[DataFrame] | None] = ContextVar("scoped_tables", default=None)
 
 
 def join(folder: str, *names: str) -> str:
@@ -113,30 +115,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, and return that table.
 
-    Unlike a cache it outlives executors, and later passes read only the columns they need. It is
-    removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    Unlike a cache it outlives executors, and later passes read only the columns they need. It is removed
+    by ``discard``, or when the enclosing ``scratch_scope`` ends, or else with the application.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     stored = by_position(rows)[0] if _names_clash(rows) else rows
     stored.write.option("parquet.enable.dictionary", "false").parquet(path)
+    fs, location = _locate(spark, path)
+    fs.deleteOnExit(location)
+
+    table = spark.read.schema(stored.schema).parquet(path).toDF(*rows.columns)
+    _materialized[table] = path
     if (scope := _scoped_tables.get()) is not None:
-        scope.append(path)
-    else:
-        fs, location = _locate(spark, path)
-        fs.deleteOnExit(location)
-    return spark.read.schema(stored.schema).parquet(path).toDF(*rows.columns)
+        scope.append(table)
+    return table
+
+
+def discard(table: DataFrame | None) -> None:
+    """Remove a table that ``materialize`` returned and nothing needs any more. Anything else is left alone."""
+    if table is not None and (path := _materialized.pop(table, None)):
+        fs, location = _locate(table.sparkSession, path)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes inside the block, for jobs that never end."""
-    made: list[str] = []
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables that ``materialize`` makes inside the block when it ends."""
+    made: list[DataFrame] = []
     token = _scoped_tables.set(made)
     try:
         yield
     finally:
         _scoped_tables.reset(token)
-        for path in made:
-            fs, location = _locate(spark, path)
-            fs.delete(location, True)
+        for table in made:
+            discard(table)

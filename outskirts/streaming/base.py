@@ -55,7 +55,7 @@ class StreamJob(ABC):
         """A sink that calls ``handle``, which must tolerate a replayed batch, and then drops its scratch tables."""
 
         def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-            with storage.scratch_scope(self.spark):
+            with storage.scratch_scope():
                 handle(batch, batch_id)
 
         return stream.writeStream.foreachBatch(handle_in_scope)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from outskirts import storage
-from outskirts.operators import group_forests, moments, partitioning, quantiles
+from outskirts.operators import categories, group_forests, moments, partitioning, quantiles
 from outskirts.session import build_session, session_config
 
 
@@ -39,6 +39,7 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that small rows take the paths that are meant for very large tables."""
+    monkeypatch.setattr(categories, "INLINE_BYTES", 0)
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(partitioning, "TASK_ROWS", 20)
     monkeypatch.setattr(quantiles, "MIN_SAMPLE", 200)

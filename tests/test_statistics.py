@@ -39,8 +39,8 @@ def test_medians_of_few_or_no_values(spark):
 def test_a_search_recovers_from_an_unlucky_sample(low, high):
     values, search = np.arange(1000.0), quantiles._Search("x", MEDIAN, 10, low, high)
     while not search.done:
-        counts = [np.searchsorted(values, bound, side) for bound in (search.low, search.high) for side in ("left", "right")]
-        search.advance(1000, *counts, values[(search.low < values) & (values < search.high)])
+        lumped = np.select([values < search.low, values > search.high], [-np.inf, np.inf], values)
+        search.advance(1000, *np.unique(lumped, return_counts=True), is_sampled=False)
     assert search.result == 499.5
 
 
