@@ -21,6 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--key", help="a column that identifies and orders the rows of a Parquet table")
     parser.add_argument("--columns", nargs="+", help="the columns to make features of (default: all but the key)")
     parser.add_argument("--work-dir", help="keep finished stages here, so that a stopped run can be resumed")
+    parser.add_argument("--ordered", action="store_true", help="write the reports in the order of the input")
     group = parser.add_argument_group("settings")
     for setting in fields(Settings):
         kinds = {bool: {"action": "store_true"}, tuple: {"nargs": "+"}}
@@ -47,7 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     source = spark.read.parquet(options.input) if options.parquet else options.input
     try:
         run = detect_anomalies(
-            spark, source, options.output, settings, key=options.key, columns=options.columns, work_dir=options.work_dir
+            spark,
+            source,
+            options.output,
+            settings,
+            key=options.key,
+            columns=options.columns,
+            work_dir=options.work_dir,
+            ordered=options.ordered,
         )
     except InputError as error:
         log.error("%s", error)

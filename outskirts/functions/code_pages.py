@@ -37,6 +37,7 @@ _ALPHABETS = {
     "cp1256": ("Arabic", "اليمونرتبةعد"),
     "cp874": ("Thai", "านรอกเงมยลวดทสต่้ัีิ"),
 }
+CODE_PAGES = (*_ACCENTED, *_ALPHABETS, "cp932", "euc-jp", "cp949", "gbk", "cp950")
 _CJK_PUNCTUATION = "　、。，・：；？！（）「」ー〜～"
 
 # Bytes below 0x40 are never part of a double-byte character, so they separate words in every code page.
@@ -68,9 +69,10 @@ class CodePageModel:
     def __init__(self) -> None:
         punctuation = (_CJK_PUNCTUATION, 0.05)
         kana, half_width_kana = _double_byte("euc-jp", 0xA4, 0xA5), _double_byte("euc-jp", 0x8E, 0x8E)
-        japanese = _costs((kana, 0.35), (_double_byte("euc-jp", 0xB0, 0xCF), 0.55), (half_width_kana, 0.05), punctuation)
+        kanji = _double_byte("euc-jp", 0xB0, 0xCF)
+        japanese = _costs((kana, 0.35), (kanji, 0.55), (half_width_kana, 0.05), punctuation)
         self.languages = {
-            **{page: {name: _costs((letters, 1)) for name, letters in names.items()} for page, names in _ACCENTED.items()},
+            **{page: {name: _costs((letters, 1)) for name, letters in _ACCENTED[page].items()} for page in _ACCENTED},
             **{page: {name: _costs((letters, 0.8))} for page, (name, letters) in _ALPHABETS.items()},
             "cp932": {"Japanese": japanese},
             "euc-jp": {"Japanese": japanese},

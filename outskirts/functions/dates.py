@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from outskirts.functions.free_form_dates import day_first_vote, parse_free_form
+
 # The fixed layouts, in the order in which they are tried.
 LAYOUTS = ("Y-M-D", "Y-M-D h:m", "Y-M-D h:m:s", "Y/M/D", "Y/M/D h:m", "Y/M/D h:m:s")
 # Free-form text, with the order in which an ambiguous date such as 03/04/2024 is read.
@@ -11,25 +13,11 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 # Each calendar feature's suffix and the function that gives it. Monday is day 0 of the week.
 PARTS = {"year": "year", "month": "month", "day": "dayofmonth", "hour": "hour", "dayofweek": "weekday"}
 
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-_MONTH_NAME = rf"(?:{'|'.join(_MONTHS)})(?:uary|ruary|ch|il|e|y|ust|t|tember|ober|ember)?"
-# Japanese eras by name and initial, with the year before each one's first.
-_ERAS = {"令和": 2018, "r": 2018, "平成": 1988, "h": 1988, "昭和": 1925, "s": 1925}
-_FULL_WIDTH, _HALF_WIDTH = "０１２３４５６７８９／－．：（）　元", "0123456789/-.:() 1"
-
-_WEEKDAY = r"\b(?:mon|tue|wed|thu|fri|sat|sun)(?:s|nes|rs|ur)?(?:day)?\b\.?|\([月火水木金土日]\)|[月火水木金土日]曜日?"
-_ZONE = r"(?:z|utc|gmt|jst)?(?:[+-]\d\d(?::?\d\d)?)?"
-_TIME = rf"(?:(?<=\d)t|[\s,]|(?<=日))(?:at )?(\d\d?)(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|時(?:\d\d?分)?(?:\d\d?秒)?|(?= ?[ap]m))"
-_TIME += rf" ?([ap]m)? ?{_ZONE}\s*\z"
-_GAP = r"(?:st|nd|rd|th)?(?: of)?[-/.,\s年月년월]+"
-_FIELD = rf"(\d{{1,4}}|{_MONTH_NAME})"
-_THREE_FIELDS = rf"^[\s,]*({'|'.join(_ERAS)})?{_FIELD}{_GAP}{_FIELD}{_GAP}(\d{{1,4}})[\s,.()日일]*\z"
-
 
 def parse_date(column: str, layout: str) -> str:
     """SQL for the text as a timestamp without zone; null unless all of it is a real date in the layout."""
     if layout in FREE_FORMS:
-        return f"if({could_be_date(column)}, {_parse_free_form(column, day_first=layout == DAY_FIRST)}, NULL)"
+        return parse_free_form(column, layout == DAY_FIRST, FIRST_YEAR, LAST_YEAR)
     shape = "".join("[0-9]{4}" if c == "Y" else "[0-9]{1,2}" if c.isalpha() else c for c in layout)
     fits = rf"{column} RLIKE r'^{shape}\z' AND left({column}, 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
     return f"if({fits}, try_cast(replace({column}, '/', '-') AS timestamp_ntz), NULL)"
@@ -41,57 +29,5 @@ def fits_layout(column: str, layout: str) -> str:
     return f"({parse_date(column, layout)} IS NOT NULL AND {order.get(layout, 'true')})"
 
 
-def day_first_vote(column: str) -> str:
-    """SQL for 1 if the text starts like 25/04/2024, -1 if it starts like 04/25/2024, and otherwise 0."""
-    day, any_field, gap = "(?:1[3-9]|2[0-9]|3[01])", "[0-9][0-9]?", "[-/. ]"
-    day_first, month_first = (f"^[^0-9]*{a}{gap}{b}{gap}" for a, b in ((day, any_field), (any_field, day)))
-    return f"(int({column} RLIKE '{day_first}') - int({column} RLIKE '{month_first}'))"
-
-
-def could_be_date(column: str) -> str:
-    """SQL for a cheap test that every free-form date passes, and most codes and prose fail."""
-    return rf"(length({column}) BETWEEN 6 AND 64 AND {column} RLIKE r'(?U)\d[^\dA-Za-z]|[^\dA-Za-z]\d|^\d{{8}}\z')"
-
-
 def date_part(timestamp: str, part: str) -> str:
     return f"{PARTS[part]}({timestamp})"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once and calls it ``name`` inside ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _parse_free_form(column: str, day_first: bool) -> str:
-    """Read a date from its fields rather than from a layout.
-
-    Weekday names and the time of day are taken out, which leaves three fields between any separators.
-    A field of four digits is the year and a month name is the month; a number above 12 can only be
-    the day. ``day_first`` settles what is still open. A zone is ignored: the wall-clock time counts.
-    """
-    text = f"regexp_replace(lower(translate({column}, '{_FULL_WIDTH}', '{_HALF_WIDTH}')), r'{_WEEKDAY}', ' ')"
-    date_text = rf"regexp_replace(regexp_replace(t, r'{_TIME}', ''), r'^\s*(\d{{4}})(\d\d)(\d\d)\s*\z', '$1-$2-$3')"
-    fields = _let("d", date_text, f"if(d RLIKE r'{_THREE_FIELDS}', split(regexp_replace(d, r'{_THREE_FIELDS}', '$1 $2 $3 $4'), ' '), NULL)")
-
-    months = ", ".join(f"'{name}'" for name in _MONTHS)
-    first, second, third = (
-        f"coalesce(try_cast(f[{k}] AS int), int(array_position(array({months}), left(f[{k}], 3))))" for k in (1, 2, 3)
-    )
-    era_start = "CASE f[0] " + " ".join(f"WHEN '{era}' THEN {year}" for era, year in _ERAS.items()) + " ELSE 0 END"
-    last_year = f"CASE length(f[3]) WHEN 4 THEN n[2] WHEN 2 THEN n[2] + if(n[2] < 69, 2000, 1900) END"
-    day_leads = f"f[2] >= 'a' OR f[1] < 'a' AND (n[0] > 12 OR n[1] <= 12 AND {str(day_first).upper()})"
-    year_month_day = _let(
-        "n",
-        f"array({first}, {second}, {third})",
-        f"""CASE WHEN f[1] >= 'a' AND f[2] >= 'a' THEN NULL
-                 WHEN f[0] != '' OR n[0] > 31 THEN array(n[0] + {era_start}, n[1], n[2])
-                 WHEN {day_leads} THEN array({last_year}, n[1], n[0])
-                 ELSE array({last_year}, n[0], n[1]) END""",
-    )
-    hour = _let(
-        "h",
-        f"coalesce(try_cast(regexp_extract(t, r'{_TIME}', 1) AS int), 0)",
-        f"CASE regexp_extract(t, r'{_TIME}', 2) WHEN 'am' THEN h % 12 WHEN 'pm' THEN h % 12 + 12 ELSE h END",
-    )
-    timestamp = f"if(p[0] BETWEEN {FIRST_YEAR} AND {LAST_YEAR}, try_make_timestamp_ntz(p[0], p[1], p[2], {hour}, 0, 0), NULL)"
-    return _let("t", text, _let("p", _let("f", fields, year_month_day), timestamp))

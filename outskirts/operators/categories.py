@@ -99,7 +99,9 @@ def approx_cardinality(table: DataFrame, label_limit: float = DEFAULTS.label_lim
     )
     summary = rows.selectExpr("count(*) AS n_rows", f"{array_of(estimates, 'bigint')} AS estimates")
     ratio = F.expr("value / greatest(n_rows, 1)")
-    encoder = F.when(ratio < label_limit - margin, LABEL).when(ratio > label_limit + margin, FREQUENCY).otherwise("unsure")
+    encoder = (
+        F.when(ratio < label_limit - margin, LABEL).when(ratio > label_limit + margin, FREQUENCY).otherwise("unsure")
+    )
     return stack(summary, ["n_rows"], "estimates", columns).select(
         F.col("name").alias("column_name"), "n_rows", F.col("value").alias("approx_distinct"), encoder.alias("encoder")
     )
@@ -219,14 +221,18 @@ class CategoryCounts:
             return NO_CODES
 
         def counts_for(encoder: str) -> DataFrame:
-            return self.counts.where(F.col("column_no").isin([c.column_no for c in columns.values() if c.encoder == encoder]))
+            numbers = [column.column_no for column in columns.values() if column.encoder == encoder]
+            return self.counts.where(F.col("column_no").isin(numbers))
+
+        def coded(counts: DataFrame, code: str) -> DataFrame:
+            return counts.selectExpr("column_no", "category", "n_rows", f"double({code}) AS code")
 
         totals = array_of((str(max(stats.n_values, 1)) for stats in self.stats.values()), "bigint")
-        entries = counts_for(FREQUENCY).selectExpr("column_no", "category", "n_rows", f"n_values / {totals}[column_no] AS code")
+        entries = coded(counts_for(FREQUENCY), f"n_values / {totals}[column_no]")
         if labelled := [name for name in columns if encoders[name] == LABEL]:
             n_labels = sum(self.stats[name].n_distinct + 1 for name in labelled)
             ranked = totals_before(counts_for(LABEL), ["category"], {"rank": "1"}, by=["column_no"], n_rows=n_labels)
-            entries = entries.union(storage.materialize(ranked.selectExpr("column_no", "category", "n_rows", "double(rank) AS code")))
+            entries = entries.union(storage.materialize(coded(ranked, "rank")))
         return Codebook(columns, entries)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import array_of, by_position, free_names, name_at, text_columns
-from outskirts.functions.dates import DAY_FIRST, MONTH_FIRST, PARTS, could_be_date, date_part, day_first_vote, parse_date
+from outskirts.functions.dates import DAY_FIRST, MONTH_FIRST, PARTS, date_part, parse_date
+from outskirts.functions.free_form_dates import could_be_date, day_first_vote
 
 
 def as_timestamp(column: str, layout: str | None) -> str:
@@ -20,9 +21,10 @@ def expand_dates(table: DataFrame, layouts: Mapping[str, str | None]) -> DataFra
     """Replace each named column by its five calendar features, at the end. Bad values give nulls."""
     rows, slots = by_position(table)
     others = [name for name in table.columns if name not in layouts]
-    parsed = rows.withColumns({slots[name]: F.expr(as_timestamp(slots[name], layout)) for name, layout in layouts.items()})
+    parsed = rows.withColumns({slots[name]: F.expr(as_timestamp(slots[name], layouts[name])) for name in layouts})
     parts = [(name, part) for name in layouts for part in PARTS]
-    expanded = parsed.selectExpr(*(slots[name] for name in others), *(date_part(slots[name], part) for name, part in parts))
+    features = (date_part(slots[name], part) for name, part in parts)
+    expanded = parsed.selectExpr(*(slots[name] for name in others), *features)
     return expanded.toDF(*others, *free_names((f"{name}_{part}" for name, part in parts), others))
 
 
@@ -33,7 +35,8 @@ def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str
     """
     columns = text_columns(table)
     rows, slots = by_position(table)
-    values = rows.selectExpr(f"posexplode({array_of((slots[name] for name in columns), 'string')}) AS (column_no, value)")
+    texts = array_of((slots[name] for name in columns), "string")
+    values = rows.selectExpr(f"posexplode({texts}) AS (column_no, value)")
     # Dates repeat heavily, so each is parsed once. Text that cannot be one is lumped together.
     counts = (
         values.where("value IS NOT NULL")
@@ -54,7 +57,7 @@ def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str
 def list_dates(table: DataFrame, keep: Sequence[str], layouts: Mapping[str, str]) -> DataFrame:
     """One row per input row and named text column: the text, the date read from it, and its features."""
     rows, slots = by_position(table)
-    dates = (f"struct({slots[name]} AS text, {parse_date(slots[name], layout)} AS time)" for name, layout in layouts.items())
+    dates = (f"struct({slots[name]} AS text, {parse_date(slots[name], layouts[name])} AS time)" for name in layouts)
     listed = rows.selectExpr(
         *(slots[name] for name in keep),
         f"posexplode({array_of(dates, 'struct<text: string, time: timestamp_ntz>')}) AS (column_no, entry)",

@@ -72,11 +72,13 @@ def learn_cutoff(scored: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
         return small_table(spark, [], "cutoff double, f1 double, contamination double")
 
     ranked = totals_before(candidates, [SCORE], {"faults_below": "n_faults", "sound_below": "n_sound"})
-    f1, cutoff = (
-        ranked.selectExpr(SCORE, f"{n_faults} - faults_below - n_faults AS hits", f"{n_sound} - sound_below - n_sound AS false_alarms")
-        .selectExpr(f"max(struct(2 * hits / (hits + false_alarms + {n_faults}), {SCORE}))")
-        .collect()[0][0]
+    outcomes = ranked.selectExpr(
+        SCORE, f"{n_faults} - faults_below - n_faults AS hits", f"{n_sound} - sound_below - n_sound AS false_alarms"
     )
+    best = f"max(struct(2 * hits / (hits + false_alarms + {n_faults}), {SCORE}))"
+    f1, cutoff = outcomes.selectExpr(best).collect()[0][0]
     return scored.selectExpr(
-        f"{double(cutoff)} AS cutoff", f"{double(f1)} AS f1", f"count_if({SCORE} > {double(cutoff)}) / count(*) AS contamination"
+        f"{double(cutoff)} AS cutoff",
+        f"{double(f1)} AS f1",
+        f"count_if({SCORE} > {double(cutoff)}) / count(*) AS contamination",
     )

@@ -96,7 +96,8 @@ def list_shap_values(explained: DataFrame, forest: Forest, keep: list[str]) -> D
 
 def feature_importance(flagged: Flagged, forest: Forest) -> DataFrame:
     """Per feature, its mean weight over all rows and over anomalies, and how often it is the main reason."""
-    cells = explain(flagged.rows, forest).selectExpr(FLAG, "top_feature_no", f"posexplode_outer({SHAP}) AS (feature_no, shap)")
+    explained = explain(flagged.rows, forest)
+    cells = explained.selectExpr(FLAG, "top_feature_no", f"posexplode_outer({SHAP}) AS (feature_no, shap)")
     measures = {
         "mean_abs_shap": "avg(abs(shap))",
         "flagged_mean_abs_shap": f"avg(abs(shap)) FILTER (WHERE {FLAG} = 1)",
@@ -133,13 +134,15 @@ def approx_feature_importance(
 def _sampled_means(rows: DataFrame, forest: Forest, n_rows: int, size: int, seed: int):
     """Means and standard errors, with each drawn row weighted by its copies over its chance of being drawn."""
     chance = "1D" if size >= n_rows else f"-expm1(n_copies * {double(math.log1p(-size / n_rows))})"
-    sample = draw_pools(rows, n_rows, size, [seed], key=None).selectExpr(FEATURES, "n_copies", f"{chance} AS chance")
+    drawn = draw_pools(rows, min(1.0, size / n_rows), [seed], key=None)
+    sample = drawn.selectExpr(FEATURES, "n_copies", f"{chance} AS chance")
     cells = explain_evenly(sample, forest).selectExpr(
         "n_copies / chance AS w", "(1 - chance) * w * w AS u", f"posexplode_outer({SHAP}) AS (feature_no, shap)"
     )
     mean = "(sum(w * abs(shap)) / sum(w))"
     scatter = f"sum(u * shap * shap) - 2 * {mean} * sum(u * abs(shap)) + {mean} * {mean} * sum(u)"
-    found = sorted(cells.groupBy("feature_no").agg(F.expr(mean), F.expr(f"sqrt(greatest({scatter}, 0)) / sum(w)")).collect())
+    error = f"sqrt(greatest({scatter}, 0)) / sum(w)"
+    found = sorted(cells.groupBy("feature_no").agg(F.expr(mean), F.expr(error)).collect())
     return np.array([row[1] for row in found]), np.array([row[2] for row in found])
 
 

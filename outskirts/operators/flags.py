@@ -36,7 +36,8 @@ class Flagged:
 
     @property
     def rows(self) -> DataFrame:
-        return self.scored.select("*", F.lit(self.cutoff).cast("double").alias("cutoff"), is_above(self.cutoff).alias(FLAG))
+        cutoff = F.lit(self.cutoff).cast("double")
+        return self.scored.select("*", cutoff.alias("cutoff"), is_above(self.cutoff).alias(FLAG))
 
     @property
     def anomalies(self) -> DataFrame:
@@ -47,7 +48,9 @@ class Flagged:
         return self.rows.where(F.col(SCORE) <= F.col("cutoff"))
 
 
-def flag_anomalies(scored: DataFrame, contamination: float = DEFAULTS.contamination, n_rows: int | None = None) -> Flagged:
+def flag_anomalies(
+    scored: DataFrame, contamination: float = DEFAULTS.contamination, n_rows: int | None = None
+) -> Flagged:
     """Flag the rows above the exact cut-off. ``scored`` is read several times, so it should be stored."""
     n_rows = scored.count() if n_rows is None else n_rows
     return Flagged(scored, *exact_quantiles(scored, [(SCORE, normal_share(contamination))], n_rows))
@@ -57,7 +60,8 @@ def approx_flag_anomalies(
     scored: DataFrame, contamination: float = DEFAULTS.contamination, rank_error: float = 0.001
 ) -> Flagged:
     """Flag by a cut-off from a single pass, which misplaces at most ``rank_error`` of the rows."""
-    return Flagged(scored, scored.selectExpr(approx_quantile(SCORE, normal_share(contamination), rank_error)).collect()[0][0])
+    (cutoff,) = scored.selectExpr(approx_quantile(SCORE, normal_share(contamination), rank_error)).collect()[0]
+    return Flagged(scored, cutoff)
 
 
 def sweep_contamination(scored: DataFrame, contaminations: Sequence[float], group: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ SCORE = "anomaly_score"
 NODE_SCHEMA = "tree_id bigint, node_no bigint, depth int, feature string, threshold double, n_samples int"
 # Every scoring task receives the forest, at 8 KB a tree.
 MAX_TREES = 10_000
-_TREES_PER_TASK = 25
+_GROVE_TREES = 25
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,8 @@ class Forest:
     def score(self, features: Column | str = FEATURES) -> Column:
         return self.score_of(self.path_length(features))
 
-    def first(self, n_trees: int) -> Forest:
-        return Forest(self.features, Trees(*(array[:n_trees] for array in self.trees)))
+    def between(self, start: int, stop: int) -> Forest:
+        return Forest(self.features, Trees(*(array[start:stop] for array in self.trees)))
 
     def extended(self, other: Forest) -> Forest:
         return Forest(self.features, Trees(*map(np.concatenate, zip(self.trees, other.trees))))
@@ -135,6 +137,17 @@ def fit_forest(
     return Forest.from_nodes(grow_nodes(rows, features, n_rows, settings, key, first_tree), features)
 
 
+def fit_forests(
+    rows: DataFrame, features: Sequence[str], n_rows: int, variants: Sequence[Settings], key: str | None = None
+) -> list[Forest]:
+    """The forest that ``fit_forest`` gives for each of several settings, all from one scan of the rows."""
+    starts = [0, *accumulate(variant.n_trees for variant in variants)]
+    _check_size(starts[-1])
+    groves = [grove for variant, start in zip(variants, starts) for grove in _groves(variant, 0, id_offset=start)]
+    combined = Forest.from_nodes(_grow(rows, list(features), n_rows, groves, key, with_members=False), features)
+    return [combined.between(start, stop) for start, stop in pairwise(starts)]
+
+
 def grow_nodes(
     rows: DataFrame,
     features: Sequence[str],
@@ -150,33 +163,55 @@ def grow_nodes(
     ``key`` must be unique; leave it out if no column is. ``with_members`` adds the keys of the sampled
     rows that reach each node.
     """
+    _check_size(settings.n_trees)
+    return _grow(rows, list(features), n_rows, _groves(settings, first_tree), key, with_members)
+
+
+class _Grove(NamedTuple):
+    """The trees that one task grows from one sample. All are grown, and those that are ``wanted`` are kept."""
+
+    seed: int
+    feature_share: float
+    wanted: slice
+    first_id: int
+
+
+def _groves(settings: Settings, first_tree: int, id_offset: int = 0) -> list[_Grove]:
+    return [
+        _Grove(
+            seed=int(np.random.default_rng([settings.seed, start]).integers(2**63)),
+            feature_share=settings.feature_share,
+            wanted=slice(max(first_tree - start, 0), settings.n_trees - start),
+            first_id=id_offset + max(first_tree, start),
+        )
+        for start in range(first_tree - first_tree % _GROVE_TREES, settings.n_trees, _GROVE_TREES)
+    ]
+
+
+def _grow(
+    rows: DataFrame, features: list[str], n_rows: int, groves: list[_Grove], key: str | None, with_members: bool
+) -> DataFrame:
     if n_rows < 2:
         raise InputError(f"at least two rows are needed to grow a forest, found {n_rows}")
-    _check_size(settings.n_trees)
-    features = list(features)
-    starts = range(first_tree - first_tree % _TREES_PER_TASK, settings.n_trees, _TREES_PER_TASK)
-    seeds = [int(np.random.default_rng([settings.seed, start]).integers(2**63)) for start in starts]
-    pools = draw_pools(rows, n_rows, pool_size(_TREES_PER_TASK * ROWS_PER_TREE), seeds, key)
+    rate = min(1.0, pool_size(_GROVE_TREES * ROWS_PER_TREE) / n_rows)
+    pools = draw_pools(rows, rate, [grove.seed for grove in groves], key)
 
     def grow(drawn: pa.Table) -> pa.Table:
-        pool_no = drawn["pool_no"][0].as_py()
-        rng = np.random.default_rng(seeds[pool_no])
+        grove = groves[drawn["pool_no"][0].as_py()]
+        rng = np.random.default_rng(grove.seed)
         drawn = drawn.sort_by("identity")
-        rate = min(1.0, pool_size(_TREES_PER_TASK * ROWS_PER_TREE) / n_rows)
         pool = np.repeat(np.arange(len(drawn)), 1 + rng.binomial(drawn["n_untried"].to_numpy(), rate))
-        samples = pool[draw_samples(len(pool), n_rows, _TREES_PER_TASK, rng)]
-        trees, leaves = grow_trees(to_matrix(drawn[FEATURES], len(features)), samples, settings.feature_share, rng)
+        samples = pool[draw_samples(len(pool), n_rows, _GROVE_TREES, rng)]
+        trees, leaves = grow_trees(to_matrix(drawn[FEATURES], len(features)), samples, grove.feature_share, rng)
 
-        start = starts[pool_no]
-        wanted = slice(max(first_tree - start, 0), settings.n_trees - start)
-        nodes = _node_table(Trees(*(array[wanted] for array in trees)), features, start + wanted.start)
-        if with_members:
-            nodes = nodes.append_column("members", _members(drawn["identity"], samples[wanted], leaves[wanted]))
-        return nodes
+        nodes = _node_table(Trees(*(array[grove.wanted] for array in trees)), features, grove.first_id)
+        if not with_members:
+            return nodes
+        return nodes.append_column("members", _members(drawn["identity"], samples[grove.wanted], leaves[grove.wanted]))
 
     members = f", members array<{pools.schema['identity'].dataType.simpleString()}>" if with_members else ""
     # Growing is bound by processor time, not bytes, so each pool gets a task of its own.
-    return pools.repartitionById(len(seeds), "pool_no").groupBy("pool_no").applyInArrow(grow, NODE_SCHEMA + members)
+    return pools.repartitionById(len(groves), "pool_no").groupBy("pool_no").applyInArrow(grow, NODE_SCHEMA + members)
 
 
 def _check_size(n_trees: int) -> None:

@@ -43,13 +43,16 @@ def score_within_groups(rows: DataFrame, key: str, group: str, width: int, setti
     )
 
 
-def score_by_previous_week(rows: DataFrame, key: str, time: str, width: int, settings: Settings = DEFAULTS) -> DataFrame:
+def score_by_previous_week(
+    rows: DataFrame, key: str, time: str, width: int, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Judge each row by the forest and cut-off of the calendar week before its own. ``key`` must be unique.
 
     Returns key, week_start, n_fit_rows, anomaly_score, cutoff and is_anomaly. The last three are null
     if that week had fewer than two rows.
     """
-    weekly = rows.select(F.col(key).alias("row_key"), FEATURES, F.date_sub(F.col(time).cast("date"), F.weekday(time)).alias("week"))
+    monday = F.date_sub(F.col(time).cast("date"), F.weekday(time))
+    weekly = rows.select(F.col(key).alias("row_key"), FEATURES, monday.alias("week"))
     # Every row helps to fit its own week's model, and is judged by the one before.
     members = weekly.selectExpr("row_key", FEATURES, "stack(2, week, true, date_sub(week, 7), false) AS (model, fits)")
     members = members.where("model IS NOT NULL OR NOT fits")
@@ -66,7 +69,8 @@ def score_by_previous_week(rows: DataFrame, key: str, time: str, width: int, set
 def _fit_and_score(members: DataFrame, width: int, settings: Settings) -> DataFrame:
     """Score every row with its ``model``, whose forest and cut-off come from the rows that ``fits`` marks."""
     spark = members.sparkSession
-    sizes = materialize(members.groupBy("model").agg(F.expr("count(*) AS n_rows"), F.expr("count_if(fits) AS n_fit_rows")))
+    counts = F.expr("count(*) AS n_rows"), F.expr("count_if(fits) AS n_fit_rows")
+    sizes = materialize(members.groupBy("model").agg(*counts))
     large = sizes.where(f"n_rows > {CHUNK_ROWS}")
     n_rows, large_bytes = sizes.selectExpr(
         "coalesce(sum(n_rows), 0)",
@@ -80,11 +84,13 @@ def _fit_and_score(members: DataFrame, width: int, settings: Settings) -> DataFr
         chunks = members.selectExpr("*", "bigint(NULL) AS n_fit_rows", "0 AS chunk", "true AS is_home")
 
     key_type, model_type = (members.schema[name].dataType.simpleString() for name in ("row_key", "model"))
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // CHUNK_ROWS)
+    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * n_rows // CHUNK_ROWS)
+    # The chunks of a group go to consecutive tasks; hashing them would pile several onto one.
     scored = (
         chunks.withColumn("model_seed", F.expr("shiftrightunsigned(xxhash64(model), 1)"))
-        .repartition(n_tasks, "model", "chunk")
-        .groupBy("model", "chunk")
+        .withColumn("task", F.expr(f"int((model_seed % {n_tasks} + chunk) % {n_tasks})"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "model", "chunk")
         .applyInArrow(
             lambda chunk: _score_chunk(chunk, width, settings),
             f"row_key {key_type}, model {model_type}, fits boolean, n_fit_rows bigint, {SCORE} double, cutoff double",

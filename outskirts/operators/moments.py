@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import FEATURES, from_matrix, to_matrix
+from outskirts.functions.columns import FEATURES, to_matrix
 
 # More task summaries than this, in number or in size, are merged on the executors before they are fetched.
 MAX_FETCHED = 256
@@ -63,6 +63,10 @@ class Moments:
     def pack(self) -> np.ndarray:
         return np.concatenate([[self.n], self.mean, self.minimum, self.maximum, self.scatter.reshape(-1)])
 
+    def as_column(self) -> pa.ListArray:
+        """A column of one row that holds the packed moments."""
+        return pa.array([self.pack()], pa.list_(pa.float64()))
+
     @classmethod
     def unpack(cls, packed: Sequence[float], width: int) -> Moments:
         parts = np.array(packed[1:], float).reshape(width + 3, width)
@@ -111,10 +115,10 @@ def feature_moments(rows: DataFrame, width: int) -> Moments:
         return Moments.empty(0)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"moments": from_matrix(summarize_batches(batches, width).pack()[None])})
+        yield pa.record_batch({"moments": summarize_batches(batches, width).as_column()})
 
     def combine(group: pa.Table) -> pa.Table:
-        return pa.table({"part": group["share"][:1], "moments": from_matrix(merge_summaries(group, width).pack()[None])})
+        return pa.table({"part": group["share"][:1], "moments": merge_summaries(group, width).as_column()})
 
     parts = rows.select(FEATURES).mapInArrow(summarize, "moments array<double>")
     parts = parts.withColumn("part", F.spark_partition_id())

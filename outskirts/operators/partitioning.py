@@ -12,6 +12,8 @@ from outskirts.storage import materialize
 BROADCAST_BYTES = 64 * 2**20
 TASK_BYTES = 128 * 2**20
 TASK_ROWS = 1_000_000
+# An input with this many bytes per core has enough row groups to go round.
+_SPREAD_BYTES = 24 * 2**20
 # A key that is not among this many of the most frequent holds less than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
@@ -24,7 +26,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(int(str(sources.apply(k).stats().sizeInBytes())) for k in range(sources.size()))
-    if n_bytes >= cores * TASK_BYTES or len(rows.inputFiles()) >= cores:
+    if n_bytes >= cores * _SPREAD_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)
 
@@ -104,5 +106,6 @@ def totals_before(
     return (
         ranged.withColumns(sums(Window.partitionBy("_range", *by).orderBy(*order), amounts))
         .join(F.broadcast(carries), ["_group", "_range"], "left")
-        .select(*rows.columns, *(F.expr(f"{name} + coalesce({carry}, 0)").alias(name) for carry, name in carried.items()))
+        .withColumns({name: F.expr(f"{name} + coalesce({carry}, 0)") for carry, name in carried.items()})
+        .select(*rows.columns, *amounts)
     )

@@ -133,20 +133,20 @@ class Prepared:
         """The carried columns and one filled column per feature."""
         return self._beside_carried(dict(zip(self.names, self._filled())))
 
-    def long(self, carried_as: Sequence[str] | None = None) -> DataFrame:
-        """One row per input row and feature: its number, filled value, standard score and whether it was filled."""
-        carry = carried_as or self.carry
-        unfilled = self._beside_carried({FEATURES: array_of(self.values, "double")}).toDF(*carry, FEATURES)
+    def long(self) -> DataFrame:
+        """One row per input row and feature: its number, filled value, whether it was filled, and standard score."""
+        carried = [slot(position) for position in range(len(self.carry))]
         medians = doubles(feature.median or 0 for feature in self.preparation.features)
-        cells = stack(unfilled, carry, FEATURES, self.names).selectExpr(
-            *carry,
-            "name AS feature",
-            "position AS feature_no",
-            f"coalesce(value, {medians}[position]) AS feature_value",
-            "value IS NULL AS was_missing",
-        )
-        mean, scale = doubles(self.moments.mean), doubles(self.moments.scale)
-        return cells.selectExpr("*", f"(feature_value - {mean}[feature_no]) / {scale}[feature_no] AS z")
+        filled = f"coalesce(value, {medians}[position])"
+        described = {
+            "feature": "name",
+            "feature_no": "position",
+            "feature_value": filled,
+            "was_missing": "value IS NULL",
+            "z": f"({filled} - {doubles(self.moments.mean)}[position]) / {doubles(self.moments.scale)}[position]",
+        }
+        cells = stack(self.encoded, carried, array_of(self.values, "double"), self.names)
+        return cells.selectExpr(*carried, *described.values()).toDF(*self.carry, *described)
 
     def shift(self) -> DataFrame:
         """Per feature, how far these rows lie from the fitted ones, which would give mean 0 and deviation 1."""
@@ -180,7 +180,8 @@ class Prepared:
         return [feature.filled(value) for feature, value in zip(self.preparation.features, self.values)]
 
     def _beside_carried(self, columns: dict[str, str]) -> DataFrame:
-        return self.encoded.selectExpr(*map(slot, range(len(self.carry))), *columns.values()).toDF(*self.carry, *columns)
+        carried = map(slot, range(len(self.carry)))
+        return self.encoded.selectExpr(*carried, *columns.values()).toDF(*self.carry, *columns)
 
 
 def prepare_features(
@@ -254,12 +255,13 @@ def encode_and_fill(
 
 def _list_features(roles: ColumnRoles) -> list[Feature]:
     """Features in table order, with the calendar features last."""
-    plain = [Feature(name, name, role) for name, role in roles.roles.items() if role in (BOOLEAN, NUMERIC, LABEL, FREQUENCY)]
-    parts = [(name, part) for name, role in roles.roles.items() if role == DATE for part in PARTS]
-    part_names = free_names((f"{name}_{part}" for name, part in parts), roles.roles)
-    return plain + [
-        Feature(part_name, name, DATE, part, roles.layouts.get(name)) for part_name, (name, part) in zip(part_names, parts)
-    ]
+    one_to_one = (BOOLEAN, NUMERIC, LABEL, FREQUENCY)
+    features = [Feature(column, column, role) for column, role in roles.roles.items() if role in one_to_one]
+    parts = [(column, part) for column, role in roles.roles.items() if role == DATE for part in PARTS]
+    names = free_names((f"{column}_{part}" for column, part in parts), roles.roles)
+    for name, (column, part) in zip(names, parts):
+        features.append(Feature(name, column, DATE, part, roles.layouts.get(column)))
+    return features
 
 
 def _encode(

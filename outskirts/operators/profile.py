@@ -44,16 +44,17 @@ def profile_columns(table: DataFrame) -> list[ColumnProfile]:
     measures = []
     for field in table.schema:
         column = slots[field.name]
-        present, infinite, not_flag = column, "0L", "0L" if isinstance(field.dataType, T.BooleanType) else "1L"
-        if is_floating(field.dataType):
-            present, infinite = number(column), f"count_if(abs({column}) = double('inf'))"
+        value = number(column) if isinstance(field.dataType, T.NumericType) else column
+        # Plain arithmetic keeps the generated code small enough for the JVM to compile; conditions do not.
+        finite = f"nanvl({value} * 0, NULL)" if is_floating(field.dataType) else value
+        is_flag = str(isinstance(field.dataType, T.BooleanType))
         if isinstance(field.dataType, T.NumericType):
-            not_flag = f"count_if({present} NOT IN (0, 1))"
-        measures.append(f"array(count({present}), {infinite}, {not_flag})")
+            is_flag = f"coalesce(sum(abs({value} * ({value} - 1))), 0) = 0"
+        measures.append(f"struct(count({value}), count({finite}), {is_flag})")
     n_rows, *counts = rows.selectExpr("count(*)", *measures).collect()[0]
     return [
-        ColumnProfile(field.name, field.dataType, n_rows, n_rows - n_present, n_infinite, not n_other)
-        for field, (n_present, n_infinite, n_other) in zip(table.schema, counts)
+        ColumnProfile(field.name, field.dataType, n_rows, n_rows - n_values, n_values - n_finite, is_flag)
+        for field, (n_values, n_finite, is_flag) in zip(table.schema, counts)
     ]
 
 
@@ -86,14 +87,15 @@ def _leading_values(
         if not pending:
             return samples
         n_head = n_values * max(len(pending), 4)
-        head = rows.where(f"coalesce({', '.join(slots[column] for column in pending)}) IS NOT NULL")
+        pending_slots = ", ".join(slots[column] for column in pending)
+        head = rows.where(f"coalesce({pending_slots}) IS NOT NULL")
         # In a large table, the least key of a thin sample keeps most tasks from sending any rows.
         bound = None
         if n_rows > partitioning.TASK_ROWS:
             bound = head.sample(0.01 / n_head, attempt).agg(F.min(slots[key])).collect()[0][0]
         if bound is not None:
             head = head.where(F.col(slots[key]) <= bound)
-        measured = f"transform(array({', '.join(slots[column] for column in pending)}), v -> if(v IS NULL, NULL, {measure}))"
+        measured = f"transform(array({pending_slots}), v -> if(v IS NULL, NULL, {measure}))"
         first_rows = [row[0] for row in head.orderBy(slots[key]).limit(n_head).selectExpr(measured).collect()]
         is_everything = bound is None and len(first_rows) < n_head
         for position, column in enumerate(pending):
@@ -111,11 +113,15 @@ def count_unparsed_dates(table: DataFrame, layouts: dict[str, str]) -> dict[str,
     return dict(zip(layouts, rows.selectExpr(*misfits).collect()[0]))
 
 
+def _finite(column: str) -> str:
+    return f"if(abs(double({column})) < double('inf'), double({column}), NULL)"
+
+
 def _numbers(table: DataFrame) -> DataFrame:
     """One row per cell of a numeric table: the column's name, its value, and that value if it is finite."""
     rows, slots = by_position(table)
     cells = stack(rows, [], f"array({', '.join(map(number, slots.values()))})", table.columns)
-    return cells.withColumn("finite", F.expr("if(abs(value) < double('inf'), value, NULL)"))
+    return cells.withColumn("finite", F.expr(_finite("value")))
 
 
 def describe_numbers(table: DataFrame, missing_limit: float = DEFAULTS.missing_limit) -> DataFrame:
@@ -133,7 +139,9 @@ def describe_numbers(table: DataFrame, missing_limit: float = DEFAULTS.missing_l
 def approx_medians(table: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The count and a near-median of the finite values of each numeric column, from one scan."""
     rows, slots = by_position(table)
-    finite = rows.selectExpr(*(f"if(abs(double({c})) < double('inf'), double({c}), NULL) AS {c}" for c in slots.values()))
-    sketches = (f"struct(count({c}) AS n_values, {approx_quantile(c, MEDIAN, rank_error)} AS approx_median)" for c in slots.values())
-    summary = finite.selectExpr(f"array({', '.join(sketches)}) AS columns")
+    sketches = (
+        f"struct(count({value}) AS n_values, {approx_quantile(value, MEDIAN, rank_error)} AS approx_median)"
+        for value in map(_finite, slots.values())
+    )
+    summary = rows.selectExpr(f"array({', '.join(sketches)}) AS columns")
     return stack(summary, [], "columns", table.columns).select("name", "value.*")

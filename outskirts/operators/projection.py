@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
-from outskirts.functions.columns import FEATURES, double, from_matrix, small_table, total
+from outskirts.functions.columns import FEATURES, double, small_table, total
 from outskirts.operators.flags import FLAG
 from outskirts.operators.forest import SCORE
 from outskirts.operators.moments import Moments, merge_summaries, summarize_batches
@@ -81,7 +81,7 @@ def principal_axes(moments: Moments) -> Axes:
 
 def map_grid(rows: DataFrame, cell_size: float) -> DataFrame:
     """Reduce projected, flagged rows to counts and scores per square cell."""
-    cells = (F.expr(f"floor({axis} / {double(cell_size)}) AS {name}") for axis, name in (("pc1", "cell_x"), ("pc2", "cell_y")))
+    cells = F.floor(F.col("pc1") / cell_size).alias("cell_x"), F.floor(F.col("pc2") / cell_size).alias("cell_y")
     return rows.groupBy(*cells).agg(
         F.count("*").alias("n_rows"),
         F.sum(FLAG).alias("n_anomalies"),
@@ -101,7 +101,7 @@ def map_quality_per_group(
     rows = rows.select(F.col(group).alias("group_key"), FEATURES)
 
     def summarize(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = from_matrix(summarize_batches(batches, width).pack()[None])
+        moments = summarize_batches(batches, width).as_column()
         yield pa.record_batch({"group_key": pa.repeat(key[0], 1), "part": pa.repeat(key[1], 1), "moments": moments})
 
     def assess(summaries: pa.Table) -> pa.Table:
@@ -118,12 +118,12 @@ def map_quality_per_group(
         )
 
     sizes = rows.groupBy("group_key").agg(F.count("*").alias("n_rows"))
-    result = f"group_key {key_type}, n_rows bigint, n_features int, cumulative_variance_ratio double, pca_warning boolean"
+    measures = "n_rows bigint, n_features int, cumulative_variance_ratio double, pca_warning boolean"
     return (
         with_salt(rows, "group_key", sizes)
         .groupBy("group_key", "_salt")
         .applyInArrow(summarize, f"group_key {key_type}, part int, moments array<double>")
         .groupBy("group_key")
-        .applyInArrow(assess, result)
+        .applyInArrow(assess, f"group_key {key_type}, {measures}")
         .withColumnRenamed("group_key", group)
     )

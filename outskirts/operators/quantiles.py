@@ -129,7 +129,8 @@ def group_quantiles(rows: DataFrame, group: str, value: str, size: str, share: F
     counts = rows.groupBy(group, size, value).agg(F.count("*").alias("_n"))
     # The position is kept as a whole numerator, so that it is exact.
     position = f"(cast({size} - 1 AS decimal(19, 0)) * {share.numerator})"
-    rank, fraction = f"({position} DIV {share.denominator})", f"double({position} % {share.denominator}) / {share.denominator}"
+    rank = f"({position} DIV {share.denominator})"
+    fraction = f"double({position} % {share.denominator}) / {share.denominator}"
     return (
         totals_before(counts, [value], {"_first": "_n"}, by=[group])
         .where(f"_first <= {rank} + 1 AND {rank} < _first + _n")

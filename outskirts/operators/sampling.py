@@ -21,15 +21,14 @@ def uniform(*values: str) -> str:
     return f"(shiftrightunsigned(xxhash64({', '.join(values)}), 11) / {double(2**53)})"
 
 
-def draw_pools(rows: DataFrame, n_rows: int, size: float, seeds: Sequence[int], key: str | None) -> DataFrame:
-    """Draw one independent sample of about ``size`` rows per seed, in the same scan.
+def draw_pools(rows: DataFrame, rate: float, seeds: Sequence[int], key: str | None) -> DataFrame:
+    """Draw one independent sample per seed, in the same scan. ``rate`` is a fixed sample size over the row count.
 
     Returns ``pool_no``, ``identity`` (the key, or a hash of the features), ``features``, ``n_copies``
     and ``n_untried``. Without a key, equal rows cannot be told apart and would enter or miss a sample
     together. They are counted instead, by a shuffle of hashes only: a row is returned once if any of its
     ``n_copies`` is drawn, and ``n_untried`` of them come after that one and may still be drawn too.
     """
-    rate = min(1.0, size / n_rows)
     pools = f"posexplode(array({', '.join(f'{seed}L' for seed in seeds)})) AS (pool_no, seed)"
     draw = uniform("identity", "seed")
     if key is not None:
@@ -45,6 +44,6 @@ def draw_pools(rows: DataFrame, n_rows: int, size: float, seeds: Sequence[int],
         .selectExpr("pool_no", "identity", "n_copies", f"n_copies - {n_skipped} - 1 AS n_untried")
         .where("n_untried >= 0")
     )
-    # The broadcast holds about size * len(seeds) hashes, whatever the size of the table.
+    # The broadcast holds only the sampled hashes, whatever the size of the table.
     fetched = hashed.join(F.broadcast(drawn), "identity")
     return fetched.select("pool_no", "identity", FEATURES, "n_copies", "n_untried").distinct()

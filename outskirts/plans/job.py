@@ -36,6 +36,7 @@ EXCLUDED_COLUMNS, RUN_SUMMARY, SET_ASIDE = "excluded_columns", "run_summary", "s
 REPORTS = (RESULT, SHAP_SUMMARY, PCA_2D, PCA_VARIANCE, EXCLUDED_COLUMNS, RUN_SUMMARY, SET_ASIDE)
 RESULT_COLUMNS = (SCORE, FLAG, "top_feature", "top_shap_value")
 _RUN_MARKER = "_run.json"
+_SET_ASIDE_SCHEMA = "file_path string, status string, reason string"
 _SUMMARY_SCHEMA = """n_files bigint, n_files_set_aside bigint, n_rows bigint, n_columns int, n_features int,
                      n_excluded int, n_anomalies bigint, n_explained bigint, pca_warning boolean"""
 
@@ -49,6 +50,7 @@ def detect_anomalies(
     key: str | None = None,
     columns: Sequence[str] | None = None,
     work_dir: str | None = None,
+    ordered: bool = False,
     **overrides,
 ) -> AnomalyJob:
     """Run the whole job and write its reports, replacing those of any earlier run.
@@ -58,6 +60,7 @@ def detect_anomalies(
         output_dir: The folder that gets one subfolder per report.
         settings: The settings. Each can also be given by name, as in ``contamination=0.02``.
         key, columns, work_dir: See ``AnomalyJob``.
+        ordered: Sort the reports by key, so that their files, taken by name, follow the input's order.
 
     Raises:
         InputError: The folder is missing or has no CSV file, or there are under two rows or no usable feature.
@@ -65,9 +68,9 @@ def detect_anomalies(
     settings = replace(settings, **overrides)
     if not isinstance(source, DataFrame):
         _refuse_to_overwrite(spark, source, output_dir)
-        source = CsvFiles.in_folder(spark, source, settings.encodings).load()
+        source = CsvFiles.in_folder(spark, source, settings).load()
     job = AnomalyJob(source, settings, key, columns, work_dir)
-    job.write_reports(output_dir)
+    job.write_reports(output_dir, ordered=ordered)
     return job
 
 
@@ -106,7 +109,10 @@ class AnomalyJob:
             self._stored_names = [*self.table.columns, self._row_key]
             self._reported = [self._row_key, *self._reported]
         self._slots = {name: slot(position) for position, name in enumerate(self._stored_names)}
-        self.work_dir = storage.join(work_dir, self._fingerprint()) if work_dir else storage.scratch_path(self.spark, "run")
+        if work_dir:
+            self.work_dir = storage.join(work_dir, self._fingerprint())
+        else:
+            self.work_dir = storage.scratch_path(self.spark, "run")
         self.model_dir = storage.join(self.work_dir, "model")
 
     @cached_property
@@ -125,7 +131,9 @@ class AnomalyJob:
         with suppress(FileNotFoundError):
             preparation, forest = load_detector(self.spark, self.model_dir)
             return preparation.transform(self.table, self.table.columns), forest
-        prepared = prepare_features(self.table, self.settings, self.key, self.columns, self.table.columns, reusable=True)
+        prepared = prepare_features(
+            self.table, self.settings, self.key, self.columns, carry=self.table.columns, reusable=True
+        )
         key = self.key and self._slots[self.key]
         forest = fit_forest(self._by_slot(prepared), prepared.names, prepared.moments.n, self.settings, key)
         save_detector(self.spark, prepared.preparation, forest, self.model_dir)
@@ -169,7 +177,8 @@ class AnomalyJob:
 
     def results(self, carry: Sequence[str] | None = None) -> DataFrame:
         """Every row's input columns, or those in ``carry``, with its score, flag, main reason and coordinates."""
-        return self._beside_input(self._finished, self._reported if carry is None else carry, after=[*RESULT_COLUMNS, "pc1", "pc2"])
+        names = self._reported if carry is None else carry
+        return self._beside_input(self._finished, names, after=[*RESULT_COLUMNS, "pc1", "pc2"])
 
     def explanations(self) -> DataFrame:
         """The key, score and array of Shapley values of every explained row."""
@@ -183,24 +192,30 @@ class AnomalyJob:
         def count_files() -> Sequence[int | None]:
             if self._files is None:
                 return None, None
-            return self._files.verdicts.selectExpr(f"count_if(status = '{OK}')", f"count_if(status != '{OK}')").collect()[0]
+            counts = f"count_if(status = '{OK}')", f"count_if(status != '{OK}')"
+            return self._files.verdicts.selectExpr(*counts).collect()[0]
 
         n_files, *n_flagged = side_by_side(self.spark, count_files, self.flag().anomalies.count, self._explained.count)
         sizes = preparation.moments.n, len(self._originals), len(preparation.features), len(preparation.excluded)
         log.info("Flagged %d and explained %d of %d rows", *n_flagged, preparation.moments.n)
         return small_table(self.spark, [(*n_files, *sizes, *n_flagged, self.pca_warning)], _SUMMARY_SCHEMA)
 
-    def report(self, name: str) -> DataFrame:
+    def report(self, name: str, ordered: bool = False) -> DataFrame:
         """The rows of one report, under its header names."""
+        key = self._slots[self._row_key]
+
+        def arranged(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(key) if ordered else rows
+
         if name == RESULT:
-            return self._beside_input(self._finished, self._reported, after=RESULT_COLUMNS)
+            return self._beside_input(arranged(self._finished), self._reported, after=RESULT_COLUMNS)
         if name == PCA_2D:
-            rows = self._finished.withColumnsRenamed({"pc1": "PC1", "pc2": "PC2"})
+            rows = arranged(self._finished).withColumnsRenamed({"pc1": "PC1", "pc2": "PC2"})
             return self._beside_input(rows, self._reported, before=["PC1", "PC2"], after=[SCORE, FLAG, "top_feature"])
         if name == SHAP_SUMMARY:
-            features = self.model.forest.features
-            values = (f"{SHAP}[{position}]" for position in range(len(features)))
-            return self._explained.selectExpr(self._slots[self._row_key], *values).toDF(*free_names([self._row_key, *features]))
+            header = free_names([self._row_key, *self.model.forest.features])
+            values = (f"{SHAP}[{position}]" for position in range(len(header) - 1))
+            return arranged(self._explained).selectExpr(key, *values).toDF(*header)
         if name == PCA_VARIANCE:
             return self.model.axes.variance_table(self.spark).coalesce(1)
         if name == EXCLUDED_COLUMNS:
@@ -208,21 +223,22 @@ class AnomalyJob:
         if name == RUN_SUMMARY:
             return self.summary.coalesce(1)
         if name == SET_ASIDE:
-            return self._files.set_aside if self._files else small_table(self.spark, [], "file_path string, status string, reason string")
+            return self._files.set_aside if self._files else small_table(self.spark, [], _SET_ASIDE_SCHEMA)
         raise ValueError(f"there is no report named {name!r}; choose from {REPORTS}")
 
-    def write_reports(self, output_dir: str, names: Sequence[str] = REPORTS) -> None:
+    def write_reports(self, output_dir: str, names: Sequence[str] = REPORTS, ordered: bool = False) -> None:
         """Write the reports side by side. They count as finished only once all of them are complete."""
         marker_path = storage.join(output_dir, _RUN_MARKER)
+        run = {"work_dir": self.work_dir, "ordered": ordered}
         marker = storage.read_json(self.spark, marker_path) or {}
-        if marker.get("run") == self.work_dir and all(
-            name in marker["reports"] and storage.exists(self.spark, storage.join(output_dir, name)) for name in names
-        ):
+        finished = marker["reports"] if marker.get("run") == run else {}
+        if all(name in finished and storage.exists(self.spark, storage.join(output_dir, name)) for name in names):
             return
 
-        tables = {name: self.report(name) for name in names}
+        tables = {name: self.report(name, ordered) for name in names}
         if self.pca_warning and PCA_2D in names:
-            log.warning("The map explains only %.1f%% of the variance and may mislead", 100 * sum(self.model.axes.ratios))
+            share = 100 * sum(self.model.axes.ratios)
+            log.warning("The map explains only %.1f%% of the variance and may mislead", share)
 
         def write(name: str) -> None:
             if name == EXCLUDED_COLUMNS:
@@ -231,16 +247,19 @@ class AnomalyJob:
             else:
                 reports.write_csv(tables[name], storage.join(output_dir, name))
 
-        storage.write_json(self.spark, marker_path, {"run": self.work_dir, "reports": {}})
+        marker = {"run": run, "settings": asdict(self.settings), "reports": {}}
+        storage.write_json(self.spark, marker_path, marker)
         with reports.exact_names(self.spark, [column for table in tables.values() for column in table.columns]):
             side_by_side(self.spark, *(partial(write, name) for name in names))
-        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        storage.write_json(self.spark, marker_path, {"run": self.work_dir, "settings": asdict(self.settings), "reports": schemas})
+        marker["reports"] = finished | {name: table.schema.jsonValue() for name, table in tables.items()}
+        storage.write_json(self.spark, marker_path, marker)
 
     def _by_slot(self, prepared: Prepared) -> DataFrame:
         return prepared.rows.toDF(*(self._slots[name] for name in prepared.carry), FEATURES)
 
-    def _beside_input(self, rows: DataFrame, names: Sequence[str], before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+    def _beside_input(
+        self, rows: DataFrame, names: Sequence[str], before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
         """Input columns between the job's own. One that has the name of the latter gets a numbered suffix."""
         selected = rows.selectExpr(*before, *(self._slots[name] for name in names), *after)
         return selected.toDF(*before, *free_names(names, [*before, *after]), *after)
@@ -248,9 +267,13 @@ class AnomalyJob:
     def _fingerprint(self) -> str:
         """A digest of the settings and of the input's content, whatever its order."""
         rows, _ = by_position(self.table)
-        is_plain = lambda field: isinstance(field.dataType, T.AtomicType)
-        cells = ", ".join(f"{f.name} IS NULL, " + (f.name if is_plain(f) else f"to_json(struct({f.name}))") for f in rows.schema)
-        content = rows.selectExpr("count(*)", f"string(sum(cast(xxhash64({cells}) AS decimal(20, 0))))").collect()[0]
+        cells = []
+        for field in rows.schema:
+            # The hash skips nulls and refuses maps.
+            is_plain = isinstance(field.dataType, T.AtomicType)
+            cells += [f"{field.name} IS NULL", field.name if is_plain else f"to_json(struct({field.name}))"]
+        checksum = f"string(sum(cast(xxhash64({', '.join(cells)}) AS decimal(20, 0))))"
+        content = rows.selectExpr("count(*)", checksum).collect()[0]
         described = [asdict(self.settings), self.key, self.columns, self.table.dtypes, content]
         return hashlib.sha256(json.dumps(described).encode()).hexdigest()[:32]
 

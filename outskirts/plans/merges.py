@@ -14,18 +14,16 @@ from outskirts.operators.flags import FLAG, flag_anomalies
 from outskirts.operators.forest import SCORE
 from outskirts.operators.partitioning import totals_before
 from outskirts.plans.model import ImportedForest
-from outskirts.settings import DEFAULTS
+from outskirts.settings import DEFAULTS, Settings
 from outskirts.sources.keyed_table import KeyedTable
 
 
 class ScoreStore:
     """One score and flag per key, flagged by the cut-off over everything stored so far."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, model: ImportedForest, key: str, contamination: float = DEFAULTS.contamination
-    ):
+    def __init__(self, spark: SparkSession, path: str, model: ImportedForest, key: str, settings: Settings = DEFAULTS):
         self.table = KeyedTable(spark, path, [key])
-        self.model, self.key, self.contamination = model, key, contamination
+        self.model, self.key, self.contamination = model, key, settings.contamination
 
     def merge(self, delivery: DataFrame) -> int:
         """Score the keys that are new, and write them with the stored rows whose flag the new cut-off changes.
@@ -36,7 +34,8 @@ class ScoreStore:
         unseen = delivery.dropDuplicates([self.key])
         if stored is not None:
             unseen = unseen.join(stored.select(self.key), self.key, "left_anti")
-        scored = storage.materialize(self.model.score(unseen, [self.key]).selectExpr(self.key, SCORE, "int(NULL) AS stored_flag"))
+        scored = self.model.score(unseen, [self.key])
+        scored = storage.materialize(scored.selectExpr(self.key, SCORE, "int(NULL) AS stored_flag"))
         flagged = flag_anomalies(scored if stored is None else scored.unionByName(stored), self.contamination)
         return self.table.upsert(flagged.rows.where(f"NOT {FLAG} <=> stored_flag").select(self.key, SCORE, FLAG))
 
@@ -71,11 +70,15 @@ class CategoryLookup:
 
         counts = self._counts(messages).withColumnRenamed("n_rows", "n_added")
         matched = storage.materialize(counts.join(stored, ["column_name", "category"], "left"))
-        known = matched.where("code IS NOT NULL").selectExpr("column_name", "category", "code", "is_new", "n_rows + n_added AS n_rows")
+        known = matched.where("code IS NOT NULL").selectExpr(
+            "column_name", "category", "code", "is_new", "n_rows + n_added AS n_rows"
+        )
         unseen = (
             totals_before(matched.where("code IS NULL"), ["category"], {"rank": "1"}, by=["column_name"])
             .join(self._per_column(stored, "count(*) AS n_codes"), "column_name", "left")
-            .selectExpr("column_name", "category", "coalesce(n_codes, 0) + rank AS code", "true AS is_new", "n_added AS n_rows")
+            .selectExpr(
+                "column_name", "category", "coalesce(n_codes, 0) + rank AS code", "true AS is_new", "n_added AS n_rows"
+            )
         )
         # The ledger page counts only once the lookup has reached its version, so it is written first.
         storage.save_table(messages.select(message_id), self._ledger_page(version))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts import storage
 from outskirts.errors import InputError
 from outskirts.functions.columns import FEATURES, by_position, double, number
-from outskirts.operators.explain import explain
+from outskirts.operators.explain import EXPLANATION, explain
 from outskirts.operators.flags import FLAG, Flagged, flag_anomalies
 from outskirts.operators.forest import SCORE, Forest, fit_forest
 from outskirts.operators.partitioning import spread
@@ -22,6 +22,7 @@ from outskirts.settings import DEFAULTS, Settings
 
 # A feature list is fetched whole, so anything longer is taken for the wrong table.
 MAX_FEATURES = 100_000
+_ADDED_COLUMNS = (FEATURES, SCORE, "cutoff", FLAG, *EXPLANATION, "pc1", "pc2")
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class AnomalyModel:
 
     def transform(self, table: DataFrame, carry: Sequence[str] = (), explain_all: bool = False) -> DataFrame:
         """Score, flag, explain and map rows. Nothing is refitted, so no row affects another."""
+        _check_carried(carry)
         prepared = self.preparation.transform(table, carry).rows
         flagged = Flagged(prepared.withColumn(SCORE, self.forest.score()), self.cutoff).rows
         return self.axes.project(explain(flagged, self.forest, None if explain_all else flagged[FLAG] == 1))
@@ -80,6 +82,7 @@ def fit_model(
 
     The rows need to keep their features only if they are to be explained or mapped.
     """
+    _check_carried(prepared.carry)
     n_rows = prepared.moments.n
     forest = fit_forest(prepared.rows, prepared.names, n_rows, settings, key)
     scored = spread(prepared.rows).withColumn(SCORE, forest.score())
@@ -105,11 +108,18 @@ class ImportedForest:
 
     def prepare(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The carried columns and ``features``, in which null and NaN have taken the fill value."""
+        _check_carried(carry, own=(FEATURES, SCORE))
         rows, slots = by_position(table)
-        filled = (f"coalesce({number(slots[name])}, {double(fill)})" for name, fill in zip(self.forest.features, self.fill_values))
+        fills = zip(self.forest.features, self.fill_values)
+        filled = (f"coalesce({number(slots[name])}, {double(fill)})" for name, fill in fills)
         return rows.selectExpr(*(slots[name] for name in carry), f"array({', '.join(filled)})").toDF(*carry, FEATURES)
 
     def score(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The carried columns, ``features`` and the score, of a table or a stream."""
         rows = self.prepare(table, carry)
         return (rows if rows.isStreaming else spread(rows)).withColumn(SCORE, self.forest.score())
+
+
+def _check_carried(carry: Sequence[str], own: Sequence[str] = _ADDED_COLUMNS) -> None:
+    if clashing := [name for name in carry if name.lower() in own]:
+        raise ValueError(f"rename these carried columns, whose names the result needs: {clashing}")

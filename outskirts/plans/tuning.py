@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from outskirts.functions.columns import FEATURES, double, small_table
 from outskirts.functions.trees import features_per_tree
 from outskirts.operators.evaluation import VERDICT, ranking_quality, with_verdicts
 from outskirts.operators.flags import FLAG, flag_anomalies, normal_share
-from outskirts.operators.forest import SCORE, Forest, fit_forest
+from outskirts.operators.forest import SCORE, Forest, fit_forest, fit_forests
 from outskirts.operators.partitioning import spread
 from outskirts.operators.preparation import Prepared
 from outskirts.operators.quantiles import exact_quantiles
@@ -61,7 +60,9 @@ def grow_until_stable(
         forest = forest.extended(added) if forest else added
 
         length_sum = F.col("length_sum") + added.path_length() * added.n_trees
-        summed = rows.select(*prepared.carry, FEATURES, length_sum.alias("length_sum"), F.col(FLAG).alias("was_anomaly"))
+        summed = rows.select(
+            *prepared.carry, FEATURES, length_sum.alias("length_sum"), F.col(FLAG).alias("was_anomaly")
+        )
         scored = _supersede(scored, summed.withColumn(SCORE, forest.score_of(F.col("length_sum") / n_trees)))
         flagged = flag_anomalies(scored, settings.contamination, n_rows)
         rows = flagged.rows
@@ -70,11 +71,16 @@ def grow_until_stable(
         trials.append((round_no, n_trees, flagged.cutoff, n_flagged, n_changed, converged))
         if converged or n_trees == max_trees:
             schema = "round_no int, n_trees int, cutoff double, n_flagged bigint, n_changed bigint, converged boolean"
-            return Search(small_table(rows.sparkSession, trials, schema), forest, rows.select(*prepared.carry, SCORE, FLAG))
+            scores = rows.select(*prepared.carry, SCORE, FLAG)
+            return Search(small_table(rows.sparkSession, trials, schema), forest, scores)
 
 
 def refit_trimmed(
-    prepared: Prepared, settings: Settings = DEFAULTS, key: str | None = None, max_rounds: int = 5, tolerance: float = 0.01
+    prepared: Prepared,
+    settings: Settings = DEFAULTS,
+    key: str | None = None,
+    max_rounds: int = 5,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Refit without the flagged rows until the flags settle, so that similar faults stop hiding one another.
 
@@ -87,19 +93,24 @@ def refit_trimmed(
         forest = fit_forest(rows.where("in_fit"), prepared.names, n_fit_rows, settings, key)
         scored = _supersede(scored, spread(rows).withColumn(SCORE, forest.score()))
         flagged = flag_anomalies(scored, settings.contamination, n_rows).rows
-        n_fit_rows, n_changed = flagged.selectExpr(f"count_if({FLAG} = 0)", f"count_if(in_fit != ({FLAG} = 0))").collect()[0]
+        counts = f"count_if({FLAG} = 0)", f"count_if(in_fit != ({FLAG} = 0))"
+        n_fit_rows, n_changed = flagged.selectExpr(*counts).collect()[0]
         if round_no >= max_rounds or round_no > 1 and n_changed / n_rows <= tolerance:
             return flagged.select(*prepared.carry, SCORE, FLAG, "in_fit", F.lit(round_no).alias("n_rounds"))
         rows = flagged.select(*prepared.carry, FEATURES, F.expr(f"{FLAG} = 0").alias("in_fit"))
 
 
-def compare_seeds(prepared: Prepared, settings: Settings = DEFAULTS, key: str | None = None, n_seeds: int = 5) -> DataFrame:
+def compare_seeds(
+    prepared: Prepared, settings: Settings = DEFAULTS, key: str | None = None, n_seeds: int = 5
+) -> DataFrame:
     """Score every row with the forests of consecutive seeds, and count how many of them flag it."""
     variants = [replace(settings, seed=settings.seed + k) for k in range(n_seeds)]
     names = [f"score{k}" for k in range(n_seeds)]
-    scores = (forest.score().alias(name) for forest, name in zip(_fit_all(prepared, variants, key), names))
+    forests = fit_forests(prepared.rows, prepared.names, prepared.moments.n, variants, key)
+    scores = (forest.score().alias(name) for forest, name in zip(forests, names))
     scored = storage.materialize(spread(prepared.rows).select(*prepared.carry, *scores))
-    cutoffs = exact_quantiles(scored, [(name, normal_share(settings.contamination)) for name in names], prepared.moments.n)
+    share = normal_share(settings.contamination)
+    cutoffs = exact_quantiles(scored, [(name, share) for name in names], prepared.moments.n)
     return scored.selectExpr(
         *prepared.carry,
         f"array_min(array({', '.join(names)})) AS min_score",
@@ -125,13 +136,14 @@ def tune_forest(
     the fewest trees, then to the smallest share.
     """
     variants = [replace(settings, n_trees=max(tree_counts), feature_share=share) for share in feature_shares]
-    largest = dict(zip(feature_shares, _fit_all(prepared, variants, key=None)))
-    forests = {(n_trees, share): largest[share].first(n_trees) for n_trees in tree_counts for share in feature_shares}
+    largest = dict(zip(feature_shares, fit_forests(prepared.rows, prepared.names, prepared.moments.n, variants)))
+    forests = {(size, share): largest[share].between(0, size) for size in tree_counts for share in feature_shares}
 
     reviewed = spread(with_verdicts(prepared.rows, verdicts, on))
-    scored = reviewed.select(on, VERDICT, *(forest.score().alias(f"score{k}") for k, forest in enumerate(forests.values())))
+    scored = reviewed.withColumns({f"score{k}": forest.score() for k, forest in enumerate(forests.values())})
     entries = ", ".join(f"{n_trees}, {double(share)}, score{k}" for k, (n_trees, share) in enumerate(forests))
-    scores = storage.materialize(scored.selectExpr(on, VERDICT, f"stack({len(forests)}, {entries}) AS (n_trees, feature_share, {SCORE})"))
+    per_forest = f"stack({len(forests)}, {entries}) AS (n_trees, feature_share, {SCORE})"
+    scores = storage.materialize(scored.selectExpr(on, VERDICT, per_forest))
 
     quality = dict.fromkeys(forests, (0, None))
     quality.update({row[:2]: row[2:] for row in ranking_quality(scores, ["n_trees", "feature_share"]).collect()})
@@ -149,9 +161,3 @@ def _supersede(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
     stored = storage.materialize(rows)
     storage.discard(earlier)
     return stored
-
-
-def _fit_all(prepared: Prepared, variants: Sequence[Settings], key: str | None) -> list[Forest]:
-    rows = prepared.rows
-    fits = (partial(fit_forest, rows, prepared.names, prepared.moments.n, variant, key) for variant in variants)
-    return side_by_side(rows.sparkSession, *fits)

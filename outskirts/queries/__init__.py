@@ -1,5 +1,8 @@
 """Ready-made jobs for a data folder of shop payments, machine readings and an inbox of CSV files.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something write it to a new
-folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB SQL.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something also take an
+``output_dir``, in which they replace their own subfolder or, for streams and merges, continue it. Without one
+they write to a new folder under ``spark.checkpoint.dir``.
+
+The ``*_sql`` modules state the same results in DuckDB SQL.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from outskirts.plans.model import ImportedForest
 from outskirts.sources.files import archived_files, is_csv_in, restore_archive
 from outskirts.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 INPUT_FOLDER = "in"
 CHANNELS = [f"s{number:02d}" for number in range(1, 33)]
 
@@ -34,6 +37,13 @@ FEED_SCHEMA = """
 """
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """Where a job stores its output: ``label`` inside the given folder, or else a new place in the shared one."""
+    path = storage.join(output_dir, label) if output_dir else storage.scratch_path(spark, label)
+    log.info("Writing %s to %s", label, path)
+    return path
+
+
 def inbox_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input folder's CSV files, read straight from the inbox archive."""
     return archived_files(read_table(spark, data_dir, "inbox_files")).where(is_csv_in(INPUT_FOLDER))
@@ -41,7 +51,7 @@ def inbox_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restored_inbox(spark: SparkSession, data_dir: str) -> str:
     """The path of the input folder, restored from the inbox archive for the jobs that take a folder."""
-    root = storage.scratch_path(spark, "inbox")
+    root = storage.temporary_folder(spark, "inbox")
     restore_archive(read_table(spark, data_dir, "inbox_files"), root)
     return storage.join(root, INPUT_FOLDER)
 
@@ -52,7 +62,9 @@ def candidate_payments(spark: SparkSession, data_dir: str) -> Prepared:
     return encode_and_fill(payments, assign_roles(payments, key="payment_id"))
 
 
-def prepared_payments(spark: SparkSession, data_dir: str, carry: Sequence[str] = (), reusable: bool = False) -> Prepared:
+def prepared_payments(
+    spark: SparkSession, data_dir: str, carry: Sequence[str] = (), reusable: bool = False
+) -> Prepared:
     return prepare_features(read_table(spark, data_dir, "payments"), key="payment_id", carry=carry, reusable=reusable)
 
 
@@ -73,7 +85,8 @@ def prepared_channels(spark: SparkSession, data_dir: str, carry: Sequence[str] =
 
 
 def saved_sensor_model(spark: SparkSession, data_dir: str) -> ImportedForest:
-    return ImportedForest.from_tables(read_table(spark, data_dir, "saved_features"), read_table(spark, data_dir, "saved_trees"))
+    features, nodes = read_table(spark, data_dir, "saved_features"), read_table(spark, data_dir, "saved_trees")
+    return ImportedForest.from_tables(features, nodes)
 
 
 def scored_readings(spark: SparkSession, data_dir: str, carry: Sequence[str] = ("reading_id",)) -> DataFrame:
@@ -82,7 +95,9 @@ def scored_readings(spark: SparkSession, data_dir: str, carry: Sequence[str] = (
     return storage.materialize(scored.drop(FEATURES))
 
 
-def flagged_readings(spark: SparkSession, data_dir: str, carry: Sequence[str] = ("reading_id",)) -> tuple[Flagged, Forest]:
+def flagged_readings(
+    spark: SparkSession, data_dir: str, carry: Sequence[str] = ("reading_id",)
+) -> tuple[Flagged, Forest]:
     """All readings flagged under the saved model, with the features and the forest that explain them."""
     model = saved_sensor_model(spark, data_dir)
     scored = storage.materialize(model.score(read_table(spark, data_dir, "sensor_readings"), carry))

@@ -35,7 +35,8 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by importance, estimated without explaining every reading."""
     model = saved_sensor_model(spark, data_dir)
-    return explain.approx_feature_importance(model.prepare(read_table(spark, data_dir, "sensor_readings")), model.forest)
+    readings = model.prepare(read_table(spark, data_dir, "sensor_readings"))
+    return explain.approx_feature_importance(readings, model.forest)
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,8 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "sensor_readings").selectExpr("*", measured)
     flagged = flag_anomalies(storage.materialize(model.score(readings, ["reading_id", "machine_id", "measured"])))
     worst = explain.worst_per_group(flagged, model.forest, "machine_id", "reading_id", WORST_PER_MACHINE)
-    return worst.selectExpr(
-        "reading_id", "machine_id", "place", SCORE, "top_feature", "top_shap_value", "measured[top_feature_no] AS feature_value"
-    )
+    value = "measured[top_feature_no] AS feature_value"
+    return worst.selectExpr("reading_id", "machine_id", "place", SCORE, "top_feature", "top_shap_value", value)
 
 
 def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

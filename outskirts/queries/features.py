@@ -12,8 +12,9 @@ from outskirts import storage
 from outskirts.functions.columns import small_table
 from outskirts.operators.preparation import Preparation, Prepared
 from outskirts.operators.selection import CORRELATED, LOW_VARIANCE
-from outskirts.queries.datasets import candidate_payments, filled_channels, messages, prepared_payments
+from outskirts.queries.datasets import candidate_payments, filled_channels, messages, output_folder, prepared_payments
 from outskirts.settings import DEFAULTS
+from outskirts.sources.reports import write_csv
 
 VARIANCE_LIMITS = (0.001, 0.01, 0.1, 1.0)
 CORRELATION_LIMITS = (0.8, 0.9, 0.95, 0.99)
@@ -39,21 +40,22 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, pairs, "channel_a string, channel_b string, abs_correlation double")
 
 
-def drop_low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_low_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the readings without the channels that barely vary, and tell which those are."""
     channels = filled_channels(spark, data_dir)
     verdicts = channels.judge(DEFAULTS.variance_limit, correlation_limit=1.0)
-    storage.save_table(channels.keep(verdicts).wide(), storage.scratch_path(spark, "varying_channels"))
+    storage.save_table(channels.keep(verdicts).wide(), output_folder(spark, output_dir, "varying_channels"))
     rows = ((verdict.feature, verdict.variance, verdict.reason == LOW_VARIANCE) for verdict in verdicts)
     return small_table(spark, rows, "channel string, variance double, dropped boolean")
 
 
-def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_correlated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the readings without the channels that nearly repeat an earlier one, and name each one's partner."""
     channels = filled_channels(spark, data_dir)
     verdicts = channels.judge(DEFAULTS.variance_limit, DEFAULTS.correlation_limit)
-    storage.save_table(channels.keep(verdicts).wide(), storage.scratch_path(spark, "independent_channels"))
-    rows = ((v.feature, v.max_correlation, v.reason == CORRELATED, v.partner) for v in verdicts if v.reason != LOW_VARIANCE)
+    storage.save_table(channels.keep(verdicts).wide(), output_folder(spark, output_dir, "independent_channels"))
+    varying = (verdict for verdict in verdicts if verdict.reason != LOW_VARIANCE)
+    rows = ((v.feature, v.max_correlation, v.reason == CORRELATED, v.partner) for v in varying)
     return small_table(spark, rows, "channel string, max_abs_correlation double, dropped boolean, partner string")
 
 
@@ -63,19 +65,23 @@ def selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for limits in product(VARIANCE_LIMITS, CORRELATION_LIMITS):
         verdicts = candidates.judge(*limits)
         dropped = Counter(verdict.reason for verdict in verdicts)
-        rows.append((*limits, dropped[LOW_VARIANCE], dropped[CORRELATED], [v.feature for v in verdicts if not v.reason]))
-    schema = "variance_limit double, correlation_limit double, n_low_variance int, n_correlated int, kept_features array<string>"
+        kept = [verdict.feature for verdict in verdicts if verdict.reason is None]
+        rows.append((*limits, dropped[LOW_VARIANCE], dropped[CORRELATED], kept))
+    schema = """variance_limit double, correlation_limit double, n_low_variance int, n_correlated int,
+                kept_features array<string>"""
     return small_table(spark, rows, schema)
 
 
-def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept features of every payment. What was dropped, and why, is logged."""
-    return prepared_payments(spark, data_dir).long().select("payment_id", "feature", "feature_no", "feature_value")
+def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The kept features of every payment. What was dropped, and why, is written as a report."""
+    prepared = prepared_payments(spark, data_dir)
+    write_csv(prepared.preparation.exclusions(spark).coalesce(1), output_folder(spark, output_dir, "exclusions"))
+    return prepared.long().select("payment_id", "feature", "feature_no", "feature_value")
 
 
-def prepare_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the preparation fitted on past payments, and apply it from its saved form to the feed."""
-    path = storage.scratch_path(spark, "preparation")
+    path = output_folder(spark, output_dir, "preparation")
     prepared_payments(spark, data_dir, reusable=True).preparation.save(spark, path)
     prepared = _prepared_messages(spark, data_dir, Preparation.load(spark, path))
     return prepared.long().select("message_id", "feature", "feature_value", "z")

@@ -8,7 +8,8 @@ _CHANNEL_STATISTICS = f"""
 {FILLED_CHANNELS},
 variances AS (SELECT channel, var_samp(centred) AS variance FROM filled GROUP BY channel),
 pairs AS (
-    SELECT a.channel AS channel_a, b.channel AS channel_b, {without_nan("abs(corr(a.centred, b.centred))")} AS abs_correlation
+    SELECT a.channel AS channel_a, b.channel AS channel_b,
+           {without_nan("abs(corr(a.centred, b.centred))")} AS abs_correlation
     FROM filled a JOIN filled b ON a.row_no = b.row_no AND a.channel < b.channel GROUP BY ALL
 )"""
 

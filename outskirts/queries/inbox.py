@@ -11,7 +11,7 @@ from outskirts.errors import InputError
 from outskirts.functions.columns import small_table
 from outskirts.operators.preparation import Prepared, prepare_features
 from outskirts.plans import job
-from outskirts.queries.datasets import INPUT_FOLDER, inbox_csv_files, restored_inbox
+from outskirts.queries.datasets import INPUT_FOLDER, inbox_csv_files, output_folder, restored_inbox
 from outskirts.session import side_by_side
 from outskirts.sources import encodings
 from outskirts.sources.csv_files import IGNORED, CsvFiles, list_typed_cells
@@ -21,6 +21,8 @@ from outskirts.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+FIRST_RUN_ON = "2024-10-01"
+
 
 def detect_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding and size of every CSV file in the input folder; null where no supported encoding fits."""
@@ -32,19 +34,19 @@ def detect_encodings_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return encodings.guess_encodings(archived_files(read_table(spark, data_dir, "inbox_files")))
 
 
-def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each file is read, ignored or unreadable. The unreadable ones are listed in a report."""
     files = CsvFiles(inbox_csv_files(spark, data_dir))
-    _report_unreadable(spark, files)
+    write_csv(files.set_aside, output_folder(spark, output_dir, job.SET_ASIDE))
     checked = files.verdicts.selectExpr("file_path", "status", "array_size(header) AS n_columns", "n_records")
     ignored = read_table(spark, data_dir, "inbox_files").where(~is_csv_in(INPUT_FOLDER))
     return checked.unionByName(ignored.selectExpr("file_path", f"'{IGNORED}' AS status"), allowMissingColumns=True)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every non-null cell of the folder, as text, by file, record and column."""
     files = CsvFiles.in_folder(spark, restored_inbox(spark, data_dir))
-    _report_unreadable(spark, files)
+    write_csv(files.set_aside, output_folder(spark, output_dir, job.SET_ASIDE))
     return files.cells()
 
 
@@ -68,44 +70,46 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return CsvFiles(inbox_csv_files(spark, data_dir)).layouts()
 
 
-def csv_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the folder as one typed table, and list the non-null cells of what was stored."""
     table = CsvFiles.in_folder(spark, restored_inbox(spark, data_dir)).load()
-    _report_unreadable(spark, table.files)
-    path = storage.scratch_path(spark, "loaded")
-    table.save(path)
-    return list_typed_cells(storage.load_table(spark, path))
+    output_dir = output_folder(spark, output_dir, "loaded")
+    write_csv(table.files.set_aside, storage.join(output_dir, job.SET_ASIDE))
+    table.save(storage.join(output_dir, "table"))
+    return list_typed_cells(storage.load_table(spark, storage.join(output_dir, "table")))
 
 
 def folder_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized, null-free features of every record of the folder."""
-    prepared = _prepared_folder(spark, data_dir)
-    return prepared.long(["row_index"]).select("row_index", "feature", "feature_no", "z")
+    cells = _prepared_folder(spark, data_dir).long()
+    return cells.toDF("row_index", *cells.columns[1:]).select("row_index", "feature", "feature_no", "z")
 
 
-def excluded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def excluded_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The folder's columns that the model leaves out, and why. The names are also written as a plain list."""
     preparation = _prepared_folder(spark, data_dir).preparation
-    write_lines(spark, [name for name, _ in preparation.excluded], storage.scratch_path(spark, job.EXCLUDED_COLUMNS))
+    names = [name for name, _ in preparation.excluded]
+    write_lines(spark, names, output_folder(spark, output_dir, job.EXCLUDED_COLUMNS))
     return preparation.exclusions(spark)
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the folder, and return every record's score, flag, main reason and coordinates."""
-    run = job.detect_anomalies(spark, restored_inbox(spark, data_dir), storage.scratch_path(spark, "reports"))
+    run = job.detect_anomalies(spark, restored_inbox(spark, data_dir), output_folder(spark, output_dir, "reports"))
     return run.results(run.table.columns[:2]).toDF("row_index", "file_path", *job.RESULT_COLUMNS, "pc1", "pc2")
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the folder, and return the one-row summary that it keeps beside the reports."""
-    return job.detect_anomalies(spark, restored_inbox(spark, data_dir), storage.scratch_path(spark, "reports")).summary
+    run = job.detect_anomalies(spark, restored_inbox(spark, data_dir), output_folder(spark, output_dir, "reports"))
+    return run.summary
 
 
-def detect_anomalies_rerun(spark: SparkSession, data_dir: str, first_run_on: str = "2024-10-01") -> DataFrame:
+def detect_anomalies_rerun(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the job on the files that had arrived by a date, then on all, and count what the output folder holds."""
     archive = read_table(spark, data_dir, "inbox_files")
-    root, output_dir = storage.scratch_path(spark, "inbox"), storage.scratch_path(spark, "reports")
-    input_dir, is_early = storage.join(root, INPUT_FOLDER), f"modified_at < TIMESTAMP_NTZ '{first_run_on}'"
+    root, output_dir = storage.temporary_folder(spark, "inbox"), output_folder(spark, output_dir, "reports")
+    input_dir, is_early = storage.join(root, INPUT_FOLDER), f"modified_at < TIMESTAMP_NTZ '{FIRST_RUN_ON}'"
 
     restore_archive(archive.where(is_early), root)
     try:
@@ -131,7 +135,3 @@ def detect_anomalies_rerun(spark: SparkSession, data_dir: str, first_run_on: str
 def _prepared_folder(spark: SparkSession, data_dir: str) -> Prepared:
     table = CsvFiles.in_folder(spark, restored_inbox(spark, data_dir)).load()
     return prepare_features(table.rows, key=table.key, columns=table.names)
-
-
-def _report_unreadable(spark: SparkSession, files: CsvFiles) -> None:
-    write_csv(files.set_aside, storage.scratch_path(spark, job.SET_ASIDE))

@@ -12,12 +12,12 @@ from outskirts.queries.datasets import (
     INBOX_SCHEMA,
     INPUT_FOLDER,
     READING_SCHEMA,
+    output_folder,
     prepared_payments,
     saved_sensor_model,
 )
 from outskirts.sources.files import archived_files, is_csv_in
 from outskirts.sources.tables import read_table, stream_table
-from outskirts.storage import scratch_path
 from outskirts.streaming.ingest import CsvIngest, Declared
 from outskirts.streaming.monitoring import RunningAxes, RunningProfile
 from outskirts.streaming.scoring import DailyAlertRates, ExplainedScores, ResultUpsert
@@ -40,62 +40,69 @@ def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "sensor_readings", READING_SCHEMA)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the inbox's files as they arrive into a table of orders.
 
-    Like every stream here, it works off what has arrived and stops. Give the same ``path`` again to continue.
+    Like every stream here, it works off what has arrived and stops. Give the same ``output_dir`` again to continue.
     """
     files = archived_files(stream_table(spark, data_dir, "inbox_files", INBOX_SCHEMA)).where(is_csv_in(INPUT_FOLDER))
-    return CsvIngest(spark, path or scratch_path(spark, "orders"), ORDER_COLUMNS).catch_up(files)
+    return CsvIngest(spark, output_folder(spark, output_dir, "orders"), ORDER_COLUMNS).catch_up(files)
 
 
-def stream_explained_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_explained_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score readings as they arrive, and give each alert its main reason."""
     model = saved_sensor_model(spark, data_dir)
-    scores = ExplainedScores(spark, path or scratch_path(spark, "scores"), model, "reading_id", carry=["machine_id"])
+    path = output_folder(spark, output_dir, "scores")
+    scores = ExplainedScores(spark, path, model, "reading_id", carry=["machine_id"])
     return scores.catch_up(_reading_stream(spark, data_dir))
 
 
-def stream_anomaly_rates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_anomaly_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each machine's daily alert rate current, late readings included."""
     model = saved_sensor_model(spark, data_dir)
-    rates = DailyAlertRates(spark, path or scratch_path(spark, "rates"), model, "reading_id", "machine_id", "measured_at")
-    return rates.catch_up(_reading_stream(spark, data_dir)).withColumnsRenamed({"day": "measured_day", "n_rows": "n_readings"})
+    path = output_folder(spark, output_dir, "rates")
+    rates = DailyAlertRates(spark, path, model, "reading_id", group="machine_id", time="measured_at")
+    stored = rates.catch_up(_reading_stream(spark, data_dir))
+    return stored.withColumnsRenamed({"day": "measured_day", "n_rows": "n_readings"})
 
 
-def stream_column_profile(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a running profile of every channel, which shows when one goes missing or flat."""
     channels = _reading_stream(spark, data_dir).selectExpr(*CHANNELS)
-    return RunningProfile(spark, path or scratch_path(spark, "profile")).catch_up(channels).withColumnRenamed("name", "channel")
+    profile = RunningProfile(spark, output_folder(spark, output_dir, "profile"))
+    return profile.catch_up(channels).withColumnRenamed("name", "channel")
 
 
-def stream_pca_axes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_pca_axes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the axes of the readings' map current."""
     model = saved_sensor_model(spark, data_dir)
-    axes = RunningAxes(spark, path or scratch_path(spark, "axes"), model.forest.features)
+    axes = RunningAxes(spark, output_folder(spark, output_dir, "axes"), model.forest.features)
     return axes.catch_up(model.prepare(_reading_stream(spark, data_dir)))
 
 
-def stream_result_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_result_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the scored payments current from the feed of new and corrected ones, without refitting."""
-    results = ResultUpsert(spark, path or scratch_path(spark, "results"), "payment_id", "message_id", carry=["amount"])
+    path = output_folder(spark, output_dir, "results")
+    results = ResultUpsert(spark, path, "payment_id", "message_id", carry=["amount"])
     if results.table.version is None:
-        results.initialize(*fit_model(prepared_payments(spark, data_dir, carry=["amount"], reusable=True), key="payment_id"))
+        payments = prepared_payments(spark, data_dir, carry=["amount"], reusable=True)
+        results.initialize(*fit_model(payments, key="payment_id"))
     return results.catch_up(stream_table(spark, data_dir, "payment_feed", FEED_SCHEMA))
 
 
-def result_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge two overlapping deliveries of readings into stored results, and show how the flags moved."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    store = ScoreStore(spark, scratch_path(spark, "scores"), saved_sensor_model(spark, data_dir), "reading_id")
+    path = output_folder(spark, output_dir, "merged_scores")
+    store = ScoreStore(spark, path, saved_sensor_model(spark, data_dir), "reading_id")
     first = store.merge(readings.where(f"received_at < TIMESTAMP_NTZ '{FIRST_DELIVERY_ENDS}'"))
     store.merge(readings.where(f"received_at >= TIMESTAMP_NTZ '{SECOND_DELIVERY_STARTS}'"))
     return store.changes_since(first)
 
 
-def category_lookup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_lookup_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's categories into the lookup made from the payments, keeping the old codes."""
-    lookup = CategoryLookup(spark, scratch_path(spark, "lookup"), LOOKUP_COLUMNS)
+    lookup = CategoryLookup(spark, output_folder(spark, output_dir, "lookup"), LOOKUP_COLUMNS)
     lookup.create(read_table(spark, data_dir, "payments"))
     lookup.merge(read_table(spark, data_dir, "payment_feed"), "message_id")
     return lookup.read()

@@ -9,7 +9,7 @@ from outskirts.functions.columns import FEATURES
 from outskirts.operators.flags import flag_anomalies
 from outskirts.operators.projection import map_grid, map_quality_per_group, principal_axes
 from outskirts.plans.job import PCA_VARIANCE
-from outskirts.queries.datasets import prepared_channels, prepared_payments, saved_sensor_model
+from outskirts.queries.datasets import output_folder, prepared_channels, prepared_payments, saved_sensor_model
 from outskirts.sources.reports import write_csv
 
 CELL_SIZE = 0.25
@@ -21,10 +21,10 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return principal_axes(prepared.moments).project(prepared.rows).drop(FEATURES)
 
 
-def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How much of the payments' variance the two components explain, also written as a report."""
     ratios = principal_axes(prepared_payments(spark, data_dir).moments).variance_table(spark)
-    write_csv(ratios.coalesce(1), storage.scratch_path(spark, PCA_VARIANCE))
+    write_csv(ratios.coalesce(1), output_folder(spark, output_dir, PCA_VARIANCE))
     return ratios
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts import storage
 from outskirts.functions.columns import small_table, text_columns
 from outskirts.operators import categories, profile, roles
-from outskirts.queries.datasets import CHANNELS
+from outskirts.queries.datasets import CHANNELS, output_folder
 from outskirts.session import side_by_side
 from outskirts.sources.tables import read_table
 
@@ -17,7 +17,8 @@ from outskirts.sources.tables import read_table
 def missing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every column is missing, and how many infinite values would stop a run."""
     names = ("payments", "payment_feed", "sensor_readings")
-    profiles = side_by_side(spark, *(partial(profile.profile_columns, read_table(spark, data_dir, name)) for name in names))
+    tables = (read_table(spark, data_dir, name) for name in names)
+    profiles = side_by_side(spark, *(partial(profile.profile_columns, table) for table in tables))
     return small_table(
         spark,
         (
@@ -25,7 +26,8 @@ def missing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
             for table_name, columns in zip(names, profiles)
             for column in columns
         ),
-        "table_name string, column_name string, n_rows bigint, n_missing bigint, missing_ratio double, n_infinite bigint",
+        """table_name string, column_name string, n_rows bigint, n_missing bigint, missing_ratio double,
+           n_infinite bigint""",
     )
 
 
@@ -72,9 +74,9 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "column_name string, column_no int, role string")
 
 
-def drop_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_sparse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the payments without their mostly missing columns, and tell which those are."""
     narrower, profiles = roles.drop_sparse(read_table(spark, data_dir, "payments"))
-    storage.save_table(narrower, storage.scratch_path(spark, "payments_without_sparse"))
-    rows = ((column.name, column_no, column.missing_ratio, column.is_sparse()) for column_no, column in enumerate(profiles))
+    storage.save_table(narrower, output_folder(spark, output_dir, "payments_without_sparse"))
+    rows = ((column.name, k, column.missing_ratio, column.is_sparse()) for k, column in enumerate(profiles))
     return small_table(spark, rows, "column_name string, column_no int, missing_ratio double, dropped boolean")

@@ -11,7 +11,7 @@ from outskirts.operators.forest import SCORE
 from outskirts.operators.partitioning import spread
 from outskirts.plans import job
 from outskirts.plans.job import AnomalyJob
-from outskirts.queries.datasets import CHANNELS
+from outskirts.queries.datasets import CHANNELS, output_folder
 from outskirts.sources.reports import read_csv, write_csv
 from outskirts.sources.tables import read_table
 
@@ -20,41 +20,41 @@ def _payment_job(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return AnomalyJob(read_table(spark, data_dir, "payments"), key="payment_id", work_dir=work_dir)
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the payments as a CSV report, and return the report read back."""
-    payments, path = read_table(spark, data_dir, "payments"), storage.scratch_path(spark, "payments_report")
+    payments, path = read_table(spark, data_dir, "payments"), output_folder(spark, output_dir, "payments_report")
     write_csv(spread(payments), path)
     return read_csv(spark, path, payments.schema)
 
 
-def result_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment with its score, flag and main reason, also written as the result report."""
     run = _payment_job(spark, data_dir)
-    run.write_reports(storage.scratch_path(spark, "reports"), [job.RESULT])
+    run.write_reports(output_folder(spark, output_dir, "reports"), [job.RESULT])
     return run.report(job.RESULT)
 
 
-def shap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every feature's signed contribution to each flagged payment, also written as a report."""
     run = _payment_job(spark, data_dir)
-    run.write_reports(storage.scratch_path(spark, "reports"), [job.SHAP_SUMMARY])
+    run.write_reports(output_folder(spark, output_dir, "reports"), [job.SHAP_SUMMARY])
     listed = list_shap_values(run.explanations(), run.model.forest, ["payment_id", SCORE])
     return listed.select("payment_id", "feature", "shap_value", "base_value", SCORE)
 
 
-def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment's place on the map with its verdict, also written as a report beside the explained variance."""
     run = _payment_job(spark, data_dir)
-    run.write_reports(storage.scratch_path(spark, "reports"), [job.PCA_2D, job.PCA_VARIANCE])
+    run.write_reports(output_folder(spark, output_dir, "reports"), [job.PCA_2D, job.PCA_VARIANCE])
     return run.results(["payment_id"]).select("payment_id", "pc1", "pc2", SCORE, FLAG, "top_feature")
 
 
-def detect_anomalies_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_anomalies_configured(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the readings with every setting changed, and every row explained."""
     run = job.detect_anomalies(
         spark,
         read_table(spark, data_dir, "sensor_readings"),
-        storage.scratch_path(spark, "reports"),
+        output_folder(spark, output_dir, "reports"),
         columns=CHANNELS,
         contamination=0.02,
         n_trees=300,
@@ -68,9 +68,9 @@ def detect_anomalies_configured(spark: SparkSession, data_dir: str) -> DataFrame
     return run.results(["reading_id"]).selectExpr("*", f"{run.pca_warning} AS pca_warning")
 
 
-def detect_anomalies_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_anomalies_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop a run on the payments once they are flagged, let a new job finish it, and read the finished reports."""
-    work_dir, output_dir = storage.scratch_path(spark, "work"), storage.scratch_path(spark, "reports")
+    work_dir, output_dir = storage.temporary_folder(spark, "work"), output_folder(spark, output_dir, "reports")
     _payment_job(spark, data_dir, work_dir).flag()
     _payment_job(spark, data_dir, work_dir).write_reports(output_dir)
 

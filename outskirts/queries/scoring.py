@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts import storage
 from outskirts.operators.explain import explain_anomalies
 from outskirts.operators.flags import FLAG, approx_flag_anomalies, flag_anomalies, sweep_contamination
 from outskirts.operators.forest import SCORE, grow_nodes, save_nodes
@@ -14,7 +13,7 @@ from outskirts.operators.partitioning import spread
 from outskirts.operators.preparation import prepare_features
 from outskirts.plans.job import RESULT_COLUMNS
 from outskirts.plans.model import AnomalyModel, fit_model
-from outskirts.queries.datasets import messages, prepared_payments, saved_sensor_model, scored_readings
+from outskirts.queries.datasets import messages, output_folder, prepared_payments, saved_sensor_model, scored_readings
 from outskirts.settings import Settings
 from outskirts.sources.tables import read_table
 
@@ -22,11 +21,12 @@ CONTAMINATIONS = (0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
 EMBEDDING_WIDTH = 64
 
 
-def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow and save the payments' forest. Each node lists the sampled payments that reach it."""
     prepared = prepared_payments(spark, data_dir)
     nodes = grow_nodes(prepared.rows, prepared.names, prepared.moments.n, key="payment_id", with_members=True)
-    return save_nodes(nodes.withColumnRenamed("members", "payment_ids"), prepared.names, storage.scratch_path(spark, "forest"))
+    path = output_folder(spark, output_dir, "forest")
+    return save_nodes(nodes.withColumnRenamed("members", "payment_ids"), prepared.names, path)
 
 
 def anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,14 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.withColumnRenamed("n_groups", "n_machines")
 
 
-def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a model of past payments, then judge the feed by the reloaded model alone."""
-    path = storage.scratch_path(spark, "model")
+    path = output_folder(spark, output_dir, "model")
     model, _ = fit_model(prepared_payments(spark, data_dir, reusable=True), key="payment_id", keep_features=False)
     model.save(spark, path)
     judged = AnomalyModel.load(spark, path).transform(spread(messages(spark, data_dir)), ["message_id", "payment_id"])
-    return judged.select("message_id", "payment_id", SCORE, "cutoff", FLAG, "top_feature", "top_shap_value", "pc1", "pc2")
+    reason = "top_feature", "top_shap_value"
+    return judged.select("message_id", "payment_id", SCORE, "cutoff", FLAG, *reason, "pc1", "pc2")
 
 
 def shop_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +92,11 @@ def lineitem_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_anomalies(flagged, model.forest).select(*items.columns, *RESULT_COLUMNS)
 
 
-def embedding_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Outliers among wide vectors, by a saved forest whose trees each see half of the positions."""
     settings = Settings(feature_share=0.5)
     positions = (f"get(embedding, {position}) AS embedding_{position}" for position in range(EMBEDDING_WIDTH))
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", *positions)
     model, flagged = fit_model(prepare_features(vectors, settings, "vec_id"), settings, "vec_id", keep_features=False)
-    model.forest.save(spark, storage.scratch_path(spark, "forest"))
+    model.forest.save(spark, output_folder(spark, output_dir, "embedding_forest"))
     return flagged.rows.select("vec_id", SCORE, FLAG)

@@ -6,7 +6,8 @@ from outskirts.queries.scoring import CONTAMINATIONS
 
 
 def _average_path(size: str) -> str:
-    return f"if({size} <= 2, {size} - 1, 2 * (ln(greatest({size} - 1, 1)) + 0.5772156649015329) - 2 * ({size} - 1) / {size})"
+    harmonic = f"(ln(greatest({size} - 1, 1)) + 0.5772156649015329)"
+    return f"if({size} <= 2, {size} - 1, 2 * {harmonic} - 2 * ({size} - 1) / {size})"
 
 
 def cutoff_of(scores: str, contamination: float) -> str:
@@ -19,7 +20,9 @@ def cutoff_of(scores: str, contamination: float) -> str:
 
 
 SCORED_READINGS = f"""
-RECURSIVE readings AS MATERIALIZED (SELECT DISTINCT reading_id, [{", ".join(CHANNELS)}] AS channels FROM sensor_readings),
+RECURSIVE readings AS MATERIALIZED (
+    SELECT DISTINCT reading_id, [{", ".join(CHANNELS)}] AS channels FROM sensor_readings
+),
 splits AS MATERIALIZED (
     SELECT tree_id, node_no, feature[2:]::INT AS channel_no, threshold, fill_value
     FROM saved_trees JOIN saved_features USING (feature) WHERE threshold IS NOT NULL
@@ -43,7 +46,8 @@ scored AS MATERIALIZED (
     FROM sensor_readings JOIN lengths USING (reading_id)
 ),
 flagged AS (
-    SELECT *, (anomaly_score > cutoff)::INT AS is_anomaly FROM (SELECT *, {cutoff_of("scored", 0.05)} AS cutoff FROM scored)
+    SELECT *, (anomaly_score > cutoff)::INT AS is_anomaly
+    FROM (SELECT *, {cutoff_of("scored", 0.05)} AS cutoff FROM scored)
 )"""
 
 READING_SCORES = f"WITH {SCORED_READINGS} SELECT reading_id, path_length, anomaly_score FROM scored"

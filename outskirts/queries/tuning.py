@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts import storage
 from outskirts.operators import evaluation
 from outskirts.operators.flags import flag_anomalies
 from outskirts.plans import tuning
-from outskirts.queries.datasets import prepared_channels, prepared_payments, reading_verdicts, scored_readings
+from outskirts.queries.datasets import (
+    output_folder,
+    prepared_channels,
+    prepared_payments,
+    reading_verdicts,
+    scored_readings,
+)
 
 
-def forest_grow_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_grow_until_stable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many trees the payments need before their flags stop changing. The last forest and scores are saved."""
     search = tuning.grow_until_stable(prepared_payments(spark, data_dir), key="payment_id")
-    search.save(storage.scratch_path(spark, "stable_forest"))
+    search.save(output_folder(spark, output_dir, "stable_forest"))
     return search.trials
 
 
@@ -39,8 +44,8 @@ def cutoff_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.learn_cutoff(scored_readings(spark, data_dir), reading_verdicts(spark, data_dir), "reading_id")
 
 
-def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which tree count and feature share rank known faults best. The best forest and all scores are saved."""
     search = tuning.tune_forest(prepared_channels(spark, data_dir), reading_verdicts(spark, data_dir), on="reading_id")
-    search.save(storage.scratch_path(spark, "tuned_forest"))
+    search.save(output_folder(spark, output_dir, "tuned_forest"))
     return search.trials

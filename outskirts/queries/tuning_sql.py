@@ -8,7 +8,9 @@ verdicts AS (
     SELECT reading_id, arg_max(is_fault, review_id) AS is_fault
     FROM reading_reviews WHERE is_fault IS NOT NULL GROUP BY reading_id
 ),
-reviewed AS (SELECT DISTINCT reading_id, anomaly_score, is_anomaly, is_fault FROM flagged JOIN verdicts USING (reading_id))"""
+reviewed AS (
+    SELECT DISTINCT reading_id, anomaly_score, is_anomaly, is_fault FROM flagged JOIN verdicts USING (reading_id)
+)"""
 
 # The area under the curve follows from the faults' rank sum, with tied scores sharing their mean rank.
 DETECTION_QUALITY = f"""
@@ -28,7 +30,8 @@ BEST_CUTOFF = f"""
 WITH {_REVIEWED},
 candidates AS (SELECT anomaly_score AS cutoff FROM reviewed UNION SELECT 0),
 best AS (
-    SELECT cutoff, 2 * count(*) FILTER (is_fault) / (count(reading_id) + (SELECT count_if(is_fault) FROM reviewed)) AS f1
+    SELECT cutoff,
+           2 * count(*) FILTER (is_fault) / (count(reading_id) + (SELECT count_if(is_fault) FROM reviewed)) AS f1
     FROM candidates LEFT JOIN reviewed ON anomaly_score > cutoff
     WHERE EXISTS (FROM reviewed WHERE is_fault)
     GROUP BY cutoff ORDER BY f1 DESC, cutoff DESC LIMIT 1

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 _RECOMMENDED = {
     # One run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Wide tables give generated methods that the JVM would only interpret, at a fifth of the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

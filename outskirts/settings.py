@@ -31,6 +31,7 @@ class Settings:
     date_share: float = _setting(1.0, "share of those values that must fit one date layout")
     free_form_dates: bool = _setting(False, "also accept dates in any common notation")
     encodings: tuple[str, ...] = _setting(UNMARKED_ENCODINGS, "encodings to try, in order, on unmarked CSV files")
+    guess_encodings: bool = _setting(False, "guess each CSV file's code page instead of trying that list")
 
     def __post_init__(self) -> None:
         rules = {

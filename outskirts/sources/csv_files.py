@@ -8,27 +8,23 @@ the sound files and aligns their cells by name.
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import islice
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
 from outskirts.functions.cells import SQL_TYPES, common_type, narrowest_type, without_null_tokens
-from outskirts.functions.columns import array_of, free_name, free_names, pick, slot, stack
+from outskirts.functions.columns import array_of, free_name, pick, slot, stack
 from outskirts.operators.partitioning import totals_before
-from outskirts.settings import DEFAULTS
-from outskirts.sources.encodings import decodings, first_encoding
-from outskirts.sources.files import FileSystems, list_folder
-from outskirts.sources.pieces import MAX_PIECE_BYTES, Pieces, cut_files, map_files, read_mark, read_piece
+from outskirts.settings import DEFAULTS, Settings
+from outskirts.sources.csv_parsing import CHECK_SCHEMA, RECORD_SCHEMA, check_piece, parse_pieces
+from outskirts.sources.encodings import GUESSABLE, first_encoding, guess_encodings
+from outskirts.sources.files import list_folder
+from outskirts.sources.pieces import Pieces, cut_files, map_files
 from outskirts.storage import materialize, save_table
 
 log = logging.getLogger(__name__)
@@ -36,8 +32,6 @@ log = logging.getLogger(__name__)
 OK, IGNORED, UNDECODABLE, EMPTY, MALFORMED = "ok", "ignored", "undecodable", "empty", "malformed"
 # More distinct names than this mean that files lack their header line, and no table could hold them.
 MAX_COLUMNS = 10_000
-_BATCH_CELLS = 200_000
-_BATCH_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -69,22 +63,27 @@ class CsvTable:
 class CsvFiles:
     """A checked set of CSV files. Construction runs the first pass."""
 
-    def __init__(self, files: DataFrame, encodings: Sequence[str] = DEFAULTS.encodings):
-        self._pieces = cut_files(files)
-        self._checked = materialize(_check_pieces(self._pieces, encodings))
+    def __init__(self, files: DataFrame, settings: Settings = DEFAULTS):
+        self._pieces = pieces = cut_files(files)
+        encodings = settings.encodings
+        if settings.guess_encodings:
+            guesses = guess_encodings(files).selectExpr("file_path", "array_compact(array(encoding)) AS guessed")
+            pieces, encodings = replace(pieces, rows=pieces.rows.join(guesses, "file_path")), GUESSABLE
+        self._checked = materialize(_check_pieces(pieces, encodings))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, encodings: Sequence[str] = DEFAULTS.encodings) -> CsvFiles:
+    def in_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> CsvFiles:
         """The ``*.csv`` files directly inside a folder."""
         files = list_folder(spark, folder).where("endswith(file_path, '.csv')")
         if files.isEmpty():
             raise InputError(f"the input folder has no CSV file: {folder}")
-        return cls(files, encodings)
+        return cls(files, settings)
 
     @property
     def verdicts(self) -> DataFrame:
         """One row per file. Header and record count are null unless its status is ok."""
-        return self._checked.where("start = 0").select("file_path", "status", "reason", "encoding", "header", "n_records")
+        first_pieces = self._checked.where("start = 0")
+        return first_pieces.select("file_path", "status", "reason", "encoding", "header", "n_records")
 
     @property
     def set_aside(self) -> DataFrame:
@@ -93,9 +92,8 @@ class CsvFiles:
     def layouts(self) -> DataFrame:
         """One row per distinct header, with the columns that it lacks and the files and records that have it."""
         lacking = F.array_except(F.lit(self.columns).cast("array<string>"), "header")
-        return self._headers.select(
-            "first_file", F.col("header").alias("column_names"), lacking.alias("lacking_columns"), "n_files", "n_records"
-        )
+        described = self._headers.withColumns({"column_names": F.col("header"), "lacking_columns": lacking})
+        return described.select("first_file", "column_names", "lacking_columns", "n_files", "n_records")
 
     @cached_property
     def columns(self) -> list[str]:
@@ -107,7 +105,7 @@ class CsvFiles:
         )
         names = [row["name"] for row in places.orderBy("place").limit(MAX_COLUMNS + 1).collect()]
         if len(names) > MAX_COLUMNS:
-            raise InputError(f"the files have more than {MAX_COLUMNS} distinct column names; do they all have a header?")
+            raise InputError(f"the files have over {MAX_COLUMNS} distinct column names; do they all have a header?")
         return names
 
     def positions(self) -> DataFrame:
@@ -121,10 +119,7 @@ class CsvFiles:
         Null tokens and absent cells are null. ``numbered`` adds ``row_index``, which runs through all files.
         """
         plan = self._numbered if numbered else self._readable.withColumn("first_row", F.lit(0))
-        parsed = self._pieces.balanced(plan).mapInArrow(
-            lambda batches: _parse_pieces(batches, columns),
-            "file_path string, record_no bigint, row_index bigint, cells array<string>",
-        )
+        parsed = self._pieces.balanced(plan).mapInArrow(lambda batches: parse_pieces(batches, columns), RECORD_SCHEMA)
         cells = (f"{without_null_tokens(f'cells[{k}]')} AS {slot(k)}" for k in range(len(columns)))
         return parsed.selectExpr(*(["row_index"] if numbered else []), "file_path", "record_no", *cells)
 
@@ -152,7 +147,11 @@ class CsvFiles:
         return (
             self.verdicts.where(f"status = '{OK}'")
             .groupBy("header")
-            .agg(F.expr("min(file_path) AS first_file"), F.expr("count(*) AS n_files"), F.expr("sum(n_records) AS n_records"))
+            .agg(
+                F.min("file_path").alias("first_file"),
+                F.count("*").alias("n_files"),
+                F.sum("n_records").alias("n_records"),
+            )
         )
 
     @property
@@ -181,46 +180,19 @@ def list_typed_cells(table: DataFrame) -> DataFrame:
     return listed.where("value IS NOT NULL").selectExpr("row_index", "name AS column_name", "value.*")
 
 
-def column_names(header: Sequence[str]) -> list[str]:
-    """Make a header's names usable: an empty one is named after its position, and a repeated one is numbered."""
-    return free_names(name or f"Unnamed: {position}" for position, name in enumerate(header))
-
-
-def _records(text: str) -> Iterator[list[str]]:
-    csv.field_size_limit(MAX_PIECE_BYTES)
-    return filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
-
-
 def _check_pieces(pieces: Pieces, encodings: Sequence[str]) -> DataFrame:
     """One row per piece, with its place in the file and the verdict on the whole file."""
-
-    def check(source: pa.NativeFile, piece: dict) -> Iterator[dict]:
-        size = piece["stop"] - piece["start"]
-        error = "a quoted field is never closed, or a record exceeds 2 GB" if size > MAX_PIECE_BYTES else None
-        texts = decodings(*((read_mark(source), b"") if error else read_piece(source, piece)), encodings)
-        # A part of a file cannot know which encoding the rest will allow, so it answers for each.
-        texts = dict(islice(texts, 1 if size == piece["n_bytes"] else None))
-        widths, headers = [], dict.fromkeys(texts)
-        try:
-            widths = list(map(len, _records(next(iter(texts.values()), ""))))
-        except csv.Error as problem:
-            error = "a quoted field is never closed" if "end of data" in str(problem) else "text follows a closing quote"
-        if widths:
-            headers = {name: column_names(next(_records(text))) for name, text in texts.items()}
-        yield {"headers": list(headers.items()), "n_lines": len(widths), "width": max(widths, default=0), "error": error}
-
     location = ["file_path", "start", "stop", *(["uri"] if "uri" in pieces.rows.columns else [])]
-    schema = """file_path string, start bigint, stop bigint, uri string,
-                headers map<string, array<string>>, n_lines bigint, width int, error string"""
     file = "PARTITION BY file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
     whole, earlier = f"OVER ({file} UNBOUNDED FOLLOWING)", f"OVER ({file} 1 PRECEDING)"
     verdict = f"""CASE WHEN encoding IS NULL THEN array('{UNDECODABLE}', 'the bytes are valid in no supported encoding')
                        WHEN file_error IS NOT NULL THEN array('{MALFORMED}', file_error)
                        WHEN header IS NULL THEN array('{EMPTY}', 'there is no header')
-                       WHEN file_width > size(header) THEN array('{MALFORMED}', 'a record has more fields than the header')
+                       WHEN file_width > size(header)
+                           THEN array('{MALFORMED}', 'a record has more fields than the header')
                        ELSE array('{OK}', NULL) END"""
     return (
-        map_files(pieces.balanced(), check, schema)
+        map_files(pieces.balanced(), partial(check_piece, encodings=encodings), CHECK_SCHEMA)
         .selectExpr(
             "*",
             f"{first_encoding(f'bool_and(map_contains_key(headers, {{}})) {whole}', encodings)} AS encoding",
@@ -245,47 +217,6 @@ def _check_pieces(pieces: Pieces, encodings: Sequence[str]) -> DataFrame:
     )
 
 
-def _parse_pieces(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Parse pieces into batches of a steady size, however small or large the files are."""
-    stores, pending, n_rows, n_bytes = FileSystems(), [], 0, 0
-    batch_rows = max(1, _BATCH_CELLS // max(len(columns), 1))
-    for batch in batches:
-        for piece in batch.to_pylist():
-            with stores.open(piece) as source:
-                _, text = next(decodings(*read_piece(source, piece), [piece["encoding"]]))
-            for part in _aligned_records(text, piece, columns, batch_rows):
-                pending.append(part)
-                n_rows, n_bytes = n_rows + len(part), n_bytes + part.get_total_buffer_size()
-                if n_rows >= batch_rows or n_bytes >= _BATCH_BYTES:
-                    yield pa.concat_batches(pending)
-                    pending, n_rows, n_bytes = [], 0, 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _aligned_records(text: str, piece: dict, columns: Sequence[str], batch_rows: int) -> Iterator[pa.RecordBatch]:
-    in_header = {name: position for position, name in enumerate(piece["header"])}
-    wanted = np.array([in_header.get(name, len(in_header)) for name in columns], np.int32)
-    records, n_done = islice(_records(text), piece["has_header"], None), 0
-    while some := list(islice(records, batch_rows)):
-        fields = pa.array(some, pa.list_(pa.string()))
-        bounds = fields.offsets.to_numpy()[:, None]
-        at = bounds[:-1] + wanted
-        cells = fields.values.take(pa.array(at.reshape(-1), mask=(at >= bounds[1:]).reshape(-1)))
-        numbers = np.arange(n_done, n_done + len(some))
-        yield pa.record_batch(
-            {
-                "file_path": pa.repeat(piece["file_path"], len(some)),
-                "record_no": numbers + piece["first_record"],
-                "row_index": numbers + piece["first_row"],
-                "cells": pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * len(columns), cells),
-            }
-        )
-        n_done += len(some)
-    if n_done != piece["n_piece_records"]:
-        raise InputError(f"{piece['file_path']} changed while it was being read")
-
-
 def _cells(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     return stack(records, keep, array_of(map(slot, range(len(columns))), "string"), columns).where("value IS NOT NULL")
 

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.code_pages import CodePageModel
+from outskirts.functions.code_pages import CODE_PAGES, CodePageModel
 from outskirts.settings import DEFAULTS
 from outskirts.sources.pieces import MARKS, cut_files, map_files, read_piece
 
 _SELF_EVIDENT = ("ascii", "utf-8")
+GUESSABLE = (*_SELF_EVIDENT, *CODE_PAGES)
 
 
 def decodings(mark: bytes, body: bytes, unmarked: Sequence[str]) -> Iterator[tuple[str, str]]:
@@ -61,7 +62,8 @@ def guess_encodings(files: DataFrame) -> DataFrame:
         readings = evident if is_settled else evident + list(model.readings(body))
         yield {"readings": [*readings, (None, None, model.bits_as_noise(body))]}
 
-    schema = "file_path string, n_bytes bigint, readings array<struct<encoding: string, language: string, bits: double>>"
+    reading = "struct<encoding: string, language: string, bits: double>"
+    schema = f"file_path string, n_bytes bigint, readings array<{reading}>"
     totals = (
         map_files(cut_files(files, whole_records=False).balanced(), weigh, schema)
         .selectExpr("file_path", "n_bytes", "inline(readings)")

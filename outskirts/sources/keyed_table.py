@@ -34,6 +34,9 @@ class KeyedTable:
         """The latest complete version, or None if nothing has been written."""
         return self._latest(_CHANGES)
 
+    def has(self, version: int) -> bool:
+        return storage.has_table(self.spark, self._folder(_CHANGES, version))
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> int:
         """Insert or replace rows, at most one per key, as the next version or the given one.
 
@@ -41,7 +44,7 @@ class KeyedTable:
         """
         if version is None:
             version = 0 if (latest := self.version) is None else latest + 1
-        if not storage.has_table(self.spark, self._folder(_CHANGES, version)):
+        if not self.has(version):
             storage.save_table(changes, self._folder(_CHANGES, version))
         return version
 
@@ -65,7 +68,8 @@ class KeyedTable:
         is_changed = F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key))
         contenders = changes.unionByName(base.join(changed_keys, is_changed, "left_semi"), allowMissingColumns=True)
         newest_first = [F.desc_nulls_last(name) for name in (self.newest_by, "written_in") if name]
-        ranked = contenders.withColumn("_place", F.row_number().over(Window.partitionBy(*self.key).orderBy(*newest_first)))
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*newest_first))
+        ranked = contenders.withColumn("_place", place)
         return base.join(changed_keys, is_changed, "left_anti").union(ranked.where("_place = 1").select(*base.columns))
 
     def compact(self) -> list[str]:

@@ -25,9 +25,7 @@ from outskirts.operators.partitioning import TASK_BYTES, spread
 from outskirts.sources.files import FileSystems
 from outskirts.storage import materialize
 
-BLOCK_BYTES = 32 * 2**20
-# A piece only gets this long if a record does, and Spark cannot hold such a row.
-MAX_PIECE_BYTES = 2**31 - 1
+BLOCK_BYTES = 16 * 2**20
 # Each byte order mark, with the name it is reported under and the codec of the text that follows it.
 MARKS = {
     codecs.BOM_UTF8: ("utf-8-sig", "utf-8"),
@@ -113,7 +111,8 @@ def cut_files(files: DataFrame, whole_records: bool = True) -> Pieces:
     reports = map_files(
         blocks.repartition(n_tasks),
         _describe_block,
-        "file_path string, n_bytes bigint, uri string, line_start bigint, record_start bigint, if_plain int, if_quoted int",
+        """file_path string, n_bytes bigint, uri string,
+           line_start bigint, record_start bigint, if_plain int, if_quoted int""",
     )
     starts = _record_starts(reports) if whole_records else reports.withColumnRenamed("line_start", "start")
     stop = "coalesce(lead(start) OVER (PARTITION BY file_path ORDER BY start), n_bytes) AS stop"

@@ -22,7 +22,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) ->
     """A table's files as a stream. The table may be one file, or a folder that new files arrive in."""
     # A stream wants a folder or a pattern, so the path is written as a pattern that matches only itself.
     literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", storage.join(data_dir, name))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(literal + "[.]parquet")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.parquet(literal + "[.]parquet")
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:

@@ -112,6 +112,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return join(shared, f"{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    path = scratch_path(spark, label)
+    fs, location = _locate(spark, path)
+    fs.mkdirs(location)
+    fs.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, and return that table.
 

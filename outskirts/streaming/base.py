@@ -12,6 +12,7 @@ from outskirts import storage
 from outskirts.session import session_config
 from outskirts.sources.keyed_table import KeyedTable
 
+_COMPACT_EVERY = 100
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # For jobs that keep a little state for every key they have ever seen, which must not live on the heap.
 STATE_ON_DISK = {
@@ -64,10 +65,12 @@ class StreamJob(ABC):
         """A sink that writes the rows of a streaming aggregate to a table whenever they change."""
 
         def upsert(changes: DataFrame, batch_id: int) -> None:
-            if table.version == batch_id:
+            if table.has(batch_id):
                 # A replayed batch is already stored, but Spark commits its state only if the rows are computed.
                 changes.write.format("noop").mode("append").save()
             else:
                 table.upsert(changes, batch_id)
+            if batch_id and batch_id % _COMPACT_EVERY == 0:
+                table.compact()
 
         return self.each_batch(aggregate, upsert).outputMode("update")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from outskirts.functions.cells import SQL_TYPES, typed
 from outskirts.functions.columns import slot, total
 from outskirts.functions.dates import parse_date
-from outskirts.settings import DEFAULTS
+from outskirts.settings import DEFAULTS, Settings
 from outskirts.sources.csv_files import CsvFiles
 from outskirts.streaming.base import StreamJob
 
@@ -38,9 +38,9 @@ class CsvIngest(StreamJob):
     set aside with its reason. Each batch owns one partition of both tables, which a replay overwrites.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[Declared], encodings: Sequence[str] = DEFAULTS.encodings):
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[Declared], settings: Settings = DEFAULTS):
         super().__init__(spark, path)
-        self.columns, self.encodings = columns, encodings
+        self.columns, self.settings = columns, settings
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.each_batch(stream, self._load)
@@ -52,7 +52,7 @@ class CsvIngest(StreamJob):
         return self.spark.read.parquet(self.folder("set_aside")).drop("batch_id")
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        files = CsvFiles(batch, self.encodings)
+        files = CsvFiles(batch, self.settings)
         text = files.records([column.header or column.name for column in self.columns])
         values = [f"value{k}" for k in range(len(self.columns))]
         n_bad = total([f"int({slot(k)} IS NOT NULL AND {value} IS NULL)" for k, value in enumerate(values)])

@@ -49,13 +49,15 @@ class RunningAxes(StreamJob):
         names = sorted(storage.children(self.spark, self.folder("axes")), reverse=True)
         states = (storage.read_json(self.spark, self.folder("axes", name)) for name in names)
         axes = next((state["axes"] for state in states if state), [])
-        return small_table(self.spark, axes, "component string, feature string, loading double, explained_variance_ratio double")
+        schema = "component string, feature string, loading double, explained_variance_ratio double"
+        return small_table(self.spark, axes, schema)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         width = len(self.features)
         moments = feature_moments(batch, width)
         if batch_id:
-            moments = Moments.unpack(storage.read_json(self.spark, self._state(batch_id - 1))["moments"], width).merge(moments)
+            before = storage.read_json(self.spark, self._state(batch_id - 1))
+            moments = Moments.unpack(before["moments"], width).merge(moments)
         rows = []
         if len(varying := np.flatnonzero(moments.varies)):
             axes = principal_axes(moments.select(varying))

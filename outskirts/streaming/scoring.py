@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from outskirts.functions.columns import FEATURES
 from outskirts.operators.explain import explain
 from outskirts.operators.flags import FLAG, Flagged, is_above
 from outskirts.operators.forest import SCORE
@@ -18,6 +22,19 @@ from outskirts.streaming.base import STATE_ON_DISK, StreamJob
 ALERT_CUTOFF = 0.5
 
 
+def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key of each Arrow batch.
+
+    Streaming deduplication has no map-side step, so a flood of copies would otherwise all reach one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
+
+    return stream.where(is_first_in_batch.asNondeterministic()(key))
+
+
 class _ScoreEachKeyOnce(StreamJob):
     """Drops repeats however late they come. There is no watermark, so the keys seen are kept on disk for good."""
 
@@ -27,22 +44,30 @@ class _ScoreEachKeyOnce(StreamJob):
         super().__init__(spark, path)
         self.model, self.key, self.cutoff = model, key, cutoff
 
-    def alerts(self, stream: DataFrame, carry: Sequence[str]) -> DataFrame:
-        unseen = self.model.prepare(stream, [self.key, *carry]).dropDuplicates([self.key])
-        return unseen.withColumn(SCORE, self.model.forest.score()).withColumn("is_alert", is_above(self.cutoff))
+    def alerts(self, stream: DataFrame, carry: Sequence[str], keep_features: bool) -> DataFrame:
+        scored = self.model.score(_thin_copies(stream, self.key), [self.key, *carry])
+        unseen = (scored if keep_features else scored.drop(FEATURES)).dropDuplicates([self.key])
+        return unseen.withColumn("is_alert", is_above(self.cutoff))
 
 
 class ExplainedScores(_ScoreEachKeyOnce):
     """Appends every new key once, with its score and, on alerts, its main reason."""
 
     def __init__(
-        self, spark: SparkSession, path: str, model: ImportedForest, key: str, carry: Sequence[str] = (), cutoff: float = ALERT_CUTOFF
+        self,
+        spark: SparkSession,
+        path: str,
+        model: ImportedForest,
+        key: str,
+        carry: Sequence[str] = (),
+        cutoff: float = ALERT_CUTOFF,
     ):
         super().__init__(spark, path, model, key, cutoff)
         self.carry = carry
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        explained = explain(self.alerts(stream, self.carry), self.model.forest, where=F.col("is_alert") == 1)
+        alerts = self.alerts(stream, self.carry, keep_features=True)
+        explained = explain(alerts, self.model.forest, where=F.col("is_alert") == 1)
         rows = explained.select(self.key, *self.carry, SCORE, "is_alert", "top_feature", "top_shap_value")
         return rows.writeStream.format("parquet").option("path", self.folder("scores"))
 
@@ -54,15 +79,22 @@ class DailyAlertRates(_ScoreEachKeyOnce):
     """Keeps the alert rate of each group and day current. A late row updates the day it belongs to."""
 
     def __init__(
-        self, spark: SparkSession, path: str, model: ImportedForest, key: str, group: str, time: str, cutoff: float = ALERT_CUTOFF
+        self,
+        spark: SparkSession,
+        path: str,
+        model: ImportedForest,
+        key: str,
+        group: str,
+        time: str,
+        cutoff: float = ALERT_CUTOFF,
     ):
         super().__init__(spark, path, model, key, cutoff)
         self.group, self.time = group, time
         self.table = KeyedTable(spark, self.folder("rates"), [group, "day"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        days = self.alerts(stream, [self.group, self.time]).groupBy(self.group, F.col(self.time).cast("date").alias("day"))
-        rates = days.agg(
+        alerts = self.alerts(stream, [self.group, self.time], keep_features=False)
+        rates = alerts.groupBy(self.group, F.col(self.time).cast("date").alias("day")).agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(is_alert) AS n_alerts"),
             F.expr("sum(is_alert) / count(*) AS alert_rate"),

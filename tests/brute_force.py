@@ -148,7 +148,9 @@ class Preparation:
         columns = {name: encode(table[name]) for name, encode in self.encoders.items()}
         for name, layout in self.dates.items():
             times = pd.to_datetime(table[name].map(lambda text: date_of(text, layout))) if layout else table[name]
-            columns |= {f"{name}_{part}": getattr(times.dt, part) for part in ("year", "month", "day", "hour", "dayofweek")}
+            columns |= {
+                f"{name}_{part}": getattr(times.dt, part) for part in ("year", "month", "day", "hour", "dayofweek")
+            }
         return pd.DataFrame(columns).astype(float)
 
 
@@ -178,7 +180,9 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame) -> "Forest":
         groups = nodes.assign(feature=nodes["feature"].where(nodes["threshold"].notna(), None)).groupby("tree_id")
-        return cls([{n.node_no: (n.feature, n.threshold, n.n_samples) for n in tree.itertuples()} for _, tree in groups])
+        return cls(
+            [{n.node_no: (n.feature, n.threshold, n.n_samples) for n in tree.itertuples()} for _, tree in groups]
+        )
 
     @classmethod
     def grow(cls, features: pd.DataFrame, n_trees: int, feature_share: float = 1.0) -> "Forest":
@@ -235,7 +239,11 @@ class Forest:
         subsets = [frozenset(s) for size in range(len(row) + 1) for s in itertools.combinations(row, size)]
         worth = {subset: self.expected_length({name: row[name] for name in subset}) for subset in subsets}
         return [
-            sum((worth[s | {name}] - worth[s]) / len(row) / math.comb(len(row) - 1, len(s)) for s in subsets if name not in s)
+            sum(
+                (worth[s | {name}] - worth[s]) / len(row) / math.comb(len(row) - 1, len(s))
+                for s in subsets
+                if name not in s
+            )
             for name in row
         ]
 

@@ -9,7 +9,9 @@ from outskirts.session import build_session, session_config
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the ready-made jobs run on")
+    parser.addoption(
+        "--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the ready-made jobs run on"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",

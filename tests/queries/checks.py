@@ -6,7 +6,9 @@ import pandas as pd
 from tests import brute_force
 
 
-def assert_near_typical_scores(scores, features: pd.DataFrame, feature_share: float = 1.0, within: float = 0.03) -> None:
+def assert_near_typical_scores(
+    scores, features: pd.DataFrame, feature_share: float = 1.0, within: float = 0.03
+) -> None:
     """Random forests differ, but nearly all scores must be close to those of a much larger, independent one."""
     typical = brute_force.Forest.grow(features, 600, feature_share).scores(features)
     assert np.mean(np.abs(scores - typical) <= within) >= 0.99

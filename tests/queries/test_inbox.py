@@ -25,7 +25,9 @@ class Inbox:
         self.records = [(path, k, record) for path, file in self.sound.items() for k, record in enumerate(file.records)]
         names = dict.fromkeys(name for file in self.sound.values() for name in file.header)
         self.cells = {name: [record.get(name) for _, _, record in self.records] for name in names}
-        self.types = {name: brute_force.type_of([c for c in cells if c is not None]) for name, cells in self.cells.items()}
+        self.types = {
+            name: brute_force.type_of([c for c in cells if c is not None]) for name, cells in self.cells.items()
+        }
         self.values = {name: [brute_force.typed_cell(c, self.types[name]) for c in self.cells[name]] for name in names}
         self.preparation = brute_force.Preparation(pd.DataFrame(self.values))
 
@@ -36,7 +38,10 @@ def expected(table):
 
 
 def test_detect_encodings(spark, data_dir, expected):
-    rows = [(path, brute_force.encoding_of(expected.contents[path]), len(expected.contents[path])) for path in expected.files]
+    rows = [
+        (path, brute_force.encoding_of(expected.contents[path]), len(expected.contents[path]))
+        for path in expected.files
+    ]
     assert_same_rows(inbox.detect_encodings(spark, data_dir), rows)
 
 
@@ -49,7 +54,9 @@ def test_guessed_encodings_decode_every_file_to_its_own_script(spark, data_dir,
             assert guesses.loc[path, "encoding"] == brute_force.encoding_of(content), path
         elif "overseas" in path:
             assert guesses.loc[path, "encoding"] in ("cp1252", "cp1251", "cp949", "gbk"), path
-            assert all(c.isascii() or c.isalpha() and not c.isupper() for c in content.decode(guesses.loc[path, "encoding"]))
+            assert all(
+                c.isascii() or c.isalpha() and not c.isupper() for c in content.decode(guesses.loc[path, "encoding"])
+            )
 
 
 def test_csv_file_check(spark, data_dir, expected, written):
@@ -57,7 +64,9 @@ def test_csv_file_check(spark, data_dir, expected, written):
     rows = [(p, f.status, *((len(f.header), len(f.records)) if f.header else (None, None))) for p, f in files.items()]
     assert_same_rows(inbox.csv_file_check(spark, data_dir), rows)
     listed = spark.read.csv(written[job.SET_ASIDE], header=True).toDF("file_path", "status", "reason")
-    assert_same_rows(listed.where("reason != ''").drop("reason"), [row[:2] for row in rows if row[1] not in ("ok", "ignored")])
+    assert_same_rows(
+        listed.where("reason != ''").drop("reason"), [row[:2] for row in rows if row[1] not in ("ok", "ignored")]
+    )
 
 
 def test_csv_scan(spark, data_dir, expected):
@@ -66,7 +75,9 @@ def test_csv_scan(spark, data_dir, expected):
 
 
 def test_row_index(spark, data_dir, expected):
-    assert_same_rows(inbox.row_index(spark, data_dir), [(i, path, k) for i, (path, k, _) in enumerate(expected.records)])
+    assert_same_rows(
+        inbox.row_index(spark, data_dir), [(i, path, k) for i, (path, k, _) in enumerate(expected.records)]
+    )
 
 
 def test_infer_types(spark, data_dir, expected):
@@ -130,7 +141,9 @@ def test_whole_job_its_summary_and_its_rerun_agree(spark, data_dir, expected, wr
     files = len(expected.sound), len(expected.files) - len(expected.sound)
     sizes = n_rows, len(expected.types), len(preparation.names), n_excluded
     assert rows_of(inbox.run_summary(spark, data_dir)) == [(*files, *sizes, len(shap), len(shap), is_poor)]
-    assert rows_of(inbox.detect_anomalies_rerun(spark, data_dir)) == [(n_rows, n_rows, 2, n_excluded, len(shap), len(shap))]
+    assert rows_of(inbox.detect_anomalies_rerun(spark, data_dir)) == [
+        (n_rows, n_rows, 2, n_excluded, len(shap), len(shap))
+    ]
 
 
 def test_stream_csv_ingest(spark, data_dir, expected):

@@ -32,9 +32,11 @@ def test_embedding_anomalies_follow_from_the_saved_forest(spark, data_dir, table
     result = to_pandas(scoring.embedding_anomalies(spark, data_dir), "vec_id")
     vectors = pd.DataFrame([[] if vector is None else list(vector[:64]) for vector in table("embeddings")["embedding"]])
     features = brute_force.Preparation(vectors.astype(float).add_prefix("embedding_")).features
-    nodes = to_pandas(Forest.load(spark, written["forest"]).to_nodes(spark))
+    nodes = to_pandas(Forest.load(spark, written["embedding_forest"]).to_nodes(spark))
     assert nodes.groupby("tree_id")["feature"].nunique().max() <= features.shape[1] // 2
-    np.testing.assert_allclose(result["anomaly_score"], brute_force.Forest.from_nodes(nodes).scores(features), atol=1e-12)
+    np.testing.assert_allclose(
+        result["anomaly_score"], brute_force.Forest.from_nodes(nodes).scores(features), atol=1e-12
+    )
     assert_near_typical_scores(result["anomaly_score"], features, feature_share=0.5)
     assert_flags_follow_scores(result)
 
@@ -45,4 +47,6 @@ def test_approx_cardinality(spark, data_dir, table):
     for name, n_rows, estimate, encoder in result:
         assert n_rows == len(payments)
         assert estimate == pytest.approx(payments[name].nunique(), rel=0.02)
-        assert encoder == ("label" if estimate / n_rows < 0.47 else "frequency" if estimate / n_rows > 0.53 else "unsure")
+        assert encoder == (
+            "label" if estimate / n_rows < 0.47 else "frequency" if estimate / n_rows > 0.53 else "unsure"
+        )

@@ -80,7 +80,15 @@ def test_anomaly_reasons(spark, data_dir, readings):
         flagged = machine[machine["is_anomaly"]]
         for reason, group in flagged.groupby("top_feature"):
             shares = len(group) / len(flagged), len(group) / len(machine)
-            rows.append((None if pd.isna(machine_id) else int(machine_id), reason, len(group), group["anomaly_score"].mean(), *shares))
+            rows.append(
+                (
+                    None if pd.isna(machine_id) else int(machine_id),
+                    reason,
+                    len(group),
+                    group["anomaly_score"].mean(),
+                    *shares,
+                )
+            )
     assert_same_rows(explanations.anomaly_reasons(spark, data_dir), rows)
 
 
@@ -119,12 +127,16 @@ def test_approx_medians(spark, data_dir, table):
 
 def test_pca_project(spark, data_dir, channel_preparation):
     result = to_pandas(maps.pca_project(spark, data_dir), "reading_id")
-    np.testing.assert_allclose(result[["pc1", "pc2"]], channel_preparation.coordinates(channel_preparation.features), atol=1e-7)
+    np.testing.assert_allclose(
+        result[["pc1", "pc2"]], channel_preparation.coordinates(channel_preparation.features), atol=1e-7
+    )
 
 
 def test_pca_quality(spark, data_dir, table, channel_preparation):
     rows = []
-    for machine_id, machine in channel_preparation.features.groupby(table("sensor_readings")["machine_id"], dropna=False):
+    for machine_id, machine in channel_preparation.features.groupby(
+        table("sensor_readings")["machine_id"], dropna=False
+    ):
         varying = machine.loc[:, machine.nunique() > 1]
         ratio = None if varying.empty else float(brute_force.axes_of(varying)[1].sum())
         key = None if pd.isna(machine_id) else int(machine_id)
@@ -135,7 +147,9 @@ def test_pca_quality(spark, data_dir, table, channel_preparation):
 def test_pca_map_grid(spark, data_dir, readings, channel_preparation):
     x, y = np.floor(channel_preparation.coordinates(channel_preparation.features) / 0.25).astype(int).T
     cells = readings.assign(x=x, y=y).groupby(["x", "y"], as_index=False)
-    grid = cells.agg(n=("x", "size"), flagged=("is_anomaly", "sum"), mean=("anomaly_score", "mean"), top=("anomaly_score", "max"))
+    grid = cells.agg(
+        n=("x", "size"), flagged=("is_anomaly", "sum"), mean=("anomaly_score", "mean"), top=("anomaly_score", "max")
+    )
     assert_same_rows(maps.pca_map_grid(spark, data_dir), grid)
 
 
@@ -146,9 +160,30 @@ def test_stream_pca_axes(spark, data_dir, features):
     assert_same_rows(incremental.stream_pca_axes(spark, data_dir), rows)
 
 
+def test_weekly_refit(spark, data_dir, table, features):
+    distinct = table("sensor_readings").drop_duplicates("reading_id")
+    weeks = distinct["received_at"].dt.to_period("W")
+    result = to_pandas(scoring.weekly_refit(spark, data_dir), "reading_id").set_index(distinct.index)
+    assert list(result["week_start"]) == list(weeks.dt.start_time.dt.date)
+    errors = []
+    for week, judged in result.groupby(weeks):
+        fitted = features.loc[weeks.index[weeks == week - 1]]
+        assert set(judged["n_fit_rows"]) == {len(fitted)}
+        if len(fitted) < 2:
+            assert judged[["anomaly_score", "cutoff", "is_anomaly"]].isna().all(axis=None)
+            continue
+        typical = brute_force.Forest.grow(fitted, 400)
+        errors += list(np.abs(judged["anomaly_score"] - typical.scores(features.loc[judged.index])))
+        np.testing.assert_allclose(judged["cutoff"], brute_force.cutoff_of(typical.scores(fitted)), atol=0.02)
+        assert (judged["is_anomaly"] == (judged["anomaly_score"] > judged["cutoff"])).all()
+    assert np.mean(np.less_equal(errors, 0.03)) >= 0.99
+
+
 def test_configured_run(spark, data_dir, table, written):
     result = to_pandas(reports.detect_anomalies_configured(spark, data_dir), "reading_id")
-    preparation = brute_force.Preparation(table("sensor_readings")[CHANNELS], variance_limit=0.5, correlation_limit=0.75)
+    preparation = brute_force.Preparation(
+        table("sensor_readings")[CHANNELS], variance_limit=0.5, correlation_limit=0.75
+    )
     nodes = to_pandas(Forest.load(spark, storage.join(written["run"], "model", "forest")).to_nodes(spark))
     assert nodes["tree_id"].nunique() == 300
     assert nodes.groupby("tree_id")["feature"].nunique().max() == len(preparation.names) // 2
@@ -157,11 +192,15 @@ def test_configured_run(spark, data_dir, table, written):
     assert_main_reasons(result, brute_force.Forest.from_nodes(nodes).shapley(preparation.features))
     np.testing.assert_allclose(result[["pc1", "pc2"]], preparation.coordinates(preparation.features), atol=1e-7)
     assert set(result["pca_warning"]) == {brute_force.axes_of(preparation.features)[1].sum() < 0.7}
-    assert job.read_report(spark, written["reports"], job.SHAP_SUMMARY).select("row_index").distinct().count() == len(result)
+    assert job.read_report(
+        spark, written["reports"], job.SHAP_SUMMARY
+    ).select("row_index").distinct().count() == len(result)
 
 
 def test_forest_refit_trimmed(spark, data_dir, channel_preparation):
-    result, features = to_pandas(tuning.forest_refit_trimmed(spark, data_dir), "reading_id"), channel_preparation.features
+    result, features = to_pandas(
+        tuning.forest_refit_trimmed(spark, data_dir), "reading_id"
+    ), channel_preparation.features
     (n_rounds,) = set(result["n_rounds"])
     n_changed = (result["in_fit"] == (result["is_anomaly"] == 1)).sum()
     assert n_rounds == 5 or 2 <= n_rounds < 5 and n_changed <= len(result) / 100
@@ -181,7 +220,9 @@ def test_tune_forest(spark, data_dir, table, channel_preparation, written):
     assert len(trials.drop_duplicates(["n_trees", "feature_share"])) == 9
     assert list(trials.index[trials["is_best"]]) == [trials["roc_auc"].idxmax()]
     for trial in trials.itertuples():
-        own = scores.query("n_trees == @trial.n_trees and feature_share == @trial.feature_share")["anomaly_score"].to_numpy()
+        own = scores.query(
+            "n_trees == @trial.n_trees and feature_share == @trial.feature_share"
+        )["anomaly_score"].to_numpy()
         assert trial.n_reviewed == len(ids)
         assert trial.tree_features == int(trial.feature_share * len(channel_preparation.names))
         assert trial.roc_auc == pytest.approx(np.mean(np.sign(own[is_fault, None] - own[~is_fault]) + 1) / 2)

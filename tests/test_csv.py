@@ -10,8 +10,10 @@ import pytest
 
 from outskirts import storage
 from outskirts.errors import InputError
+from outskirts.settings import Settings
 from outskirts.sources import pieces
-from outskirts.sources.csv_files import CsvFiles, column_names
+from outskirts.sources.csv_files import CsvFiles
+from outskirts.sources.csv_parsing import column_names
 from outskirts.sources.encodings import detect_encodings, guess_encodings
 from outskirts.sources.files import archived_files, list_folder, restore_archive
 from outskirts.sources.reports import read_csv, write_csv, write_lines
@@ -27,14 +29,18 @@ def folder_of(tmp_path, contents: dict[str, bytes]) -> str:
 
 
 def archive_of(spark, contents: dict[str, bytes]):
-    return table_of(spark, "file_path string, file_bytes binary", ((f"in/{name}", data) for name, data in contents.items()))
+    return table_of(
+        spark, "file_path string, file_bytes binary", ((f"in/{name}", data) for name, data in contents.items())
+    )
 
 
 def random_file(rng: random.Random) -> bytes:
     """A file full of quotes and line breaks, in a random encoding; about a third come out unreadable."""
 
     def field() -> str:
-        text = "".join(rng.choices(['"', ",", "\n", "\r\n", "\r", "a", "ソ", "上", "NA", " ", "\\", "\0", "7"], k=rng.randrange(7)))
+        text = "".join(
+            rng.choices(['"', ",", "\n", "\r\n", "\r", "a", "ソ", "上", "NA", " ", "\\", "\0", "7"], k=rng.randrange(7))
+        )
         is_safe = not set(text) & set(",\r\n") and not text.startswith('"')
         return text if is_safe and rng.random() < 0.8 else '"' + text.replace('"', '""') + '"'
 
@@ -42,7 +48,9 @@ def random_file(rng: random.Random) -> bytes:
     text = "\n" * rng.choice([0, 0, 70]) + "".join(line + rng.choice(["\n", "\r\n", "\r", "\n\n"]) for line in lines)
     cut = rng.randint(0, len(text))
     text = rng.choice([text, text, text, text.rstrip(), text[:cut], text[:cut] + rng.choice(['"', ",,,"]) + text[cut:]])
-    mark, codec = rng.choice([*((mark, codec) for mark, (_, codec) in pieces.MARKS.items()), (b"", "utf-8"), (b"", "cp932"), (b"", "euc-jp")])
+    mark, codec = rng.choice(
+        [*((mark, codec) for mark, (_, codec) in pieces.MARKS.items()), (b"", "utf-8"), (b"", "cp932"), (b"", "euc-jp")]
+    )
     return mark + text.encode(codec) + (b"\x81" if rng.random() < 0.05 else b"")
 
 
@@ -51,23 +59,31 @@ def test_random_files_read_as_a_sequential_parser_reads_them(spark, tmp_path, mo
     rng = random.Random(source)
     contents = {f"{k:03d}.csv": random_file(rng) for k in range(300)}
     monkeypatch.setattr(pieces, "BLOCK_BYTES", {"tiny blocks": 6, "small blocks": 64}.get(source, pieces.BLOCK_BYTES))
-    files = archived_files(archive_of(spark, contents)) if source == "archive" else list_folder(spark, folder_of(tmp_path, contents))
+    files = archived_files(archive_of(spark, contents)) if source == "archive" else list_folder(
+        spark, folder_of(tmp_path, contents)
+    )
     expected = {f"in/{name}": brute_force.read_csv_file(content) for name, content in contents.items()}
     assert {file.status for file in expected.values()} == {"ok", "empty", "malformed", "undecodable"}
 
     checked = CsvFiles(files)
     records = [(path, k, record) for path, file in expected.items() for k, record in enumerate(file.records or [])]
-    assert_same_rows(checked.verdicts.select("file_path", "status", "header"), [(p, f.status, f.header) for p, f in expected.items()])
+    assert_same_rows(
+        checked.verdicts.select("file_path", "status", "header"), [(p, f.status, f.header) for p, f in expected.items()]
+    )
     assert_same_rows(checked.positions(), [(index, path, k) for index, (path, k, _) in enumerate(records)])
     assert_same_rows(checked.cells(), [(path, k, *cell) for path, k, record in records for cell in record.items()])
-    assert_same_rows(detect_encodings(files), [(f"in/{n}", brute_force.encoding_of(c), len(c)) for n, c in contents.items()])
+    assert_same_rows(
+        detect_encodings(files), [(f"in/{n}", brute_force.encoding_of(c), len(c)) for n, c in contents.items()]
+    )
 
 
 def test_a_late_byte_decides_the_encoding_of_the_header(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pieces, "BLOCK_BYTES", 32)
     folder = folder_of(tmp_path, {"a.csv": ("ｱｲ\n" + "1\n" * 100 + "店舗\n").encode("cp932")})
     assert pieces.cut_files(list_folder(spark, folder)).rows.count() > 5
-    assert rows_of(CsvFiles.in_folder(spark, folder).verdicts.select("encoding", "header", "n_records")) == [("cp932", ["ｱｲ"], 101)]
+    assert rows_of(
+        CsvFiles.in_folder(spark, folder).verdicts.select("encoding", "header", "n_records")
+    ) == [("cp932", ["ｱｲ"], 101)]
 
 
 def test_files_are_aligned_by_name_in_path_order(spark, tmp_path, any_size):
@@ -84,7 +100,12 @@ def test_files_are_aligned_by_name_in_path_order(spark, tmp_path, any_size):
     table.save(str(tmp_path / "table"))
     stored = storage.load_table(spark, str(tmp_path / "table"))
     assert stored.columns == ["row_index.1", "id", "店舗", "amount", "Amount", "row_index"]
-    expected = [(0, 1, None, 1.5, None, None), (1, 2, None, None, None, None), (2, 3, "渋谷", 7.0, None, None), (3, 4, None, None, True, 'x, "y"\nz')]
+    expected = [
+        (0, 1, None, 1.5, None, None),
+        (1, 2, None, None, None, None),
+        (2, 3, "渋谷", 7.0, None, None),
+        (3, 4, None, None, True, 'x, "y"\nz'),
+    ]
     assert_same_rows(stored, expected)
     assert rows_of(table.files.set_aside) == [("in/empty.csv", "empty", "there is no header")]
 
@@ -96,7 +117,10 @@ def test_every_cell_has_a_say_in_the_type(spark):
         "float.1": ["1.", ".5", "-1E-3"],
         "float.2": ["", "NA", "null"],
         "boolean": ["true", "FALSE", "tRuE"],
-        **{f"string.{k}": ["1", "2", odd] for k, odd in enumerate(["7d", "1f", "0x1", "inf", "１", "3\n", "\t3", ".", "true", " "])},
+        **{
+            f"string.{k}": ["1", "2", odd]
+            for k, odd in enumerate(["7d", "1f", "0x1", "inf", "１", "3\n", "\t3", ".", "true", " "])
+        },
         **{f"string.b{k}": ["true", "false", odd] for k, odd in enumerate(["yes", "T", " true"])},
     }
     text = "\n".join(",".join(f'"{cell}"' for cell in line) for line in [columns, *zip(*columns.values())])
@@ -106,7 +130,15 @@ def test_every_cell_has_a_say_in_the_type(spark):
 
 
 def test_header_names_are_made_distinct():
-    assert column_names(["a", "", "a", "a.1", "A", "a", "Unnamed: 1"]) == ["a", "Unnamed: 1", "a.1", "a.1.1", "A", "a.2", "Unnamed: 1.1"]
+    assert column_names(["a", "", "a", "a.1", "A", "a", "Unnamed: 1"]) == [
+        "a",
+        "Unnamed: 1",
+        "a.1",
+        "a.1.1",
+        "A",
+        "a.2",
+        "Unnamed: 1.1",
+    ]
 
 
 def test_a_missing_folder_or_one_without_csv_files_is_an_error(spark, tmp_path):
@@ -118,7 +150,9 @@ def test_a_missing_folder_or_one_without_csv_files_is_an_error(spark, tmp_path):
 
 def test_a_folder_of_unreadable_files_gives_empty_results(spark, tmp_path):
     files = CsvFiles.in_folder(spark, folder_of(tmp_path, {"a.csv": b'a\n"1'}))
-    assert [rows_of(rows) for rows in (files.cells(), files.positions(), files.layouts(), files.load().rows)] == [[]] * 4
+    assert [
+        rows_of(rows) for rows in (files.cells(), files.positions(), files.layouts(), files.load().rows)
+    ] == [[]] * 4
 
 
 def test_a_file_that_changes_between_the_passes_is_noticed(spark, tmp_path):
@@ -162,17 +196,52 @@ SENTENCES = [
 @pytest.mark.parametrize("block_bytes", [64, pieces.BLOCK_BYTES])
 def test_code_pages_are_told_apart_by_one_sentence(spark, tmp_path, monkeypatch, block_bytes):
     monkeypatch.setattr(pieces, "BLOCK_BYTES", block_bytes)
-    contents = {f"{k:02d}.csv": ("id,note\n" + "1,ok\n" * 40 + f'2,"{text}"\n').encode(codec) for k, (codec, text) in enumerate(SENTENCES)}
+    contents = {
+        f"{k:02d}.csv": ("id,note\n" + "1,ok\n" * 40 + f'2,"{text}"\n').encode(codec)
+        for k, (codec, text) in enumerate(SENTENCES)
+    }
     contents |= {"noise.csv": random.Random(0).randbytes(2000), "torn.csv": codecs.BOM_UTF8 + b"\xff"}
     guesses = sorted(rows_of(guess_encodings(list_folder(spark, folder_of(tmp_path, contents)))))
     assert [guess[1] for guess in guesses] == [codec for codec, _ in SENTENCES] + [None, None]
     assert all(confidence > 0.5 if encoding else confidence == 0 for _, encoding, confidence, *_ in guesses)
 
 
+def test_files_can_be_loaded_in_their_guessed_code_pages(spark, tmp_path):
+    contents = {f"{k:02d}.csv": f'note\n"{text}"\n'.encode(codec) for k, (codec, text) in enumerate(SENTENCES)}
+    folder = folder_of(tmp_path, contents | {"noise.csv": random.Random(0).randbytes(2000)})
+    files = CsvFiles.in_folder(spark, folder, Settings(guess_encodings=True))
+    assert [cell for *_, cell in sorted(rows_of(files.cells()))] == [text for _, text in SENTENCES]
+    assert [row[:2] for row in rows_of(files.set_aside)] == [("in/noise.csv", "undecodable")]
+
+
 def test_reports_round_trip_and_open_in_other_tools(spark, tmp_path):
-    texts = [" padded ", 'say "hi", \\"twice\\"', "a\nb", "a\r\nb", "a\rb", "\r", "NA", "nan", "#x", "\\", '"', '""', "\0", "😀", "﻿x", " "]
-    rows = [(text, 0.1 + 10.0**k, Decimal("-0.10"), datetime(2024, 3, 10, 2, 30, 0, k), k % 2 == 0) for k, text in enumerate(texts)]
-    table = table_of(spark, "a string, b double, c decimal(5, 2), d timestamp_ntz, e boolean", [*rows, ("", float("nan"), None, None, None)])
+    texts = [
+        " padded ",
+        'say "hi", \\"twice\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\r",
+        "NA",
+        "nan",
+        "#x",
+        "\\",
+        '"',
+        '""',
+        "\0",
+        "😀",
+        "\ufeffx",
+        " ",
+    ]
+    rows = [
+        (text, 0.1 + 10.0**k, Decimal("-0.10"), datetime(2024, 3, 10, 2, 30, 0, k), k % 2 == 0)
+        for k, text in enumerate(texts)
+    ]
+    table = table_of(
+        spark,
+        "a string, b double, c decimal(5, 2), d timestamp_ntz, e boolean",
+        [*rows, ("", float("nan"), None, None, None)],
+    )
     table = table.toDF("#note", "x, y", "amount", "Amount", 'the "flag"')
     write_csv(table, str(tmp_path / "report"))
     assert_same_rows(read_csv(spark, str(tmp_path / "report"), table.schema), [*rows, (None,) * 5], tolerance=0)
@@ -195,7 +264,9 @@ def test_an_empty_report_replaces_a_full_one(spark, tmp_path):
     assert [part.read_bytes() for part in tmp_path.glob("*.csv")] == [codecs.BOM_UTF8 + b"a,b\n"]
 
 
-@pytest.mark.parametrize("lines, text", [([], ""), (["z", "担当, 副", "a\nb", *"98765"], "z\n担当, 副\na\\nb\n9\n8\n7\n6\n5\n")])
+@pytest.mark.parametrize(
+    "lines, text", [([], ""), (["z", "担当, 副", "a\nb", *"98765"], "z\n担当, 副\na\\nb\n9\n8\n7\n6\n5\n")]
+)
 def test_lists_keep_their_order(spark, tmp_path, lines, text):
     write_lines(spark, lines, str(tmp_path))
     assert [part.read_bytes() for part in tmp_path.glob("*.txt")] == [text.encode()]

@@ -58,14 +58,18 @@ def test_free_form_dates(spark):
 
 
 def test_a_column_decides_for_itself_whether_the_day_comes_first(spark):
-    rows = [(f"{day}/4/2024", f"4/{day}/2024", f"item {day}", None) for day in range(1, 20)] + [("soon", None, "1/1/2024", None)]
+    rows = [
+        (f"{day}/4/2024", f"4/{day}/2024", f"item {day}", None) for day in range(1, 20)
+    ] + [("soon", None, "1/1/2024", None)]
     table = table_of(spark, "paris string, boston string, note string, blank string", rows)
     assert detect_free_form_dates(table) == {"paris": DAY_FIRST, "boston": MONTH_FIRST}
 
 
 def test_dates_become_five_features_at_the_end(spark):
     rows = [("2024-01-01 09:30:00", date(2023, 12, 31), 1), ("junk", None, 2)]
-    expanded = expand_dates(table_of(spark, "`at.local` string, day date, id int", rows), {"at.local": "Y-M-D h:m:s", "day": None})
+    expanded = expand_dates(
+        table_of(spark, "`at.local` string, day date, id int", rows), {"at.local": "Y-M-D h:m:s", "day": None}
+    )
     assert expanded.columns[:3] == ["id", "at.local_year", "at.local_month"] and expanded.columns[-1] == "day_dayofweek"
     assert_same_rows(expanded, [(1, 2024, 1, 1, 9, 0, 2023, 12, 31, 0, 6), (2, *[None] * 10)])
 
@@ -74,7 +78,10 @@ def test_only_the_first_hundred_values_decide(spark, any_size):
     def value(k: int, bad_at: int = -1, starts: int = 0):
         return None if k < starts or k % 2 else "junk" if k == bad_at else "2024/1/5"
 
-    rows = [(k, value(k, 198), value(k, 200), value(k, 2198, 2000), value(k, 2200, 2000), value(k, starts=2990), None) for k in range(3000)]
+    rows = [
+        (k, value(k, 198), value(k, 200), value(k, 2198, 2000), value(k, 2200, 2000), value(k, starts=2990), None)
+        for k in range(3000)
+    ]
     table = table_of(spark, "id int, a string, b string, late_a string, late_b string, few string, none string", rows)
     assert detect_date_layouts(table, table.columns[1:], "id", 3000) == dict.fromkeys(["b", "late_b", "few"], "Y/M/D")
     assert "a" in detect_date_layouts(table, ["a"], "id", 3000, Settings(date_share=0.8))

@@ -11,7 +11,7 @@ from outskirts.errors import InputError
 from outskirts.operators import evaluation
 from outskirts.operators.explain import approx_feature_importance, explain, explain_anomalies, worst_per_group
 from outskirts.operators.flags import Flagged, flag_anomalies, sweep_contamination
-from outskirts.operators.forest import Forest, fit_forest
+from outskirts.operators.forest import Forest, fit_forest, fit_forests
 from outskirts.operators.group_forests import score_by_previous_week, score_within_groups
 from outskirts.operators.moments import Moments
 from outskirts.operators.preparation import prepare_features
@@ -27,7 +27,9 @@ FEW_TREES = Settings(n_trees=30)
 
 
 def vectors(spark, matrix, partitions: int = 3):
-    return table_of(spark, "id bigint, features array<double>", enumerate(np.asarray(matrix, float).tolist()), partitions)
+    return table_of(
+        spark, "id bigint, features array<double>", enumerate(np.asarray(matrix, float).tolist()), partitions
+    )
 
 
 def scores(spark, values):
@@ -73,6 +75,12 @@ def test_a_forest_can_be_extended(spark, cloud, forest):
     assert same_trees(forest.extended(added), fit_forest(rows, NAMES, len(cloud), larger, "id"))
 
 
+def test_forests_fitted_together_equal_those_fitted_alone(spark, cloud, forest):
+    rows, other = vectors(spark, cloud), Settings(n_trees=7, seed=1, feature_share=0.5)
+    first, second = fit_forests(rows, NAMES, len(cloud), [other, FEW_TREES], "id")
+    assert same_trees(first, fit_forest(rows, NAMES, len(cloud), other, "id")) and same_trees(second, forest)
+
+
 def test_copies_are_drawn_like_any_other_rows(spark):
     rows = spark.range(0, 90_000, 1, 4).selectExpr("array(double(id % 3 = 0)) AS features")
     n_copies_drawn = fit_forest(rows, ["x"], 90_000).trees.size[:, 3]
@@ -93,14 +101,26 @@ def test_a_saved_forest_is_the_same_forest(spark, forest, tmp_path):
 
 
 def test_a_node_without_a_threshold_is_a_leaf(spark):
-    nodes = [(7, 1, "x", 0.5, 4), (7, 2, "y", None, 3), (7, 3, None, None, 1), (7, 4, None, None, 1), (7, 5, None, None, 2)]
+    nodes = [
+        (7, 1, "x", 0.5, 4),
+        (7, 2, "y", None, 3),
+        (7, 3, None, None, 1),
+        (7, 4, None, None, 1),
+        (7, 5, None, None, 2),
+    ]
     forest = Forest.from_nodes(table_of(spark, NODES, nodes), NAMES)
     lengths = vectors(spark, [[0, 0, 0], [1, 0, 0]]).select("id", forest.path_length().alias("x"))
     assert in_order(lengths) == pytest.approx([1 + brute_force.average_path(3), 1])
 
 
 @pytest.mark.parametrize(
-    "nodes", [[], [(0, 1, "x", 1.0, 2), (0, 2, None, None, 1)], [(0, 1, "w", 1.0, 2)], [(0, 2, None, None, 1)], [(0, 512, None, None, 1)]]
+    "nodes", [
+        [],
+        [(0, 1, "x", 1.0, 2), (0, 2, None, None, 1)],
+        [(0, 1, "w", 1.0, 2)],
+        [(0, 2, None, None, 1)],
+        [(0, 512, None, None, 1)],
+    ]
 )
 def test_broken_node_tables_are_refused(spark, nodes):
     with pytest.raises(InputError):
@@ -109,14 +129,22 @@ def test_broken_node_tables_are_refused(spark, nodes):
 
 def test_scoring_and_explaining_shuffle_nothing_and_run_once(spark, forest):
     rows = spark.range(10).selectExpr("array(id / 1, id / 2, id / 3) AS features")
-    plan = plan_of(explain(Flagged(rows.withColumn("anomaly_score", forest.score()), 0.5).rows, forest, F.col("is_anomaly") == 1))
+    plan = plan_of(
+        explain(Flagged(rows.withColumn("anomaly_score", forest.score()), 0.5).rows, forest, F.col("is_anomaly") == 1)
+    )
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
     assert plan.count("mean_path_length(") == 1 and plan.count("shapley(") == 1
 
 
 @pytest.mark.parametrize(
     "values, cutoff, n_flagged",
-    [(np.arange(1, 21) / 100, 0.1905, 1), ([0.4] * 30, 0.4, 0), (np.arange(61) / 100, 0.57, 3), ([0.7], 0.7, 0), ([], None, 0)],
+    [
+        (np.arange(1, 21) / 100, 0.1905, 1),
+        ([0.4] * 30, 0.4, 0),
+        (np.arange(61) / 100, 0.57, 3),
+        ([0.7], 0.7, 0),
+        ([], None, 0),
+    ],
 )
 def test_only_scores_strictly_above_the_cutoff_are_flagged(spark, values, cutoff, n_flagged):
     flagged = flag_anomalies(scores(spark, values))
@@ -130,14 +158,24 @@ def test_a_sweep_keeps_the_shares_that_flag_nothing(spark):
 
 
 def test_tied_reasons_go_to_the_first_feature(spark):
-    nodes = [(t, k, *node) for t, name in enumerate("zy") for k, node in {1: (name, 0.0, 9), 2: (None, None, 8), 3: (None, None, 1)}.items()]
-    explained = explain(vectors(spark, [[1, 1, 1], [0, 0, 0]]), Forest.from_nodes(table_of(spark, NODES, nodes), NAMES), F.col("id") == 0)
+    nodes = [
+        (t, k, *node)
+        for t, name in enumerate("zy")
+        for k, node in {1: (name, 0.0, 9), 2: (None, None, 8), 3: (None, None, 1)}.items()
+    ]
+    explained = explain(
+        vectors(spark, [[1, 1, 1], [0, 0, 0]]),
+        Forest.from_nodes(table_of(spark, NODES, nodes), NAMES),
+        F.col("id") == 0,
+    )
     assert in_order(explained, "top_feature") == ["y", None]
     assert in_order(explained, "top_shap_value")[0] == -in_order(explained, "shap_values")[0][1] > 0
 
 
 def test_the_worst_rows_are_chosen_before_the_shuffle(spark, forest):
-    rows = vectors(spark, np.zeros((9, 3))).selectExpr("*", "nullif(id % 2, 1) AS g", "if(id = 8, 0.9D, 0.8D) AS anomaly_score")
+    rows = vectors(spark, np.zeros((9, 3))).selectExpr(
+        "*", "nullif(id % 2, 1) AS g", "if(id = 8, 0.9D, 0.8D) AS anomaly_score"
+    )
     worst = worst_per_group(Flagged(rows.union(rows), 0.5), forest, "g", "id", 2)
     assert "WindowGroupLimit" in plan_of(worst)
     assert_same_rows(worst.select("g", "place", "id"), [(0, 1, 8), (0, 2, 0), (None, 1, 1), (None, 2, 3)])
@@ -145,13 +183,16 @@ def test_the_worst_rows_are_chosen_before_the_shuffle(spark, forest):
 
 def test_sampled_importance_copes_with_a_third_of_the_rows_being_copies(spark, cloud, forest):
     matrix = np.concatenate([cloud, cloud[:, ::-1], np.tile([9.0, 0.5, 0.5], (9000, 1))])
-    exact = brute_force.Forest.from_nodes(to_pandas(forest.to_nodes(spark))).shapley(pd.DataFrame(matrix, columns=NAMES)).abs().mean()
+    exact = brute_force.Forest.from_nodes(to_pandas(forest.to_nodes(spark))).shapley(
+        pd.DataFrame(matrix, columns=NAMES)
+    ).abs().mean()
     estimate = to_pandas(approx_feature_importance(vectors(spark, matrix), forest), "feature")
     np.testing.assert_allclose(estimate["mean_abs_shap"], exact, atol=0.05 * exact.max())
 
 
 def test_cutting_a_group_into_chunks_changes_nothing(spark, cloud, request):
-    group = "CASE WHEN id < 1500 THEN 'hot' WHEN id < 1800 THEN NULL WHEN id = 1800 THEN 'lone' WHEN id < 1803 THEN 'pair' ELSE 'small' END"
+    group = """CASE WHEN id < 1500 THEN 'hot' WHEN id < 1800 THEN NULL WHEN id = 1800 THEN 'lone'
+                    WHEN id < 1803 THEN 'pair' ELSE 'small' END"""
     rows, settings = vectors(spark, cloud[:1850]).withColumn("g", F.expr(group)), Settings(n_trees=3)
     whole = score_within_groups(rows, "id", "g", 3, settings).toArrow()
     assert sorted(rows_of(whole))[1800:1802] == [(1800, "lone", 1, None, None, 0), (1801, "pair", 2, 0.5, 0.5, 0)]
@@ -162,12 +203,22 @@ def test_cutting_a_group_into_chunks_changes_nothing(spark, cloud, request):
 def test_each_week_is_judged_by_the_week_before(spark, cloud, any_size):
     monday, sunday_night = datetime(2024, 11, 4), timedelta(days=6, hours=23, minutes=59)
     weeks = [(0, cloud[:300]), (1, cloud[:300]), (2, cloud[:200] + 5), (3, cloud[:1]), (4, cloud[:5]), (6, cloud[:5])]
-    readings = [(monday + timedelta(weeks=week) + k % 2 * sunday_night, x) for week, xs in weeks for k, x in enumerate(xs.tolist())]
-    rows = table_of(spark, "id bigint, at timestamp_ntz, features array<double>", ((k, *row) for k, row in enumerate(readings)))
+    readings = [
+        (monday + timedelta(weeks=week) + k % 2 * sunday_night, x)
+        for week, xs in weeks
+        for k, x in enumerate(xs.tolist())
+    ]
+    rows = table_of(
+        spark, "id bigint, at timestamp_ntz, features array<double>", ((k, *row) for k, row in enumerate(readings))
+    )
     result = score_by_previous_week(rows, "id", "at", 3, FEW_TREES)
-    first, same, shifted, single, after_single, after_gap = (week for _, week in to_pandas(result, "id").groupby("week_start"))
+    first, same, shifted, single, after_single, after_gap = (
+        week for _, week in to_pandas(result, "id").groupby("week_start")
+    )
     assert set(first["week_start"]) == {date(2024, 11, 4)}
-    assert [set(week["n_fit_rows"]) for week in (first, same, single, after_single, after_gap)] == [{0}, {300}, {200}, {1}, {0}]
+    assert [
+        set(week["n_fit_rows"]) for week in (first, same, single, after_single, after_gap)
+    ] == [{0}, {300}, {200}, {1}, {0}]
     assert pd.concat([first, after_single, after_gap])[["anomaly_score", "cutoff", "is_anomaly"]].isna().all(axis=None)
     np.testing.assert_allclose(same["cutoff"], brute_force.cutoff_of(same["anomaly_score"]))
     assert same["is_anomaly"].sum() == 15 and shifted["is_anomaly"].all()
@@ -198,7 +249,16 @@ def test_map_quality_of_large_and_degenerate_groups(spark, cloud, any_size):
 
 
 def test_verdicts_against_scores(spark, any_size):
-    reviews = [(1, 0, True), (2, 0, False), (3, 1, True), (4, 1, None), (5, 2, False), (6, 3, True), (7, 4, None), (8, 99, True)]
+    reviews = [
+        (1, 0, True),
+        (2, 0, False),
+        (3, 1, True),
+        (4, 1, None),
+        (5, 2, False),
+        (6, 3, True),
+        (7, 4, None),
+        (8, 99, True),
+    ]
     verdicts = evaluation.latest_verdicts(table_of(spark, "n int, id bigint, is_fault boolean", reviews), "id", "n")
     scored = scores(spark, [0.3, 0.5, 0.5, 0.8, 0.9])
     twice = scored.union(scored)

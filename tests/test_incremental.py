@@ -4,7 +4,6 @@ from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -38,14 +37,16 @@ EVERYTHING = [row for delivery in DELIVERIES for row in delivery]
 @pytest.fixture(scope="module")
 def model(spark):
     rows = table_of(spark, READINGS, EVERYTHING).selectExpr("array(coalesce(x, 0D), y, flat) AS features")
-    return ImportedForest(fit_forest(rows, ["x", "y", "flat"], len(EVERYTHING)).first(20), [0.0, 1e9, 5.0])
+    return ImportedForest(fit_forest(rows, ["x", "y", "flat"], len(EVERYTHING)).between(0, 20), [0.0, 1e9, 5.0])
 
 
 @pytest.fixture(scope="module")
 def expected(spark, model):
     """Every reading once, judged on one machine."""
     frame = to_pandas(table_of(spark, READINGS, set(EVERYTHING)), "id").astype({"machine": "Int64"})
-    features, forest = frame[["x", "y", "flat"]].fillna(0), brute_force.Forest.from_nodes(to_pandas(model.forest.to_nodes(spark)))
+    features, forest = frame[["x", "y", "flat"]].fillna(0), brute_force.Forest.from_nodes(
+        to_pandas(model.forest.to_nodes(spark))
+    )
     frame["anomaly_score"] = forest.scores(features)
     frame["is_alert"] = (frame["anomaly_score"] > 0.5).astype(int)
     weights = forest.shapley(features[frame["is_alert"] == 1]).abs()
@@ -65,7 +66,9 @@ def crash_after_next_batch(job, stream) -> None:
         job.catch_up(stream)
 
 
-def deliver_in_turn(spark, folder: Path, new_job, deliveries=DELIVERIES, schema=READINGS, shape=lambda rows: rows, crash=True):
+def deliver_in_turn(
+    spark, folder: Path, new_job, deliveries=DELIVERIES, schema=READINGS, shape=lambda rows: rows, crash=True
+):
     """Start a new job for each delivery, with a crash during the second, and return the final result."""
     for number, delivery in enumerate(deliveries):
         table_of(spark, schema, delivery).write.mode("append").parquet(str(folder / "arrivals.parquet"))
@@ -77,27 +80,45 @@ def deliver_in_turn(spark, folder: Path, new_job, deliveries=DELIVERIES, schema=
 
 
 def test_explained_scores(spark, tmp_path, model, expected):
-    result = deliver_in_turn(spark, tmp_path, lambda path: ExplainedScores(spark, path, model, "id", ["machine"]), crash=False)
+    result = deliver_in_turn(
+        spark, tmp_path, lambda path: ExplainedScores(spark, path, model, "id", ["machine"]), crash=False
+    )
     assert_same_rows(result, expected[result.columns])
 
 
 def test_late_readings_update_their_day(spark, tmp_path, model, expected):
     result = deliver_in_turn(spark, tmp_path, lambda path: DailyAlertRates(spark, path, model, "id", "machine", "at"))
     days = expected.assign(day=expected["at"].dt.date).groupby(["machine", "day"], dropna=False, as_index=False)
-    assert_same_rows(result, days.agg(n=("id", "size"), alerts=("is_alert", "sum"), rate=("is_alert", "mean"), top=("anomaly_score", "max")))
+    assert_same_rows(
+        result,
+        days.agg(n=("id", "size"), alerts=("is_alert", "sum"), rate=("is_alert", "mean"), top=("anomaly_score", "max")),
+    )
     assert date(2024, 11, 3) in {row["day"] for row in result.collect()}
 
 
 def test_running_profile(spark, tmp_path):
-    deliveries = [[(1e9 + 1, None, None), (float("nan"), np.inf, None)], [(1e9 + 2, 4.0, None)], [(1e9 + 3, None, None)]]
-    result = deliver_in_turn(spark, tmp_path, lambda path: RunningProfile(spark, path), deliveries, "a double, b double, c double")
-    assert_same_rows(result, [("a", 4, 1, 0, False, 1e9 + 2, 1.0), ("b", 4, 2, 1, False, 4.0, None), ("c", 4, 4, 0, True, None, None)])
+    deliveries = [
+        [(1e9 + 1, None, None), (float("nan"), np.inf, None)],
+        [(1e9 + 2, 4.0, None)],
+        [(1e9 + 3, None, None)],
+    ]
+    result = deliver_in_turn(
+        spark, tmp_path, lambda path: RunningProfile(spark, path), deliveries, "a double, b double, c double"
+    )
+    assert_same_rows(
+        result,
+        [("a", 4, 1, 0, False, 1e9 + 2, 1.0), ("b", 4, 2, 1, False, 4.0, None), ("c", 4, 4, 0, True, None, None)],
+    )
 
 
 def test_running_axes(spark, tmp_path, model):
-    result = deliver_in_turn(spark, tmp_path, lambda path: RunningAxes(spark, path, model.forest.features), shape=model.prepare)
+    result = deliver_in_turn(
+        spark, tmp_path, lambda path: RunningAxes(spark, path, model.forest.features), shape=model.prepare
+    )
     axes, ratios = brute_force.axes_of(to_pandas(table_of(spark, READINGS, EVERYTHING))[["x", "y"]].fillna(0))
-    assert_same_rows(result, [(f"PC{c + 1}", name, axes[c, k], ratios[c]) for c in (0, 1) for k, name in enumerate("xy")], 1e-6)
+    assert_same_rows(
+        result, [(f"PC{c + 1}", name, axes[c, k], ratios[c]) for c in (0, 1) for k, name in enumerate("xy")], 1e-6
+    )
 
 
 def test_the_highest_message_wins_in_any_order(spark, tmp_path):
@@ -110,10 +131,16 @@ def test_the_highest_message_wins_in_any_order(spark, tmp_path):
         return job
 
     schema = "message bigint, id bigint, amount double"
-    deliveries = [[(5, 1, 500.0), (2, 1, 2.0), (3, 99, 9.0), (3, 99, 9.0)], [(4, 1, 4.0), (6, 2, None)], [(1, 99, 1.0), (7, 99, 7.0), (5, 1, 500.0)]]
+    deliveries = [
+        [(5, 1, 500.0), (2, 1, 2.0), (3, 99, 9.0), (3, 99, 9.0)],
+        [(4, 1, 4.0), (6, 2, None)],
+        [(1, 99, 1.0), (7, 99, 7.0), (5, 1, 500.0)],
+    ]
     result = deliver_in_turn(spark, tmp_path, new_job, deliveries, schema)
     final = [(5, 1, 500.0), (6, 2, None), (7, 99, 7.0)] + [(None, k, float(k)) for k in range(30) if k not in (1, 2)]
-    assert_same_rows(result, model.transform(table_of(spark, schema, final), ["id", "message", "amount"]).select(result.columns))
+    assert_same_rows(
+        result, model.transform(table_of(spark, schema, final), ["id", "message", "amount"]).select(result.columns)
+    )
 
 
 def test_files_are_ingested_once_as_they_arrive(spark, tmp_path, written):
@@ -133,7 +160,14 @@ def test_files_are_ingested_once_as_they_arrive(spark, tmp_path, written):
         job = CsvIngest(spark, str(tmp_path / "job"), columns)
         result = job.catch_up(watch_folder(spark, str(inbox)))
     first = "in/a b+c%41.csv"
-    assert_same_rows(result, [(first, 0, 1, "渋谷", datetime(2024, 1, 5), 0), (first, 1, None, None, None, 2), ("in/b.csv", 0, 2, None, None, 0)])
+    assert_same_rows(
+        result,
+        [
+            (first, 0, 1, "渋谷", datetime(2024, 1, 5), 0),
+            (first, 1, None, None, None, 2),
+            ("in/b.csv", 0, 2, None, None, 0),
+        ],
+    )
     assert rows_of(job.set_aside()) == [("in/torn.csv", "malformed", "a quoted field is never closed")]
     assert not storage.exists(spark, written["table"]), "a batch must remove its scratch tables"
 
@@ -146,7 +180,9 @@ def test_merged_scores_are_reflagged_but_not_rescored(spark, tmp_path, model, ex
     store.merge(altered)
     scores, early = expected["anomaly_score"], expected["id"] < 60
     was_anomaly = (scores > brute_force.cutoff_of(scores[early])).astype("Int64").where(early)
-    rows = expected[["id", "anomaly_score"]].assign(now=(scores > brute_force.cutoff_of(scores)).astype(int), was=was_anomaly)
+    rows = expected[["id", "anomaly_score"]].assign(
+        now=(scores > brute_force.cutoff_of(scores)).astype(int), was=was_anomaly
+    )
     assert_same_rows(store.changes_since(first), rows)
     repeated = store.merge(altered)
     assert spark.read.parquet(str(tmp_path / "changes" / f"written_in={repeated}")).isEmpty()

@@ -1,13 +1,16 @@
 """The whole job: its reports, its refusals, and what happens when it is stopped or run again."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from outskirts.__main__ import main
 from outskirts.errors import InputError, UnfinishedRunError
 from outskirts.operators.forest import Forest
+from outskirts.operators.preparation import prepare_features
 from outskirts.plans import job
 from outskirts.plans.job import AnomalyJob, detect_anomalies, read_report
-from outskirts.plans.model import AnomalyModel
+from outskirts.plans.model import AnomalyModel, fit_model
 from outskirts.settings import Settings
 from outskirts.sources import reports
 from tests.compare import assert_same_rows, rows_of, table_of
@@ -34,7 +37,13 @@ def forbid(monkeypatch, owner, *names: str) -> None:
 def test_reports_have_their_layouts_and_the_model_repeats_them(spark, orders, tmp_path):
     run = detect_anomalies(spark, orders, str(tmp_path), FEW_TREES, key="id", contamination=0.1)
     written = {name: read_report(spark, str(tmp_path), name) for name in job.REPORTS}
-    assert written["result"].columns == [*orders.columns, "anomaly_score", "is_anomaly", "top_feature", "top_shap_value"]
+    assert written["result"].columns == [
+        *orders.columns,
+        "anomaly_score",
+        "is_anomaly",
+        "top_feature",
+        "top_shap_value",
+    ]
     assert written["pca_2d"].columns == ["PC1", "PC2", *orders.columns, "anomaly_score", "is_anomaly", "top_feature"]
     assert written["shap_summary"].columns == ["id", "x", "y", "kind"]
     assert_same_rows(written["shap_summary"].select("id"), written["result"].where("is_anomaly = 1").select("id"))
@@ -42,7 +51,9 @@ def test_reports_have_their_layouts_and_the_model_repeats_them(spark, orders, tm
     assert rows_of(written["excluded_columns"]) == [("fixed",)]
     assert rows_of(written["run_summary"]) == [(None, None, 101, 6, 3, 1, 10, 10, False)]
     results = run.results(["id"])
-    assert_same_rows(AnomalyModel.load(spark, run.model_dir).transform(orders, ["id"]).select(results.columns), results, tolerance=0)
+    assert_same_rows(
+        AnomalyModel.load(spark, run.model_dir).transform(orders, ["id"]).select(results.columns), results, tolerance=0
+    )
 
 
 def test_a_stopped_job_is_finished_without_refitting_or_rescoring(spark, orders, tmp_path, monkeypatch):
@@ -115,9 +126,31 @@ def test_a_folder_needs_two_records_and_is_never_overwritten(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_the_command_line_writes_reports_in_input_order(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, ids in (("a.csv", range(60)), ("b.csv", range(60, 100))):
+        (tmp_path / "in" / name).write_text("id,x\n" + "".join(f"{k},{k * k % 17}\n" for k in ids))
+    assert main([str(tmp_path / "in"), str(tmp_path / "out"), "--n-trees", "20", "--explain-all", "--ordered"]) == 0
+    result = pd.concat(map(pd.read_csv, sorted((tmp_path / "out" / "result").glob("*.csv"))))
+    assert list(result["id"]) == list(range(100)) and result["top_feature"].isin(["id", "x"]).all()
+    assert main([str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
+
+
+def test_carried_columns_cannot_shadow_results(orders):
+    with pytest.raises(ValueError, match="Cutoff"):
+        fit_model(prepare_features(orders.withColumnRenamed("x", "Cutoff"), columns=["y"], carry=["Cutoff"]))
+
+
 @pytest.mark.parametrize(
     "setting",
-    [{"contamination": 0}, {"contamination": 0.51}, {"feature_share": 0}, {"feature_share": 1.1}, {"n_trees": 0}, {"seed": -1}],
+    [
+        {"contamination": 0},
+        {"contamination": 0.51},
+        {"feature_share": 0},
+        {"feature_share": 1.1},
+        {"n_trees": 0},
+        {"seed": -1},
+    ],
 )
 def test_settings_out_of_range_are_rejected(spark, orders, tmp_path, setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

@@ -16,8 +16,9 @@ from tests import brute_force
 from tests.compare import assert_same_rows, column_of, in_order, rows_of, table_of, to_pandas
 
 NAN = float("nan")
-MESSY_SCHEMA = """id bigint, amount double, refund double, urgent boolean, ordered string, status string, account string,
-                  receipt string, product string, half bigint, sparse bigint, fixed int, price decimal(9, 2), seen timestamp_ntz"""
+MESSY_SCHEMA = """id bigint, amount double, refund double, urgent boolean, ordered string, status string,
+                  account string, receipt string, product string, half bigint, sparse bigint, fixed int,
+                  price decimal(9, 2), seen timestamp_ntz"""
 
 
 def messy_row(k: int) -> tuple:
@@ -57,7 +58,9 @@ def test_a_saved_preparation_applies_to_rows_of_another_shape(spark, messy, any_
     prepare_features(messy, key="id", reusable=True).preparation.save(spark, str(tmp_path))
     new = table_of(spark, MESSY_SCHEMA, map(messy_row, range(590, 700))).drop("urgent", "status", "seen")
     new = new.selectExpr("1 AS extra", "if(id % 3 = 0, product, 'unseen') AS product", "* EXCEPT (product)")
-    expected = brute_force.Preparation(to_pandas(messy, "id").drop(columns="id")).transform(to_pandas(new, "id").assign(seen=np.datetime64("NaT", "s")))
+    expected = brute_force.Preparation(to_pandas(messy, "id").drop(columns="id")).transform(
+        to_pandas(new, "id").assign(seen=np.datetime64("NaT", "s"))
+    )
     prepared = Preparation.load(spark, str(tmp_path)).transform(new, ["id"])
     assert in_order(prepared.rows, "features") == expected.to_numpy().tolist()
 
@@ -71,8 +74,12 @@ def test_a_preparation_without_all_medians_refuses_other_rows(spark):
 def test_any_column_name_will_do(spark):
     names = ["id", "a.b", "A.b", "x `y`", "features", "_c0", "it's ${x}", "d_month", "d"]
     rng = np.random.default_rng(0)
-    rows = [(k, *rng.normal(size=4).tolist(), f"v{k % 3}", f"w{k % 7}", k % 5, f"2024-{k % 11 + 1}-01") for k in range(60)]
-    table = table_of(spark, "a int, b double, c double, d double, e double, f string, g string, h int, i string", rows).toDF(*names)
+    rows = [
+        (k, *rng.normal(size=4).tolist(), f"v{k % 3}", f"w{k % 7}", k % 5, f"2024-{k % 11 + 1}-01") for k in range(60)
+    ]
+    table = table_of(
+        spark, "a int, b double, c double, d double, e double, f string, g string, h int, i string", rows
+    ).toDF(*names)
     prepared = prepare_features(table, key="id")
     assert prepared.names == [*names[1:-1], "d_month.1", "d_dayofweek"]
     assert {row["feature"] for row in prepared.long().collect()} == set(prepared.names)
@@ -92,7 +99,13 @@ def test_roles(spark):
 
 @pytest.mark.parametrize(
     "values, message",
-    [([], "two rows"), ([1.0], "two rows"), ([7.0, 7.0, None], "no usable feature"), ([None, None], "sparse"), ([1.0, -np.inf], "column x")],
+    [
+        ([], "two rows"),
+        ([1.0], "two rows"),
+        ([7.0, 7.0, None], "no usable feature"),
+        ([None, None], "sparse"),
+        ([1.0, -np.inf], "column x"),
+    ],
 )
 def test_unusable_tables_are_refused(spark, values, message):
     with pytest.raises(InputError, match=message):
@@ -133,20 +146,26 @@ def test_frequencies_are_shares_of_the_values(spark, any_size, values, shares):
     assert in_order(frequency_encode(column_of(spark, "string", values), ["x"])) == shares
 
 
-@pytest.mark.parametrize("values, fill", [(["b", "a", "b", "a"], "a"), ([None], "UNKNOWN"), (["nan", "", "", None], "")])
+@pytest.mark.parametrize(
+    "values, fill", [(["b", "a", "b", "a"], "a"), ([None], "UNKNOWN"), (["nan", "", "", None], "")]
+)
 def test_the_mode_fills_gaps(spark, values, fill):
     filled = in_order(impute_mode(column_of(spark, "string", [*values, None]), ["x"]))
     assert filled == [fill if value is None else value for value in [*values, None]]
 
 
 def test_booleans_keep_their_gaps(spark):
-    table = table_of(spark, "id int, a boolean, b double, c int, d string", [(1, True, NAN, 2, "Y"), (2, None, 0.0, 1, "N")])
+    table = table_of(
+        spark, "id int, a boolean, b double, c int, d string", [(1, True, NAN, 2, "Y"), (2, None, 0.0, 1, "N")]
+    )
     assert_same_rows(encode_booleans(table, "id"), [(1, "a", 1), (1, "b", None), (2, "a", None), (2, "b", 0)])
     assert rows_of(encode_booleans(table.select("id", "d"), "id")) == []
 
 
 def test_estimates_count_empty_text_but_not_null(spark):
-    table = table_of(spark, "a string, b string, c string", [("", None, "p"), ("x", None, "q"), (None, None, "r"), ("x", None, "R")])
+    table = table_of(
+        spark, "a string, b string, c string", [("", None, "p"), ("x", None, "q"), (None, None, "r"), ("x", None, "R")]
+    )
     assert_same_rows(approx_cardinality(table), [("a", 4, 2, "unsure"), ("b", 4, 0, "label"), ("c", 4, 4, "frequency")])
 
 

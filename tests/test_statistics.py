@@ -32,7 +32,9 @@ def test_exact_quantiles_of_awkward_distributions(spark, any_size):
 
 def test_medians_of_few_or_no_values(spark):
     table = column_of(spark, "double", [1, 2, 3, 10, None, float("nan")])
-    assert exact_quantiles(table, [("x", MEDIAN), ("NULL", MEDIAN), ("if(x = 3, x, NULL)", MEDIAN)], 6) == [2.5, None, 3]
+    assert exact_quantiles(
+        table, [("x", MEDIAN), ("NULL", MEDIAN), ("if(x = 3, x, NULL)", MEDIAN)], 6
+    ) == [2.5, None, 3]
 
 
 @pytest.mark.parametrize("low, high", [(10, 20), (900, 950), (0, 499), (500, 500)])
@@ -58,7 +60,9 @@ def test_moments_ignore_large_offsets(spark, any_size):
     assert moments.n == 500 and (moments.minimum == matrix.min(0)).all() and (moments.maximum == matrix.max(0)).all()
     np.testing.assert_allclose(moments.variance[:3], base.var(0, ddof=1)[[0, 1, 0]], rtol=1e-6)
     assert moments.correlation[0, 1:3] == pytest.approx([np.corrcoef(base.T)[0, 1], -1])
-    assert (moments.mean[3], moments.variance[3], moments.scale[3]) == (24.1, 0, 1) and np.isnan(moments.correlation[3]).all()
+    assert (
+        moments.mean[3], moments.variance[3], moments.scale[3]
+    ) == (24.1, 0, 1) and np.isnan(moments.correlation[3]).all()
 
 
 def test_moments_survive_packing():
@@ -68,7 +72,9 @@ def test_moments_survive_packing():
 
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_totals_before(spark, any_size, by):
-    frame = pd.DataFrame({"g": ["hot", "hot", None, "hot", "b", "c"] * 100, "k": range(600), "amount": range(600, 0, -1)})
+    frame = pd.DataFrame(
+        {"g": ["hot", "hot", None, "hot", "b", "c"] * 100, "k": range(600), "amount": range(600, 0, -1)}
+    )
     rows = table_of(spark, "g string, k bigint, amount bigint", frame.itertuples(index=False))
     frame["total"] = (frame.groupby(by, dropna=False) if by else frame)["amount"].cumsum() - frame["amount"]
     assert_same_rows(partitioning.totals_before(rows, ["k"], {"total": "amount"}, by, n_rows=600), frame)
@@ -86,5 +92,7 @@ def test_a_hot_key_is_divided_among_tasks_without_losing_rows(spark, as_if_huge)
 
 
 def test_only_small_inputs_are_spread(spark):
-    assert partitioning.spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert partitioning.spread(
+        spark.range(0, 100, 1, 1)
+    ).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(partitioning.spread(spark.range(10**12)))
