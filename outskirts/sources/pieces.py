@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -86,7 +87,10 @@ class Pieces:
     def balanced(self, rows: DataFrame | None = None) -> DataFrame:
         """The pieces, or ``rows`` that describe some of them further, ready to be read in even tasks."""
         if self.n_tasks is not None:
-            return (self.rows if rows is None else rows).repartition(self.n_tasks)
+            # A file's pieces go to consecutive tasks. No place depends on the listing, so runs repeat exactly.
+            task = F.expr(f"int(pmod(hash(file_path) + start DIV {BLOCK_BYTES}, {self.n_tasks}))")
+            placed = (self.rows if rows is None else rows).repartitionById(self.n_tasks, task)
+            return placed.sortWithinPartitions("file_path", "start")
         if rows is None:
             return spread(self.rows)
         return spread(self.rows.select("file_path", "content")).join(rows, "file_path")

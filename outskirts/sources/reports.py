@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from outskirts.functions.columns import is_floating, slot, small_table
 from outskirts.session import session_config
+from outskirts.storage import replacing
 
 BYTE_ORDER_MARK = "\ufeff"
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -48,7 +49,7 @@ def write_csv(table: DataFrame, path: str) -> None:
     rows = table.toDF(*map(slot, range(len(table.columns))))
     fields = rows.selectExpr(*(_field(field.name, field.dataType) for field in rows.schema))
     with exact_names(table.sparkSession, others):
-        fields.toDF(BYTE_ORDER_MARK + first, *others).write.mode("overwrite").options(**_DIALECT).csv(path)
+        replacing(fields.toDF(BYTE_ORDER_MARK + first, *others), path).options(**_DIALECT).csv(path)
 
 
 def _field(column: str, data_type: T.DataType) -> str:
@@ -72,4 +73,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_lines(spark: SparkSession, lines: Sequence[str], path: str) -> None:
     """Write a short list as one plain UTF-8 file, in order. Line breaks inside an entry are spelled out."""
     entries = [(line.replace("\r", "\\r").replace("\n", "\\n"),) for line in lines]
-    small_table(spark, entries, "line string").coalesce(1).write.mode("overwrite").text(path)
+    replacing(small_table(spark, entries, "line string").coalesce(1), path).text(path)

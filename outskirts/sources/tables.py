@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """A table's files as a stream. The table may be one file, or a folder that new files arrive in."""
     # A stream wants a folder or a pattern, so the path is written as a pattern that matches only itself.
-    literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", storage.join(data_dir, name))
+    literal = storage.as_pattern(storage.join(data_dir, name))
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     return reader.parquet(literal + "[.]parquet")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from outskirts.functions.columns import by_position
@@ -50,6 +51,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(location)] if fs.exists(location) else []
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
+
+
+def replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. A folder that holds anything else is refused."""
+    spark = table.sparkSession
+    fs, location = _locate(spark, path)
+    if fs.exists(location):
+        _, spark_files = _locate(spark, join(as_pattern(path), "{part-*,_*,.*.crc}"))
+        if len(fs.listStatus(location)) > len(fs.globStatus(spark_files) or ()):
+            raise FileExistsError(f"{path} holds files that are not earlier output, and is left as it is")
+    return table.write.mode("overwrite")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     fs, location = _locate(spark, path)
     stream = fs.create(location, True)
@@ -80,7 +97,7 @@ def save_table(table: DataFrame, path: str) -> DataFrame:
     the manifest, which is written last and marks the table as complete, always has the real ones.
     """
     stored = by_position(table)[0] if _names_clash(table) else table
-    stored.write.mode("overwrite").parquet(path)
+    replacing(stored, path).parquet(path)
     manifest = {"columns": table.columns, "schema": stored.schema.jsonValue()}
     write_json(table.sparkSession, join(path, _TABLE_MANIFEST), manifest)
     return table.sparkSession.read.schema(stored.schema).parquet(path).toDF(*table.columns)

@@ -41,7 +41,10 @@ class StreamJob(ABC):
         """Process new input at an interval such as "1 minute", or by default only what has arrived so far."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.folder("checkpoint")).trigger(**trigger)
-        with session_config(self.spark, self.config):
+        # A stream keeps its first partition count for good, and Spark's default of 200 suits few clusters.
+        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism), **self.config}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        with session_config(self.spark, unset):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

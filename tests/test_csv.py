@@ -257,6 +257,14 @@ def test_reports_round_trip_and_open_in_other_tools(spark, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_a_report_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_empty_report_replaces_a_full_one(spark, tmp_path):
     table = table_of(spark, "a int, b array<int>", [(1, [2])] * 9)
     write_csv(table, str(tmp_path))
