@@ -18,6 +18,7 @@ _AFTER_HOUR = r"(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|時(?:\d\d?分)?(?:\d\d?秒)?
 _ZONE = r"(?:z|utc|gmt|jst)?(?:[+-]\d\d(?::?\d\d)?)?"
 # Captures the hour, and am or pm.
 _TIME = rf"{_BEFORE_HOUR}(\d\d?){_AFTER_HOUR} ?([ap]m)? ?{_ZONE}\s*\z"
+_STANDARD = r"^\d{4}[-/]\d\d?[-/]\d\d?(?: \d\d?:[0-5]\d(?::[0-5]\d)?)?\z"
 _COMPACT_DATE = r"^\s*(\d{4})(\d\d)(\d\d)\s*\z"
 _MONTH_NAME = rf"(?:{'|'.join(_MONTHS)})(?:uary|ruary|ch|il|e|y|ust|t|tember|ober|ember)?"
 _FIELD = rf"(\d{{1,4}}|{_MONTH_NAME})"
@@ -32,7 +33,11 @@ def parse_free_form(column: str, day_first: bool, first_year: int, last_year: in
     year_month_day = _let("field", _fields("text"), _year_month_day("field", day_first))
     timestamp = f"try_make_timestamp_ntz(ymd[0], ymd[1], ymd[2], {_hour('text')}, 0, 0)"
     in_range = f"if(ymd[0] BETWEEN {first_year} AND {last_year}, {timestamp}, NULL)"
-    return f"if({could_be_date(column)}, {_let('text', plain, _let('ymd', year_month_day, in_range))}, NULL)"
+    by_fields = _let("text", plain, _let("ymd", year_month_day, in_range))
+    # Most values are in the one notation that a cast reads, at a fraction of the cost.
+    is_standard = f"{column} RLIKE r'{_STANDARD}' AND left({column}, 4) BETWEEN '{first_year}' AND '{last_year}'"
+    standard = f"try_cast(replace(substring_index({column}, ':', 1), '/', '-') AS timestamp_ntz)"
+    return f"CASE WHEN {is_standard} THEN {standard} WHEN {could_be_date(column)} THEN {by_fields} END"
 
 
 def could_be_date(column: str) -> str:

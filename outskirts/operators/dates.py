@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.columns import array_of, by_position, free_names, name_at, text_columns
 from outskirts.functions.dates import DAY_FIRST, MONTH_FIRST, PARTS, date_part, parse_date
 from outskirts.functions.free_form_dates import could_be_date, day_first_vote
+from outskirts.operators.partitioning import spread
 
 
 def as_timestamp(column: str, layout: str | None) -> str:
@@ -36,7 +37,7 @@ def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str
     columns = text_columns(table)
     rows, slots = by_position(table)
     texts = array_of((slots[name] for name in columns), "string")
-    values = rows.selectExpr(f"posexplode({texts}) AS (column_no, value)")
+    values = spread(rows).selectExpr(f"posexplode({texts}) AS (column_no, value)")
     # Dates repeat heavily, so each is parsed once. Text that cannot be one is lumped together.
     counts = (
         values.where("value IS NOT NULL")
@@ -58,7 +59,7 @@ def list_dates(table: DataFrame, keep: Sequence[str], layouts: Mapping[str, str]
     """One row per input row and named text column: the text, the date read from it, and its features."""
     rows, slots = by_position(table)
     dates = (f"struct({slots[name]} AS text, {parse_date(slots[name], layouts[name])} AS time)" for name in layouts)
-    listed = rows.selectExpr(
+    listed = spread(rows).selectExpr(
         *(slots[name] for name in keep),
         f"posexplode({array_of(dates, 'struct<text: string, time: timestamp_ntz>')}) AS (column_no, entry)",
     )

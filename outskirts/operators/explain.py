@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import FEATURES, double, name_at, small_table, stack, to_matrix
+from outskirts.functions.columns import FEATURES, double, doubles, name_at, small_table, stack, to_matrix
 from outskirts.functions.shapley import base_value, shapley_values
 from outskirts.operators.flags import FLAG, Flagged
 from outskirts.operators.forest import SCORE, Forest
+from outskirts.operators.moments import Moments
+from outskirts.operators.partitioning import task_count
 from outskirts.operators.sampling import draw_pools
 from outskirts.settings import DEFAULTS
 
@@ -73,9 +75,9 @@ def explain(rows: DataFrame, forest: Forest, where: Column | None = None) -> Dat
     )
 
 
-def explain_evenly(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Explain a selection of rows on all cores. Anomalies cluster in a few files, and are costly to explain."""
-    return explain(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), forest)
+def explain_evenly(selection: DataFrame, forest: Forest, share: float = DEFAULTS.contamination) -> DataFrame:
+    """Explain about ``share`` of a table in even tasks. Anomalies cluster in a few files, and are costly."""
+    return explain(selection.repartition(task_count(selection, share)), forest)
 
 
 def unexplained(rows: DataFrame) -> DataFrame:
@@ -108,6 +110,21 @@ def feature_importance(flagged: Flagged, forest: Forest) -> DataFrame:
     return summary.select(name_at(forest.features, "feature_no").alias("feature"), *measures)
 
 
+def feature_dependence(rows: DataFrame, forest: Forest, moments: Moments, bin_width: float = 0.5) -> DataFrame:
+    """Per feature and band of its values, the mean value and mean Shapley value of the rows in that band.
+
+    Band k starts ``k * bin_width`` standard deviations from the feature's mean.
+    """
+    cells = explain(rows, forest).selectExpr(f"posexplode(arrays_zip({FEATURES}, {SHAP})) AS (feature_no, cell)")
+    z = f"(cell.{FEATURES} - {doubles(moments.mean)}[feature_no]) / {doubles(moments.scale)}[feature_no]"
+    bands = cells.groupBy("feature_no", F.expr(f"floor({z} / {double(bin_width)})").alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(f"cell.{FEATURES}").alias("mean_value"),
+        F.avg(f"cell.{SHAP}").alias("mean_shap"),
+    )
+    return bands.select(name_at(forest.features, "feature_no").alias("feature"), *bands.columns[1:])
+
+
 def approx_feature_importance(
     rows: DataFrame, forest: Forest, tolerance: float = 0.05, seed: int = DEFAULTS.seed
 ) -> DataFrame:
@@ -136,7 +153,7 @@ def _sampled_means(rows: DataFrame, forest: Forest, n_rows: int, size: int, seed
     chance = "1D" if size >= n_rows else f"-expm1(n_copies * {double(math.log1p(-size / n_rows))})"
     drawn = draw_pools(rows, min(1.0, size / n_rows), [seed], key=None)
     sample = drawn.selectExpr(FEATURES, "n_copies", f"{chance} AS chance")
-    cells = explain_evenly(sample, forest).selectExpr(
+    cells = explain_evenly(sample, forest, share=0).selectExpr(
         "n_copies / chance AS w", "(1 - chance) * w * w AS u", f"posexplode_outer({SHAP}) AS (feature_no, shap)"
     )
     mean = "(sum(w * abs(shap)) / sum(w))"
@@ -153,7 +170,7 @@ def worst_per_group(flagged: Flagged, forest: Forest, group: str, key: str, n_wo
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(SCORE), key))
     ranked = flagged.anomalies.dropDuplicates([key]).withColumn("place", place)
-    return explain_evenly(ranked.where(f"place <= {n_worst}"), forest)
+    return explain_evenly(ranked.where(f"place <= {n_worst}"), forest, share=0)
 
 
 def reasons_per_group(flagged: Flagged, forest: Forest, group: str) -> DataFrame:

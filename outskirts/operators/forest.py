@@ -63,7 +63,8 @@ class Forest:
         def mean_path_length(vectors: pa.Array) -> pa.Array:
             return pa.array(finder.mean_lengths(to_matrix(vectors, width)))
 
-        return mean_path_length(features)
+        # The function is deterministic, but only this mark keeps Spark from running it again for a filter.
+        return mean_path_length.asNondeterministic()(features)
 
     def score_of(self, path_length: Column) -> Column:
         """The score in (0, 1] of a path length. Shorter paths, and so more unusual rows, score higher."""

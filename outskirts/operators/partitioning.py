@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.columns import small_table
 from outskirts.storage import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -14,6 +16,7 @@ TASK_BYTES = 128 * 2**20
 TASK_ROWS = 1_000_000
 # An input with this many bytes per core has enough row groups to go round.
 _SPREAD_BYTES = 24 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
 # A key that is not among this many of the most frequent holds less than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
@@ -23,12 +26,23 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark splits files by bytes, so a few compact files would keep only a few cores busy.
     """
+    cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _source_bytes(rows)
+    if n_bytes is None or n_bytes >= cores * _SPREAD_BYTES or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def task_count(rows: DataFrame, share: float = 1.0) -> int:
+    """How many short tasks it takes to work on ``share`` of what the rows are read from; at least one per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, int(share * (_source_bytes(rows) or 0) / _SPREAD_BYTES))
+
+
+def _source_bytes(rows: DataFrame) -> int | None:
+    """The size of what the rows are read from, without running a job; None if Spark does not know it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(int(str(sources.apply(k).stats().sizeInBytes())) for k in range(sources.size()))
-    if n_bytes >= cores * _SPREAD_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
+    return n_bytes if n_bytes < _UNKNOWN_SIZE else None
 
 
 def _with_salt_count(rows: DataFrame, key: str, key_counts: DataFrame) -> DataFrame:
@@ -78,34 +92,45 @@ def totals_before(
     by: Sequence[str] = (),
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Add, for each ``{name: SQL amount}``, the amount's sum over the earlier rows of the same group.
+    """Add, for each ``{name: SQL integer}``, that amount's sum over the earlier rows of the same group.
 
     Rows are cut into ranges of the sort order, and each range adds the totals of the ranges before
     it, so a group may be of any size. If ``n_rows`` shows that all rows fit one task, that is skipped.
     """
-    def sums(window, values: Mapping[str, str]) -> dict:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.coalesce(F.sum(F.expr(value)).over(earlier), F.lit(0)) for name, value in values.items()}
-
     if n_rows is not None and n_rows <= TASK_ROWS:
-        return rows.withColumns(sums(Window.partitionBy(*by).orderBy(*order), amounts))
+        return _sum_earlier(rows, by, order, amounts)
 
     # Range bounds are sampled anew on every execution, so the assignment is written down once.
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    carried = {f"_carried_{name}": name for name in amounts}
-    across_ranges = Window.partitionBy("_group").orderBy("_range")
-    # Only the first group of a range can continue from an earlier one: at most one row per range.
-    carries = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()))
-        .withColumns({**sums(across_ranges, carried), "_previous": F.lag("_range").over(across_ranges)})
-        .where("_previous IS NOT NULL")
-        .select("_group", "_range", *carried)
-    )
+    ranged = ranged.withColumn("_group", F.to_json(F.struct(*by)))
+    carries = list(_carries(ranged, by, amounts))
+    carried = ", ".join(f"_carried_{name} bigint" for name in amounts)
+    carry_table = small_table(rows.sparkSession, carries, f"_range int, _group string, {carried}")
+
+    one_task_each = ranged.repartitionById(1 + max((carry[0] for carry in carries), default=0), "_range")
     return (
-        ranged.withColumns(sums(Window.partitionBy("_range", *by).orderBy(*order), amounts))
-        .join(F.broadcast(carries), ["_group", "_range"], "left")
-        .withColumns({name: F.expr(f"{name} + coalesce({carry}, 0)") for carry, name in carried.items()})
-        .select(*rows.columns, *amounts)
+        _sum_earlier(one_task_each, ["_range", *by], order, amounts)
+        .join(F.broadcast(carry_table), ["_range", "_group"], "left")
+        .selectExpr(*rows.columns, *(f"{name} + coalesce(_carried_{name}, 0) AS {name}" for name in amounts))
+    )
+
+
+def _sum_earlier(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.coalesce(F.sum(F.expr(amount)).over(earlier), F.lit(0)) for name, amount in amounts.items()}
+    )
+
+
+def _carries(ranged: DataFrame, by: Sequence[str], amounts: Mapping[str, str]) -> Iterator[tuple]:
+    """One row per range: its first group, which alone can have begun earlier, and that group's totals so far."""
+    edges = (
+        ranged.groupBy("_range", F.struct(*by).alias("key"))
+        .agg(F.array(*(F.sum(F.expr(amount)) for amount in amounts.values())).alias("totals"))
+        .groupBy("_range")
+        .agg(F.to_json(F.min("key")), F.to_json(F.max("key")), F.max_by("totals", "key"))
     )
+    so_far = defaultdict(lambda: [0] * len(amounts))
+    for range_no, first_group, last_group, last_totals in sorted(edges.collect()):
+        yield range_no, first_group, *so_far[first_group]
+        so_far[last_group] = [before + here for before, here in zip(so_far[last_group], last_totals)]

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -65,7 +65,7 @@ class _Search:
             if rank in self.by_rank:
                 continue
             if is_sampled and first_inside <= rank < first_inside + n_inside:
-                self._close_in(np.repeat(values[inside], counts[inside]), (rank - first_inside) / n_inside, n_inside)
+                self.close_in(np.repeat(values[inside], counts[inside]), (rank - first_inside) / n_inside, n_inside)
                 return
             bin_no = np.searchsorted(ends, rank, "right")
             if not self.low <= values[bin_no] <= self.high:
@@ -75,7 +75,7 @@ class _Search:
             self.by_rank[rank] = values[bin_no]
         self.done, self.result = True, interpolate(*map(self.by_rank.get, ranks), position) if n else None
 
-    def _close_in(self, sample: np.ndarray, share: float, n_inside: int) -> None:
+    def close_in(self, sample: np.ndarray, share: float, n_inside: int) -> None:
         """Shrink the interval to five standard deviations around the rank's expected place in the sample."""
         centre, margin = share * len(sample), 2.5 * math.sqrt(len(sample)) + 1
         first, last = math.floor(centre - margin), math.ceil(centre + margin)
@@ -87,20 +87,34 @@ class _Search:
 def exact_quantiles(rows: DataFrame, wanted: Sequence[tuple[str, Fraction]], n_rows: int) -> list[float | None]:
     """The quantile for each (SQL value, share), leaving out null and NaN; None where nothing is left.
 
-    This is selection by sampling (Floyd and Rivest, 1975). Each pass counts the values around an interval
-    and samples those inside; the sample narrows the interval until it can be fetched in full. The counts
-    are exact, as ``n_rows`` must be, so chance affects only the number of passes. The table is not sorted.
+    This is selection by sampling (Floyd and Rivest, 1975). A sample of rows suggests an interval around each
+    quantile. Every further pass counts the values around the interval and samples those inside, which narrows
+    it until it can be fetched in full. The counts are exact, as ``n_rows`` must be, so chance affects only the
+    number of passes: two for millions of rows, and four to six for a trillion. The table is never sorted.
     """
     searches = [_Search(value, share, n_rows) for value, share in wanted]
-    for pass_no in count():
-        running = [search for search in searches if not search.done][: VALUES_PER_PASS // (2 * MIN_SAMPLE)]
-        if not running:
-            return [search.result for search in searches]
-        sample_size = min(max(MIN_SAMPLE, 2 * n_rows ** (2 / 3)), VALUES_PER_PASS / 2 / len(running))
-        rates = [1 if search.n_inside <= 2 * sample_size else sample_size / search.n_inside for search in running]
-        for search, rate, (values, counts) in zip(running, rates, _histograms(rows, running, rates, pass_no)):
-            is_value = ~np.isnan(values)
-            search.advance(n_rows - int(counts[~is_value].sum()), values[is_value], counts[is_value], rate < 1)
+    for together in batched(searches, VALUES_PER_PASS // (2 * MIN_SAMPLE)):
+        _start_from_sample(rows, together, n_rows)
+        seeds = count(1)
+        while running := [search for search in together if not search.done]:
+            rates = [_sampling_rate(search.n_inside, n_rows, len(running)) for search in running]
+            for search, rate, (values, counts) in zip(running, rates, _histograms(rows, running, rates, next(seeds))):
+                is_value = ~np.isnan(values)
+                search.advance(n_rows - int(counts[~is_value].sum()), values[is_value], counts[is_value], rate < 1)
+    return [search.result for search in searches]
+
+
+def _sampling_rate(n_inside: float, n_rows: int, n_searches: int) -> float:
+    sample_size = min(max(MIN_SAMPLE, 2 * n_rows ** (2 / 3)), VALUES_PER_PASS / 2 / n_searches)
+    return 1.0 if n_inside <= 2 * sample_size else sample_size / n_inside
+
+
+def _start_from_sample(rows: DataFrame, searches: Sequence[_Search], n_rows: int) -> None:
+    rate = _sampling_rate(n_rows, n_rows, len(searches))
+    if rate < 1:
+        sample = rows.sample(rate, 0).selectExpr(*(f"{number(s.value)} AS x{k}" for k, s in enumerate(searches)))
+        for search, values in zip(searches, sample.toArrow().columns):
+            search.close_in(np.sort(values.drop_null().to_numpy()), float(search.share), n_rows)
 
 
 def _histograms(rows: DataFrame, searches: list[_Search], rates: list[float], seed: int) -> Iterator[tuple]:

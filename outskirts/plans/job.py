@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outskirts import storage
-from outskirts.errors import UnfinishedRunError
+from outskirts.errors import InputError, UnfinishedRunError
 from outskirts.functions.columns import FEATURES, by_position, free_name, free_names, slot, small_table
 from outskirts.operators.explain import SHAP, explain, explain_evenly, unexplained
 from outskirts.operators.flags import FLAG, Flagged, flag_anomalies
@@ -94,21 +94,21 @@ class AnomalyJob:
         work_dir: str | None = None,
     ):
         if isinstance(source, CsvTable):
-            self.table, self.key, self._files = source.rows, source.key, source.files
-            self._originals, self._reported = source.names, [source.key, *source.names]
+            self.table, self.key, self._originals = source.rows, source.key, source.names
+            self._files, self._origin = source.files, source.origin
         else:
-            self.table, self.key, self._files = source, key, None
-            self._originals = self._reported = source.columns
+            self.table, self.key, self._originals = source, key, source.columns
+            self._files = self._origin = None
         self.spark, self.settings = self.table.sparkSession, settings
         self.columns = [name for name in (self._originals if columns is None else columns) if name != self.key]
+        if unknown := [name for name in [*self.columns, self.key] if name and name not in self.table.columns]:
+            raise InputError(f"the input has no column {', '.join(unknown)}")
 
-        # Between stages the input's columns go by position, so they cannot collide with the job's own.
-        self._stored_names = self.table.columns
         self._row_key = self.key or free_name("row_index", self.table.columns)
-        if not self.key:
-            self._stored_names = [*self.table.columns, self._row_key]
-            self._reported = [self._row_key, *self._reported]
-        self._slots = {name: slot(position) for position, name in enumerate(self._stored_names)}
+        self._reported = self._originals if self._row_key in self._originals else [self._row_key, *self._originals]
+        # Between stages the input's columns go by position, so they cannot collide with the job's own.
+        stored_names = dict.fromkeys([*self.table.columns, self._row_key])
+        self._slots = {name: slot(position) for position, name in enumerate(stored_names)}
         if work_dir:
             self.work_dir = storage.join(work_dir, self._fingerprint())
         else:
@@ -161,8 +161,9 @@ class AnomalyJob:
         with suppress(FileNotFoundError):
             return storage.load_table(self.spark, path)
         flagged, forest = self.flag(), self.model.forest
-        rows = explain(flagged.rows, forest) if self.settings.explain_all else explain_evenly(flagged.anomalies, forest)
-        return storage.save_table(rows, path)
+        if self.settings.explain_all:
+            return storage.save_table(explain(flagged.rows, forest), path)
+        return storage.save_table(explain_evenly(flagged.anomalies, forest, self.settings.contamination), path)
 
     @cached_property
     def _finished(self) -> DataFrame:
@@ -180,6 +181,21 @@ class AnomalyJob:
         names = self._reported if carry is None else carry
         return self._beside_input(self._finished, names, after=[*RESULT_COLUMNS, "pc1", "pc2"])
 
+    def results_by_file(self) -> DataFrame:
+        """For a folder: each file's share of anomalies and its worst record, which points to faulty exports."""
+        if self._origin is None:
+            raise ValueError("only the records of a folder can be traced to files")
+        rows = self.results([self.key, self._origin]).toDF("row_index", "file_path", *RESULT_COLUMNS, "pc1", "pc2")
+        worst = f"max(struct({SCORE}, -row_index AS earliest, top_feature))"
+        return rows.groupBy("file_path").agg(
+            F.expr("count(*) AS n_records"),
+            F.expr(f"sum({FLAG}) AS n_anomalies"),
+            F.expr(f"avg({FLAG}) AS anomaly_share"),
+            F.expr(f"max({SCORE}) AS worst_score"),
+            F.expr(f"-{worst}.earliest - min(row_index) AS worst_record_no"),
+            F.expr(f"{worst}.top_feature AS worst_reason"),
+        )
+
     def explanations(self) -> DataFrame:
         """The key, score and array of Shapley values of every explained row."""
         return self._beside_input(self._explained, [self._row_key], after=[SCORE, SHAP])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators import categories, dates, roles
-from outskirts.operators.partitioning import spread
 from outskirts.queries.datasets import filled_channels
 from outskirts.sources import tables
 from outskirts.sources.tables import read_table
@@ -38,7 +37,7 @@ def expand_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the text columns that hold dates in any mix of notations, and read every value in them."""
     payments = read_table(spark, data_dir, "payments")
-    return dates.list_dates(spread(payments), ["payment_id"], dates.detect_free_form_dates(payments))
+    return dates.list_dates(payments, ["payment_id"], dates.detect_free_form_dates(payments))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from outskirts.functions.columns import number
 from outskirts.operators import explain
 from outskirts.operators.flags import FLAG, flag_anomalies
 from outskirts.operators.forest import SCORE
+from outskirts.operators.moments import feature_moments
+from outskirts.operators.partitioning import spread
 from outskirts.queries.datasets import flagged_readings, saved_sensor_model
 from outskirts.sources.tables import read_table
 
@@ -39,6 +41,13 @@ def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.approx_feature_importance(readings, model.forest)
 
 
+def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which values each channel starts to make a reading look unusual, as a curve for a dashboard."""
+    model = saved_sensor_model(spark, data_dir)
+    readings = model.prepare(read_table(spark, data_dir, "sensor_readings"))
+    return explain.feature_dependence(spread(readings), model.forest, feature_moments(readings, len(model.fill_values)))
+
+
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inspection list: each machine's five worst flagged readings, with the main reason and its measured value."""
     model = saved_sensor_model(spark, data_dir)

@@ -70,6 +70,11 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return CsvFiles(inbox_csv_files(spark, data_dir)).layouts()
 
 
+def type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray cells that turn a column of numbers or booleans into text, each with its file and record."""
+    return CsvFiles(inbox_csv_files(spark, data_dir)).type_conflicts()
+
+
 def csv_load_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the folder as one typed table, and list the non-null cells of what was stored."""
     table = CsvFiles.in_folder(spark, restored_inbox(spark, data_dir)).load()
@@ -99,6 +104,11 @@ def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.results(run.table.columns[:2]).toDF("row_index", "file_path", *job.RESULT_COLUMNS, "pc1", "pc2")
 
 
+def anomalies_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which input files the anomalies come from, with each file's worst record and its main reason."""
+    return job.AnomalyJob(CsvFiles(inbox_csv_files(spark, data_dir)).load()).results_by_file()
+
+
 def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the folder, and return the one-row summary that it keeps beside the reports."""
     run = job.detect_anomalies(spark, restored_inbox(spark, data_dir), output_folder(spark, output_dir, "reports"))

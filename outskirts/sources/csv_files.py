@@ -9,6 +9,7 @@ the sound files and aligns their cells by name.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
-from outskirts.functions.cells import SQL_TYPES, common_type, narrowest_type, without_null_tokens
-from outskirts.functions.columns import array_of, free_name, pick, slot, stack
+from outskirts.functions.cells import SQL_TYPES, common_type, narrowest_type, typed, without_null_tokens
+from outskirts.functions.columns import array_of, free_name, name_at, pick, slot, stack
 from outskirts.operators.partitioning import totals_before
 from outskirts.settings import DEFAULTS, Settings
 from outskirts.sources.csv_parsing import CHECK_SCHEMA, RECORD_SCHEMA, check_piece, parse_pieces
@@ -110,7 +111,8 @@ class CsvFiles:
 
     def positions(self) -> DataFrame:
         """``row_index``, ``file_path`` and ``record_no`` of every record, without reading the files again."""
-        offsets = self._numbered.selectExpr("*", "explode(sequence(0L, n_piece_records - 1)) AS offset")
+        pieces = self._numbered.repartition(self._pieces.n_tasks)
+        offsets = pieces.selectExpr("*", "explode(sequence(0L, n_piece_records - 1)) AS offset")
         return offsets.selectExpr("first_row + offset AS row_index", "file_path", "first_record + offset AS record_no")
 
     def records(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
@@ -132,6 +134,20 @@ class CsvFiles:
         """Each column's type, decided by all of its cells in all files."""
         return _infer_types(self.records(self.columns), self.columns)
 
+    def type_conflicts(self, min_share: float = 0.9) -> DataFrame:
+        """The cells that alone keep a column from being numbers or booleans, with the type it nearly has.
+
+        One stray text turns a whole column of amounts into labels, so these are worth fixing at the source.
+        """
+        records = materialize(self.records(self.columns))
+        nearly = [_nearly_type(counts, min_share) for counts in _count_cell_types(records, self.columns)]
+        cells = _cells(records, self.columns, ["file_path", "record_no"])
+        suspects = cells.withColumn("expected_type", name_at(nearly, "position")).where("expected_type IS NOT NULL")
+        misfits = " OR ".join(f"expected_type = '{t}' AND {typed('value', t)} IS NULL" for t in ("float", "boolean"))
+        return suspects.where(misfits).selectExpr(
+            "name AS column_name", "expected_type", "file_path", "record_no", "value AS cell"
+        )
+
     def load(self) -> CsvTable:
         """The typed table. Its text is stored once, so later passes do not touch the files."""
         text = materialize(self.records(self.columns, numbered=True))
@@ -221,9 +237,20 @@ def _cells(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> D
     return stack(records, keep, array_of(map(slot, range(len(columns))), "string"), columns).where("value IS NOT NULL")
 
 
-def _infer_types(records: DataFrame, columns: Sequence[str]) -> list[CsvColumn]:
-    found = [{} for _ in columns]
+def _count_cell_types(records: DataFrame, columns: Sequence[str]) -> list[Counter]:
+    """Per column, how many cells have each narrowest type."""
+    found = [Counter() for _ in columns]
     tallies = _cells(records, columns, []).groupBy("position", F.expr(narrowest_type("value"))).count()
     for position, cell_type, n_cells in tallies.collect():
         found[position][cell_type] = n_cells
-    return [CsvColumn(name, common_type(set(counts)), sum(counts.values())) for name, counts in zip(columns, found)]
+    return found
+
+
+def _infer_types(records: DataFrame, columns: Sequence[str]) -> list[CsvColumn]:
+    found = _count_cell_types(records, columns)
+    return [CsvColumn(name, common_type(set(counts)), counts.total()) for name, counts in zip(columns, found)]
+
+
+def _nearly_type(counts: Counter, min_share: float) -> str | None:
+    n_fitting = {"float": counts["integer"] + counts["float"], "boolean": counts["boolean"]}
+    return next((name for name, n in n_fitting.items() if min_share * counts.total() <= n < counts.total()), None)

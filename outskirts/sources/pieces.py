@@ -14,6 +14,7 @@ import codecs
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from outskirts.operators.partitioning import TASK_BYTES, spread
 from outskirts.sources.files import FileSystems
 from outskirts.storage import materialize
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 # Each byte order mark, with the name it is reported under and the codec of the text that follows it.
 MARKS = {
     codecs.BOM_UTF8: ("utf-8-sig", "utf-8"),
@@ -53,12 +54,13 @@ def read_mark(source: pa.NativeFile) -> bytes:
 def read_piece(source: pa.NativeFile, piece: dict) -> tuple[bytes, bytes]:
     """The file's byte order mark, if any, and the piece's bytes without it."""
     mark = read_mark(source)
-    start = max(piece["start"], len(mark))
-    return mark, source.read_at(piece["stop"] - start, start)
+    start, stop = (0, source.size()) if "content" in piece else (piece["start"], piece["stop"])
+    start = max(start, len(mark))
+    return mark, source.read_at(stop - start, start)
 
 
 def map_files(files: DataFrame, work: Callable[[pa.NativeFile, dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Open the file of each row and emit the small records that ``work`` gives, filled up from that row."""
+    """Open the file of each row and emit the records that ``work`` gives, filled up from that row."""
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,43 +77,41 @@ def map_files(files: DataFrame, work: Callable[[pa.NativeFile, dict], Iterable[d
 
 @dataclass(frozen=True)
 class Pieces:
-    """A file set with one row per byte range from ``start`` to ``stop``.
-
-    ``n_tasks`` is the parallelism that the bytes behind the rows call for. It is None for an archive, whose
-    rows hold their bytes and so are sized by Spark.
-    """
+    """A file set with one row per byte range from ``start`` to ``stop``, and the parallelism its bytes call for."""
 
     rows: DataFrame
-    n_tasks: int | None
+    n_tasks: int
 
-    def balanced(self, rows: DataFrame | None = None) -> DataFrame:
-        """The pieces, or ``rows`` that describe some of them further, ready to be read in even tasks."""
-        if self.n_tasks is not None:
-            # A file's pieces go to consecutive tasks. No place depends on the listing, so runs repeat exactly.
-            task = F.expr(f"int(pmod(hash(file_path) + start DIV {BLOCK_BYTES}, {self.n_tasks}))")
-            placed = (self.rows if rows is None else rows).repartitionById(self.n_tasks, task)
-            return placed.sortWithinPartitions("file_path", "start")
-        if rows is None:
-            return spread(self.rows)
-        return spread(self.rows.select("file_path", "content")).join(rows, "file_path")
+    def balanced(self, described: DataFrame | None = None) -> DataFrame:
+        """All pieces, or those with a row in ``described``, ready to be read in even tasks."""
+        if "content" in self.rows.columns:
+            # These rows hold their bytes, so their tasks are sized already.
+            contents = self.rows.select("file_path", "start", "content")
+            return self.rows if described is None else contents.join(described, ["file_path", "start"])
+        # A file's pieces go to consecutive tasks. No place depends on the listing, so runs repeat exactly.
+        task = F.expr(f"int(pmod(hash(file_path) + start DIV {BLOCK_BYTES}, {self.n_tasks}))")
+        placed = (self.rows if described is None else described).repartitionById(self.n_tasks, task)
+        return placed.sortWithinPartitions("file_path", "start")
 
 
 def cut_files(files: DataFrame, whole_records: bool = True) -> Pieces:
-    """Cut the large files of a file set after whole records or, where that is enough, after whole lines.
-
-    An archived file is one value, which bounds its size, and stays whole.
-    """
-    whole = files.selectExpr("*", "0L AS start", "n_bytes AS stop")
-    if "content" in files.columns:
-        return Pieces(whole, None)
-    largest, work = files.selectExpr("max(n_bytes)", f"sum(n_bytes + {_OPEN_BYTES})").collect()[0]
+    """Cut the large files of a file set after whole records or, where that is enough, after whole lines."""
+    is_archive = "content" in files.columns
+    open_bytes = 0 if is_archive else _OPEN_BYTES
+    largest, work = files.selectExpr("max(n_bytes)", f"sum(n_bytes + {open_bytes})").collect()[0]
     n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, (work or 0) // TASK_BYTES)
-    if (largest or 0) <= BLOCK_BYTES:
-        return Pieces(whole, n_tasks)
 
-    blocks = files.where(f"n_bytes > {BLOCK_BYTES}").selectExpr(
-        "*", f"explode(sequence(0L, n_bytes - 1, {BLOCK_BYTES}L)) AS offset"
-    )
+    pieces = files.where(f"n_bytes <= {BLOCK_BYTES}").selectExpr("*", "0L AS start", "n_bytes AS stop")
+    if is_archive:
+        pieces = spread(pieces)
+    if (largest or 0) > BLOCK_BYTES:
+        cut = _cut_archived if is_archive else _cut_stored
+        pieces = pieces.unionByName(materialize(cut(files.where(f"n_bytes > {BLOCK_BYTES}"), n_tasks, whole_records)))
+    return Pieces(pieces, n_tasks)
+
+
+def _cut_stored(files: DataFrame, n_tasks: int, whole_records: bool) -> DataFrame:
+    blocks = files.selectExpr("*", f"explode(sequence(0L, n_bytes - 1, {BLOCK_BYTES}L)) AS offset")
     reports = map_files(
         blocks.repartition(n_tasks),
         _describe_block,
@@ -120,8 +120,24 @@ def cut_files(files: DataFrame, whole_records: bool = True) -> Pieces:
     )
     starts = _record_starts(reports) if whole_records else reports.withColumnRenamed("line_start", "start")
     stop = "coalesce(lead(start) OVER (PARTITION BY file_path ORDER BY start), n_bytes) AS stop"
-    cut = materialize(starts.selectExpr("file_path", "n_bytes", "uri", "start", stop))
-    return Pieces(whole.where(f"n_bytes <= {BLOCK_BYTES}").unionByName(cut), n_tasks)
+    return starts.selectExpr("file_path", "n_bytes", "uri", "start", stop).where("start < stop")
+
+
+def _cut_archived(files: DataFrame, n_tasks: int, whole_records: bool) -> DataFrame:
+    """An archived file is one value, so the task that holds it finds the cuts. Each piece repeats the mark."""
+
+    def cut(source: pa.NativeFile, file: dict) -> Iterator[dict]:
+        cuts, in_quotes = {file["n_bytes"]}, False
+        for offset in range(0, file["n_bytes"], BLOCK_BYTES):
+            for report in _describe_block(source, file | {"offset": offset}):
+                cuts.add(report["record_start" if in_quotes else "line_start"])
+                in_quotes = whole_records and report["if_quoted" if in_quotes else "if_plain"]
+        for start, stop in pairwise(sorted(cuts - {None})):
+            piece = {"start": start, "stop": stop}
+            yield piece | {"content": b"".join(read_piece(source, piece))}
+
+    schema = "file_path string, n_bytes bigint, start bigint, stop bigint, content binary"
+    return map_files(files, cut, schema).repartition(n_tasks)
 
 
 def _describe_block(source: pa.NativeFile, block: dict) -> Iterator[dict]:

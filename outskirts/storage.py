@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from outskirts.functions.columns import by_position
 
 _TABLE_MANIFEST = "_table.json"
+# Small dictionaries halve a table of codes and calendar parts; large ones only slow the writer down.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 * 2**10}
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scoped_tables: ContextVar[list[DataFrame] | None] = ContextVar("scoped_tables", default=None)
 
@@ -41,11 +43,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, location = _locate(spark, path)
-    return fs.isDirectory(location)
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     fs, location = _locate(spark, folder)
     return [status.getPath().getName() for status in fs.listStatus(location)] if fs.exists(location) else []
@@ -97,7 +94,7 @@ def save_table(table: DataFrame, path: str) -> DataFrame:
     the manifest, which is written last and marks the table as complete, always has the real ones.
     """
     stored = by_position(table)[0] if _names_clash(table) else table
-    replacing(stored, path).parquet(path)
+    replacing(stored, path).options(**_PARQUET_OPTIONS).parquet(path)
     manifest = {"columns": table.columns, "schema": stored.schema.jsonValue()}
     write_json(table.sparkSession, join(path, _TABLE_MANIFEST), manifest)
     return table.sparkSession.read.schema(stored.schema).parquet(path).toDF(*table.columns)
@@ -147,7 +144,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     stored = by_position(rows)[0] if _names_clash(rows) else rows
-    stored.write.option("parquet.enable.dictionary", "false").parquet(path)
+    stored.write.options(**_PARQUET_OPTIONS).parquet(path)
     fs, location = _locate(spark, path)
     fs.deleteOnExit(location)
 

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "outskirts-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",

@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -94,6 +95,16 @@ def test_header_layouts(spark, data_dir, expected):
     assert_same_rows(inbox.header_layouts(spark, data_dir), rows)
 
 
+def test_type_conflicts(spark, data_dir, expected):
+    rows = []
+    for name, cell_type in product(expected.types, ("float", "boolean")):
+        cells = [(path, k, record[name]) for path, k, record in expected.records if name in record]
+        misfits = [cell for cell in cells if brute_force.typed_cell(cell[-1], cell_type) is None]
+        if len(misfits) <= len(cells) / 10:
+            rows += [(name, cell_type, *cell) for cell in misfits]
+    assert_same_rows(inbox.type_conflicts(spark, data_dir), rows)
+
+
 def test_csv_load_table(spark, data_dir, expected):
     rows = [
         (index, name, *(value if cell_type == expected.types[name] else None for cell_type in TYPES))
@@ -137,6 +148,13 @@ def test_whole_job_its_summary_and_its_rerun_agree(spark, data_dir, expected, wr
     full_rows = [(index, *row, *verdicts[index]) for index, row in enumerate(zip(*expected.values.values()))]
     assert_same_rows(job.read_report(spark, written["reports"], job.RESULT), full_rows, tolerance=0)
 
+    by_file = []
+    for path, records in result.groupby("file_path"):
+        flags, worst = records["is_anomaly"], int(records["anomaly_score"].argmax())
+        score, reason = records.iloc[worst][["anomaly_score", "top_feature"]]
+        by_file.append((path, len(records), int(flags.sum()), flags.mean(), score, worst, reason))
+    assert_same_rows(inbox.anomalies_by_file(spark, data_dir), by_file)
+
     n_excluded, is_poor = len(preparation.excluded), bool(brute_force.axes_of(preparation.features)[1].sum() < 0.5)
     files = len(expected.sound), len(expected.files) - len(expected.sound)
     sizes = n_rows, len(expected.types), len(preparation.names), n_excluded

@@ -1,10 +1,14 @@
 """The jobs on tables without a unique key, on vectors, and the estimates of distinct counts."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from outskirts.operators.forest import Forest
+from outskirts.operators.preparation import prepare_features
+from outskirts.operators.projection import principal_axes
 from outskirts.queries import profiling, scoring
 from outskirts.sources.tables import read_table
 from tests import brute_force
@@ -41,6 +45,22 @@ def test_embedding_anomalies_follow_from_the_saved_forest(spark, data_dir, table
     assert_flags_follow_scores(result)
 
 
+@pytest.mark.parametrize(
+    "name, excluded, ratios",
+    [
+        ("events", ["ts_year", "ts_month", "ts_day"], (0.155940, 0.146364)),
+        ("orders", ["o_orderdate_hour"], (0.124341, 0.113453)),
+        ("lineitem", ["l_discount", "l_tax", "l_shipdate_hour"], (0.088291, 0.084774)),
+        ("customer", ["c_name"], (0.264117, 0.252868)),
+        ("part", [], (0.251256, 0.173509)),
+    ],
+)
+def test_known_exclusions_and_explained_variance(spark, name, excluded, ratios):
+    prepared = prepare_features(read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), name))
+    assert [column for column, _ in prepared.preparation.excluded] == excluded
+    assert principal_axes(prepared.moments).ratios == pytest.approx(ratios, abs=1e-6)
+
+
 def test_approx_cardinality(spark, data_dir, table):
     result, payments = profiling.approx_cardinality(spark, data_dir).collect(), table("payments")
     assert len(result) == 11

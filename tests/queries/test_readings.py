@@ -65,6 +65,15 @@ def test_approx_shap_importance(spark, data_dir, shap):
     np.testing.assert_allclose(result["mean_abs_shap"], exact[result["feature"]], atol=0.05 * exact.max())
 
 
+def test_shap_dependence(spark, data_dir, features, shap):
+    rows = []
+    for name, values in features.items():
+        z = (values - values.mean()) / values.std(ddof=0) if values.nunique() > 1 else 0 * values
+        for band, members in values.groupby(np.floor(2 * z)):
+            rows.append((name, int(band), len(members), members.mean(), shap.loc[members.index, name].mean()))
+    assert_same_rows(explanations.shap_dependence(spark, data_dir), rows)
+
+
 def test_top_anomalies(spark, data_dir, readings):
     flagged = readings[readings["is_anomaly"]].drop_duplicates("reading_id")
     ranked = flagged.sort_values(["anomaly_score", "reading_id"], ascending=[False, True])

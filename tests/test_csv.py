@@ -54,11 +54,12 @@ def random_file(rng: random.Random) -> bytes:
     return mark + text.encode(codec) + (b"\x81" if rng.random() < 0.05 else b"")
 
 
-@pytest.mark.parametrize("source", ["archive", "folder", "tiny blocks", "small blocks"])
-def test_random_files_read_as_a_sequential_parser_reads_them(spark, tmp_path, monkeypatch, source):
-    rng = random.Random(source)
+@pytest.mark.parametrize("block_bytes", [6, 64, pieces.BLOCK_BYTES])
+@pytest.mark.parametrize("source", ["archive", "folder"])
+def test_random_files_read_as_a_sequential_parser_reads_them(spark, tmp_path, monkeypatch, source, block_bytes):
+    rng = random.Random(f"{source} {block_bytes}")
     contents = {f"{k:03d}.csv": random_file(rng) for k in range(300)}
-    monkeypatch.setattr(pieces, "BLOCK_BYTES", {"tiny blocks": 6, "small blocks": 64}.get(source, pieces.BLOCK_BYTES))
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", block_bytes)
     files = archived_files(archive_of(spark, contents)) if source == "archive" else list_folder(
         spark, folder_of(tmp_path, contents)
     )

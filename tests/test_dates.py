@@ -18,6 +18,7 @@ TEXTS = [
 ]
 FREE_FORM = {
     "2024-04-03": datetime(2024, 4, 3),
+    "2024/3/10 2:30": datetime(2024, 3, 10, 2),
     "20240403": datetime(2024, 4, 3),
     " 2024.4.3 ": datetime(2024, 4, 3),
     "04/03/2024": datetime(2024, 4, 3),

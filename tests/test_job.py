@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from outskirts.__main__ import main
 from outskirts.errors import InputError, UnfinishedRunError
@@ -83,6 +84,18 @@ def test_a_job_that_dies_while_scoring_keeps_its_forest(spark, orders, tmp_path,
     assert_same_rows(AnomalyJob(orders, FEW_TREES, "id", work_dir=str(tmp_path)).results(["id"]), uninterrupted)
 
 
+def test_failing_tasks_do_not_change_the_outcome(orders, as_if_huge):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 1 and task.attemptNumber() == 0:
+            raise ConnectionError
+
+    keyless = orders.drop("tags").union(orders.drop("tags").where("id < 30"))
+    flaky = keyless.mapInArrow(fail_once_at_the_end, keyless.schema)
+    assert_same_rows(*(AnomalyJob(table, FEW_TREES).results(["id"]) for table in (flaky, keyless)))
+
+
 def test_stored_work_belongs_to_one_input_and_one_set_of_settings(spark, orders, tmp_path):
     swapped = [table_of(spark, "id int, a int, b int", [row]) for row in ((1, None, 5), (1, 5, None))]
     inputs = [orders, orders.where("id > 0"), orders.union(orders), orders.replace("a", "A"), *swapped]
@@ -136,6 +149,11 @@ def test_the_command_line_writes_reports_in_input_order(spark, tmp_path):
     assert main([str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
 
 
+def test_an_unknown_column_is_named(orders):
+    with pytest.raises(InputError, match="no column ID"):
+        AnomalyJob(orders, key="ID")
+
+
 def test_carried_columns_cannot_shadow_results(orders):
     with pytest.raises(ValueError, match="Cutoff"):
         fit_model(prepare_features(orders.withColumnRenamed("x", "Cutoff"), columns=["y"], carry=["Cutoff"]))
