@@ -25,6 +25,7 @@ class ScoreStore:
         self.table = KeyedTable(spark, path, [key])
         self.model, self.key, self.contamination = model, key, settings.contamination
 
+    @storage.scratch_scope()
     def merge(self, delivery: DataFrame) -> int:
         """Score the keys that are new, and write them with the stored rows whose flag the new cut-off changes.
 
@@ -53,12 +54,14 @@ class CategoryLookup:
         self.table = KeyedTable(spark, storage.join(path, "categories"), ["column_name", "category"])
         self._ledger = storage.join(path, "merged_messages")
 
+    @storage.scratch_scope()
     def create(self, table: DataFrame) -> None:
         """Start the lookup with the label codes of a table. An existing lookup is left as it is."""
         if self.table.version is None:
             coded = totals_before(self._counts(table), ["category"], {"code": "1"}, by=["column_name"])
             self.table.upsert(coded.selectExpr("column_name", "category", "code", "false AS is_new", "n_rows"), 0)
 
+    @storage.scratch_scope()
     def merge(self, feed: DataFrame, message_id: str) -> None:
         """Count every message that has not been merged before, and give unseen categories the next codes."""
         stored, version = self.table.read(), self.table.version + 1

@@ -20,7 +20,7 @@ from outskirts.sources.files import archived_files, is_csv_in
 from outskirts.sources.tables import read_table, stream_table
 from outskirts.streaming.ingest import CsvIngest, Declared
 from outskirts.streaming.monitoring import RunningAxes, RunningProfile
-from outskirts.streaming.scoring import DailyAlertRates, ExplainedScores, ResultUpsert
+from outskirts.streaming.scoring import Alerting, DailyAlertRates, ExplainedScores, ResultUpsert
 
 ORDER_COLUMNS = (
     Declared("id", "integer"),
@@ -53,7 +53,7 @@ def stream_explained_scores(spark: SparkSession, data_dir: str, output_dir: str
     """Score readings as they arrive, and give each alert its main reason."""
     model = saved_sensor_model(spark, data_dir)
     path = output_folder(spark, output_dir, "scores")
-    scores = ExplainedScores(spark, path, model, "reading_id", carry=["machine_id"])
+    scores = ExplainedScores(spark, path, Alerting(model, "reading_id"), carry=["machine_id"])
     return scores.catch_up(_reading_stream(spark, data_dir))
 
 
@@ -61,7 +61,7 @@ def stream_anomaly_rates(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep each machine's daily alert rate current, late readings included."""
     model = saved_sensor_model(spark, data_dir)
     path = output_folder(spark, output_dir, "rates")
-    rates = DailyAlertRates(spark, path, model, "reading_id", group="machine_id", time="measured_at")
+    rates = DailyAlertRates(spark, path, Alerting(model, "reading_id"), group="machine_id", time="measured_at")
     stored = rates.catch_up(_reading_stream(spark, data_dir))
     return stored.withColumnsRenamed({"day": "measured_day", "n_rows": "n_readings"})
 

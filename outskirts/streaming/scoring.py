@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,6 @@ from outskirts.plans.model import AnomalyModel, ImportedForest
 from outskirts.sources.keyed_table import KeyedTable
 from outskirts.streaming.base import STATE_ON_DISK, StreamJob
 
-ALERT_CUTOFF = 0.5
-
 
 def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per key of each Arrow batch.
@@ -35,65 +34,64 @@ def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(is_first_in_batch.asNondeterministic()(key))
 
 
-class _ScoreEachKeyOnce(StreamJob):
-    """Drops repeats however late they come. There is no watermark, so the keys seen are kept on disk for good."""
-
-    config = STATE_ON_DISK
+@dataclass(frozen=True)
+class Alerting:
+    """How a stream is judged: by which model and cut-off, and which ``key`` marks repeats.
 
-    def __init__(self, spark: SparkSession, path: str, model: ImportedForest, key: str, cutoff: float):
-        super().__init__(spark, path)
-        self.model, self.key, self.cutoff = model, key, cutoff
+    Repeats are dropped however late they come, so every key is kept on disk for good. If lateness has a known
+    bound, give it as ``watermark``, such as ``("received_at", "7 days")``. Older keys are then forgotten, and
+    rows that come later still are dropped.
+    """
 
-    def alerts(self, stream: DataFrame, carry: Sequence[str], keep_features: bool) -> DataFrame:
+    model: ImportedForest
+    key: str
+    cutoff: float = 0.5
+    watermark: tuple[str, str] | None = None
+
+    def judge(self, stream: DataFrame, carry: Sequence[str], keep_features: bool) -> DataFrame:
+        """Each key once, with the carried columns, its score and ``is_alert``."""
+        if self.watermark:
+            time, delay = self.watermark
+            stream = stream.withColumn("_time", F.col(time).cast("timestamp")).withWatermark("_time", delay)
+            carry = [*carry, "_time"]
         scored = self.model.score(_thin_copies(stream, self.key), [self.key, *carry])
-        unseen = (scored if keep_features else scored.drop(FEATURES)).dropDuplicates([self.key])
-        return unseen.withColumn("is_alert", is_above(self.cutoff))
+        if not keep_features:
+            scored = scored.drop(FEATURES)
+        deduplicate = scored.dropDuplicatesWithinWatermark if self.watermark else scored.dropDuplicates
+        return deduplicate([self.key]).withColumn("is_alert", is_above(self.cutoff))
 
 
-class ExplainedScores(_ScoreEachKeyOnce):
+class ExplainedScores(StreamJob):
     """Appends every new key once, with its score and, on alerts, its main reason."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        model: ImportedForest,
-        key: str,
-        carry: Sequence[str] = (),
-        cutoff: float = ALERT_CUTOFF,
-    ):
-        super().__init__(spark, path, model, key, cutoff)
-        self.carry = carry
+    config = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, path: str, alerting: Alerting, carry: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.alerting, self.carry = alerting, carry
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        alerts = self.alerts(stream, self.carry, keep_features=True)
-        explained = explain(alerts, self.model.forest, where=F.col("is_alert") == 1)
-        rows = explained.select(self.key, *self.carry, SCORE, "is_alert", "top_feature", "top_shap_value")
+        alerts = self.alerting.judge(stream, self.carry, keep_features=True)
+        explained = explain(alerts, self.alerting.model.forest, where=F.col("is_alert") == 1)
+        rows = explained.select(self.alerting.key, *self.carry, SCORE, "is_alert", "top_feature", "top_shap_value")
         return rows.writeStream.format("parquet").option("path", self.folder("scores"))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.folder("scores"))
 
 
-class DailyAlertRates(_ScoreEachKeyOnce):
+class DailyAlertRates(StreamJob):
     """Keeps the alert rate of each group and day current. A late row updates the day it belongs to."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        model: ImportedForest,
-        key: str,
-        group: str,
-        time: str,
-        cutoff: float = ALERT_CUTOFF,
-    ):
-        super().__init__(spark, path, model, key, cutoff)
-        self.group, self.time = group, time
+    config = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, path: str, alerting: Alerting, group: str, time: str):
+        super().__init__(spark, path)
+        self.alerting, self.group, self.time = alerting, group, time
         self.table = KeyedTable(spark, self.folder("rates"), [group, "day"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        alerts = self.alerts(stream, [self.group, self.time], keep_features=False)
+        alerts = self.alerting.judge(stream, [self.group, self.time], keep_features=False)
         rates = alerts.groupBy(self.group, F.col(self.time).cast("date").alias("day")).agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(is_alert) AS n_alerts"),

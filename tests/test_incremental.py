@@ -17,7 +17,7 @@ from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.tables import stream_table
 from outskirts.streaming.ingest import CsvIngest, Declared
 from outskirts.streaming.monitoring import RunningAxes, RunningProfile
-from outskirts.streaming.scoring import DailyAlertRates, ExplainedScores, ResultUpsert
+from outskirts.streaming.scoring import Alerting, DailyAlertRates, ExplainedScores, ResultUpsert
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, table_of, to_pandas
 
@@ -81,13 +81,26 @@ def deliver_in_turn(
 
 def test_explained_scores(spark, tmp_path, model, expected):
     result = deliver_in_turn(
-        spark, tmp_path, lambda path: ExplainedScores(spark, path, model, "id", ["machine"]), crash=False
+        spark, tmp_path, lambda path: ExplainedScores(spark, path, Alerting(model, "id"), ["machine"]), crash=False
     )
     assert_same_rows(result, expected[result.columns])
 
 
+def test_a_watermark_bounds_the_keys_that_are_kept(spark, tmp_path, model):
+    job = ExplainedScores(spark, str(tmp_path / "job"), Alerting(model, "id", watermark=("at", "2 days")))
+    for day in (1, 10):
+        rows = [(100 * day + k % 5, 1, datetime(2024, 11, day), 0.0, 1e9, 5.0) for k in range(10)]
+        table_of(spark, READINGS, rows).write.mode("append").parquet(str(tmp_path / "arrivals.parquet"))
+        query = job.start(stream_table(spark, str(tmp_path), "arrivals", READINGS))
+        query.awaitTermination()
+    assert job.read().count() == 10
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 5
+
+
 def test_late_readings_update_their_day(spark, tmp_path, model, expected):
-    result = deliver_in_turn(spark, tmp_path, lambda path: DailyAlertRates(spark, path, model, "id", "machine", "at"))
+    result = deliver_in_turn(
+        spark, tmp_path, lambda path: DailyAlertRates(spark, path, Alerting(model, "id"), "machine", "at")
+    )
     days = expected.assign(day=expected["at"].dt.date).groupby(["machine", "day"], dropna=False, as_index=False)
     assert_same_rows(
         result,
