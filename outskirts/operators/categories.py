@@ -113,6 +113,10 @@ class CodedColumn:
     encoder: str
     stats: CategoryStats
 
+    @property
+    def is_inlined(self) -> bool:
+        return 0 < self.stats.n_bytes <= INLINE_BYTES
+
 
 @dataclass(frozen=True)
 class Codebook:
@@ -120,6 +124,7 @@ class Codebook:
 
     columns: Mapping[str, CodedColumn]
     entries: DataFrame | None
+    loaded_from: str | None = None
 
     def attach(
         self, rows: DataFrame, slots: Mapping[str, str], fitted_rows: bool = False
@@ -160,7 +165,7 @@ class Codebook:
 
     def _inlined(self, slots: Mapping[str, str]) -> dict[str, str]:
         """SQL map lookups for the columns with few categories. The text is in hex, which needs no escaping."""
-        few = self.only([name for name in slots if 0 < self.columns[name].stats.n_bytes <= INLINE_BYTES])
+        few = self.only([name for name in slots if self.columns[name].is_inlined])
         pairs = defaultdict(list)
         if few.columns:
             for column_no, text, code in few.entries.selectExpr("column_no", "hex(category)", "code").collect():
@@ -178,7 +183,7 @@ class Codebook:
 
     def save(self, path: str) -> dict:
         """Write the entries to ``path``, and return the description that ``load`` needs."""
-        if self.columns:
+        if self.columns and storage.qualified(self.entries.sparkSession, path) != self.loaded_from:
             storage.save_table(self.entries, path)
         return {name: asdict(column) for name, column in self.columns.items()}
 
@@ -190,7 +195,7 @@ class Codebook:
             name: CodedColumn(column["column_no"], column["encoder"], CategoryStats(**column["stats"]))
             for name, column in description.items()
         }
-        return cls(columns, storage.load_table(spark, path))
+        return cls(columns, storage.load_table(spark, path), storage.qualified(spark, path))
 
 
 NO_CODES = Codebook({}, None)

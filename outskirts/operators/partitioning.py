@@ -14,22 +14,22 @@ from outskirts.storage import materialize
 BROADCAST_BYTES = 64 * 2**20
 TASK_BYTES = 128 * 2**20
 TASK_ROWS = 1_000_000
-# An input with this many bytes per core has enough row groups to go round.
+# An input with this many bytes per core has enough row groups for all of them.
 _SPREAD_BYTES = 24 * 2**20
 _UNKNOWN_SIZE = 2**63 - 1
 # A key that is not among this many of the most frequent holds less than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores before costly work. Large inputs are left alone.
-
-    Spark splits files by bytes, so a few compact files would keep only a few cores busy.
-    """
+def is_bunched(rows: DataFrame) -> bool:
+    """Whether the rows come from a few compact files. Spark splits by bytes, so these keep few cores busy."""
     cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _source_bytes(rows)
-    if n_bytes is None or n_bytes >= cores * _SPREAD_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
+    return n_bytes is not None and n_bytes < cores * _SPREAD_BYTES and len(rows.inputFiles()) < cores
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out to all cores before costly work. Large inputs are left alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_bunched(rows) else rows
 
 
 def task_count(rows: DataFrame, share: float = 1.0) -> int:

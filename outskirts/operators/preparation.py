@@ -34,7 +34,7 @@ from outskirts.functions.dates import PARTS, date_part
 from outskirts.operators.categories import FREQUENCY, LABEL, Codebook
 from outskirts.operators.dates import as_timestamp
 from outskirts.operators.moments import Moments, feature_moments
-from outskirts.operators.partitioning import spread
+from outskirts.operators.partitioning import is_bunched, spread
 from outskirts.operators.quantiles import MEDIAN, exact_quantiles
 from outskirts.operators.roles import BOOLEAN, DATE, NUMERIC, ColumnRoles, assign_roles
 from outskirts.operators.selection import CORRELATED, LOW_VARIANCE, SPARSE, Verdict, judge_features
@@ -42,6 +42,8 @@ from outskirts.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
+_CELLS_FOR_ONE_CORE = 3_000_000
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -231,18 +233,13 @@ def encode_and_fill(
         if roles.roles[name] == LABEL or max(stats.frequency_variance, 0) >= 0.99 * skip_below
     }
     features, codebook = _list_features(roles), roles.categories.codebook(encoders)
-    if codebook.columns or roles.layouts:
+    if _is_worth_storing(table, roles, codebook):
         encoded, values = _encode(spread(table), features, codebook, carry, fitted_rows=True)
         encoded = storage.materialize(encoded)
     else:
         encoded, values = _encode(table, features, codebook, carry)
 
-    with_gaps = [
-        position
-        for position, feature in enumerate(features)
-        if feature.role != FREQUENCY
-        and (reusable or feature.layout or feature.role != LABEL and roles.profiles[feature.column].n_missing)
-    ]
+    with_gaps = [position for position, feature in enumerate(features) if _needs_median(feature, roles, reusable)]
     medians = exact_quantiles(encoded, [(values[position], MEDIAN) for position in with_gaps], roles.n_rows)
     for position, median in zip(with_gaps, medians):
         features[position] = replace(features[position], median=median)
@@ -253,6 +250,25 @@ def encode_and_fill(
     return Prepared(Preparation(features, moments, codebook, sparse), encoded, values, list(carry))
 
 
+def _is_worth_storing(table: DataFrame, roles: ColumnRoles, codebook: Codebook) -> bool:
+    """Whether the passes that follow should read a stored copy of the encoded rows.
+
+    That pays if encoding joins or parses dates, or if a sizeable table sits in too few files to keep
+    the cores busy. Otherwise encoding anew costs less than the copy.
+    """
+    if roles.layouts or not all(column.is_inlined for column in codebook.columns.values()):
+        return True
+    return roles.n_rows * len(roles.roles) > _CELLS_FOR_ONE_CORE and is_bunched(table)
+
+
+def _needs_median(feature: Feature, roles: ColumnRoles, reusable: bool) -> bool:
+    if feature.role == FREQUENCY:
+        return False
+    if feature.role == LABEL:
+        return reusable
+    return reusable or feature.layout is not None or roles.profiles[feature.column].n_missing > 0
+
+
 def _list_features(roles: ColumnRoles) -> list[Feature]:
     """Features in table order, with the calendar features last."""
     one_to_one = (BOOLEAN, NUMERIC, LABEL, FREQUENCY)

@@ -49,7 +49,7 @@ def grow_until_stable(
 ) -> Search:
     """Double the forest until at most ``tolerance`` of the rows change their flag.
 
-    Every row keeps its summed path length, so a round runs only the trees that it adds.
+    Every row keeps its summed path length, so each doubling runs only the trees that it adds.
     """
     n_rows, forest, scored, trials = prepared.moments.n, None, None, []
     rows = spread(prepared.rows).selectExpr("*", "0D AS length_sum", f"int(NULL) AS {FLAG}")

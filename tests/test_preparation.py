@@ -65,6 +65,14 @@ def test_a_saved_preparation_applies_to_rows_of_another_shape(spark, messy, any_
     assert in_order(prepared.rows, "features") == expected.to_numpy().tolist()
 
 
+def test_saving_a_preparation_over_itself_keeps_its_codes(spark, tmp_path):
+    table = column_of(spark, "string", "abab")
+    prepare_features(table, key="id", reusable=True).preparation.save(spark, str(tmp_path))
+    Preparation.load(spark, str(tmp_path)).save(spark, str(tmp_path))
+    prepared = Preparation.load(spark, str(tmp_path)).transform(table, ["id"])
+    assert in_order(prepared.rows, "features") == [[0], [1], [0], [1]]
+
+
 def test_a_preparation_without_all_medians_refuses_other_rows(spark):
     table = column_of(spark, "int", [1, 5, 9])
     with pytest.raises(ValueError, match="reusable"):
