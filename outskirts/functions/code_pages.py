@@ -38,6 +38,11 @@ _ALPHABETS = {
     "cp874": ("Thai", "านรอกเงมยลวดทสต่้ัีิ"),
 }
 CODE_PAGES = (*_ACCENTED, *_ALPHABETS, "cp932", "euc-jp", "cp949", "gbk", "cp950")
+# The fifty or so most frequent characters of each East Asian script, which tell code pages of equal layout apart.
+_KANJI = "日一国会人年大十二本中長出三同時政事自行社見月分議後前民生連五発間対上部東者党地合市業内相方四定今回新"
+_HANGUL = "이다는의에을고가하지한로서기은사도를자리어대인시그아나일수있들정적니해것상으전게부주라제국과보장요습"
+_SIMPLIFIED = "的一是不了在人有我他这个们中来上大为和国地到以说时要就出会可也你对生能而子那得于着下自之年过发后作里"
+_TRADITIONAL = "的一是不了在人有我他這個們中來上大為和國地到以說時要就出會可也你對生能而子那得於著下自之年過發後作裡"
 _CJK_PUNCTUATION = "　、。，・：；？！（）「」ー〜～"
 
 # Bytes below 0x40 are never part of a double-byte character, so they separate words in every code page.
@@ -59,7 +64,7 @@ def _double_byte(codec: str, first: int, last: int) -> str:
 
 
 def _costs(*groups: tuple[str, float]) -> dict[str, float]:
-    """Bits per character, for groups of characters that each make up a given share of a text."""
+    """Bits per character, for groups of characters that each make up a given share of a text. Later groups win."""
     return {character: math.log2(len(group) / share) for group, share in groups for character in group}
 
 
@@ -70,15 +75,16 @@ class CodePageModel:
         punctuation = (_CJK_PUNCTUATION, 0.05)
         kana, half_width_kana = _double_byte("euc-jp", 0xA4, 0xA5), _double_byte("euc-jp", 0x8E, 0x8E)
         kanji = _double_byte("euc-jp", 0xB0, 0xCF)
-        japanese = _costs((kana, 0.35), (kanji, 0.55), (half_width_kana, 0.05), punctuation)
+        # Tables hold names and terms rather than sentences, so kana are rarer than in prose.
+        japanese = _costs((kana, 0.15), (kanji, 0.6), (_KANJI, 0.17), (half_width_kana, 0.03), punctuation)
         self.languages = {
             **{page: {name: _costs((letters, 1)) for name, letters in _ACCENTED[page].items()} for page in _ACCENTED},
             **{page: {name: _costs((letters, 0.8))} for page, (name, letters) in _ALPHABETS.items()},
             "cp932": {"Japanese": japanese},
             "euc-jp": {"Japanese": japanese},
-            "cp949": {"Korean": _costs((_double_byte("euc-kr", 0xB0, 0xC8), 1))},
-            "gbk": {"Chinese": _costs((_double_byte("gb2312", 0xB0, 0xD7), 0.95), punctuation)},
-            "cp950": {"Chinese": _costs((_double_byte("big5", 0xA4, 0xC5), 0.95), punctuation)},
+            "cp949": {"Korean": _costs((_double_byte("euc-kr", 0xB0, 0xC8), 0.45), (_HANGUL, 0.55))},
+            "gbk": {"Chinese": _costs((_double_byte("gb2312", 0xB0, 0xD7), 0.65), (_SIMPLIFIED, 0.3), punctuation)},
+            "cp950": {"Chinese": _costs((_double_byte("big5", 0xA4, 0xC5), 0.65), (_TRADITIONAL, 0.3), punctuation)},
         }
 
     def readings(self, body: bytes) -> Iterator[tuple[str, str, float]]:

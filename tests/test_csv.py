@@ -184,6 +184,7 @@ SENTENCES = [
     ("cp874", "สินค้าถูกส่งไปยังลูกค้าเรียบร้อยแล้วเมื่อวานนี้"),
     ("cp932", "午後に再配達を希望、領収書の宛名は空欄で"),
     ("euc-jp", "午後に再配達を希望、領収書の宛名は空欄で"),
+    ("euc-jp", "店舗 受付 出荷済 北口支店"),
     ("cp949", "상자가 늦게 도착했습니다 영수증을 새로 발행했습니다"),
     ("gbk", "收据需要再打印一次，这个箱子已经送到仓库"),
     ("cp950", "收據需要再列印一次，這個箱子已經送到倉庫"),
