@@ -21,6 +21,7 @@ from outskirts.errors import InputError
 from outskirts.functions.cells import SQL_TYPES, common_type, narrowest_type, typed, without_null_tokens
 from outskirts.functions.columns import array_of, free_name, name_at, pick, slot, stack
 from outskirts.operators.partitioning import totals_before
+from outskirts.session import side_by_side
 from outskirts.settings import DEFAULTS, Settings
 from outskirts.sources.csv_parsing import CHECK_SCHEMA, RECORD_SCHEMA, check_piece, parse_pieces
 from outskirts.sources.encodings import GUESSABLE, first_encoding, guess_encodings
@@ -150,6 +151,7 @@ class CsvFiles:
 
     def load(self) -> CsvTable:
         """The typed table. Its text is stored once, so later passes do not touch the files."""
+        side_by_side(self._checked.sparkSession, lambda: self.columns, lambda: self._numbered)
         text = materialize(self.records(self.columns, numbered=True))
         columns = _infer_types(text, self.columns)
         values = (f"cast({slot(k)} AS {SQL_TYPES[column.type]})" for k, column in enumerate(columns))

@@ -160,14 +160,18 @@ def _describe_block(source: pa.NativeFile, block: dict) -> Iterator[dict]:
     if start is None:
         return
     lines = read_units(max(start, len(mark)), line_after(end, block["n_bytes"]) or block["n_bytes"])
-    continued = b'"' + lines
-    record = _RECORD.match(continued)
-    yield {
-        "line_start": start,
-        "record_start": record and start + (record.end() - 1) * unit.itemsize,
-        "if_plain": int(_OUTSIDE_QUOTES.match(lines).end() < len(lines)),
-        "if_quoted": int(_OUTSIDE_QUOTES.match(continued).end() < len(continued)),
-    }
+    # The last few lines nearly always end the same way however they begin, and then the rest is irrelevant.
+    if_plain, if_quoted = _ends_in_quotes(lines[lines.rfind(b"\n", 0, len(lines) * 99 // 100) + 1 :])
+    if if_plain != if_quoted:
+        if_plain, if_quoted = _ends_in_quotes(lines)
+    record = _RECORD.match(b'"' + lines)
+    record_start = record and start + (record.end() - 1) * unit.itemsize
+    yield {"line_start": start, "record_start": record_start, "if_plain": if_plain, "if_quoted": if_quoted}
+
+
+def _ends_in_quotes(lines: bytes) -> list[int]:
+    """Whether the lines end inside a quoted field if they begin outside one, and if they begin inside one."""
+    return [int(_OUTSIDE_QUOTES.match(text).end() < len(text)) for text in (lines, b'"' + lines)]
 
 
 def _record_starts(reports: DataFrame) -> DataFrame:

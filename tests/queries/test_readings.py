@@ -181,7 +181,7 @@ def test_weekly_refit(spark, data_dir, table, features):
         if len(fitted) < 2:
             assert judged[["anomaly_score", "cutoff", "is_anomaly"]].isna().all(axis=None)
             continue
-        typical = brute_force.Forest.grow(fitted, 400)
+        typical = brute_force.Forest.grow(fitted, 1500)
         errors += list(np.abs(judged["anomaly_score"] - typical.scores(features.loc[judged.index])))
         np.testing.assert_allclose(judged["cutoff"], brute_force.cutoff_of(typical.scores(fitted)), atol=0.02)
         assert (judged["is_anomaly"] == (judged["anomaly_score"] > judged["cutoff"])).all()
