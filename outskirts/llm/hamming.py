@@ -23,8 +23,8 @@ from outskirts.operators.partitioning import join_lookup
 from outskirts.storage import materialize
 
 N_BITS = 64
-# Buckets are dealt into cells of about this many members. A cell with more than two times as many members or
-# probes is cut into a grid of tiles, so that no task compares more than a bounded number of pairs at a time.
+# Buckets are dealt into cells of about this many members or probes. A cell with more than twice as many is cut
+# into a grid of tiles, so that no task compares more than a bounded number of pairs at a time.
 CELL_ROWS = 1024
 # Shuffling one probe costs about as much as verifying this many candidates.
 PROBE_COST = 30
@@ -51,7 +51,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_verified_links(tile, max_distance)])
 
-    n_cells = max(1, math.ceil(n_rows * len(plan.value.parts) / CELL_ROWS))
+    n_parts = len(plan.value.parts)
+    n_cells = max(1, math.ceil(n_rows * max(n_parts, _even_probes(n_parts, max_distance)) / CELL_ROWS))
     postings = fingerprints.mapInArrow(post, "bucket bigint, fingerprint bigint, is_probe boolean")
     tiles = _tiled(postings.withColumn("cell", F.pmod(F.xxhash64("bucket"), F.lit(n_cells))))
     return tiles.groupBy("cell", "tile").applyInArrow(verify, LINKS)
@@ -123,13 +124,17 @@ def part_count(n_rows: int, max_distance: int) -> int:
     """The cheapest number of parts for evenly spread fingerprints. More rows call for fewer and wider parts."""
 
     def cost(n_parts: int) -> float:
-        width = N_BITS // n_parts
-        n_probes = sum(math.comb(width, turn // n_parts) for turn in range(max_distance + 1))
-        return PROBE_COST * (n_parts + n_probes) + n_probes * n_rows / 2**width
+        n_probes = _even_probes(n_parts, max_distance)
+        return PROBE_COST * (n_parts + n_probes) + n_probes * n_rows / 2 ** (N_BITS // n_parts)
 
     return min(range(2, max(max_distance, 1) + 2), key=cost)
 
 
+def _even_probes(n_parts: int, max_distance: int) -> int:
+    """The probes of one fingerprint whose thresholds are raised in turn."""
+    return sum(math.comb(N_BITS // n_parts, turn // n_parts) for turn in range(max_distance + 1))
+
+
 def correlated_parts(together: np.ndarray, n_parts: int) -> list[list[int]]:
     """Equally wide parts that keep correlated bits together, from the share of rows in which both of two bits are set.
 

@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.errors import InputError
 from outskirts.functions.columns import doubles, name_at
 from outskirts.llm.rows import LOOKUP_ROW_BYTES, broadcast, summed, utf8, values
 from outskirts.operators.partitioning import join_lookup
+from outskirts.settings import MAX_MODEL_BYTES
 from outskirts.storage import materialize
 
 UNDETERMINED = "und"
@@ -91,6 +93,8 @@ class TextModel:
         tagged = docs.select(language, utf8().alias("text")).where("language != ''")
         languages = sorted(row.language for row in tagged.select("language").distinct().collect()) or [UNDETERMINED]
         shape, numbers = (len(languages), 2**_BUCKET_BITS), {name: number for number, name in enumerate(languages)}
+        if 8 * shape[0] * shape[1] > MAX_MODEL_BYTES:
+            raise InputError(f"a model of {len(languages)} languages is too large for a task; are these language tags?")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             counts = np.zeros(shape)
