@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from outskirts.functions.free_form_dates import day_first_vote, parse_free_form
+from outskirts.functions.free_form_dates import DAY_FIRST, FREE_FORMS, MONTH_FIRST, day_first_vote, parse_free_form
 
 # The fixed layouts, in the order in which they are tried.
 LAYOUTS = ("Y-M-D", "Y-M-D h:m", "Y-M-D h:m:s", "Y/M/D", "Y/M/D h:m", "Y/M/D h:m:s")
-# Free-form text, with the order in which an ambiguous date such as 03/04/2024 is read.
-MONTH_FIRST, DAY_FIRST = FREE_FORMS = ("any, month first", "any, day first")
 # Years outside this range are placeholders, such as 9999/12/31, rather than dates.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 # Each calendar feature's suffix and the function that gives it. Monday is day 0 of the week.
@@ -17,7 +15,7 @@ PARTS = {"year": "year", "month": "month", "day": "dayofmonth", "hour": "hour",
 def parse_date(column: str, layout: str) -> str:
     """SQL for the text as a timestamp without zone; null unless all of it is a real date in the layout."""
     if layout in FREE_FORMS:
-        return parse_free_form(column, layout == DAY_FIRST, FIRST_YEAR, LAST_YEAR)
+        return parse_free_form(column, layout, FIRST_YEAR, LAST_YEAR)
     shape = "".join("[0-9]{4}" if c == "Y" else "[0-9]{1,2}" if c.isalpha() else c for c in layout)
     fits = rf"{column} RLIKE r'^{shape}\z' AND left({column}, 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
     return f"if({fits}, try_cast(replace({column}, '/', '-') AS timestamp_ntz), NULL)"

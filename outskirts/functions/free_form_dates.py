@@ -11,26 +11,38 @@ _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 # Japanese eras by name and by initial, with the year before each one's first.
 _ERAS = {"令和": 2018, "r": 2018, "平成": 1988, "h": 1988, "昭和": 1925, "s": 1925}
 _FULL_WIDTH, _HALF_WIDTH = "０１２３４５６７８９／－．：（）　元", "0123456789/-.:() 1"
+# The order in which an ambiguous date such as 03/04/05 is read.
+MONTH_FIRST, DAY_FIRST, YEAR_FIRST = FREE_FORMS = ("any, month first", "any, day first", "any, year first")
+_MORNING, _AFTERNOON = ("am", "午前", "오전"), ("pm", "午後", "오후")
 
 _WEEKDAY = r"\b(?:mon|tue|wed|thu|fri|sat|sun)(?:s|nes|rs|ur)?(?:day)?\b\.?|\([月火水木金土日]\)|[月火水木金土日]曜日?"
-_BEFORE_HOUR = r"(?:(?<=\d)t|[\s,]|(?<=日))(?:at )?"
-_AFTER_HOUR = r"(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|時(?:\d\d?分)?(?:\d\d?秒)?|(?= ?[ap]m))"
-_ZONE = r"(?:z|utc|gmt|jst)?(?:[+-]\d\d(?::?\d\d)?)?"
-# Captures the hour, and am or pm.
-_TIME = rf"{_BEFORE_HOUR}(\d\d?){_AFTER_HOUR} ?([ap]m)? ?{_ZONE}\s*\z"
+_HALF_DAY = f"({'|'.join(_MORNING + _AFTERNOON)})?"
+_BEFORE_HOUR = r"(?:^|(?<=\d)t|(?<=\d{4}):|[\s,]|(?<=[日일]))(?:at )?"
+_AFTER_HOUR = r"(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|[時시](?: ?\d\d?[分분]|半)?(?: ?\d\d?[秒초])?|(?= ?[ap]m))"
+_ZONE = r"(?: ?(?:z|utc|gmt|[bijk]st|ces?t|[ecmp][sd]t))?(?: ?[+-]\d\d(?::?\d\d)?)?"
+# Captures the half of the day if it comes first, the hour, the half if it comes last, and all text after the time.
+_TIME = rf"(?s){_BEFORE_HOUR}{_HALF_DAY} ?(\d\d?){_AFTER_HOUR} ?{_HALF_DAY}{_ZONE}(?![^\s,])(?: on)?(.*)"
 _STANDARD = r"^\d{4}[-/]\d\d?[-/]\d\d?(?: \d\d?:[0-5]\d(?::[0-5]\d)?)?\z"
-_COMPACT_DATE = r"^\s*(\d{4})(\d\d)(\d\d)\s*\z"
 _MONTH_NAME = rf"(?:{'|'.join(_MONTHS)})(?:uary|ruary|ch|il|e|y|ust|t|tember|ober|ember)?"
+# Notations without separators, and how each is spelled out.
+_COMPACT = {
+    r"^\s*+(\d{8})t?(\d\d)([0-5]\d)(?:[0-5]\d(?:\.\d+)?)?(?!\d)": "$1 $2:$3",
+    r"^\s*+(\d{4})(\d\d)(\d\d)(?!\d)": "$1-$2-$3",
+    rf"(\d)({_MONTH_NAME})(\d)": "$1 $2 $3",
+}
 _FIELD = rf"(\d{{1,4}}|{_MONTH_NAME})"
-_GAP = r"(?:st|nd|rd|th)?(?: of)?[-/.,\s年月년월]+"
+_GAP = r"(?:st|nd|rd|th)?(?: of)?[-/.,\s年月년월]++"
 # Captures the era, if there is one, and the three fields.
-_DATE = rf"^[\s,]*({'|'.join(_ERAS)})?{_FIELD}{_GAP}{_FIELD}{_GAP}(\d{{1,4}})[\s,.()日일]*\z"
+_DATE = rf"^[\s,]*+({'|'.join(_ERAS)})?{_FIELD}{_GAP}{_FIELD}{_GAP}(\d{{1,4}})[\s,.()日일]*+\z"
+_SHORT_FIELDS = r"^\s*+(\d\d)[-/.](?:0?\d|1[0-2])[-/.](\d\d?)(?!\d)"
 
 
-def parse_free_form(column: str, day_first: bool, first_year: int, last_year: int) -> str:
-    """SQL for the text as a timestamp to the hour, or null. ``day_first`` settles dates such as 03/04/2024."""
+def parse_free_form(column: str, order: str, first_year: int, last_year: int) -> str:
+    """SQL for the text as a timestamp to the hour, or null. ``order`` is one of ``FREE_FORMS``."""
     plain = f"regexp_replace(lower(translate({column}, '{_FULL_WIDTH}', '{_HALF_WIDTH}')), r'{_WEEKDAY}', ' ')"
-    year_month_day = _let("field", _fields("text"), _year_month_day("field", day_first))
+    for pattern, spelled_out in _COMPACT.items():
+        plain = f"regexp_replace({plain}, r'{pattern}', '{spelled_out}')"
+    year_month_day = _let("field", _fields("text"), _year_month_day("text", "field", order))
     timestamp = f"try_make_timestamp_ntz(ymd[0], ymd[1], ymd[2], {_hour('text')}, 0, 0)"
     in_range = f"if(ymd[0] BETWEEN {first_year} AND {last_year}, {timestamp}, NULL)"
     by_fields = _let("text", plain, _let("ymd", year_month_day, in_range))
@@ -41,9 +53,10 @@ def parse_free_form(column: str, day_first: bool, first_year: int, last_year: in
 
 
 def could_be_date(column: str) -> str:
-    """SQL for a cheap test that every free-form date passes, and most codes and prose fail."""
-    digit_beside_separator = r"(?U)\d[^\dA-Za-z]|[^\dA-Za-z]\d|^\d{8}\z"
-    return f"(length({column}) BETWEEN 6 AND 64 AND {column} RLIKE r'{digit_beside_separator}')"
+    """SQL for a cheap test that every free-form date passes, however it is padded, and most codes and prose fail."""
+    several_fields = r"(?U)\d[^\dA-Za-z]|[^\dA-Za-z]\d|^\d{8}|^\d++[A-Za-z]{3,9}\d++\z"
+    few_short_words = r"(?U)^(?:[^\w]*+(?:\d++|[^\W\d]{1,9}+)){1,32}+[^\w]*+\z"
+    return f"({column} RLIKE r'{several_fields}' AND {column} RLIKE r'{few_short_words}')"
 
 
 def day_first_vote(column: str) -> str:
@@ -53,6 +66,14 @@ def day_first_vote(column: str) -> str:
     return f"(int({column} RLIKE '{day_first}') - int({column} RLIKE '{month_first}'))"
 
 
+def outer_fields(column: str) -> list[str]:
+    """SQL for the first and for the last number of a date such as 24/04/05; null for any other text.
+
+    Either could be the year. In a whole column, the year is the one that takes fewer values.
+    """
+    return [f"try_cast(regexp_extract({column}, r'{_SHORT_FIELDS}', {group}) AS int)" for group in (1, 2)]
+
+
 def _let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once and calls it ``name`` inside ``body``."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -60,32 +81,41 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _fields(text: str) -> str:
     """The array of the era and the three fields as they were written, or null if the text is no date."""
-    date = f"regexp_replace(regexp_replace({text}, r'{_TIME}', ''), r'{_COMPACT_DATE}', '$1-$2-$3')"
+    date = f"regexp_replace({text}, r'{_TIME}', '$4')"
     return _let("d", date, f"if(d RLIKE r'{_DATE}', split(regexp_replace(d, r'{_DATE}', '$1 $2 $3 $4'), ' '), NULL)")
 
 
-def _year_month_day(field: str, day_first: bool) -> str:
+def _year_month_day(text: str, field: str, order: str) -> str:
     months = ", ".join(f"'{name}'" for name in _MONTHS)
     numbers = ", ".join(
         f"coalesce(try_cast({field}[{k}] AS int), int(array_position(array({months}), left({field}[{k}], 3))))"
         for k in (1, 2, 3)
     )
-    eras = " ".join(f"WHEN '{era}' THEN {year}" for era, year in _ERAS.items())
-    leading_year = f"n[0] + CASE {field}[0] {eras} ELSE 0 END"
-    trailing_year = f"CASE length({field}[3]) WHEN 4 THEN n[2] WHEN 2 THEN n[2] + if(n[2] < 69, 2000, 1900) END"
+    first_as_year, last_as_year = (
+        f"CASE length({field}[{k + 1}]) WHEN 4 THEN n[{k}] WHEN 2 THEN n[{k}] + if(n[{k}] < 69, 2000, 1900) END"
+        for k in (0, 2)
+    )
+    eras = " ".join(f"WHEN '{era}' THEN {year} + n[0]" for era, year in _ERAS.items())
     first_is_name, second_is_name = f"{field}[1] >= 'a'", f"{field}[2] >= 'a'"
-    day_leads = f"{second_is_name} OR NOT {first_is_name} AND (n[0] > 12 OR n[1] <= 12 AND {day_first})"
+    year_leads = rf"{field}[0] != '' OR n[0] > 31 OR {text} RLIKE r'\d[年년]\s*+\d\d?[月월]'"
+    if order == YEAR_FIRST:
+        year_leads += f" OR {text} RLIKE r'{_SHORT_FIELDS}'"
+    day_leads = f"{second_is_name} OR NOT {first_is_name} AND (n[0] > 12 OR n[1] <= 12 AND {order == DAY_FIRST})"
     return _let(
         "n",
         f"array({numbers})",
         f"""CASE WHEN {first_is_name} AND {second_is_name} THEN NULL
-                 WHEN {field}[0] != '' OR n[0] > 31 THEN array({leading_year}, n[1], n[2])
-                 WHEN {day_leads} THEN array({trailing_year}, n[1], n[0])
-                 ELSE array({trailing_year}, n[0], n[1]) END""",
+                 WHEN {year_leads} THEN array(CASE {field}[0] {eras} ELSE {first_as_year} END, n[1], n[2])
+                 WHEN {day_leads} THEN array({last_as_year}, n[1], n[0])
+                 ELSE array({last_as_year}, n[0], n[1]) END""",
     )
 
 
 def _hour(text: str) -> str:
-    stated = f"coalesce(try_cast(regexp_extract({text}, r'{_TIME}', 1) AS int), 0)"
-    half = f"regexp_extract({text}, r'{_TIME}', 2)"
-    return _let("h", stated, f"CASE {half} WHEN 'am' THEN h % 12 WHEN 'pm' THEN h % 12 + 12 ELSE h END")
+    """Null for an hour that does not exist in its half of the day."""
+    stated = f"coalesce(try_cast(regexp_extract({text}, r'{_TIME}', 2) AS int), 0)"
+    half = f"regexp_extract({text}, r'{_TIME}', 1) || regexp_extract({text}, r'{_TIME}', 3)"
+    hour = f"""CASE WHEN half = '' THEN h
+                    WHEN half IN {_MORNING} AND h <= 12 THEN h % 12
+                    WHEN half IN {_AFTERNOON} AND h < 24 THEN h % 12 + 12 END"""
+    return _let("h", stated, _let("half", half, hour))

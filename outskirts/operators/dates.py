@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import array_of, by_position, free_names, name_at, text_columns
-from outskirts.functions.dates import DAY_FIRST, MONTH_FIRST, PARTS, date_part, parse_date
-from outskirts.functions.free_form_dates import could_be_date, day_first_vote
+from outskirts.functions.dates import PARTS, date_part, parse_date
+from outskirts.functions.free_form_dates import (
+    DAY_FIRST,
+    MONTH_FIRST,
+    YEAR_FIRST,
+    could_be_date,
+    day_first_vote,
+    outer_fields,
+)
 from outskirts.operators.partitioning import spread
 
 
@@ -32,7 +39,7 @@ def expand_dates(table: DataFrame, layouts: Mapping[str, str | None]) -> DataFra
 def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str, str]:
     """The text columns in which more than ``min_share`` of all values read as dates in some notation.
 
-    Each is mapped to the reading, month first or day first, that most of its unambiguous values follow.
+    Each is mapped to the reading, month, day or year first, that its values speak for.
     """
     columns = text_columns(table)
     rows, slots = by_position(table)
@@ -44,13 +51,15 @@ def detect_free_form_dates(table: DataFrame, min_share: float = 0.8) -> dict[str
         .groupBy("column_no", F.expr(f"if({could_be_date('value')}, value, NULL)").alias("value"))
         .agg(F.count("*").alias("n"))
     )
+    first, last = outer_fields("value")
     tallies = counts.groupBy("column_no").agg(
         F.expr(f"sum(if({parse_date('value', MONTH_FIRST)} IS NULL, 0, n)) / sum(n)"),
         F.expr(f"sum(n * {day_first_vote('value')})"),
+        F.expr(f"size(collect_set({first})) < size(collect_set({last}))"),
     )
     return {
-        columns[column_no]: DAY_FIRST if votes > 0 else MONTH_FIRST
-        for column_no, share, votes in sorted(tallies.collect())
+        columns[column_no]: YEAR_FIRST if year_leads else DAY_FIRST if votes > 0 else MONTH_FIRST
+        for column_no, share, votes, year_leads in sorted(tallies.collect())
         if share > min_share
     }
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outskirts.functions.columns import by_position, is_floating, number, stack
-from outskirts.functions.dates import FREE_FORMS, LAYOUTS, fits_layout, parse_date
+from outskirts.functions.dates import LAYOUTS, fits_layout, parse_date
+from outskirts.functions.free_form_dates import FREE_FORMS, YEAR_FIRST, outer_fields
 from outskirts.operators import partitioning
 from outskirts.operators.quantiles import MEDIAN, approx_quantile
 from outskirts.settings import DEFAULTS, Settings
@@ -62,13 +63,17 @@ def detect_date_layouts(
     table: DataFrame, columns: Sequence[str], key: str, n_rows: int, settings: Settings = DEFAULTS
 ) -> dict[str, str]:
     """The date layout of each text column whose first non-null values, in ``key`` order, share one."""
-    layouts = LAYOUTS + (FREE_FORMS if settings.free_form_dates else ())
+    # A free form wins a tie, as later values may be in other notations than the first ones.
+    layouts = (FREE_FORMS if settings.free_form_dates else ()) + LAYOUTS
     fitting = " + ".join(f"if({fits_layout('v', layout)}, {1 << k}, 0)" for k, layout in enumerate(layouts))
-    found = {}
-    for column, sample in _leading_values(table, columns, key, n_rows, settings.date_sample, fitting).items():
-        n_fitting = [sum(bits >> k & 1 for bits in sample) for k in range(len(layouts))]
-        if sample and max(n_fitting) / len(sample) >= settings.date_share:
-            found[column] = layouts[n_fitting.index(max(n_fitting))]
+    measure, found = f"array({fitting}, {', '.join(outer_fields('v'))})", {}
+    for column, sample in _leading_values(table, columns, key, n_rows, settings.date_sample, measure).items():
+        n_fitting = {layout: sum(bits >> k & 1 for bits, *_ in sample) for k, layout in enumerate(layouts)}
+        n_year_first = n_fitting.pop(YEAR_FIRST, 0)
+        if len({first for _, first, _ in sample}) < len({last for *_, last in sample}):
+            n_fitting = {YEAR_FIRST: n_year_first, **n_fitting}
+        if sample and max(n_fitting.values()) / len(sample) >= settings.date_share:
+            found[column] = max(n_fitting, key=n_fitting.get)
     return found
 
 

@@ -2,7 +2,8 @@ from datetime import date, datetime
 
 import pytest
 
-from outskirts.functions.dates import DAY_FIRST, LAYOUTS, MONTH_FIRST, parse_date
+from outskirts.functions.dates import LAYOUTS, parse_date
+from outskirts.functions.free_form_dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST
 from outskirts.operators.dates import detect_free_form_dates, expand_dates
 from outskirts.operators.profile import detect_date_layouts
 from outskirts.settings import Settings
@@ -38,6 +39,22 @@ FREE_FORM = {
     "平成元年1月8日": datetime(1989, 1, 8),
     "R6.4.3": datetime(2024, 4, 3),
     "2024년 4월 3일": datetime(2024, 4, 3),
+    "03APR2024": datetime(2024, 4, 3),
+    "03APR2024:10:15:00": datetime(2024, 4, 3, 10),
+    "Wed Apr  3 10:00:00 2024": datetime(2024, 4, 3, 10),
+    "Wed Apr  3 10:00:00 UTC 2024": datetime(2024, 4, 3, 10),
+    "20240403T101500": datetime(2024, 4, 3, 10),
+    "20240403211500Z": datetime(2024, 4, 3, 21),
+    "10:00 3 Apr 2024": datetime(2024, 4, 3, 10),
+    "5 pm on Oct 3, 2024": datetime(2024, 10, 3, 17),
+    "24年4月5日": datetime(2024, 4, 5),
+    "99/04/05": datetime(1999, 4, 5),
+    "2024年4月3日 午後3時": datetime(2024, 4, 3, 15),
+    "2024年4月3日午前9時半": datetime(2024, 4, 3, 9),
+    "2024년 4월 3일 오후 3시 20분": datetime(2024, 4, 3, 15),
+    "3 Apr 2024".ljust(65): datetime(2024, 4, 3),
+    "3 Apr 2024 8:00".center(100_000): datetime(2024, 4, 3, 8),
+    **dict.fromkeys(["2024-04-03 25:00 pm", "2024-04-03 13:00 am", "2024-04-03 10:00 11:00", "3 Apr 2024 " * 1000]),
     **dict.fromkeys(["未定", "2023-02-29", "9999/12/31", "13/13/2024", "45321", "1.2.3", "10.0.0.12", "Apr May 2024"]),
     **dict.fromkeys(["2024-04-03 25:00", "2024-04-03 or later", "03-1234-5678", "R0000000012", "", None]),
 }
@@ -66,6 +83,15 @@ def test_a_column_decides_for_itself_whether_the_day_comes_first(spark):
     assert detect_free_form_dates(table) == {"paris": DAY_FIRST, "boston": MONTH_FIRST}
 
 
+def test_the_year_is_the_outer_field_that_varies_least(spark):
+    rows = [(day, f"24/04/{day:02d}", f"{day:02d}/04/24") for day in range(1, 29)]
+    table = table_of(spark, "id int, tokyo string, paris string", rows)
+    orders = {"tokyo": YEAR_FIRST, "paris": DAY_FIRST}
+    assert detect_free_form_dates(table) == orders
+    assert detect_date_layouts(table, list(orders), "id", len(rows), Settings(free_form_dates=True)) == orders
+    assert parsed(spark, ["24/04/05", "5 Apr 24", "04/05/2024"], YEAR_FIRST) == [datetime(2024, 4, 5)] * 3
+
+
 def test_dates_become_five_features_at_the_end(spark):
     rows = [("2024-01-01 09:30:00", date(2023, 12, 31), 1), ("junk", None, 2)]
     expanded = expand_dates(
