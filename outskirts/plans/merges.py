@@ -15,6 +15,7 @@ from outskirts.operators.forest import SCORE
 from outskirts.operators.partitioning import totals_before
 from outskirts.plans.model import ImportedForest
 from outskirts.settings import DEFAULTS, Settings
+from outskirts.sources import keyed_table
 from outskirts.sources.keyed_table import KeyedTable
 
 
@@ -31,9 +32,11 @@ class ScoreStore:
 
         Returns the version that this makes.
         """
-        stored = None if self.table.version is None else self.table.read().withColumnRenamed(FLAG, "stored_flag")
-        unseen = delivery.dropDuplicates([self.key])
-        if stored is not None:
+        stored, unseen = None, delivery.dropDuplicates([self.key])
+        if (version := self.table.version) is not None:
+            stored = self.table.read().withColumnRenamed(FLAG, "stored_flag")
+            # Several passes follow, so any changes are merged just once.
+            stored = storage.materialize(stored) if version else stored
             unseen = unseen.join(stored.select(self.key), self.key, "left_anti")
         scored = self.model.score(unseen, [self.key])
         scored = storage.materialize(scored.selectExpr(self.key, SCORE, "int(NULL) AS stored_flag"))
@@ -66,10 +69,11 @@ class CategoryLookup:
         """Count every message that has not been merged before, and give unseen categories the next codes."""
         stored, version = self.table.read(), self.table.version + 1
         messages = feed.select(message_id, *self.columns).distinct()
+        merged = messages.select(message_id).limit(0)
         if version > 1:
-            merged = self.spark.read.parquet(*(self._ledger_page(earlier) for earlier in range(1, version)))
-            messages = messages.join(merged, message_id, "left_anti")
-        messages = storage.materialize(messages)
+            first_page = max(1, version - 1 - (version - 1) % keyed_table.COMPACT_EVERY)
+            merged = self.spark.read.parquet(*map(self._ledger_page, range(first_page, version)))
+        messages = storage.materialize(messages.join(merged, message_id, "left_anti"))
 
         counts = self._counts(messages).withColumnRenamed("n_rows", "n_added")
         matched = storage.materialize(counts.join(stored, ["column_name", "category"], "left"))
@@ -83,8 +87,11 @@ class CategoryLookup:
                 "column_name", "category", "coalesce(n_codes, 0) + rank AS code", "true AS is_new", "n_added AS n_rows"
             )
         )
-        # The ledger page counts only once the lookup has reached its version, so it is written first.
-        storage.save_table(messages.select(message_id), self._ledger_page(version))
+        # The ledger page counts only once the lookup has reached its version, so it is written first. Every so often
+        # it repeats all earlier pages, which then need not be read any more.
+        page = messages.select(message_id)
+        page = page if version % keyed_table.COMPACT_EVERY else page.union(merged)
+        storage.save_table(page, self._ledger_page(version))
         self.table.upsert(known.union(unseen), version)
 
     def read(self) -> DataFrame:

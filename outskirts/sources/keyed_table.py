@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from outskirts import storage
 
+# A read merges at most this many changes: after so many, the table is stored whole again.
+COMPACT_EVERY = 25
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 
@@ -46,6 +48,8 @@ class KeyedTable:
             version = 0 if (latest := self.version) is None else latest + 1
         if not self.has(version):
             storage.save_table(changes, self._folder(_CHANGES, version))
+        if version - (self._latest(_SNAPSHOTS) or 0) >= COMPACT_EVERY:
+            self.compact()
         return version
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -66,7 +70,9 @@ class KeyedTable:
         # Only rows that a change touches are ranked; while changes are few, the rest is not even shuffled.
         changed_keys = changes.select(*self.key).toDF(*(f"_{name}" for name in self.key))
         is_changed = F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key))
-        contenders = changes.unionByName(base.join(changed_keys, is_changed, "left_semi"), allowMissingColumns=True)
+        contenders = changes
+        if self.newest_by:
+            contenders = changes.unionByName(base.join(changed_keys, is_changed, "left_semi"), allowMissingColumns=True)
         newest_first = [F.desc_nulls_last(name) for name in (self.newest_by, "written_in") if name]
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*newest_first))
         ranked = contenders.withColumn("_place", place)

@@ -12,7 +12,6 @@ from outskirts import storage
 from outskirts.session import session_config
 from outskirts.sources.keyed_table import KeyedTable
 
-_COMPACT_EVERY = 100
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # For jobs that keep a little state for every key they have ever seen, which must not live on the heap.
 STATE_ON_DISK = {
@@ -73,7 +72,5 @@ class StreamJob(ABC):
                 changes.write.format("noop").mode("append").save()
             else:
                 table.upsert(changes, batch_id)
-            if batch_id and batch_id % _COMPACT_EVERY == 0:
-                table.compact()
 
         return self.each_batch(aggregate, upsert).outputMode("update")

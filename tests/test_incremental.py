@@ -12,6 +12,7 @@ from outskirts.operators.forest import fit_forest
 from outskirts.operators.preparation import prepare_features
 from outskirts.plans.merges import CategoryLookup, ScoreStore
 from outskirts.plans.model import ImportedForest, fit_model
+from outskirts.sources import keyed_table
 from outskirts.sources.files import watch_folder
 from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.tables import stream_table
@@ -134,7 +135,8 @@ def test_running_axes(spark, tmp_path, model):
     )
 
 
-def test_the_highest_message_wins_in_any_order(spark, tmp_path):
+def test_the_highest_message_wins_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
     past = table_of(spark, "id bigint, amount double", [(k, float(k)) for k in range(30)])
     model, flagged = fit_model(prepare_features(past, key="id", carry=["amount"], reusable=True), key="id")
 
@@ -201,7 +203,8 @@ def test_merged_scores_are_reflagged_but_not_rescored(spark, tmp_path, model, ex
     assert spark.read.parquet(str(tmp_path / "changes" / f"written_in={repeated}")).isEmpty()
 
 
-def test_old_codes_stay_and_a_message_counts_once(spark, tmp_path, any_size):
+def test_old_codes_stay_and_a_message_counts_once(spark, tmp_path, any_size, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
     lookup = CategoryLookup(spark, str(tmp_path), ["c"])
     lookup.create(table_of(spark, "c string", [("m",), (None,), ("m",)]))
     feed = table_of(spark, "message int, c string", [(1, "z"), (1, "z"), (2, "a"), (3, "nan")])
@@ -224,3 +227,12 @@ def test_keyed_table_versions_and_compaction(spark, tmp_path):
     assert table.upsert(table_of(spark, schema, [("c", 4)])) == 3
     assert_same_rows(table.read(), [("a", None), ("b", 1), ("c", 4), (None, 3)])
     assert_same_rows(table.read(1), [("a", 1), ("b", 1), ("c", 2), (None, 2)])
+
+
+def test_a_read_opens_few_folders_however_many_batches_there_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
+    table = KeyedTable(spark, str(tmp_path), ["k"], newest_by="v")
+    for batch in range(11):
+        table.upsert(table_of(spark, "k int, v int", [(batch % 4, batch % 7)], partitions=1))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert_same_rows(table.read(), [(0, 4), (1, 5), (2, 6), (3, 3)])
