@@ -8,7 +8,7 @@ per column instead of one per operator.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import count
 
 import numpy as np
@@ -106,6 +106,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def per_feature(cells: DataFrame, names: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """SQL aggregates of cells by ``feature_no``: one row per name, also without cells, where counts (n_...) are 0."""
+    summary = cells.groupBy("feature_no").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    listed = small_table(cells.sparkSession, enumerate(names), "feature_no int, feature string")
+    filled = (f"coalesce({name}, 0) AS {name}" if name.startswith("n_") else name for name in measures)
+    return listed.join(F.broadcast(summary), "feature_no", "left").selectExpr("feature", *filled)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """View a column of equally long arrays of doubles as a matrix. Null arrays are left out."""
     if isinstance(vectors, pa.ChunkedArray):

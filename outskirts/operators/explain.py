@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import FEATURES, double, doubles, name_at, small_table, stack, to_matrix
+from outskirts.functions.columns import FEATURES, double, doubles, name_at, per_feature, small_table, stack, to_matrix
 from outskirts.functions.shapley import base_value, shapley_values
 from outskirts.operators.flags import FLAG, Flagged
 from outskirts.operators.forest import SCORE, Forest
@@ -106,8 +106,7 @@ def feature_importance(flagged: Flagged, forest: Forest) -> DataFrame:
         "flagged_mean_shap": f"avg(shap) FILTER (WHERE {FLAG} = 1)",
         "n_top": "count_if(feature_no = top_feature_no)",
     }
-    summary = cells.groupBy("feature_no").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    return summary.select(name_at(forest.features, "feature_no").alias("feature"), *measures)
+    return per_feature(cells, forest.features, measures)
 
 
 def feature_dependence(rows: DataFrame, forest: Forest, moments: Moments, bin_width: float = 0.5) -> DataFrame:
@@ -151,7 +150,7 @@ def approx_feature_importance(
 def _sampled_means(rows: DataFrame, forest: Forest, n_rows: int, size: int, seed: int):
     """Means and standard errors, with each drawn row weighted by its copies over its chance of being drawn."""
     chance = "1D" if size >= n_rows else f"-expm1(n_copies * {double(math.log1p(-size / n_rows))})"
-    drawn = draw_pools(rows, min(1.0, size / n_rows), [seed], key=None)
+    drawn = draw_pools(rows, n_rows, min(1.0, size / n_rows), [seed], key=None)
     sample = drawn.selectExpr(FEATURES, "n_copies", f"{chance} AS chance")
     cells = explain_evenly(sample, forest, share=0).selectExpr(
         "n_copies / chance AS w", "(1 - chance) * w * w AS u", f"posexplode_outer({SHAP}) AS (feature_no, shap)"

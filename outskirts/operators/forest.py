@@ -1,7 +1,7 @@
 """Growing isolation forests from a table, storing them as node tables, and scoring rows with them.
 
-A tree sees at most 256 rows, so fitting is one scan that sends a few thousand rows to each growing task,
-and a forest's size depends on its number of trees alone. Scoring is a map without any shuffle.
+A tree sees at most 256 rows, so fitting is one scan, or two without a key, that sends a few thousand rows to each
+growing task, and a forest's size depends on its number of trees alone. Scoring is a map without any shuffle.
 """
 
 from __future__ import annotations
@@ -36,8 +36,6 @@ from outskirts.settings import DEFAULTS, Settings
 
 SCORE = "anomaly_score"
 NODE_SCHEMA = "tree_id bigint, node_no bigint, depth int, feature string, threshold double, n_samples int"
-# Every scoring task receives the forest, at 8 KB a tree.
-MAX_TREES = 10_000
 _GROVE_TREES = 25
 
 
@@ -48,9 +46,6 @@ class Forest:
     features: list[str]
     trees: Trees
 
-    def __post_init__(self) -> None:
-        _check_size(self.n_trees)
-
     @property
     def n_trees(self) -> int:
         return len(self.trees.feature)
@@ -86,9 +81,10 @@ class Forest:
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str]) -> Forest:
         """Read a node table. A node without a feature or a threshold is a leaf, and any nodes below it are ignored."""
         columns = ["tree_id", "node_no", "feature", "threshold", "n_samples"]
-        table = nodes.select(*columns).limit(MAX_TREES * NODE_SLOTS).toArrow()
+        table = nodes.select(*columns).toArrow()
+        if not len(table):
+            raise InputError("a forest needs at least one tree")
         tree_ids, tree = np.unique(table["tree_id"].to_numpy(), return_inverse=True)
-        _check_size(len(tree_ids))
         node = table["node_no"].to_numpy()
         if node.min() < 1 or node.max() >= NODE_SLOTS:
             raise InputError(f"the root of a tree must be node 1, at most {MAX_DEPTH} steps above every leaf")
@@ -143,7 +139,6 @@ def fit_forests(
 ) -> list[Forest]:
     """The forest that ``fit_forest`` gives for each of several settings, all from one scan of the rows."""
     starts = [0, *accumulate(variant.n_trees for variant in variants)]
-    _check_size(starts[-1])
     groves = [grove for variant, start in zip(variants, starts) for grove in _groves(variant, 0, id_offset=start)]
     combined = Forest.from_nodes(_grow(rows, list(features), n_rows, groves, key, with_members=False), features)
     return [combined.between(start, stop) for start, stop in pairwise(starts)]
@@ -164,7 +159,6 @@ def grow_nodes(
     ``key`` must be unique; leave it out if no column is. ``with_members`` adds the keys of the sampled
     rows that reach each node.
     """
-    _check_size(settings.n_trees)
     return _grow(rows, list(features), n_rows, _groves(settings, first_tree), key, with_members)
 
 
@@ -195,7 +189,7 @@ def _grow(
     if n_rows < 2:
         raise InputError(f"at least two rows are needed to grow a forest, found {n_rows}")
     rate = min(1.0, pool_size(_GROVE_TREES * ROWS_PER_TREE) / n_rows)
-    pools = draw_pools(rows, rate, [grove.seed for grove in groves], key)
+    pools = draw_pools(rows, n_rows, rate, [grove.seed for grove in groves], key)
 
     def grow(drawn: pa.Table) -> pa.Table:
         grove = groves[drawn["pool_no"][0].as_py()]
@@ -215,11 +209,6 @@ def _grow(
     return pools.repartitionById(len(groves), "pool_no").groupBy("pool_no").applyInArrow(grow, NODE_SCHEMA + members)
 
 
-def _check_size(n_trees: int) -> None:
-    if not 1 <= n_trees <= MAX_TREES:
-        raise InputError(f"a forest must have between 1 and {MAX_TREES} trees, not {n_trees}")
-
-
 def _node_table(trees: Trees, features: list[str], first_tree: int) -> pa.Table:
     tree, node = np.nonzero(trees.size)
     is_leaf = trees.feature[tree, node] < 0

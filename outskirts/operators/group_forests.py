@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import FEATURES, double, to_matrix
-from outskirts.functions.trees import ROWS_PER_TREE, PathFinder, average_path_length, draw_samples, grow_trees
+from outskirts.functions.trees import ROWS_PER_TREE, PathFinder, Trees, average_path_length, draw_samples, grow_trees
 from outskirts.operators.flags import FLAG, normal_share
 from outskirts.operators.forest import SCORE
 from outskirts.operators.partitioning import join_lookup
@@ -32,7 +32,7 @@ def score_within_groups(rows: DataFrame, key: str, group: str, width: int, setti
 
     Returns key, group, n_fit_rows, anomaly_score, cutoff and is_anomaly. A lone row has no score and flag 0.
     """
-    members = rows.select(F.col(key).alias("row_key"), F.col(group).alias("model"), F.lit(True).alias("fits"), FEATURES)
+    members = rows.select(F.col(key).alias("row_key"), F.col(group).alias("model"), FEATURES)
     return _fit_and_score(members, width, settings).select(
         F.col("row_key").alias(key),
         F.col("model").alias(group),
@@ -43,64 +43,57 @@ def score_within_groups(rows: DataFrame, key: str, group: str, width: int, setti
     )
 
 
-def score_by_previous_week(
-    rows: DataFrame, key: str, time: str, width: int, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Judge each row by the forest and cut-off of the calendar week before its own. ``key`` must be unique.
+def with_draws(members: DataFrame, settings: Settings) -> DataFrame:
+    """Add the ``draw`` that decides whether a ``row_key`` is in its ``model``'s sample, and the ``model_seed``."""
+    draw = uniform("row_key", f"{settings.seed}L")
+    return members.selectExpr("*", f"{draw} AS draw", "shiftrightunsigned(xxhash64(model), 1) AS model_seed")
 
-    Returns key, week_start, n_fit_rows, anomaly_score, cutoff and is_anomaly. The last three are null
-    if that week had fewer than two rows.
-    """
-    monday = F.date_sub(F.col(time).cast("date"), F.weekday(time))
-    weekly = rows.select(F.col(key).alias("row_key"), FEATURES, monday.alias("week"))
-    # Every row helps to fit its own week's model, and is judged by the one before.
-    members = weekly.selectExpr("row_key", FEATURES, "stack(2, week, true, date_sub(week, 7), false) AS (model, fits)")
-    members = members.where("model IS NOT NULL OR NOT fits")
-    return _fit_and_score(members, width, settings).where("NOT fits").select(
-        F.col("row_key").alias(key),
-        F.date_add("model", 7).alias("week_start"),
-        "n_fit_rows",
-        SCORE,
-        "cutoff",
-        F.expr(f"int({SCORE} > cutoff)").alias(FLAG),
-    )
+
+def sample_size(settings: Settings) -> float:
+    return pool_size(settings.n_trees * ROWS_PER_TREE)
+
+
+def grow_group_trees(members: pa.Table, n_rows: int, width: int, settings: Settings) -> Trees:
+    """The forest of a group of ``n_rows``, from any of its members that include all sampled ones."""
+    sampled = members.filter(members["draw"].to_numpy() * n_rows < sample_size(settings))
+    pool = to_matrix(sampled.sort_by("row_key")[FEATURES], width)
+    rng = np.random.default_rng([settings.seed, members["model_seed"][0].as_py()])
+    return grow_trees(pool, draw_samples(len(pool), n_rows, settings.n_trees, rng), settings.feature_share, rng)[0]
 
 
 def _fit_and_score(members: DataFrame, width: int, settings: Settings) -> DataFrame:
-    """Score every row with its ``model``, whose forest and cut-off come from the rows that ``fits`` marks."""
+    """Score every row with the forest and cut-off of its ``model``."""
     spark = members.sparkSession
-    counts = F.expr("count(*) AS n_rows"), F.expr("count_if(fits) AS n_fit_rows")
-    sizes = materialize(members.groupBy("model").agg(*counts))
+    sizes = materialize(members.groupBy("model").agg(F.count("*").alias("n_rows")))
     large = sizes.where(f"n_rows > {CHUNK_ROWS}")
     n_rows, large_bytes = sizes.selectExpr(
         "coalesce(sum(n_rows), 0)",
         f"sum({_ENTRY_BYTES}L + coalesce(octet_length(string(model)), 0)) FILTER (WHERE n_rows > {CHUNK_ROWS})",
     ).collect()[0]
 
-    members = members.selectExpr("*", f"{uniform('row_key', f'{settings.seed}L')} AS draw")
+    members = with_draws(members, settings)
     if large_bytes:
         chunks = _cut_into_chunks(join_lookup(members, large, "model", large_bytes, large), settings)
     else:
-        chunks = members.selectExpr("*", "bigint(NULL) AS n_fit_rows", "0 AS chunk", "true AS is_home")
+        chunks = members.selectExpr("*", "bigint(NULL) AS n_rows", "0 AS chunk", "true AS is_home")
 
     key_type, model_type = (members.schema[name].dataType.simpleString() for name in ("row_key", "model"))
     n_tasks = max(spark.sparkContext.defaultParallelism, 2 * n_rows // CHUNK_ROWS)
     # The chunks of a group go to consecutive tasks; hashing them would pile several onto one.
     scored = (
-        chunks.withColumn("model_seed", F.expr("shiftrightunsigned(xxhash64(model), 1)"))
-        .withColumn("task", F.expr(f"int((model_seed % {n_tasks} + chunk) % {n_tasks})"))
+        chunks.withColumn("task", F.expr(f"int((model_seed % {n_tasks} + chunk) % {n_tasks})"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "model", "chunk")
         .applyInArrow(
             lambda chunk: _score_chunk(chunk, width, settings),
-            f"row_key {key_type}, model {model_type}, fits boolean, n_fit_rows bigint, {SCORE} double, cutoff double",
+            f"row_key {key_type}, model {model_type}, n_fit_rows bigint, {SCORE} double, cutoff double",
         )
     )
     if not large_bytes:
         return scored
 
     scored = materialize(scored)
-    uncut = scored.where(f"fits AND cutoff IS NULL AND {SCORE} IS NOT NULL")
+    uncut = scored.where(f"cutoff IS NULL AND {SCORE} IS NOT NULL")
     cutoffs = group_quantiles(uncut, "model", SCORE, "n_fit_rows", normal_share(settings.contamination))
     joined = join_lookup(scored, materialize(cutoffs.select("model", "quantile")), "model", large_bytes, large)
     return joined.withColumn("cutoff", F.coalesce("cutoff", "quantile")).drop("quantile")
@@ -108,36 +101,32 @@ def _fit_and_score(members: DataFrame, width: int, settings: Settings) -> DataFr
 
 def _cut_into_chunks(members: DataFrame, settings: Settings) -> DataFrame:
     """Give each row a home chunk, and copy the sampled rows of a large group to all its chunks."""
-    is_sampled = f"fits AND draw * n_fit_rows < {double(pool_size(settings.n_trees * ROWS_PER_TREE))}"
+    is_sampled = f"draw * n_rows < {double(sample_size(settings))}"
     return (
         members.selectExpr("*", f"coalesce(int(ceil(n_rows / {CHUNK_ROWS})), 1) AS n_chunks")
         .selectExpr("*", "pmod(hash(row_key), n_chunks) AS home")
         .selectExpr("*", f"explode(if({is_sampled}, sequence(0, n_chunks - 1), array(home))) AS chunk")
         .selectExpr("*", "chunk = home AS is_home")
-        .drop("n_rows", "n_chunks", "home")
+        .drop("n_chunks", "home")
     )
 
 
 def _score_chunk(chunk: pa.Table, width: int, settings: Settings) -> pa.Table:
     """Grow the model's forest and score the chunk's own rows. A whole group also gets its cut-off here."""
-    stated_size = chunk["n_fit_rows"][0].as_py()
-    fitting, own = chunk.filter(chunk["fits"]), chunk.filter(chunk["is_home"])
-    n_fit_rows = len(fitting) if stated_size is None else stated_size
+    stated_size, own = chunk["n_rows"][0].as_py(), chunk.filter(chunk["is_home"])
+    n_rows = stated_size or len(chunk)
     scores, cutoff = pa.nulls(len(own), pa.float64()), None
-    if n_fit_rows >= 2:
-        is_sampled = fitting["draw"].to_numpy() * n_fit_rows < pool_size(settings.n_trees * ROWS_PER_TREE)
-        pool = to_matrix(fitting.filter(is_sampled).sort_by("row_key")[FEATURES], width)
-        rng = np.random.default_rng([settings.seed, chunk["model_seed"][0].as_py()])
-        samples = draw_samples(len(pool), n_fit_rows, settings.n_trees, rng)
-        trees, _ = grow_trees(pool, samples, settings.feature_share, rng)
+    if n_rows >= 2:
+        trees = grow_group_trees(chunk, n_rows, width, settings)
         lengths = PathFinder(trees).mean_lengths(to_matrix(own[FEATURES], width))
-        scores = np.exp2(-lengths / average_path_length(samples.shape[1]))
+        scores = np.exp2(-lengths / average_path_length(trees.size[0, 1]))
         if stated_size is None:
-            cutoff = quantile_of(scores[own["fits"].to_numpy()], normal_share(settings.contamination))
+            cutoff = quantile_of(scores, normal_share(settings.contamination))
     return pa.table(
         {
-            **{name: own[name] for name in ("row_key", "model", "fits")},
-            "n_fit_rows": np.full(len(own), n_fit_rows),
+            "row_key": own["row_key"],
+            "model": own["model"],
+            "n_fit_rows": np.full(len(own), n_rows),
             SCORE: scores,
             "cutoff": pa.repeat(pa.scalar(cutoff, pa.float64()), len(own)),
         }

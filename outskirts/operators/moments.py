@@ -8,7 +8,7 @@ be extended with new rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -112,7 +112,7 @@ def merge_summaries(summaries: pa.Table, width: int) -> Moments:
 def feature_moments(rows: DataFrame, width: int) -> Moments:
     """The moments of the null-free ``features`` column, an array of ``width`` doubles."""
     if not width:
-        return Moments.empty(0)
+        return replace(Moments.empty(0), n=rows.count())
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"moments": summarize_batches(batches, width).as_column()})

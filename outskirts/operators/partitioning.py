@@ -23,7 +23,7 @@ _MAX_HOT_KEYS = 10_000
 
 def is_bunched(rows: DataFrame) -> bool:
     """Whether the rows come from a few compact files. Spark splits by bytes, so these keep few cores busy."""
-    cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _source_bytes(rows)
+    cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
     return n_bytes is not None and n_bytes < cores * _SPREAD_BYTES and len(rows.inputFiles()) < cores
 
 
@@ -35,10 +35,10 @@ def spread(rows: DataFrame) -> DataFrame:
 def task_count(rows: DataFrame, share: float = 1.0) -> int:
     """How many short tasks it takes to work on ``share`` of what the rows are read from; at least one per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, int(share * (_source_bytes(rows) or 0) / _SPREAD_BYTES))
+    return max(cores, int(share * (source_bytes(rows) or 0) / _SPREAD_BYTES))
 
 
-def _source_bytes(rows: DataFrame) -> int | None:
+def source_bytes(rows: DataFrame) -> int | None:
     """The size of what the rows are read from, without running a job; None if Spark does not know it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(int(str(sources.apply(k).stats().sizeInBytes())) for k in range(sources.size()))

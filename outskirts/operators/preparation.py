@@ -24,8 +24,8 @@ from outskirts.functions.columns import (
     double,
     doubles,
     free_names,
-    name_at,
     number,
+    per_feature,
     slot,
     small_table,
     stack,
@@ -159,8 +159,7 @@ class Prepared:
             "n_filled": "count_if(was_missing)",
             "n_outside": f"count_if(feature_value NOT BETWEEN {low}[feature_no] AND {high}[feature_no])",
         }
-        shifts = self.long().groupBy("feature_no").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-        return shifts.select(name_at(self.names, "feature_no").alias("feature"), *measures)
+        return per_feature(self.long(), self.names, measures)
 
     def judge(self, variance_limit: float, correlation_limit: float) -> list[Verdict]:
         return judge_features(self.names, self.moments, variance_limit, correlation_limit)
@@ -201,20 +200,35 @@ def prepare_features(
         columns: The candidate columns; by default all but the key.
         carry: Further columns to keep, unchanged, beside the features.
         reusable: Also find the medians of features without gaps, which only other rows can need.
+
+    Raises:
+        InputError: No model could be fitted, as there are under two rows or no feature is left.
     """
-    roles = assign_roles(table, settings, key, columns)
-    if roles.n_rows < 2:
-        raise InputError(f"at least two rows are needed, found {roles.n_rows}")
-    carry = [key, *carry] if key and key not in carry else carry
-    candidates = encode_and_fill(table, roles, carry, reusable, skip_below=settings.variance_limit)
-    prepared = candidates.keep(candidates.judge(settings.variance_limit, settings.correlation_limit))
+    prepared = select_features(table, settings, key, columns, carry, reusable)
+    if (n_rows := prepared.moments.n) < 2:
+        raise InputError(f"at least two rows are needed, found {n_rows}")
     excluded = ", ".join(f"{name} ({reason})" for name, reason in prepared.preparation.excluded) or "nothing"
     if not prepared.names:
         raise InputError(f"no usable feature is left; excluded: {excluded}")
-    log.info("Prepared %d features from %d rows; excluded: %s", len(prepared.names), roles.n_rows, excluded)
+    log.info("Prepared %d features from %d rows; excluded: %s", len(prepared.names), n_rows, excluded)
     return prepared
 
 
+def select_features(
+    table: DataFrame,
+    settings: Settings = DEFAULTS,
+    key: str | None = None,
+    columns: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
+    reusable: bool = False,
+) -> Prepared:
+    """As ``prepare_features``, but for reports on the selection itself, which any number of rows and features suits."""
+    roles = assign_roles(table, settings, key, columns)
+    carry = [key, *carry] if key and key not in carry else carry
+    candidates = encode_and_fill(table, roles, carry, reusable, skip_below=settings.variance_limit)
+    return candidates.keep(candidates.judge(settings.variance_limit, settings.correlation_limit))
+
+
 def encode_and_fill(
     table: DataFrame, roles: ColumnRoles, carry: Sequence[str] = (), reusable: bool = False, skip_below: float = 0.0
 ) -> Prepared:

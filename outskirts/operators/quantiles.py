@@ -13,6 +13,7 @@ from fractions import Fraction
 from itertools import batched, count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,12 +145,17 @@ def group_quantiles(rows: DataFrame, group: str, value: str, size: str, share: F
     # The position is kept as a whole numerator, so that it is exact.
     position = f"(cast({size} - 1 AS decimal(19, 0)) * {share.numerator})"
     rank = f"({position} DIV {share.denominator})"
-    fraction = f"double({position} % {share.denominator}) / {share.denominator}"
+
+    @F.arrow_udf("double")
+    def between(lowers: pa.Array, uppers: pa.Array, sizes: pa.Array) -> pa.Array:
+        positions = (share * (n - 1) for n in sizes.to_pylist())
+        return pa.array(list(map(interpolate, lowers.to_pylist(), uppers.to_pylist(), positions)), pa.float64())
+
     return (
         totals_before(counts, [value], {"_first": "_n"}, by=[group])
         .where(f"_first <= {rank} + 1 AND {rank} < _first + _n")
         .groupBy(group, size)
-        .agg(F.expr(f"min({value}) + (max({value}) - min({value})) * ({fraction})").alias("quantile"))
+        .agg(between(F.min(value), F.max(value), size).alias("quantile"))
     )
 
 

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import FEATURES, double
+from outskirts.operators import partitioning
+from outskirts.storage import materialize
+
+# Of this many expected voices, fewer than two are heard once in twenty million times.
+_VOICES = 20
+_HASH_BYTES = 32
 
 
 def pool_size(n_needed: int) -> float:
@@ -21,13 +27,13 @@ def uniform(*values: str) -> str:
     return f"(shiftrightunsigned(xxhash64({', '.join(values)}), 11) / {double(2**53)})"
 
 
-def draw_pools(rows: DataFrame, rate: float, seeds: Sequence[int], key: str | None) -> DataFrame:
-    """Draw one independent sample per seed, in the same scan. ``rate`` is a fixed sample size over the row count.
+def draw_pools(rows: DataFrame, n_rows: int, rate: float, seeds: Sequence[int], key: str | None) -> DataFrame:
+    """Draw one independent sample per seed, in the same scans. ``rate`` is a fixed sample size over ``n_rows``.
 
     Returns ``pool_no``, ``identity`` (the key, or a hash of the features), ``features``, ``n_copies``
     and ``n_untried``. Without a key, equal rows cannot be told apart and would enter or miss a sample
-    together. They are counted instead, by a shuffle of hashes only: a row is returned once if any of its
-    ``n_copies`` is drawn, and ``n_untried`` of them come after that one and may still be drawn too.
+    together. Their hash decides instead how many of them are skipped before the first is drawn: a row is returned
+    once if it has more ``n_copies`` than that, and ``n_untried`` of them come later and may still be drawn too.
     """
     pools = f"posexplode(array({', '.join(f'{seed}L' for seed in seeds)})) AS (pool_no, seed)"
     draw = uniform("identity", "seed")
@@ -36,14 +42,39 @@ def draw_pools(rows: DataFrame, rate: float, seeds: Sequence[int], key: str | No
         return drawn.selectExpr("pool_no", "identity", FEATURES, "1L AS n_copies", "0L AS n_untried")
 
     hashed = rows.selectExpr(f"xxhash64({FEATURES}) AS identity", FEATURES)
-    n_skipped = "0" if rate == 1 else f"floor(log1p(-{draw}) / {double(math.log1p(-rate))})"
-    drawn = (
-        hashed.groupBy("identity")
+    candidates, n_candidates = _candidates(hashed, rate, seeds), n_rows
+    if n_candidates * _HASH_BYTES > partitioning.BROADCAST_BYTES:
+        candidates = materialize(candidates)
+        n_candidates = candidates.count()
+    if n_candidates * _HASH_BYTES <= partitioning.BROADCAST_BYTES:
+        candidates = F.broadcast(candidates)
+    return (
+        hashed.join(candidates, "identity", "left_semi")
+        .groupBy("identity", FEATURES)
         .agg(F.count("*").alias("n_copies"))
         .selectExpr("*", pools)
-        .selectExpr("pool_no", "identity", "n_copies", f"n_copies - {n_skipped} - 1 AS n_untried")
+        .selectExpr("pool_no", "identity", FEATURES, "n_copies", f"n_copies - {_copies_needed(draw, rate)} AS n_untried")
         .where("n_untried >= 0")
     )
-    # The broadcast holds only the sampled hashes, whatever the size of the table.
-    fetched = hashed.join(F.broadcast(drawn), "identity")
-    return fetched.select("pool_no", "identity", FEATURES, "n_copies", "n_untried").distinct()
+
+
+def _copies_needed(draw: str, rate: float) -> str:
+    """SQL for how many copies a row must have for one of them to be drawn."""
+    return "1L" if rate == 1 else f"(floor(log1p(-{draw}) / {double(math.log1p(-rate))}) + 1)"
+
+
+def _candidates(hashed: DataFrame, rate: float, seeds: Sequence[int]) -> DataFrame:
+    """The hashes that may have enough copies to be drawn, found without counting all hashes.
+
+    The more copies a row would need, the fewer of them speak up: just so many that a row which has enough is
+    still heard twice. The hashes that are shuffled therefore grow only with the logarithm of the table.
+    """
+    lowest_draw = f"least({', '.join(uniform('identity', f'{seed}L') for seed in seeds)}, 1D)"
+    return (
+        hashed.selectExpr("identity", f"{_copies_needed(lowest_draw, rate)} AS n_needed")
+        .where(f"rand(0) * n_needed < {_VOICES}")
+        .groupBy("identity", "n_needed")
+        .count()
+        .where(f"count >= if(n_needed <= {_VOICES}, n_needed, 2)")
+        .select("identity")
+    )

@@ -14,14 +14,12 @@ from outskirts.functions.columns import FEATURES, by_position, double, number
 from outskirts.operators.explain import EXPLANATION, explain
 from outskirts.operators.flags import FLAG, Flagged, flag_anomalies
 from outskirts.operators.forest import SCORE, Forest, fit_forest
-from outskirts.operators.partitioning import spread
+from outskirts.operators.partitioning import source_bytes, spread
 from outskirts.operators.preparation import Preparation, Prepared
 from outskirts.operators.projection import Axes, principal_axes
 from outskirts.session import side_by_side
-from outskirts.settings import DEFAULTS, Settings
+from outskirts.settings import DEFAULTS, MAX_MODEL_BYTES, Settings
 
-# A feature list is fetched whole, so anything longer is taken for the wrong table.
-MAX_FEATURES = 100_000
 _ADDED_COLUMNS = (FEATURES, SCORE, "cutoff", FLAG, *EXPLANATION, "pc1", "pc2")
 
 
@@ -92,34 +90,55 @@ def fit_model(
 
 
 @dataclass(frozen=True)
-class ImportedForest:
-    """A forest that was grown elsewhere on plain numeric columns, with a fill value for each."""
+class ModelInputs:
+    """The plain numeric columns that a model from elsewhere reads, with a fill value for each."""
 
-    forest: Forest
+    names: list[str]
     fill_values: list[float]
 
     @classmethod
-    def from_tables(cls, features: DataFrame, nodes: DataFrame) -> ImportedForest:
-        """``features`` has feature, feature_no and fill_value; ``nodes`` is a node table."""
-        listed = features.orderBy("feature_no").limit(MAX_FEATURES + 1).collect()
-        if len(listed) > MAX_FEATURES:
-            raise InputError(f"a forest may have at most {MAX_FEATURES} features")
-        return cls(Forest.from_nodes(nodes, [row["feature"] for row in listed]), [row["fill_value"] for row in listed])
+    def from_table(cls, features: DataFrame) -> ModelInputs:
+        """``features`` has feature, feature_no and fill_value."""
+        listed = sorted(_checked_size(features).collect(), key=lambda row: row["feature_no"])
+        return cls([row["feature"] for row in listed], [row["fill_value"] for row in listed])
 
     def prepare(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The carried columns and ``features``, in which null and NaN have taken the fill value."""
         _check_carried(carry, own=(FEATURES, SCORE))
         rows, slots = by_position(table)
-        fills = zip(self.forest.features, self.fill_values)
+        fills = zip(self.names, self.fill_values)
         filled = (f"coalesce({number(slots[name])}, {double(fill)})" for name, fill in fills)
         return rows.selectExpr(*(slots[name] for name in carry), f"array({', '.join(filled)})").toDF(*carry, FEATURES)
 
+
+@dataclass(frozen=True)
+class ImportedForest:
+    """A forest that was grown elsewhere on plain numeric columns, with a fill value for each."""
+
+    forest: Forest
+    fill_values: list[float]
+
+    @classmethod
+    def from_tables(cls, features: DataFrame, nodes: DataFrame) -> ImportedForest:
+        """``features`` is as for ``ModelInputs``; ``nodes`` is a node table."""
+        inputs = ModelInputs.from_table(features)
+        return cls(Forest.from_nodes(_checked_size(nodes), inputs.names), inputs.fill_values)
+
+    def prepare(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        return ModelInputs(self.forest.features, self.fill_values).prepare(table, carry)
+
     def score(self, table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The carried columns, ``features`` and the score, of a table or a stream."""
         rows = self.prepare(table, carry)
         return (rows if rows.isStreaming else spread(rows)).withColumn(SCORE, self.forest.score())
 
 
+def _checked_size(model_table: DataFrame) -> DataFrame:
+    if (n_bytes := source_bytes(model_table) or 0) > MAX_MODEL_BYTES:
+        raise InputError(f"a table of {n_bytes} bytes is too large to be part of a model, which every task receives")
+    return model_table
+
+
 def _check_carried(carry: Sequence[str], own: Sequence[str] = _ADDED_COLUMNS) -> None:
     if clashing := [name for name in carry if name.lower() in own]:
         raise ValueError(f"rename these carried columns, whose names the result needs: {clashing}")

@@ -14,7 +14,7 @@ from outskirts.operators.flags import Flagged, flag_anomalies
 from outskirts.operators.forest import Forest
 from outskirts.operators.preparation import Prepared, encode_and_fill, prepare_features
 from outskirts.operators.roles import assign_roles
-from outskirts.plans.model import ImportedForest
+from outskirts.plans.model import ImportedForest, ModelInputs
 from outskirts.sources.files import archived_files, is_csv_in, restore_archive
 from outskirts.sources.tables import read_table
 
@@ -84,6 +84,10 @@ def prepared_channels(spark: SparkSession, data_dir: str, carry: Sequence[str] =
     return prepare_features(read_table(spark, data_dir, "sensor_readings"), columns=CHANNELS, carry=carry)
 
 
+def saved_sensor_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
+    return ModelInputs.from_table(read_table(spark, data_dir, "saved_features"))
+
+
 def saved_sensor_model(spark: SparkSession, data_dir: str) -> ImportedForest:
     features, nodes = read_table(spark, data_dir, "saved_features"), read_table(spark, data_dir, "saved_trees")
     return ImportedForest.from_tables(features, nodes)

@@ -54,7 +54,7 @@ def drop_correlated(spark: SparkSession, data_dir: str, output_dir: str | None =
     channels = filled_channels(spark, data_dir)
     verdicts = channels.judge(DEFAULTS.variance_limit, DEFAULTS.correlation_limit)
     storage.save_table(channels.keep(verdicts).wide(), output_folder(spark, output_dir, "independent_channels"))
-    varying = (verdict for verdict in verdicts if verdict.reason != LOW_VARIANCE)
+    varying = (verdict for verdict in verdicts if verdict.variance is not None and verdict.reason != LOW_VARIANCE)
     rows = ((v.feature, v.max_correlation, v.reason == CORRELATED, v.partner) for v in varying)
     return small_table(spark, rows, "channel string, max_abs_correlation double, dropped boolean, partner string")
 

@@ -14,6 +14,7 @@ from outskirts.queries.datasets import (
     READING_SCHEMA,
     output_folder,
     prepared_payments,
+    saved_sensor_inputs,
     saved_sensor_model,
 )
 from outskirts.sources.files import archived_files, is_csv_in
@@ -75,9 +76,9 @@ def stream_column_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_pca_axes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the axes of the readings' map current."""
-    model = saved_sensor_model(spark, data_dir)
-    axes = RunningAxes(spark, output_folder(spark, output_dir, "axes"), model.forest.features)
-    return axes.catch_up(model.prepare(_reading_stream(spark, data_dir)))
+    inputs = saved_sensor_inputs(spark, data_dir)
+    axes = RunningAxes(spark, output_folder(spark, output_dir, "axes"), inputs.names)
+    return axes.catch_up(inputs.prepare(_reading_stream(spark, data_dir)))
 
 
 def stream_result_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts import storage
 from outskirts.functions.columns import FEATURES
 from outskirts.operators.flags import flag_anomalies
+from outskirts.operators.preparation import select_features
 from outskirts.operators.projection import map_grid, map_quality_per_group, principal_axes
 from outskirts.plans.job import PCA_VARIANCE
-from outskirts.queries.datasets import output_folder, prepared_channels, prepared_payments, saved_sensor_model
+from outskirts.queries.datasets import CHANNELS, output_folder, prepared_channels, prepared_payments, saved_sensor_model
 from outskirts.sources.reports import write_csv
+from outskirts.sources.tables import read_table
 
 CELL_SIZE = 0.25
 
@@ -36,7 +38,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a map of each machine's own readings could be trusted."""
-    prepared = prepared_channels(spark, data_dir, carry=["machine_id"])
+    prepared = select_features(read_table(spark, data_dir, "sensor_readings"), columns=CHANNELS, carry=["machine_id"])
     return map_quality_per_group(prepared.rows, "machine_id", len(prepared.names))
 
 

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from outskirts.operators.explain import explain_anomalies
 from outskirts.operators.flags import FLAG, approx_flag_anomalies, flag_anomalies, sweep_contamination
 from outskirts.operators.forest import SCORE, grow_nodes, save_nodes
-from outskirts.operators.group_forests import score_by_previous_week, score_within_groups
+from outskirts.operators.group_forests import score_within_groups
 from outskirts.operators.partitioning import spread
 from outskirts.operators.preparation import prepare_features
+from outskirts.operators.weekly_forests import score_by_previous_week
 from outskirts.plans.job import RESULT_COLUMNS
 from outskirts.plans.model import AnomalyModel, fit_model
-from outskirts.queries.datasets import messages, output_folder, prepared_payments, saved_sensor_model, scored_readings
+from outskirts.queries.datasets import (
+    messages,
+    output_folder,
+    prepared_payments,
+    saved_sensor_inputs,
+    saved_sensor_model,
+    scored_readings,
+)
 from outskirts.settings import Settings
 from outskirts.sources.tables import read_table
 
@@ -72,10 +80,10 @@ def shop_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each week's readings by a forest fitted on the week before."""
-    model = saved_sensor_model(spark, data_dir)
+    inputs = saved_sensor_inputs(spark, data_dir)
     readings = read_table(spark, data_dir, "sensor_readings").dropDuplicates(["reading_id"])
-    rows = model.prepare(readings, ["reading_id", "received_at"])
-    return score_by_previous_week(rows, "reading_id", "received_at", len(model.fill_values))
+    rows = inputs.prepare(readings, ["reading_id", "received_at"])
+    return score_by_previous_week(rows, "reading_id", "received_at", len(inputs.names))
 
 
 def event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 
 # Tried in this order on files without a byte order mark. Each accepts little of what the later ones write.
 UNMARKED_ENCODINGS = ("ascii", "utf-8", "euc-jp", "cp932")
+# Every scoring task receives the whole model.
+MAX_MODEL_BYTES = 2**30
+TREE_BYTES = 8 * 2**10
 
 
 def _setting(default, meaning: str):
@@ -36,7 +39,7 @@ class Settings:
     def __post_init__(self) -> None:
         rules = {
             "contamination": (0 < self.contamination <= 0.5, "in (0, 0.5]"),
-            "n_trees": (self.n_trees >= 1, "at least 1"),
+            "n_trees": (0 < self.n_trees * TREE_BYTES <= MAX_MODEL_BYTES, "at least 1, and fit in 1 GB at 8 KB each"),
             "variance_limit": (self.variance_limit >= 0, "at least 0"),
             "correlation_limit": (0 <= self.correlation_limit <= 1, "in [0, 1]"),
             "pca_warning_limit": (0 <= self.pca_warning_limit <= 1, "in [0, 1]"),

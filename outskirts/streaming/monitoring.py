@@ -25,7 +25,11 @@ class RunningProfile(StreamJob):
         self.table = KeyedTable(spark, self.folder("profile"), ["name"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.upsert_each_batch(describe_numbers(stream), self.table)
+        profile = describe_numbers(stream)
+        # Every column is listed from the start, in a version that comes before the first batch.
+        unseen = [(name, 0, 0, 0, False, None, None) for name in stream.columns]
+        self.table.upsert(small_table(self.spark, unseen, profile.schema.toNullable().toDDL()).coalesce(1), -1)
+        return self.upsert_each_batch(profile, self.table)
 
     def read(self) -> DataFrame:
         return self.table.read()

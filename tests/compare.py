@@ -62,3 +62,21 @@ def plan_of(table: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         table.explain()
     return text.getvalue()
+
+
+def shuffled_rows(table: DataFrame) -> int:
+    """Run a plan, and count the rows that all its shuffles wrote."""
+    table.collect()
+    n_rows, waiting = 0, [table._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "Exchange":
+            n_rows += step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            waiting += [step.children().apply(k) for k in range(step.children().size())]
+    assert n_rows, "the plan has no shuffle"
+    return n_rows

@@ -8,18 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
-from outskirts.operators import evaluation
+from outskirts.operators import evaluation, sampling
 from outskirts.operators.explain import approx_feature_importance, explain, explain_anomalies, worst_per_group
 from outskirts.operators.flags import Flagged, flag_anomalies, sweep_contamination
 from outskirts.operators.forest import Forest, fit_forest, fit_forests
-from outskirts.operators.group_forests import score_by_previous_week, score_within_groups
+from outskirts.operators.group_forests import score_within_groups
 from outskirts.operators.moments import Moments
 from outskirts.operators.preparation import prepare_features
 from outskirts.operators.projection import map_quality_per_group, principal_axes
+from outskirts.operators.weekly_forests import score_by_previous_week
 from outskirts.plans.model import fit_model
 from outskirts.settings import Settings
 from tests import brute_force
-from tests.compare import assert_same_rows, in_order, plan_of, rows_of, table_of, to_pandas
+from tests.compare import assert_same_rows, in_order, plan_of, rows_of, shuffled_rows, table_of, to_pandas
 
 NAMES = ["x", "y", "z"]
 NODES = "tree_id bigint, node_no bigint, feature string, threshold double, n_samples int"
@@ -88,6 +89,22 @@ def test_copies_are_drawn_like_any_other_rows(spark):
     assert n_copies_drawn.std() == pytest.approx(np.sqrt(256 * 2 / 9), rel=0.2)
 
 
+def test_a_sample_without_a_key_shuffles_few_rows_yet_misses_no_copies(spark, any_size, monkeypatch):
+    # A third of the rows are unique, a third come in sixties, and a third in sixty thousands.
+    value = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -(id DIV 180) ELSE 0.5 + id DIV 180000 END"
+    rows, rate = spark.range(0, 1_800_000, 1, 4).selectExpr(f"array(double({value})) AS features"), 1e-4
+    assert shuffled_rows(sampling._candidates(rows.selectExpr("xxhash64(features) AS identity"), rate, [1, 2])) < 36_000
+    drawn = sampling.draw_pools(rows, 1_800_000, rate, [1, 2], key=None).toArrow()
+    assert {1, 60, 60_000} <= set(drawn["n_copies"].to_pylist())
+    monkeypatch.setattr(sampling, "_VOICES", 10**9)
+    assert_same_rows(drawn, sampling.draw_pools(rows, 1_800_000, rate, [1, 2], key=None))
+
+
+def test_forests_fitted_together_may_be_large(spark, cloud):
+    variants = [Settings(n_trees=2001, seed=seed) for seed in range(5)]
+    assert [forest.n_trees for forest in fit_forests(vectors(spark, cloud[:3]), NAMES, 3, variants, "id")] == [2001] * 5
+
+
 def test_identical_rows_score_one_half(spark):
     rows = vectors(spark, [[1, 2, 3]] * 5)
     forest = fit_forest(rows, NAMES, 5, FEW_TREES)
@@ -197,7 +214,7 @@ def test_cutting_a_group_into_chunks_changes_nothing(spark, cloud, request):
     whole = score_within_groups(rows, "id", "g", 3, settings).toArrow()
     assert sorted(rows_of(whole))[1800:1802] == [(1800, "lone", 1, None, None, 0), (1801, "pair", 2, 0.5, 0.5, 0)]
     request.getfixturevalue("as_if_huge")
-    assert_same_rows(score_within_groups(rows.repartition(5), "id", "g", 3, settings), whole, tolerance=1e-14)
+    assert_same_rows(score_within_groups(rows.repartition(5), "id", "g", 3, settings), whole, tolerance=0)
 
 
 def test_each_week_is_judged_by_the_week_before(spark, cloud, any_size):
