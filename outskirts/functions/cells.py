@@ -15,6 +15,10 @@ _PATTERNS = {
     "float": r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z",
     "boolean": r"^(?i:true|false)\z",
 }
+# A column's type, from the number of its values and of those with each narrowest type. Without values it is float.
+COMMON_TYPE = """CASE WHEN n_values > 0 AND n_integer = n_values THEN 'integer'
+                      WHEN n_integer + n_float = n_values THEN 'float'
+                      WHEN n_boolean = n_values THEN 'boolean' ELSE 'string' END"""
 
 
 def without_null_tokens(cell: str) -> str:
@@ -33,10 +37,3 @@ def narrowest_type(cell: str) -> str:
     """SQL for the name of the first type that the cell fits."""
     cases = " ".join(f"WHEN {typed(cell, cell_type)} IS NOT NULL THEN '{cell_type}'" for cell_type in _PATTERNS)
     return f"CASE {cases} ELSE 'string' END"
-
-
-def common_type(cell_types: set[str]) -> str:
-    """The type of a column whose cells have these narrowest types. A column without values is float."""
-    if len(cell_types) == 1:
-        return next(iter(cell_types))
-    return "float" if cell_types <= {"integer", "float"} else "string"

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 # Languages in Latin script by code page, commonest first, each with the letters it adds to ASCII.
 _ACCENTED = {
@@ -37,7 +40,18 @@ _ALPHABETS = {
     "cp1256": ("Arabic", "اليمونرتبةعد"),
     "cp874": ("Thai", "านรอกเงมยลวดทสต่้ัีิ"),
 }
-CODE_PAGES = (*_ACCENTED, *_ALPHABETS, "cp932", "euc-jp", "cp949", "gbk", "cp950")
+# Rarer code pages, each with the one above whose languages it serves.
+_VARIANTS = {
+    "iso8859-15": "cp1252",
+    "cp850": "cp1252",
+    "mac-roman": "cp1252",
+    "iso8859-2": "cp1250",
+    "cp852": "cp1250",
+    "iso8859-5": "cp1251",
+    "mac-cyrillic": "cp1251",
+    "iso8859-7": "cp1253",
+}
+CODE_PAGES = (*_ACCENTED, *_ALPHABETS, *_VARIANTS, "cp932", "euc-jp", "cp949", "gbk", "cp950")
 # The fifty or so most frequent characters of each East Asian script, which tell code pages of equal layout apart.
 _KANJI = "日一国会人年大十二本中長出三同時政事自行社見月分議後前民生連五発間対上部東者党地合市業内相方四定今回新"
 _HANGUL = "이다는의에을고가하지한로서기은사도를자리어대인시그아나일수있들정적니해것상으전게부주라제국과보장요습"
@@ -54,6 +68,22 @@ _AMONG_ASCII = re.compile(r"(?<=[A-Za-z])[^\x00-\x7f]|[^\x00-\x7f](?=[A-Za-z])")
 _AMONG_OWN = re.compile(r"(?<=[^\x00-\x7f])[^\x00-\x7f]")
 
 _ASCII_BITS, _CAPITAL_BITS, _RARE_LETTER_BITS, _STRAY_BITS, _NEIGHBOUR_BITS, _NOISE_BITS = 4.5, 2.5, 7, 13, 4, 9.5
+# The share of a text's letters beyond the most frequent ones, in an alphabet and in other scripts.
+_RARE_IN_ALPHABET, _RARE_ELSEWHERE = 0.25, 0.05
+
+
+class Reading(NamedTuple):
+    """Some bytes as text. ``n_odd`` of its ``n_letters`` beyond ASCII are more than its language would explain.
+
+    Readings that give the same text have the same ``digest``.
+    """
+
+    encoding: str | None
+    language: str | None = None
+    bits: float = 0.0
+    n_letters: int = 0
+    n_odd: float = 0.0
+    digest: int = 0
 
 
 def _double_byte(codec: str, first: int, last: int) -> str:
@@ -86,9 +116,13 @@ class CodePageModel:
             "gbk": {"Chinese": _costs((_double_byte("gb2312", 0xB0, 0xD7), 0.65), (_SIMPLIFIED, 0.3), punctuation)},
             "cp950": {"Chinese": _costs((_double_byte("big5", 0xA4, 0xC5), 0.65), (_TRADITIONAL, 0.3), punctuation)},
         }
+        self.languages |= {page: self.languages[common] for page, common in _VARIANTS.items()}
+
+    def readings(self, body: bytes, is_start: bool = True) -> Iterator[Reading]:
+        """A reading for each language of each code page in which the bytes are valid.
 
-    def readings(self, body: bytes) -> Iterator[tuple[str, str, float]]:
-        """(code page, language, bits) wherever the bytes are valid. A repeated word is no new evidence."""
+        Repeated words count once, and a code page's own rarity counts only at the start of a file.
+        """
         words, control_bits = self._distinct_words(body), _STRAY_BITS * len(set(_CONTROL.findall(body)))
         for place, (page, languages) in enumerate(self.languages.items()):
             try:
@@ -96,11 +130,19 @@ class CodePageModel:
             except UnicodeDecodeError:
                 continue
             counts = Counter(character for character in text if not character.isascii())
-            misplaced = (_AMONG_OWN if page in _ACCENTED else _AMONG_ASCII).findall(text)
+            family = _VARIANTS.get(page, page)
+            misplaced = (_AMONG_OWN if family in _ACCENTED else _AMONG_ASCII).findall(text)
+            misplaced += [b for a, b in pairwise(text) if a.islower() and b.isupper() and not (a + b).isascii()]
             shared = control_bits + _ASCII_BITS * (len(text) - counts.total()) + _NEIGHBOUR_BITS * len(misplaced)
+            if is_start:
+                shared += math.log2(1 + min(place, len(_ACCENTED))) + 2 * (page in _VARIANTS)
+            n_excused = counts.total() * (_RARE_IN_ALPHABET if family in _ALPHABETS else _RARE_ELSEWHERE)
+            # Accented letters do sometimes stand side by side.
+            n_excused -= len(misplaced) * (0.25 if family in _ACCENTED else 1)
             for language, costs in languages.items():
                 bits = sum(n * self._bits(character, costs, page) for character, n in counts.items())
-                yield page, language, shared + bits + math.log2(1 + min(place, len(_ACCENTED)))
+                n_odd = sum(n for character, n in counts.items() if character.lower() not in costs) - n_excused
+                yield Reading(page, language, shared + bits, counts.total(), n_odd, zlib.crc32(text.encode()))
 
     def bits_as_noise(self, body: bytes) -> float:
         """The cost of the same bytes if they are not text at all."""
@@ -116,7 +158,7 @@ class CodePageModel:
     def _bits(character: str, costs: dict[str, float], page: str) -> float:
         if character in costs:
             return costs[character]
-        if page in _ALPHABETS and character.isalpha():
+        if _VARIANTS.get(page, page) in _ALPHABETS and character.isalpha():
             unlisted = _RARE_LETTER_BITS
         else:
             unlisted = _STRAY_BITS + _RARE_LETTER_BITS * (len(character.encode(page, "replace")) - 1)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts import storage
 from outskirts.errors import InputError
 from outskirts.functions.columns import small_table
-from outskirts.operators.preparation import Prepared, prepare_features
+from outskirts.operators.preparation import prepare_features, select_features
 from outskirts.plans import job
 from outskirts.queries.datasets import INPUT_FOLDER, inbox_csv_files, output_folder, restored_inbox
 from outskirts.session import side_by_side
+from outskirts.settings import Settings
 from outskirts.sources import encodings
 from outskirts.sources.csv_files import IGNORED, CsvFiles, list_typed_cells
 from outskirts.sources.files import archived_files, is_csv_in, restore_archive
@@ -21,6 +22,7 @@ from outskirts.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+OVERSEAS_FOLDER = "overseas"
 FIRST_RUN_ON = "2024-10-01"
 
 
@@ -36,7 +38,7 @@ def detect_encodings_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each file is read, ignored or unreadable. The unreadable ones are listed in a report."""
-    files = CsvFiles(inbox_csv_files(spark, data_dir))
+    files = CsvFiles(inbox_csv_files(spark, data_dir), keep_records=False)
     write_csv(files.set_aside, output_folder(spark, output_dir, job.SET_ASIDE))
     checked = files.verdicts.selectExpr("file_path", "status", "array_size(header) AS n_columns", "n_records")
     ignored = read_table(spark, data_dir, "inbox_files").where(~is_csv_in(INPUT_FOLDER))
@@ -52,22 +54,17 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's position in the combined table, which traces report rows back to their files."""
-    return CsvFiles(inbox_csv_files(spark, data_dir)).positions()
+    return CsvFiles(inbox_csv_files(spark, data_dir), keep_records=False).positions()
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's combined schema: each column's position, type and number of values."""
-    columns = CsvFiles(inbox_csv_files(spark, data_dir)).infer_types()
-    return small_table(
-        spark,
-        ((column.name, column_no, column.type, column.n_values) for column_no, column in enumerate(columns)),
-        "column_name string, column_no int, column_type string, n_values bigint",
-    )
+    return CsvFiles(inbox_csv_files(spark, data_dir)).column_types()
 
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's distinct headers and the columns each lacks, which shows why columns turn out sparse."""
-    return CsvFiles(inbox_csv_files(spark, data_dir)).layouts()
+    return CsvFiles(inbox_csv_files(spark, data_dir), keep_records=False).layouts()
 
 
 def type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +83,15 @@ def csv_load_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def folder_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized, null-free features of every record of the folder."""
-    cells = _prepared_folder(spark, data_dir).long()
+    table = CsvFiles.in_folder(spark, restored_inbox(spark, data_dir)).load()
+    cells = prepare_features(table.rows, key=table.key, columns=table.names).long()
     return cells.toDF("row_index", *cells.columns[1:]).select("row_index", "feature", "feature_no", "z")
 
 
 def excluded_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The folder's columns that the model leaves out, and why. The names are also written as a plain list."""
-    preparation = _prepared_folder(spark, data_dir).preparation
+    table = CsvFiles(inbox_csv_files(spark, data_dir)).load()
+    preparation = select_features(table.rows, key=table.key, columns=table.names).preparation
     names = [name for name, _ in preparation.excluded]
     write_lines(spark, names, output_folder(spark, output_dir, job.EXCLUDED_COLUMNS))
     return preparation.exclusions(spark)
@@ -104,6 +103,14 @@ def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.results(run.table.columns[:2]).toDF("row_index", "file_path", *job.RESULT_COLUMNS, "pc1", "pc2")
 
 
+def overseas_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole job on the overseas shops' files, each in its guessed code page, and return every record."""
+    folder = storage.join(restored_inbox(spark, data_dir), OVERSEAS_FOLDER)
+    output_dir = output_folder(spark, output_dir, "reports")
+    run = job.detect_anomalies(spark, folder, output_dir, Settings(guess_encodings=True))
+    return run.results(run.table.columns)
+
+
 def anomalies_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which input files the anomalies come from, with each file's worst record and its main reason."""
     return job.AnomalyJob(CsvFiles(inbox_csv_files(spark, data_dir)).load()).results_by_file()
@@ -140,8 +147,3 @@ def detect_anomalies_rerun(spark: SparkSession, data_dir: str, output_dir: str |
     }
     counts = side_by_side(spark, *(rows.count for rows in counted.values()))
     return small_table(spark, [counts], ", ".join(f"{name} bigint" for name in counted))
-
-
-def _prepared_folder(spark: SparkSession, data_dir: str) -> Prepared:
-    table = CsvFiles.in_folder(spark, restored_inbox(spark, data_dir)).load()
-    return prepare_features(table.rows, key=table.key, columns=table.names)

@@ -1,39 +1,39 @@
 """Reading many CSV files, each with its own encoding and header, as one table.
 
 Spark's CSV source takes one encoding per scan, aligns files by position, and cannot reject a file as a
-whole. So files are read in two passes here. The first checks every piece and counts its records, which
-yields each file's verdict and every record's position without sorting any of them. The second parses
-the sound files and aligns their cells by name.
+whole. Here a first pass checks every piece and counts its records, which yields each file's verdict and
+every record's position without sorting any of them. A task that holds a whole file knows its verdict, and
+keeps its records at once. Only the pieces of large files are read again, when their files have been judged.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
-from outskirts.functions.cells import SQL_TYPES, common_type, narrowest_type, typed, without_null_tokens
-from outskirts.functions.columns import array_of, free_name, name_at, pick, slot, stack
-from outskirts.operators.partitioning import totals_before
-from outskirts.session import side_by_side
+from outskirts.functions.cells import COMMON_TYPE, SQL_TYPES, narrowest_type, typed, without_null_tokens
+from outskirts.functions.columns import array_of, free_name, pick, slot, stack
+from outskirts.operators.partitioning import join_lookup, totals_before
 from outskirts.settings import DEFAULTS, Settings
-from outskirts.sources.csv_parsing import CHECK_SCHEMA, RECORD_SCHEMA, check_piece, parse_pieces
+from outskirts.sources.csv_parsing import BLOCK_SCHEMA, FIRST_PASS_SCHEMA, FirstPass, parse_piece
 from outskirts.sources.encodings import GUESSABLE, first_encoding, guess_encodings
 from outskirts.sources.files import list_folder
-from outskirts.sources.pieces import Pieces, cut_files, map_files
+from outskirts.sources.pieces import cut_files, map_files
 from outskirts.storage import materialize, save_table
 
 log = logging.getLogger(__name__)
 
 OK, IGNORED, UNDECODABLE, EMPTY, MALFORMED = "ok", "ignored", "undecodable", "empty", "malformed"
-# More distinct names than this mean that files lack their header line, and no table could hold them.
+# More distinct names than this mean that files lack their header line, and no wide table could hold them.
 MAX_COLUMNS = 10_000
+# What a hash table needs for one file or column, beyond its name.
+_ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -63,15 +63,25 @@ class CsvTable:
 
 
 class CsvFiles:
-    """A checked set of CSV files. Construction runs the first pass."""
+    """A checked set of CSV files. Construction runs the first pass.
 
-    def __init__(self, files: DataFrame, settings: Settings = DEFAULTS):
-        self._pieces = pieces = cut_files(files)
-        encodings = settings.encodings
+    Turn ``keep_records`` off if only verdicts, headers or positions are needed. Records can then still be had, by
+    reading the files again.
+    """
+
+    def __init__(self, files: DataFrame, settings: Settings = DEFAULTS, keep_records: bool = True):
+        tried = possible = settings.encodings
         if settings.guess_encodings:
-            guesses = guess_encodings(files).selectExpr("file_path", "array_compact(array(encoding)) AS guessed")
-            pieces, encodings = replace(pieces, rows=pieces.rows.join(guesses, "file_path")), GUESSABLE
-        self._checked = materialize(_check_pieces(pieces, encodings))
+            guesses = guess_encodings(files).selectExpr("file_path", "encoding AS guessed", "1L AS n_rows")
+            files, tried, possible = _look_up(files, guesses, "file_path"), (), GUESSABLE
+        pieces, first_pass = cut_files(files), FirstPass(tried, keep_records)
+        self._n_tasks, self._contents = pieces.n_tasks, None
+        self._first_pass = checks = materialize(map_files(pieces.rows, first_pass, FIRST_PASS_SCHEMA))
+        if "content" in files.columns:
+            cut = checks.where("content IS NOT NULL").select(*pieces.rows.columns)
+            checks = checks.union(map_files(cut.repartition(self._n_tasks), first_pass.check, FIRST_PASS_SCHEMA))
+            self._contents = cut.select("file_path", "start", "content")
+        self._checked = materialize(_judge_files(checks.where("n_lines IS NOT NULL"), possible))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> CsvFiles:
@@ -93,26 +103,14 @@ class CsvFiles:
 
     def layouts(self) -> DataFrame:
         """One row per distinct header, with the columns that it lacks and the files and records that have it."""
-        lacking = F.array_except(F.lit(self.columns).cast("array<string>"), "header")
+        all_names = self._places.agg(F.expr("sort_array(collect_list(struct(place, column_name))).column_name"))
+        lacking = F.array_except(all_names.scalar(), "header")
         described = self._headers.withColumns({"column_names": F.col("header"), "lacking_columns": lacking})
         return described.select("first_file", "column_names", "lacking_columns", "n_files", "n_records")
 
-    @cached_property
-    def columns(self) -> list[str]:
-        """All column names in order of first appearance."""
-        places = (
-            self._headers.selectExpr("first_file", "posexplode(header) AS (position, name)")
-            .groupBy("name")
-            .agg(F.expr("min(struct(first_file, position)) AS place"))
-        )
-        names = [row["name"] for row in places.orderBy("place").limit(MAX_COLUMNS + 1).collect()]
-        if len(names) > MAX_COLUMNS:
-            raise InputError(f"the files have over {MAX_COLUMNS} distinct column names; do they all have a header?")
-        return names
-
     def positions(self) -> DataFrame:
         """``row_index``, ``file_path`` and ``record_no`` of every record, without reading the files again."""
-        pieces = self._numbered.repartition(self._pieces.n_tasks)
+        pieces = self._numbered.repartition(self._n_tasks)
         offsets = pieces.selectExpr("*", "explode(sequence(0L, n_piece_records - 1)) AS offset")
         return offsets.selectExpr("first_row + offset AS row_index", "file_path", "first_record + offset AS record_no")
 
@@ -121,44 +119,90 @@ class CsvFiles:
 
         Null tokens and absent cells are null. ``numbered`` adds ``row_index``, which runs through all files.
         """
-        plan = self._numbered if numbered else self._readable.withColumn("first_row", F.lit(0))
-        parsed = self._pieces.balanced(plan).mapInArrow(lambda batches: parse_pieces(batches, columns), RECORD_SCHEMA)
-        cells = (f"{without_null_tokens(f'cells[{k}]')} AS {slot(k)}" for k in range(len(columns)))
-        return parsed.selectExpr(*(["row_index"] if numbered else []), "file_path", "record_no", *cells)
+        names = F.lit(list(columns)).cast("array<string>")
+        in_header = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+        rows = _records(self._blocks(numbered).withColumn("in_header", in_header))
+        cells = (f"{without_null_tokens(f'get(record, in_header[{k}])')} AS {slot(k)}" for k in range(len(columns)))
+        return rows.selectExpr(*(["row_index"] if numbered else []), "file_path", "record_no", *cells)
 
     def cells(self) -> DataFrame:
-        """One row per non-null cell."""
-        cells = _cells(self.records(self.columns), self.columns, ["file_path", "record_no"])
-        return cells.selectExpr("file_path", "record_no", "name AS column_name", "value AS cell")
+        """One row per non-null cell. Each record meets its own header only, so there may be any number of names."""
+        return _cells(self._blocks())
 
-    def infer_types(self) -> list[CsvColumn]:
-        """Each column's type, decided by all of its cells in all files."""
-        return _infer_types(self.records(self.columns), self.columns)
+    def column_types(self) -> DataFrame:
+        """Each column's number in order of first appearance, and its type, decided by all of its cells in all files."""
+        described = materialize(self._describe_columns(self._blocks()))
+        numbered = totals_before(described, ["place"], {"column_no": "1"}, n_rows=described.count())
+        return numbered.selectExpr("column_name", "int(column_no) AS column_no", "column_type", "n_values")
 
     def type_conflicts(self, min_share: float = 0.9) -> DataFrame:
         """The cells that alone keep a column from being numbers or booleans, with the type it nearly has.
 
         One stray text turns a whole column of amounts into labels, so these are worth fixing at the source.
         """
-        records = materialize(self.records(self.columns))
-        nearly = [_nearly_type(counts, min_share) for counts in _count_cell_types(records, self.columns)]
-        cells = _cells(records, self.columns, ["file_path", "record_no"])
-        suspects = cells.withColumn("expected_type", name_at(nearly, "position")).where("expected_type IS NOT NULL")
-        misfits = " OR ".join(f"expected_type = '{t}' AND {typed('value', t)} IS NULL" for t in ("float", "boolean"))
-        return suspects.where(misfits).selectExpr(
-            "name AS column_name", "expected_type", "file_path", "record_no", "value AS cell"
+        blocks, types = self._blocks(), {"float": "n_integer + n_float", "boolean": "n_boolean"}
+        is_most = f"BETWEEN {min_share}D * n_values AND n_values - 1"
+        nearly = " ".join(f"WHEN {n_fitting} {is_most} THEN '{name}'" for name, n_fitting in types.items())
+        expected = self._describe_columns(blocks).selectExpr(
+            "column_name", f"CASE {nearly} END AS expected_type", "n_values AS n_rows"
         )
+        suspects = _look_up(_cells(blocks), expected.where("expected_type IS NOT NULL"), "column_name")
+        misfits = " OR ".join(f"expected_type = '{t}' AND {typed('cell', t)} IS NULL" for t in types)
+        return suspects.where(misfits).select("column_name", "expected_type", "file_path", "record_no", "cell")
 
     def load(self) -> CsvTable:
-        """The typed table. Its text is stored once, so later passes do not touch the files."""
-        side_by_side(self._checked.sparkSession, lambda: self.columns, lambda: self._numbered)
-        text = materialize(self.records(self.columns, numbered=True))
-        columns = _infer_types(text, self.columns)
-        values = (f"cast({slot(k)} AS {SQL_TYPES[column.type]})" for k, column in enumerate(columns))
-        key, origin = free_name("row_index", self.columns), free_name("file_path", self.columns)
+        """The typed table. It is stored, so later passes do not touch the files."""
+        described = self._describe_columns(self._blocks()).orderBy("place").limit(MAX_COLUMNS + 1)
+        columns = [CsvColumn(*row) for row in described.select("column_name", "column_type", "n_values").collect()]
+        if len(columns) > MAX_COLUMNS:
+            raise InputError(f"one table cannot have over {MAX_COLUMNS} columns; do all files have a header?")
+        names = [column.name for column in columns]
+        values = (f"cast({slot(k)} AS {SQL_TYPES[column.type]}) AS {slot(k)}" for k, column in enumerate(columns))
+        rows = materialize(self.records(names, numbered=True).selectExpr("row_index", "file_path", *values))
+        key, origin = free_name("row_index", names), free_name("file_path", names)
         log.info("Loaded %d columns: %s", len(columns), ", ".join(f"{c.name} ({c.type})" for c in columns))
-        rows = text.selectExpr("row_index", "file_path", *values).toDF(key, origin, *self.columns)
-        return CsvTable(rows, key, origin, columns, self)
+        return CsvTable(rows.toDF(key, origin, *names), key, origin, columns, self)
+
+    def _blocks(self, numbered: bool = False) -> DataFrame:
+        """The records of all sound files in small blocks. Only if ``numbered`` does ``first_row`` count from row 0."""
+        blocks = self._first_pass.where("records IS NOT NULL")
+        if numbered:
+            runs = self._numbered.where("run = file_path").selectExpr("run", "first_row AS run_start", "1L AS n_rows")
+            blocks = join_lookup(blocks, runs, "run", self._sizes["run_bytes"] or 0, runs)
+            blocks = blocks.withColumn("first_row", F.expr("run_start + first_row"))
+        blocks = blocks.select("file_path", "header", "first_record", "first_row", "records")
+        return blocks.union(self._second_pass) if self._sizes["n_unread"] else blocks
+
+    @cached_property
+    def _second_pass(self) -> DataFrame:
+        pieces = self._numbered.where("run IS NULL")
+        if self._contents is None:
+            pieces = pieces.repartition(self._n_tasks, "file_path", "start")
+        else:
+            pieces = self._contents.join(pieces, ["file_path", "start"])
+        return materialize(map_files(pieces, parse_piece, BLOCK_SCHEMA))
+
+    def _describe_columns(self, blocks: DataFrame) -> DataFrame:
+        """Each column's ``place``, its cells of each narrowest type as ``n_integer`` and so on, and its type."""
+        tallies = _cells(blocks).groupBy("column_name", F.expr(narrowest_type("cell")).alias("type")).count()
+        counts = (F.expr(f"sum(if(type = '{name}', count, 0)) AS n_{name}") for name in SQL_TYPES)
+        return (
+            tallies.unionByName(self._places, allowMissingColumns=True)
+            .groupBy("column_name")
+            .agg(F.min("place").alias("place"), F.expr("coalesce(sum(count), 0) AS n_values"), *counts)
+            .withColumn("column_type", F.expr(COMMON_TYPE))
+        )
+
+    @cached_property
+    def _sizes(self) -> Row:
+        run_bytes = f"sum(if(run = file_path, octet_length(run) + {_ENTRY_BYTES}, 0)) AS run_bytes"
+        return self._readable.selectExpr("count(*) AS n_pieces", "count_if(run IS NULL) AS n_unread", run_bytes).first()
+
+    @property
+    def _places(self) -> DataFrame:
+        """Where each column first appears."""
+        named = self.verdicts.selectExpr("file_path", "posexplode(header) AS (position, column_name)")
+        return named.groupBy("column_name").agg(F.expr("min(struct(file_path, position)) AS place"))
 
     @property
     def _headers(self) -> DataFrame:
@@ -178,7 +222,8 @@ class CsvFiles:
 
     @cached_property
     def _numbered(self) -> DataFrame:
-        return totals_before(self._readable, ["file_path", "start"], {"first_row": "n_piece_records"})
+        order, n_pieces = ["file_path", "start"], self._sizes["n_pieces"]
+        return totals_before(self._readable, order, {"first_row": "n_piece_records"}, n_rows=n_pieces)
 
 
 def list_typed_cells(table: DataFrame) -> DataFrame:
@@ -198,9 +243,9 @@ def list_typed_cells(table: DataFrame) -> DataFrame:
     return listed.where("value IS NOT NULL").selectExpr("row_index", "name AS column_name", "value.*")
 
 
-def _check_pieces(pieces: Pieces, encodings: Sequence[str]) -> DataFrame:
+def _judge_files(checks: DataFrame, encodings: Sequence[str]) -> DataFrame:
     """One row per piece, with its place in the file and the verdict on the whole file."""
-    location = ["file_path", "start", "stop", *(["uri"] if "uri" in pieces.rows.columns else [])]
+    location = ["file_path", "start", "stop", "uri", "run"]
     file = "PARTITION BY file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
     whole, earlier = f"OVER ({file} UNBOUNDED FOLLOWING)", f"OVER ({file} 1 PRECEDING)"
     verdict = f"""CASE WHEN encoding IS NULL THEN array('{UNDECODABLE}', 'the bytes are valid in no supported encoding')
@@ -210,7 +255,7 @@ def _check_pieces(pieces: Pieces, encodings: Sequence[str]) -> DataFrame:
                            THEN array('{MALFORMED}', 'a record has more fields than the header')
                        ELSE array('{OK}', NULL) END"""
     return (
-        map_files(pieces.balanced(), partial(check_piece, encodings=encodings), CHECK_SCHEMA)
+        checks.select(*location, "headers", "n_lines", "width", "error")
         .selectExpr(
             "*",
             f"{first_encoding(f'bool_and(map_contains_key(headers, {{}})) {whole}', encodings)} AS encoding",
@@ -235,24 +280,19 @@ def _check_pieces(pieces: Pieces, encodings: Sequence[str]) -> DataFrame:
     )
 
 
-def _cells(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return stack(records, keep, array_of(map(slot, range(len(columns))), "string"), columns).where("value IS NOT NULL")
-
-
-def _count_cell_types(records: DataFrame, columns: Sequence[str]) -> list[Counter]:
-    """Per column, how many cells have each narrowest type."""
-    found = [Counter() for _ in columns]
-    tallies = _cells(records, columns, []).groupBy("position", F.expr(narrowest_type("value"))).count()
-    for position, cell_type, n_cells in tallies.collect():
-        found[position][cell_type] = n_cells
-    return found
+def _records(blocks: DataFrame) -> DataFrame:
+    rows = blocks.selectExpr("*", "posexplode(records) AS (offset, record)")
+    return rows.selectExpr("*", "first_record + offset AS record_no", "first_row + offset AS row_index")
 
 
-def _infer_types(records: DataFrame, columns: Sequence[str]) -> list[CsvColumn]:
-    found = _count_cell_types(records, columns)
-    return [CsvColumn(name, common_type(set(counts)), counts.total()) for name, counts in zip(columns, found)]
+def _cells(blocks: DataFrame) -> DataFrame:
+    named = "inline(arrays_zip(header, record)) AS (column_name, cell)"
+    cells = _records(blocks).selectExpr("file_path", "record_no", named)
+    return cells.where(f"{without_null_tokens('cell')} IS NOT NULL")
 
 
-def _nearly_type(counts: Counter, min_share: float) -> str | None:
-    n_fitting = {"float": counts["integer"] + counts["float"], "boolean": counts["boolean"]}
-    return next((name for name, n in n_fitting.items() if min_share * counts.total() <= n < counts.total()), None)
+def _look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a lookup of any size, which states for each text ``key`` the ``n_rows`` that have it."""
+    lookup = materialize(lookup)
+    (n_bytes,) = lookup.selectExpr(f"coalesce(sum(octet_length({key}) + {_ENTRY_BYTES}), 0)").first()
+    return join_lookup(rows, lookup.drop("n_rows"), key, n_bytes, lookup)

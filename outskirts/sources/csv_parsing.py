@@ -1,28 +1,28 @@
-"""What a task does with a piece of a CSV file: check it, or turn its records into Arrow batches."""
+"""What a task does with a piece of a CSV file: check it, and hand on its records in small blocks."""
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched, islice
 
-import numpy as np
 import pyarrow as pa
 
 from outskirts.errors import InputError
 from outskirts.functions.columns import free_names
 from outskirts.sources.encodings import decodings
-from outskirts.sources.files import FileSystems
-from outskirts.sources.pieces import read_mark, read_piece
+from outskirts.sources.pieces import cut_archived, read_mark, read_piece
 
-CHECK_SCHEMA = """file_path string, start bigint, stop bigint, uri string,
-                  headers map<string, array<string>>, n_lines bigint, width int, error string"""
-RECORD_SCHEMA = "file_path string, record_no bigint, row_index bigint, cells array<string>"
+BLOCK_SCHEMA = """file_path string, header array<string>, first_record bigint, first_row bigint,
+                  records array<array<string>>"""
+# The first pass gives three kinds of rows: checks of pieces, blocks of records, and pieces of large archived files.
+FIRST_PASS_SCHEMA = f"""{BLOCK_SCHEMA}, run string, n_bytes bigint, start bigint, stop bigint, uri string,
+    content binary, guessed string, headers map<string, array<string>>, n_lines bigint, width int, error string"""
 # A piece only gets this long if a record does, and Spark cannot hold such a row.
 _MAX_PIECE_BYTES = 2**31 - 1
-_BATCH_CELLS = 200_000
-_BATCH_BYTES = 32 * 2**20
+_BLOCK_RECORDS = 64
 _UNCLOSED = "a quoted field is never closed"
 
 
@@ -36,60 +36,67 @@ def _records(text: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
 
 
-def check_piece(source: pa.NativeFile, piece: dict, encodings: Sequence[str]) -> Iterator[dict]:
-    """Count a piece's lines and fields, and read its first line as a header in each encoding that fits."""
-    size = piece["stop"] - piece["start"]
-    error = f"{_UNCLOSED}, or a record exceeds 2 GB" if size > _MAX_PIECE_BYTES else None
-    mark, body = (read_mark(source), b"") if error else read_piece(source, piece)
-    # A part of a file cannot know which encoding the rest will allow, so it answers for each.
-    n_answers = 1 if size == piece["n_bytes"] else None
-    texts = dict(islice(decodings(mark, body, piece.get("guessed", encodings)), n_answers))
-
-    widths = []
-    try:
-        widths = list(map(len, _records(next(iter(texts.values()), ""))))
-    except csv.Error as problem:
-        error = _UNCLOSED if "end of data" in str(problem) else "text follows a closing quote"
-    headers = [(name, column_names(next(_records(text))) if widths else None) for name, text in texts.items()]
-    yield {"headers": headers, "n_lines": len(widths), "width": max(widths, default=0), "error": error}
-
-
-def parse_pieces(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Parse pieces into batches of a steady size, however small or large the files are."""
-    stores, pending, n_rows, n_bytes = FileSystems(), [], 0, 0
-    batch_rows = max(1, _BATCH_CELLS // max(len(columns), 1))
-    for batch in batches:
-        for piece in batch.to_pylist():
-            with stores.open(piece) as source:
-                _, text = next(decodings(*read_piece(source, piece), [piece["encoding"]]))
-            for part in _aligned_records(text, piece, columns, batch_rows):
-                pending.append(part)
-                n_rows, n_bytes = n_rows + len(part), n_bytes + part.get_total_buffer_size()
-                if n_rows >= batch_rows or n_bytes >= _BATCH_BYTES:
-                    yield pa.concat_batches(pending)
-                    pending, n_rows, n_bytes = [], 0, 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _aligned_records(text: str, piece: dict, columns: Sequence[str], batch_rows: int) -> Iterator[pa.RecordBatch]:
-    in_header = {name: position for position, name in enumerate(piece["header"])}
-    wanted = np.array([in_header.get(name, len(in_header)) for name in columns], np.int32)
-    records, n_done = islice(_records(text), piece["has_header"], None), 0
-    while some := list(islice(records, batch_rows)):
-        fields = pa.array(some, pa.list_(pa.string()))
-        bounds = fields.offsets.to_numpy()[:, None]
-        at = bounds[:-1] + wanted
-        cells = fields.values.take(pa.array(at.reshape(-1), mask=(at >= bounds[1:]).reshape(-1)))
-        numbers = np.arange(n_done, n_done + len(some))
-        yield pa.record_batch(
-            {
-                "file_path": pa.repeat(piece["file_path"], len(some)),
-                "record_no": numbers + piece["first_record"],
-                "row_index": numbers + piece["first_row"],
-                "cells": pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * len(columns), cells),
-            }
-        )
-        n_done += len(some)
-    if n_done != piece["n_piece_records"]:
+@dataclass
+class FirstPass:
+    """Checks one task's pieces. A piece that is a whole, sound file also gives its records, if they are to be kept.
+
+    Files that follow each other in a folder form a ``run``, named after the first. Their rows are numbered from its
+    start, so the positions in the whole table take one offset per run rather than one per file.
+    """
+
+    encodings: Sequence[str]
+    keep_records: bool
+    run: str | None = None
+    n_run_rows: int = 0
+
+    def __call__(self, source: pa.NativeFile, piece: dict) -> Iterator[dict]:
+        if parts := cut_archived(source, piece):
+            yield from parts
+            return
+        check, lines = self._parse(source, piece)
+        is_whole = piece["stop"] - piece["start"] == piece["n_bytes"]
+        if not is_whole or "content" in piece:
+            self.run, self.n_run_rows = None, 0
+        if self.keep_records and is_whole and len(lines) > 1 and check["width"] == len(lines[0]):
+            check["run"] = self.run = self.run or piece["file_path"]
+            shared = {"run": self.run, "header": column_names(lines[0])}
+            yield from (block | shared for block in _blocks(lines[1:], 0, self.n_run_rows))
+            self.n_run_rows += len(lines) - 1
+        yield check
+
+    def check(self, source: pa.NativeFile, piece: dict) -> Iterator[dict]:
+        yield self._parse(source, piece)[0]
+
+    def _parse(self, source: pa.NativeFile, piece: dict) -> tuple[dict, list[list[str]]]:
+        """A piece's lines with their counts, and the first of them as a header in each encoding that fits."""
+        size = piece["stop"] - piece["start"]
+        error = f"{_UNCLOSED}, or a record exceeds 2 GB" if size > _MAX_PIECE_BYTES else None
+        mark, body = (read_mark(source), b"") if error else read_piece(source, piece)
+        # A part of a file cannot know which encoding the rest will allow, so it answers for each.
+        n_answers = 1 if size == piece["n_bytes"] else None
+        encodings = [piece["guessed"]] if piece.get("guessed") else self.encodings
+        texts = dict(islice(decodings(mark, body, encodings), n_answers))
+
+        lines = []
+        try:
+            lines = list(_records(next(iter(texts.values()), "")))
+        except csv.Error as problem:
+            error = _UNCLOSED if "end of data" in str(problem) else "text follows a closing quote"
+        headers = [(name, column_names(next(_records(text))) if lines else None) for name, text in texts.items()]
+        width = max(map(len, lines), default=0)
+        return {"headers": headers, "n_lines": len(lines), "width": width, "error": error}, lines
+
+
+def parse_piece(source: pa.NativeFile, piece: dict) -> Iterator[dict]:
+    """The records of a piece whose file has been judged sound, and whose place in it is known."""
+    _, text = next(decodings(*read_piece(source, piece), [piece["encoding"]]))
+    records = list(islice(_records(text), piece["has_header"], None))
+    if len(records) != piece["n_piece_records"]:
         raise InputError(f"{piece['file_path']} changed while it was being read")
+    return _blocks(records, piece["first_record"], piece["first_row"])
+
+
+def _blocks(records: Iterable[list[str]], first_record: int, first_row: int) -> Iterator[dict]:
+    for block in batched(records, _BLOCK_RECORDS):
+        yield {"records": block, "first_record": first_record, "first_row": first_row}
+        first_record, first_row = first_record + len(block), first_row + len(block)

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import codecs
+import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.code_pages import CODE_PAGES, CodePageModel
+from outskirts.functions.code_pages import CODE_PAGES, CodePageModel, Reading
 from outskirts.settings import DEFAULTS
-from outskirts.sources.pieces import MARKS, cut_files, map_files, read_piece
+from outskirts.sources.pieces import MARKS, UNCUTTABLE, WIDE_ENCODINGS, cut_files, map_files, read_piece
 
 _SELF_EVIDENT = ("ascii", "utf-8")
-GUESSABLE = (*_SELF_EVIDENT, *CODE_PAGES)
+# The escape sequences by which 7-bit encodings leave ASCII.
+_ESCAPES = {"iso2022-jp": re.compile(rb"\x1b(?:\$[@B]|\(J)"), "iso2022-kr": re.compile(rb"\x1b\$\)C")}
+_ANY_ESCAPE = re.compile(rb"\x1b[$(]|\x00")
+_HEAD_BYTES = 64 * 2**10
+GUESSABLE = (*_SELF_EVIDENT, *UNCUTTABLE, *CODE_PAGES)
 
 
 def decodings(mark: bytes, body: bytes, unmarked: Sequence[str]) -> Iterator[tuple[str, str]]:
     """Each encoding in which the bytes are valid, with the text. A mark allows only its own."""
+    if list(unmarked) == ["utf-32"]:
+        # Its little-endian mark begins like that of UTF-16.
+        mark, body = b"", mark + body
     for name, codec in [MARKS[mark]] if mark else zip(unmarked, unmarked):
         try:
             yield name, body.decode(codec)
@@ -37,7 +47,7 @@ def detect_encodings(files: DataFrame, unmarked: Sequence[str] = DEFAULTS.encodi
     def try_all(source: pa.NativeFile, piece: dict) -> Iterator[dict]:
         yield {"valid": [name for name, _ in decodings(*read_piece(source, piece), unmarked)]}
 
-    pieces = cut_files(files, whole_records=False).balanced()
+    pieces = cut_files(files, whole_records=False).rows
     return (
         map_files(pieces, try_all, "file_path string, n_bytes bigint, valid array<string>")
         .groupBy("file_path", "n_bytes")
@@ -51,35 +61,63 @@ def guess_encodings(files: DataFrame) -> DataFrame:
 
     Validity cannot tell code pages apart: Korean and Chinese files are valid EUC-JP, and nearly anything is
     valid Latin. So each piece reports how surprising its text is under every reading, and the totals are
-    compared. ``confidence`` is the winner's probability; it is 0, with a null encoding, for binary files.
+    compared. ``confidence`` is the probability of the winner's text, lowered if even that is full of odd letters, as
+    it is in a code page that is not known here. It is 0, with a null encoding, for binary files.
     """
     model = CodePageModel()
 
     def weigh(source: pa.NativeFile, piece: dict) -> Iterator[dict]:
         mark, body = read_piece(source, piece)
-        evident = [(name, None, 0.0) for name, _ in decodings(mark, body, _SELF_EVIDENT)]
-        is_settled = mark or evident and piece["stop"] - piece["start"] == piece["n_bytes"]
-        readings = evident if is_settled else evident + list(model.readings(body))
-        yield {"readings": [*readings, (None, None, model.bits_as_noise(body))]}
-
-    reading = "struct<encoding: string, language: string, bits: double>"
+        if wide := _wide_encoding(source):
+            readings = [Reading(wide)]
+        else:
+            readings = [Reading(name) for name, _ in decodings(mark, body, _evident_encodings(body))]
+            is_settled = mark or readings and piece["stop"] - piece["start"] == piece["n_bytes"]
+            readings += [] if is_settled else model.readings(body, is_start=piece["start"] == 0)
+        yield {"readings": [*readings, Reading(None, bits=model.bits_as_noise(body), digest=-1)]}
+
+    reading = "struct<encoding string, language string, bits double, n_letters bigint, n_odd double, digest bigint>"
     schema = f"file_path string, n_bytes bigint, readings array<{reading}>"
     totals = (
-        map_files(cut_files(files, whole_records=False).balanced(), weigh, schema)
+        map_files(cut_files(files, whole_records=False).rows, weigh, schema)
         .selectExpr("file_path", "n_bytes", "inline(readings)")
         .groupBy("file_path", "n_bytes", "encoding", "language")
-        .agg(F.sum("bits").alias("bits"), F.count("*").alias("n_pieces"))
+        .agg(*(F.sum(name).alias(name) for name in Reading._fields[2:]), F.count("*").alias("n_pieces"))
     )
     file = Window.partitionBy("file_path")
     is_evident = F.expr("encoding IS NOT NULL AND language IS NULL")
     weight = F.pow(2.0, F.min("bits").over(file) - F.col("bits"))
-    share = F.sum("weight").over(Window.partitionBy("file_path", "encoding")) / F.sum("weight").over(file)
+    share = F.sum("weight").over(Window.partitionBy("file_path", "digest")) / F.sum("weight").over(file)
+    fit = F.expr("pow(1 - least(greatest(coalesce(try_divide(n_odd, n_letters), 1), 0), 1), 6)")
+    confidence = F.when(is_evident, 1.0).when(F.col("encoding").isNull(), 0.0).otherwise(F.least(share, F.lit(1)) * fit)
     return (
         totals.withColumn("fits_all", F.col("n_pieces") == F.max("n_pieces").over(file))
         .where("fits_all")
         .withColumn("weight", weight)
-        .withColumn("confidence", F.when(is_evident, 1.0).when(F.col("encoding").isNull(), 0.0).otherwise(share))
+        .withColumn("confidence", confidence)
         .withColumn("place", F.row_number().over(file.orderBy(is_evident.desc(), "bits", "encoding", "language")))
         .where("place = 1")
         .select("file_path", "encoding", "confidence", "language", "n_bytes")
     )
+
+
+def _wide_encoding(source: pa.NativeFile) -> str | None:
+    """UTF-32 or unmarked UTF-16, if that turns the zero bytes at the file's start into lines of text."""
+    head = source.read_at(_HEAD_BYTES, 0)
+    is_marked = head.startswith((codecs.BOM_UTF32_LE, codecs.BOM_UTF32_BE))
+    if b"\0" not in head or not is_marked and head.startswith(tuple(MARKS)):
+        return None
+    for name in WIDE_ENCODINGS[:1] if is_marked else WIDE_ENCODINGS[1:]:
+        with suppress(UnicodeDecodeError):
+            text = codecs.getincrementaldecoder(name)().decode(head, final=len(head) == source.size())
+            if "\0" not in text and (is_marked or re.search(r"[,\r\n]", text)):
+                return name
+    return None
+
+
+def _evident_encodings(body: bytes) -> list[str]:
+    """The encodings that are right if they are valid. Bytes with escapes or zeros are not simply ASCII."""
+    if body.isascii() and _ANY_ESCAPE.search(body):
+        return [name for name, escape in _ESCAPES.items() if escape.search(body)]
+    # A piece without escapes may still belong to a file that has some.
+    return [*_SELF_EVIDENT, *_ESCAPES]

@@ -1,15 +1,17 @@
 """Sets of raw files as DataFrames.
 
 A file set has ``file_path`` and ``n_bytes``, and either the ``uri`` that tasks read from or the ``content``
-itself. Folders are listed and read through Arrow's file systems, because Spark's binary file source skips
+itself. Folders are read through Arrow's file systems, because Spark's binary file source skips
 empty files and names that start with a dot or underscore, and cannot read part of a file.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -18,8 +20,11 @@ from pyspark.sql import functions as F
 
 from outskirts import storage
 from outskirts.errors import InputError
+from outskirts.functions.columns import small_table
 from outskirts.operators.partitioning import spread
 
+PAGE_FILES = 100_000
+_LISTING = "name string, n_bytes bigint"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -45,26 +50,36 @@ class FileSystems:
         return store.open_input_file(path)
 
 
-def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The files of a folder. Each ``file_path`` starts with the folder's own name, as in ``in/a.csv``."""
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files directly inside a folder. Each ``file_path`` starts with the folder's own name, as in ``in/a.csv``.
+
+    The listing is read a page at a time, and full pages go to a manifest table in the shared folder.
+    """
     uri = storage.qualified(spark, folder)
     store, path = FileSystems().locate(uri)
     if store.get_file_info(path).type != arrow_fs.FileType.Directory:
         raise InputError(f"the input folder does not exist: {folder}")
-    found = [info for info in store.get_file_info(arrow_fs.FileSelector(path, recursive=recursive)) if info.is_file]
-    listing = pa.table(
-        {
-            "name": pa.array([info.path[len(path) :] for info in found], pa.string()),
-            "n_bytes": pa.array([info.size for info in found], pa.int64()),
-        }
-    )
-    return spark.createDataFrame(listing).select(
-        F.concat(F.lit(posixpath.basename(uri)), "name").alias("file_path"),
+    entries = _mounted_files(path) if isinstance(store, arrow_fs.LocalFileSystem) else storage.files_in(spark, uri)
+    manifest = None
+    while len(page := list(islice(entries, PAGE_FILES))) == PAGE_FILES:
+        manifest = manifest or storage.temporary_folder(spark, "listing")
+        small_table(spark, page, _LISTING).coalesce(1).write.mode("append").parquet(manifest)
+    listing = small_table(spark, page, _LISTING)
+    if manifest:
+        listing = listing.union(spark.read.schema(_LISTING).parquet(manifest))
+    return listing.select(
+        F.concat(F.lit(posixpath.basename(uri) + "/"), "name").alias("file_path"),
         "n_bytes",
-        F.concat(F.lit(uri), "name").alias("uri"),
+        F.concat(F.lit(uri + "/"), "name").alias("uri"),
     )
 
 
+def _mounted_files(path: str) -> Iterator[tuple[str, int]]:
+    """Hadoop would list a local folder all at once, and fail on a name with a colon."""
+    with os.scandir(path) as entries:
+        yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The CSV files that arrive in a folder, as a stream. Hidden and empty files count as still uploading."""
     uri = storage.qualified(spark, folder)

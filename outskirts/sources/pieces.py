@@ -13,8 +13,9 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from outskirts.operators.partitioning import TASK_BYTES, spread
+from outskirts.operators.partitioning import TASK_BYTES, source_bytes, spread, totals_before
 from outskirts.sources.files import FileSystems
 from outskirts.storage import materialize
 
@@ -34,7 +35,11 @@ MARKS = {
     codecs.BOM_UTF16_LE: ("utf-16", "utf-16-le"),
     codecs.BOM_UTF16_BE: ("utf-16", "utf-16-be"),
 }
+# Encodings that are only ever guessed. Their characters can hold the bytes of a quote or line break.
+WIDE_ENCODINGS = ("utf-32", "utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be")
+UNCUTTABLE = (*WIDE_ENCODINGS, "iso2022-jp", "iso2022-kr")
 
+_BATCH_BYTES, _BATCH_ROWS = 2**20, 10_000
 _CODE_UNITS = {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2"}
 # Opening a file takes about as long as reading this much of it.
 _OPEN_BYTES = 64 * 2**10
@@ -60,54 +65,59 @@ def read_piece(source: pa.NativeFile, piece: dict) -> tuple[bytes, bytes]:
 
 
 def map_files(files: DataFrame, work: Callable[[pa.NativeFile, dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Open the file of each row and emit the records that ``work`` gives, filled up from that row."""
+    """Open the file of each row and emit the records that ``work`` gives, filled up from that row but for its bytes.
+
+    Each task has its own copy of ``work``.
+    """
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = FileSystems()
-        for batch in batches:
-            results = []
-            for file in batch.to_pylist():
-                with stores.open(file) as source:
-                    results += [file | result for result in work(source, file)]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+        stores, own_work, results, n_bytes = FileSystems(), copy(work), [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with stores.open(file) as source:
+                results += [file | {"content": None} | result for result in own_work(source, file)]
+            n_bytes += file["stop"] - file["start"] if "stop" in file else 0
+            if n_bytes >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return files.mapInArrow(each_file, schema)
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A file set with one row per byte range from ``start`` to ``stop``, and the parallelism its bytes call for."""
+    """A file set with one row per byte range from ``start`` to ``stop``, in the ``n_tasks`` that its bytes call for."""
 
     rows: DataFrame
     n_tasks: int
 
-    def balanced(self, described: DataFrame | None = None) -> DataFrame:
-        """All pieces, or those with a row in ``described``, ready to be read in even tasks."""
-        if "content" in self.rows.columns:
-            # These rows hold their bytes, so their tasks are sized already.
-            contents = self.rows.select("file_path", "start", "content")
-            return self.rows if described is None else contents.join(described, ["file_path", "start"])
-        # A file's pieces go to consecutive tasks. No place depends on the listing, so runs repeat exactly.
-        task = F.expr(f"int(pmod(hash(file_path) + start DIV {BLOCK_BYTES}, {self.n_tasks}))")
-        placed = (self.rows if described is None else described).repartitionById(self.n_tasks, task)
-        return placed.sortWithinPartitions("file_path", "start")
-
 
 def cut_files(files: DataFrame, whole_records: bool = True) -> Pieces:
-    """Cut the large files of a file set after whole records or, where that is enough, after whole lines."""
-    is_archive = "content" in files.columns
-    open_bytes = 0 if is_archive else _OPEN_BYTES
-    largest, work = files.selectExpr("max(n_bytes)", f"sum(n_bytes + {open_bytes})").collect()[0]
-    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, (work or 0) // TASK_BYTES)
+    """Cut the large files of a folder after whole records or, where that is enough, after whole lines.
 
-    pieces = files.where(f"n_bytes <= {BLOCK_BYTES}").selectExpr("*", "0L AS start", "n_bytes AS stop")
-    if is_archive:
-        pieces = spread(pieces)
-    if (largest or 0) > BLOCK_BYTES:
-        cut = _cut_archived if is_archive else _cut_stored
-        pieces = pieces.unionByName(materialize(cut(files.where(f"n_bytes > {BLOCK_BYTES}"), n_tasks, whole_records)))
-    return Pieces(pieces, n_tasks)
+    Each task gets an even stretch of the pieces, in order of path and place. The files of an archive are already
+    in the tasks that hold their bytes, and stay whole here; see ``cut_archived``.
+    """
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    pieces = files.selectExpr("*", "0L AS start", "n_bytes AS stop")
+    if "content" in files.columns:
+        return Pieces(spread(pieces), max(n_cores, (source_bytes(files) or 0) // TASK_BYTES))
+
+    is_large = f"n_bytes > {BLOCK_BYTES}"
+    if "guessed" in files.columns:
+        is_large += f" AND coalesce(guessed, '') NOT IN {UNCUTTABLE}"
+    sizes = "count(*)", f"any({is_large})", f"coalesce(sum(n_bytes + {_OPEN_BYTES}), 0)"
+    n_files, has_large, work = files.selectExpr(*sizes).collect()[0]
+    n_tasks = max(n_cores, work // TASK_BYTES)
+    if has_large:
+        cut = materialize(_cut_stored(files.where(is_large), n_tasks, whole_records))
+        pieces = pieces.where(f"NOT ({is_large})").unionByName(cut, allowMissingColumns=True)
+
+    own_work = {"work_before": f"stop - start + if(start = 0, {_OPEN_BYTES}, 0)"}
+    ordered = totals_before(pieces, ["file_path", "start"], own_work, n_rows=n_files + work // BLOCK_BYTES)
+    placed = ordered.repartitionById(n_tasks, F.expr(f"int(work_before DIV {work // n_tasks + 1})"))
+    return Pieces(placed.drop("work_before").sortWithinPartitions("file_path", "start"), n_tasks)
 
 
 def _cut_stored(files: DataFrame, n_tasks: int, whole_records: bool) -> DataFrame:
@@ -115,29 +125,28 @@ def _cut_stored(files: DataFrame, n_tasks: int, whole_records: bool) -> DataFram
     reports = map_files(
         blocks.repartition(n_tasks),
         _describe_block,
-        """file_path string, n_bytes bigint, uri string,
+        """file_path string, n_bytes bigint, uri string, guessed string,
            line_start bigint, record_start bigint, if_plain int, if_quoted int""",
     )
     starts = _record_starts(reports) if whole_records else reports.withColumnRenamed("line_start", "start")
     stop = "coalesce(lead(start) OVER (PARTITION BY file_path ORDER BY start), n_bytes) AS stop"
-    return starts.selectExpr("file_path", "n_bytes", "uri", "start", stop).where("start < stop")
-
+    return starts.selectExpr("file_path", "n_bytes", "uri", "guessed", "start", stop).where("start < stop")
 
-def _cut_archived(files: DataFrame, n_tasks: int, whole_records: bool) -> DataFrame:
-    """An archived file is one value, so the task that holds it finds the cuts. Each piece repeats the mark."""
 
-    def cut(source: pa.NativeFile, file: dict) -> Iterator[dict]:
-        cuts, in_quotes = {file["n_bytes"]}, False
-        for offset in range(0, file["n_bytes"], BLOCK_BYTES):
-            for report in _describe_block(source, file | {"offset": offset}):
-                cuts.add(report["record_start" if in_quotes else "line_start"])
-                in_quotes = whole_records and report["if_quoted" if in_quotes else "if_plain"]
-        for start, stop in pairwise(sorted(cuts - {None})):
-            piece = {"start": start, "stop": stop}
-            yield piece | {"content": b"".join(read_piece(source, piece))}
+def cut_archived(source: pa.NativeFile, file: dict) -> list[dict]:
+    """The pieces of a large archived file, each with its mark again; none for any other file.
 
-    schema = "file_path string, n_bytes bigint, start bigint, stop bigint, content binary"
-    return map_files(files, cut, schema).repartition(n_tasks)
+    An archived file is one value, so the task that holds it finds the cuts.
+    """
+    if "content" not in file or file["n_bytes"] <= BLOCK_BYTES or file.get("guessed") in UNCUTTABLE:
+        return []
+    cuts, in_quotes = {file["n_bytes"]}, False
+    for offset in range(0, file["n_bytes"], BLOCK_BYTES):
+        for report in _describe_block(source, file | {"offset": offset}):
+            cuts.add(report["record_start" if in_quotes else "line_start"])
+            in_quotes = report["if_quoted" if in_quotes else "if_plain"]
+    pieces = ({"start": start, "stop": stop} for start, stop in pairwise(sorted(cuts - {None})))
+    return [piece | {"content": b"".join(read_piece(source, piece))} for piece in pieces]
 
 
 def _describe_block(source: pa.NativeFile, block: dict) -> Iterator[dict]:

@@ -48,6 +48,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(location)] if fs.exists(location) else []
 
 
+def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly inside a folder, as the store sends them."""
+    fs, location = _locate(spark, folder)
+    statuses = fs.listStatusIterator(location)
+    while statuses.hasNext():
+        if (status := statuses.next()).isFile():
+            yield status.getPath().getName(), status.getLen()
+
+
 def as_pattern(path: str) -> str:
     """A glob pattern that matches only this path."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))

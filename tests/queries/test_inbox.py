@@ -1,3 +1,4 @@
+import io
 from itertools import product
 from pathlib import Path
 
@@ -13,6 +14,18 @@ from tests.compare import assert_same_rows, rows_of, to_pandas
 from tests.queries.checks import assert_flags_follow_scores, assert_main_reasons, assert_near_typical_scores
 
 TYPES = ("integer", "float", "boolean", "string")
+# The overseas shops write about receipts, boxes and quantities, and these words give their code pages away.
+OVERSEAS_WORDS = {
+    "cp1252": ("reçu", "quantité", "déjà", "arrivé"),
+    "cp1251": ("напечатан", "коробка", "количество"),
+    "cp949": ("영수증", "상자가", "수량을"),
+    "gbk": ("收据需要", "箱子送到", "数量在"),
+}
+
+
+def overseas_code_page(content: bytes) -> str:
+    (codec,) = (codec for codec, words in OVERSEAS_WORDS.items() if any(w.encode(codec) in content for w in words))
+    return codec
 
 
 class Inbox:
@@ -54,10 +67,18 @@ def test_guessed_encodings_decode_every_file_to_its_own_script(spark, data_dir,
         if path in expected.files:
             assert guesses.loc[path, "encoding"] == brute_force.encoding_of(content), path
         elif "overseas" in path:
-            assert guesses.loc[path, "encoding"] in ("cp1252", "cp1251", "cp949", "gbk"), path
-            assert all(
-                c.isascii() or c.isalpha() and not c.isupper() for c in content.decode(guesses.loc[path, "encoding"])
-            )
+            assert guesses.loc[path, "encoding"] == overseas_code_page(content), path
+            assert guesses.loc[path, "confidence"] > 0.8, path
+
+
+def test_overseas_files_go_through_the_whole_job_in_their_own_scripts(spark, data_dir, expected):
+    files = sorted((path, content) for path, content in expected.contents.items() if "overseas" in path)
+    tables = [pd.read_csv(io.BytesIO(content), encoding=overseas_code_page(content)) for _, content in files]
+    records = pd.concat(tables, ignore_index=True)
+    result = to_pandas(inbox.overseas_anomalies(spark, data_dir), "row_index")
+    assert rows_of(result[records.columns]) == rows_of(records)
+    assert_near_typical_scores(result["anomaly_score"], brute_force.Preparation(records).features, within=0.04)
+    assert_flags_follow_scores(result)
 
 
 def test_csv_file_check(spark, data_dir, expected, written):
@@ -70,9 +91,15 @@ def test_csv_file_check(spark, data_dir, expected, written):
     )
 
 
-def test_csv_scan(spark, data_dir, expected):
+def assert_lists_unreadable_files(spark, path: str, expected: Inbox) -> None:
+    listed = spark.read.csv(path, header=True).toDF("file_path", "status", "reason").where("reason != ''")
+    assert_same_rows(listed.drop("reason"), [(p, f.status) for p, f in expected.files.items() if f.status != "ok"])
+
+
+def test_csv_scan(spark, data_dir, expected, written):
     rows = [(path, k, name, cell) for path, k, record in expected.records for name, cell in record.items()]
     assert_same_rows(inbox.csv_scan(spark, data_dir), rows)
+    assert_lists_unreadable_files(spark, written[job.SET_ASIDE], expected)
 
 
 def test_row_index(spark, data_dir, expected):
@@ -105,7 +132,7 @@ def test_type_conflicts(spark, data_dir, expected):
     assert_same_rows(inbox.type_conflicts(spark, data_dir), rows)
 
 
-def test_csv_load_table(spark, data_dir, expected):
+def test_csv_load_table(spark, data_dir, expected, written):
     rows = [
         (index, name, *(value if cell_type == expected.types[name] else None for cell_type in TYPES))
         for name, values in expected.values.items()
@@ -113,6 +140,7 @@ def test_csv_load_table(spark, data_dir, expected):
         if value is not None
     ]
     assert_same_rows(inbox.csv_load_table(spark, data_dir), rows, tolerance=0)
+    assert_lists_unreadable_files(spark, f"{written['loaded']}/{job.SET_ASIDE}", expected)
 
 
 def test_folder_feature_matrix(spark, data_dir, expected):

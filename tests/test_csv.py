@@ -12,13 +12,13 @@ from outskirts import storage
 from outskirts.errors import InputError
 from outskirts.settings import Settings
 from outskirts.sources import pieces
-from outskirts.sources.csv_files import CsvFiles
+from outskirts.sources.csv_files import MAX_COLUMNS, CsvFiles
 from outskirts.sources.csv_parsing import column_names
 from outskirts.sources.encodings import detect_encodings, guess_encodings
 from outskirts.sources.files import archived_files, list_folder, restore_archive
 from outskirts.sources.reports import read_csv, write_csv, write_lines
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of, table_of
+from tests.compare import assert_same_rows, plan_of, rows_of, table_of
 
 
 def folder_of(tmp_path, contents: dict[str, bytes]) -> str:
@@ -156,11 +156,40 @@ def test_a_folder_of_unreadable_files_gives_empty_results(spark, tmp_path):
     ] == [[]] * 4
 
 
-def test_a_file_that_changes_between_the_passes_is_noticed(spark, tmp_path):
-    files = CsvFiles.in_folder(spark, folder_of(tmp_path, {"a.csv": b"a\n1\n2\n"}))
+def test_a_file_is_read_once_or_else_a_change_between_the_passes_is_noticed(spark, tmp_path):
+    listing = list_folder(spark, folder_of(tmp_path, {"a.csv": b"a\n1\n2\n"}))
+    read_once, read_twice = CsvFiles(listing), CsvFiles(listing, keep_records=False)
     folder_of(tmp_path, {"a.csv": b"a\n123\n"})
+    assert_same_rows(read_once.cells().select("cell"), [("1",), ("2",)])
     with pytest.raises(Exception, match="changed while it was being read"):
-        files.cells().collect()
+        read_twice.cells().collect()
+
+
+def test_the_cells_of_whole_files_are_never_shuffled(spark, as_if_huge):
+    files = CsvFiles(archived_files(archive_of(spark, {"a.csv": b"a\n1\n", "b.csv": b"b,a\n2,3\n"})))
+    assert "Exchange" not in plan_of(files.cells()) + plan_of(files.records(["a"]))
+    assert_same_rows(files.load().rows, [(0, "in/a.csv", 1, None), (1, "in/b.csv", 3, 2)])
+
+
+def test_only_a_wide_table_limits_the_number_of_names(spark):
+    names = [f"c{k}" for k in range(MAX_COLUMNS + 1)]
+    contents = {f"{k}.csv": 2 * (",".join(own) + "\n").encode() for k, own in enumerate((names[:99], names[99:]))}
+    files = CsvFiles(archived_files(archive_of(spark, contents)))
+    assert_same_rows(files.cells().select("column_name", "cell"), zip(names, names))
+    assert_same_rows(files.column_types(), [(name, k, "string", 1) for k, name in enumerate(names)])
+    assert_same_rows(files.layouts().select("lacking_columns"), [(names[99:],), (names[:99],)])
+    with pytest.raises(InputError, match="columns"):
+        files.load()
+
+
+def test_a_long_listing_is_paged_into_a_manifest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("outskirts.sources.files.PAGE_FILES", 4)
+    sizes = {f"{k}.csv": k for k in range(10)}
+    folder = folder_of(tmp_path, {name: bytes(size) for name, size in sizes.items()} | {"sub/x.csv": b""})
+    listing = list_folder(spark, folder)
+    assert len(listing.inputFiles()) == 2
+    assert_same_rows(listing.drop("uri"), [(f"in/{name}", size) for name, size in sizes.items()])
+    assert dict(storage.files_in(spark, folder)) == sizes
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
@@ -188,6 +217,21 @@ SENTENCES = [
     ("cp949", "상자가 늦게 도착했습니다 영수증을 새로 발행했습니다"),
     ("gbk", "收据需要再打印一次，这个箱子已经送到仓库"),
     ("cp950", "收據需要再列印一次，這個箱子已經送到倉庫"),
+    ("iso8859-2", "przesyłka została już wysłana, proszę sprawdzić ilość"),
+    ("iso8859-2", "zásilka byla poškozena při přepravě, děkujeme"),
+    ("cp852", "zásilka byla poškozena při přepravě, děkujeme"),
+    ("iso8859-15", "le cœur de l'œuvre a déjà été livré"),
+    ("cp850", "Größe geändert, Lieferung für München verspätet"),
+    ("mac-roman", "colis déjà préparé, reçu égaré à la caisse"),
+    ("iso8859-5", "Коробка пришла помятой, чек напечатан повторно"),
+    ("mac-cyrillic", "Коробка пришла помятой, чек напечатан повторно"),
+    ("iso2022-jp", "あとが午後に再配達を希望"),
+    ("iso2022-kr", "상자가 늦게 도착했습니다"),
+    ("utf-16-le", "plain"),
+    ("utf-16-le", "上 ∢ 😊"),
+    ("utf-16-be", "店舗"),
+    ("utf-32", "店舗"),
+    ("utf-32-be", "plain"),
     ("utf-8", "déjà 店舗"),
     ("utf-8-sig", "plain"),
     ("utf-16", "店舗"),
@@ -208,10 +252,29 @@ def test_code_pages_are_told_apart_by_one_sentence(spark, tmp_path, monkeypatch,
     assert all(confidence > 0.5 if encoding else confidence == 0 for _, encoding, confidence, *_ in guesses)
 
 
-def test_files_can_be_loaded_in_their_guessed_code_pages(spark, tmp_path):
+def test_unknown_code_pages_get_little_confidence(spark):
+    unknown = {
+        "cp855": "Коробка пришла помятой, чек напечатан повторно",
+        "cp737": "το δέμα παραδόθηκε στον πελάτη με καθυστέρηση",
+        "mac-greek": "το δέμα παραδόθηκε στον πελάτη με καθυστέρηση",
+        "mac-latin2": "zásilka byla poškozena při přepravě, děkujeme",
+        "iso8859-4": "siuntinys buvo pažeistas, prašome grąžinti pinigų likutį",
+        "johab": "상자가 늦게 도착했습니다 영수증을 새로 발행했습니다",
+        "cp500": "the parcel arrived late",
+    }
+    archive = archive_of(spark, {codec: f'note\n"{text}"\n'.encode(codec) for codec, text in unknown.items()})
+    assert rows_of(guess_encodings(archived_files(archive)).where("confidence > 0.5")) == []
+
+
+@pytest.mark.parametrize("source, block_bytes", [("folder", pieces.BLOCK_BYTES), ("folder", 8), ("archive", 8)])
+def test_files_can_be_loaded_in_their_guessed_code_pages(spark, tmp_path, monkeypatch, source, block_bytes):
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", block_bytes)
     contents = {f"{k:02d}.csv": f'note\n"{text}"\n'.encode(codec) for k, (codec, text) in enumerate(SENTENCES)}
-    folder = folder_of(tmp_path, contents | {"noise.csv": random.Random(0).randbytes(2000)})
-    files = CsvFiles.in_folder(spark, folder, Settings(guess_encodings=True))
+    contents["noise.csv"] = random.Random(0).randbytes(2000)
+    if source == "archive":
+        files = CsvFiles(archived_files(archive_of(spark, contents)), Settings(guess_encodings=True))
+    else:
+        files = CsvFiles.in_folder(spark, folder_of(tmp_path, contents), Settings(guess_encodings=True))
     assert [cell for *_, cell in sorted(rows_of(files.cells()))] == [text for _, text in SENTENCES]
     assert [row[:2] for row in rows_of(files.set_aside)] == [("in/noise.csv", "undecodable")]
 
