@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from outskirts import storage
 from outskirts.errors import InputError, UnfinishedRunError
 from outskirts.functions.columns import FEATURES, by_position, free_name, free_names, slot, small_table
+from outskirts.operators import positions
 from outskirts.operators.explain import SHAP, explain, explain_evenly, unexplained
 from outskirts.operators.flags import FLAG, Flagged, flag_anomalies
 from outskirts.operators.forest import SCORE, Forest, fit_forest
@@ -79,9 +80,11 @@ class AnomalyJob:
 
     The stages are: fit the preparation and the forest; score; flag; explain. A job that is given the
     ``work_dir`` of a stopped one takes over its finished stages, provided that input and settings are equal.
+    Without a ``work_dir``, the scored rows are removed when the application ends, and only the model stays.
 
     Args:
-        key: A column that identifies and orders the rows. Without one, reports carry a new ``row_index``.
+        key: A column that identifies and orders the rows. Without one, reports carry a new ``row_index``: the
+            position from 0 in the input, whose files count in order of their paths.
         columns: The columns to make features of; by default all but the key.
     """
 
@@ -111,29 +114,27 @@ class AnomalyJob:
         self._slots = {name: slot(position) for position, name in enumerate(stored_names)}
         if work_dir:
             self.work_dir = storage.join(work_dir, self._fingerprint())
+            self.model_dir = storage.join(self.work_dir, "model")
         else:
-            self.work_dir = storage.scratch_path(self.spark, "run")
-        self.model_dir = storage.join(self.work_dir, "model")
+            self.work_dir = storage.temporary_folder(self.spark, "work")
+            self.model_dir = storage.join(storage.scratch_path(self.spark, "run"), "model")
 
     @cached_property
     def _scored(self) -> DataFrame:
         path = storage.join(self.work_dir, "scores")
-        with suppress(FileNotFoundError):
-            return storage.load_table(self.spark, path)
-        with storage.scratch_scope():
-            prepared, forest = self._fit()
-            rows = spread(self._by_slot(prepared))
-            if not self.key:
-                rows = rows.withColumn(self._slots[self._row_key], F.monotonically_increasing_id())
-            return storage.save_table(rows.withColumn(SCORE, forest.score()), path)
+        if not storage.has_table(self.spark, path):
+            with storage.scratch_scope():
+                prepared, forest = self._fit()
+                storage.save_table(spread(self._by_slot(prepared)).withColumn(SCORE, forest.score()), path)
+        scored = storage.load_table(self.spark, path)
+        return scored if self.key else positions.as_positions(scored, self._slots[self._row_key])
 
     def _fit(self) -> tuple[Prepared, Forest]:
+        table = self.table if self.key else self.table.select("*", positions.place(self.table).alias(self._row_key))
         with suppress(FileNotFoundError):
             preparation, forest = load_detector(self.spark, self.model_dir)
-            return preparation.transform(self.table, self.table.columns), forest
-        prepared = prepare_features(
-            self.table, self.settings, self.key, self.columns, carry=self.table.columns, reusable=True
-        )
+            return preparation.transform(table, table.columns), forest
+        prepared = prepare_features(table, self.settings, self.key, self.columns, carry=table.columns, reusable=True)
         key = self.key and self._slots[self.key]
         forest = fit_forest(self._by_slot(prepared), prepared.names, prepared.moments.n, self.settings, key)
         save_detector(self.spark, prepared.preparation, forest, self.model_dir)
@@ -219,6 +220,8 @@ class AnomalyJob:
     def report(self, name: str, ordered: bool = False) -> DataFrame:
         """The rows of one report, under its header names."""
         key = self._slots[self._row_key]
+        if ordered and not self.key and not positions.has_order(self.table):
+            raise InputError("the input has no order of its own; sort it, or name a key")
 
         def arranged(rows: DataFrame) -> DataFrame:
             return rows.orderBy(key) if ordered else rows
@@ -244,6 +247,9 @@ class AnomalyJob:
 
     def write_reports(self, output_dir: str, names: Sequence[str] = REPORTS, ordered: bool = False) -> None:
         """Write the reports side by side. They count as finished only once all of them are complete."""
+        for name, first_column in ((RESULT, self._reported[0]), (SHAP_SUMMARY, self._row_key)):
+            if name in names:
+                reports.check_first_name(first_column)
         marker_path = storage.join(output_dir, _RUN_MARKER)
         run = {"work_dir": self.work_dir, "ordered": ordered}
         marker = storage.read_json(self.spark, marker_path) or {}

@@ -12,6 +12,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from outskirts.errors import InputError
 from outskirts.functions.columns import is_floating, slot, small_table
 from outskirts.session import session_config
 from outskirts.storage import replacing
@@ -37,15 +38,19 @@ def exact_names(spark: SparkSession, names: Sequence[str]):
     return session_config(spark, {"spark.sql.caseSensitive": "true"})
 
 
+def check_first_name(name: str) -> None:
+    """Spark has no option for a byte order mark, so that rides on the first name, which must then stay unquoted."""
+    if re.search(r'[,"\r\n]', name):
+        raise InputError(f"a report cannot start with a column whose name needs quotes; move or rename {name!r}")
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write UTF-8 CSV in which every file starts with a byte order mark and the header.
 
     Null, NaN and empty text become empty fields, and nested values become JSON.
     """
     first, *others = table.columns
-    # Spark has no option for the mark, so it rides on the first name, which must then stay unquoted.
-    if re.search(r'[,"\r\n]', first):
-        raise ValueError(f"a report cannot start with a column whose name needs quotes: {first!r}")
+    check_first_name(first)
     rows = table.toDF(*map(slot, range(len(table.columns))))
     fields = rows.selectExpr(*(_field(field.name, field.dataType) for field in rows.schema))
     with exact_names(table.sparkSession, others):

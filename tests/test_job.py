@@ -5,13 +5,16 @@ import pandas as pd
 import pytest
 from pyspark import TaskContext
 
+from outskirts import storage
 from outskirts.__main__ import main
 from outskirts.errors import InputError, UnfinishedRunError
+from outskirts.operators import partitioning
 from outskirts.operators.forest import Forest
 from outskirts.operators.preparation import prepare_features
 from outskirts.plans import job
 from outskirts.plans.job import AnomalyJob, detect_anomalies, read_report
 from outskirts.plans.model import AnomalyModel, fit_model
+from outskirts.session import session_config
 from outskirts.settings import Settings
 from outskirts.sources import reports
 from tests.compare import assert_same_rows, rows_of, table_of
@@ -149,6 +152,41 @@ def test_the_command_line_writes_reports_in_input_order(spark, tmp_path):
     assert main([str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
 
 
+@pytest.mark.parametrize("file_sizes, spread_bytes", [([400], 2**30), ([400], 100), ([30, 200, 0, 170], 2**30)])
+def test_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path, monkeypatch, file_sizes, spread_bytes):
+    monkeypatch.setattr(partitioning, "_SPREAD_BYTES", spread_bytes)
+    rows = pd.DataFrame({"x": np.random.default_rng(1).permutation(400), "kind": ["a", "b"] * 200})
+    (tmp_path / "in").mkdir()
+    for number, (size, end) in enumerate(zip(file_sizes, np.cumsum(file_sizes))):
+        rows[end - size : end].to_parquet(tmp_path / "in" / f"{number}.parquet", index=False, row_group_size=50)
+    with session_config(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = spark.read.parquet(str(tmp_path / "in")).where("x >= 10")
+        AnomalyJob(table, FEW_TREES).write_reports(str(tmp_path / "out"), [job.RESULT], ordered=True)
+    result = pd.concat(map(pd.read_csv, sorted((tmp_path / "out" / "result").glob("*.csv"))))
+    assert list(result["row_index"]) == list(range(390)) and list(result["x"]) == list(rows["x"][rows["x"] >= 10])
+
+
+def test_only_rows_that_have_an_order_can_be_reported_in_it(orders, as_if_huge):
+    with pytest.raises(InputError, match="no order"):
+        AnomalyJob(orders, FEW_TREES).report(job.RESULT, ordered=True)
+    report = AnomalyJob(orders.orderBy("id", ascending=False), FEW_TREES).report(job.RESULT, ordered=True)
+    assert rows_of(report.select("row_index", "id")) == list(enumerate(range(300, -1, -3)))
+
+
+def test_an_unwritable_first_name_is_refused_before_any_work(orders, tmp_path, monkeypatch):
+    forbid(monkeypatch, job, "prepare_features")
+    with pytest.raises(InputError, match="needs quotes"):
+        AnomalyJob(orders.selectExpr("x AS `x, net`", "id"), key="id").write_reports(str(tmp_path))
+
+
+def test_without_a_work_folder_only_the_model_outlives_the_application(spark, orders):
+    run = AnomalyJob(orders, FEW_TREES, "id")
+    run.flag()
+    file_system, work_dir = storage._locate(spark, run.work_dir)
+    assert storage.children(spark, run.work_dir) == ["scores"] and file_system.cancelDeleteOnExit(work_dir)
+    file_system.deleteOnExit(work_dir)
+
+
 def test_an_unknown_column_is_named(orders):
     with pytest.raises(InputError, match="no column ID"):
         AnomalyJob(orders, key="ID")
@@ -167,6 +205,7 @@ def test_carried_columns_cannot_shadow_results(orders):
         {"feature_share": 0},
         {"feature_share": 1.1},
         {"n_trees": 0},
+        {"n_trees": 200_000},
         {"seed": -1},
     ],
 )
