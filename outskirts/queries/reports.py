@@ -12,6 +12,7 @@ from outskirts.operators.partitioning import spread
 from outskirts.plans import job
 from outskirts.plans.job import AnomalyJob
 from outskirts.queries.datasets import CHANNELS, output_folder
+from outskirts.settings import Settings
 from outskirts.sources.reports import read_csv, write_csv
 from outskirts.sources.tables import read_table
 
@@ -68,6 +69,12 @@ def detect_anomalies_configured(spark: SparkSession, data_dir: str, output_dir:
     return run.results(["reading_id"]).selectExpr("*", f"{run.pca_warning} AS pca_warning")
 
 
+def anomalies_with_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and explain the payments with their hand-typed due dates read as dates, instead of as labels."""
+    payments, settings = read_table(spark, data_dir, "payments"), Settings(free_form_dates=True, date_share=0.8)
+    return AnomalyJob(payments, settings, "payment_id").results(["payment_id", "due_date"])
+
+
 def detect_anomalies_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop a run on the payments once they are flagged, let a new job finish it, and read the finished reports."""
     work_dir, output_dir = storage.temporary_folder(spark, "work"), output_folder(spark, output_dir, "reports")

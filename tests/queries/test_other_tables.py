@@ -6,18 +6,25 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from outskirts.operators.forest import Forest
+from outskirts.operators.forest import Forest, fit_forest
 from outskirts.operators.preparation import prepare_features
 from outskirts.operators.projection import principal_axes
 from outskirts.queries import profiling, scoring
 from outskirts.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, to_pandas
-from tests.queries.checks import assert_flags_follow_scores, assert_near_typical_scores
+from tests.queries.checks import assert_flags_follow_scores, assert_main_reasons, assert_near_typical_scores
 
 
 @pytest.mark.parametrize("name, query", [("events", scoring.event_anomalies), ("lineitem", scoring.lineitem_anomalies)])
-def test_keyless_tables_keep_every_row(spark, data_dir, name, query):
+def test_keyless_tables_keep_every_row(spark, data_dir, name, query, monkeypatch):
+    fitted = []
+
+    def remember(*arguments):
+        fitted.append(fit_forest(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr("outskirts.plans.model.fit_forest", remember)
     source, scored = read_table(spark, data_dir, name), query(spark, data_dir)
     result = scored.toArrow()
     assert_same_rows(result.select(source.columns), source, tolerance=0)
@@ -28,8 +35,8 @@ def test_keyless_tables_keep_every_row(spark, data_dir, name, query):
     verdicts = result.drop(columns=source.columns)
     assert len(preparation.features.join(verdicts).drop_duplicates()) == len(preparation.features.drop_duplicates())
     if "top_feature" in result:
-        assert (result["top_feature"].isin(preparation.names) == (result["is_anomaly"] == 1)).all()
-        assert ((result["top_shap_value"] > 0) == (result["is_anomaly"] == 1)).all()
+        forest = brute_force.Forest.from_nodes(to_pandas(fitted[0].to_nodes(spark)))
+        assert_main_reasons(result, forest.shapley(preparation.features[result["is_anomaly"] == 1]))
 
 
 def test_embedding_anomalies_follow_from_the_saved_forest(spark, data_dir, table, written):

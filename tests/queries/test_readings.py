@@ -58,7 +58,9 @@ def test_shap_importance(spark, data_dir, readings, shap):
     assert_same_rows(explanations.shap_importance(spark, data_dir), rows)
 
 
-def test_approx_shap_importance(spark, data_dir, shap):
+@pytest.mark.parametrize("first_sample", [200, 10**6])
+def test_approx_shap_importance(spark, data_dir, shap, monkeypatch, first_sample):
+    monkeypatch.setattr("outskirts.operators.explain._FIRST_SAMPLE", first_sample)
     result, exact = to_pandas(explanations.approx_shap_importance(spark, data_dir), "place"), shap.abs().mean()
     assert sorted(result["feature"]) == sorted(shap) and set(result["n_rows"]) == {len(shap)}
     assert list(result["place"]) == list(range(1, len(exact) + 1)) and result["mean_abs_shap"].is_monotonic_decreasing
