@@ -7,10 +7,12 @@ documents give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm import mixing, pii, queries, simhash, toxicity
+from outskirts.llm import mixing, packing, pii, queries, simhash, toxicity
 from outskirts.storage import discard, materialize
 
 
@@ -50,8 +52,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and read by the next stage."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As ``run``, but with the token ids themselves: one row per sequence, as a trainer reads it."""
+    pieces = packing.cut_documents(_apply(STAGES[:-1], spark, sf_dir), queries.SEQUENCE_TOKENS, queries.END_ID)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS))
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         discard(before)
     return docs

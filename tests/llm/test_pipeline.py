@@ -35,6 +35,15 @@ def test_the_corpus_ends_in_full_sequences_without_toxic_documents_or_copies(spa
     assert len({doc["text"] for doc in stored("documents") if doc["doc_id"] in kept}) == len(kept)
 
 
+def test_training_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tmp_path):
+    documents(spark, [(1, "write to ann@example.org"), (2, "Write to ann@example.org")]).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    spark.sql("SELECT 1L AS doc_id, 0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    ((*_, ids),) = expected_pieces([(1, "write to [EMAIL]")], 4096)
+    assert tuples(corpus_pipeline.training_sequences(spark, str(tmp_path)), "doc_ids", "ids") == [([1], ids)]
+
+
 def test_no_documents_give_no_sequences(spark, data_dir, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     shutil.copy(f"{data_dir}/labels.parquet", tmp_path)
