@@ -48,12 +48,13 @@ def draw_pools(rows: DataFrame, n_rows: int, rate: float, seeds: Sequence[int],
         n_candidates = candidates.count()
     if n_candidates * _HASH_BYTES <= partitioning.BROADCAST_BYTES:
         candidates = F.broadcast(candidates)
+    n_untried = f"n_copies - {_copies_needed(draw, rate)} AS n_untried"
     return (
         hashed.join(candidates, "identity", "left_semi")
         .groupBy("identity", FEATURES)
         .agg(F.count("*").alias("n_copies"))
         .selectExpr("*", pools)
-        .selectExpr("pool_no", "identity", FEATURES, "n_copies", f"n_copies - {_copies_needed(draw, rate)} AS n_untried")
+        .selectExpr("pool_no", "identity", FEATURES, "n_copies", n_untried)
         .where("n_untried >= 0")
     )
 

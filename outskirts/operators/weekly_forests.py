@@ -75,7 +75,8 @@ def _grow_forests(weekly: DataFrame, sizes: dict[date, int], width: int, setting
         trees = grow_group_trees(sample, sample["n_rows"][0].as_py(), width, settings)
         return pa.table({"model": sample["model"][:1], **{name: [a.ravel()] for name, a in trees._asdict().items()}})
 
-    sized = weekly.join(F.broadcast(small_table(weekly.sparkSession, sizes.items(), "model date, n_rows long")), "model")
+    weeks = small_table(weekly.sparkSession, sizes.items(), "model date, n_rows bigint")
+    sized = weekly.join(F.broadcast(weeks), "model")
     samples = with_draws(sized, settings).where(F.col("draw") * F.col("n_rows") < sample_size(settings))
     return samples.repartition(len(sizes), "model").groupBy("model").applyInArrow(grow, _TREES).toArrow()
 

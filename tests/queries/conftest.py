@@ -4,8 +4,41 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from outskirts.queries import (
+    encoding,
+    explanations,
+    features,
+    inbox,
+    incremental,
+    maps,
+    profiling,
+    reports,
+    scoring,
+    tuning,
+)
 from outskirts.queries.datasets import CHANNELS
 from tests import brute_force
+from tests.queries.inputs import TABLES_OF
+
+
+@pytest.fixture(autouse=True)
+def confined(monkeypatch, tmp_path_factory):
+    """Make a job see only its own tables. Every job that a test calls through its module is so confined."""
+
+    def confine(query):
+        def on_own_tables(spark, data_dir: str, *arguments):
+            folder = tmp_path_factory.mktemp("tables")
+            for name in TABLES_OF[query.__name__]:
+                (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet").resolve())
+            return query(spark, str(folder), *arguments)
+
+        return on_own_tables
+
+    for module in (encoding, explanations, features, inbox, incremental, maps, profiling, reports, scoring, tuning):
+        for name in TABLES_OF.keys() & vars(module).keys():
+            if getattr(module, name).__module__ == module.__name__:
+                monkeypatch.setattr(module, name, confine(getattr(module, name)))
+    return confine
 
 
 @pytest.fixture(scope="session")

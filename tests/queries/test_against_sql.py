@@ -62,8 +62,8 @@ def database(data_dir):
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_job_returns_what_its_sql_states(spark, data_dir, database, query):
-    actual, expected = query(spark, data_dir).toArrow(), database.sql(STATEMENTS[query]).to_arrow_table()
+def test_job_returns_what_its_sql_states(spark, data_dir, database, query, confined):
+    actual, expected = confined(query)(spark, data_dir).toArrow(), database.sql(STATEMENTS[query]).to_arrow_table()
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

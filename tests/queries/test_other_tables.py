@@ -17,7 +17,7 @@ from tests.queries.checks import assert_flags_follow_scores, assert_main_reasons
 
 
 @pytest.mark.parametrize("name, query", [("events", scoring.event_anomalies), ("lineitem", scoring.lineitem_anomalies)])
-def test_keyless_tables_keep_every_row(spark, data_dir, name, query, monkeypatch):
+def test_keyless_tables_keep_every_row(spark, data_dir, name, query, confined, monkeypatch):
     fitted = []
 
     def remember(*arguments):
@@ -25,7 +25,7 @@ def test_keyless_tables_keep_every_row(spark, data_dir, name, query, monkeypatch
         return fitted[-1]
 
     monkeypatch.setattr("outskirts.plans.model.fit_forest", remember)
-    source, scored = read_table(spark, data_dir, name), query(spark, data_dir)
+    source, scored = read_table(spark, data_dir, name), confined(query)(spark, data_dir)
     result = scored.toArrow()
     assert_same_rows(result.select(source.columns), source, tolerance=0)
     result = result.to_pandas()

@@ -1,4 +1,4 @@
-"""Jobs on data folders that hold only the tables they need, with so few rows that results can be worked out by hand."""
+"""Jobs on so few rows, or none, that their results can be worked out by hand."""
 
 import math
 from pathlib import Path
@@ -18,8 +18,9 @@ def folder_with(data_dir, tmp_path):
 
     def write(**tables) -> str:
         for name, rows in tables.items():
-            table = pq.read_table(Path(data_dir, f"{name}.parquet"))[rows] if isinstance(rows, slice) else pa.table(rows)
-            pq.write_table(table, tmp_path / f"{name}.parquet")
+            file = f"{name}.parquet"
+            table = pq.read_table(Path(data_dir, file))[rows] if isinstance(rows, slice) else pa.table(rows)
+            pq.write_table(table, tmp_path / file)
         return str(tmp_path)
 
     return write
@@ -36,19 +37,12 @@ PAYMENTS = {
 }
 
 
-def test_refitting_and_mapping_need_no_saved_trees(spark, folder_with, table):
-    folder = folder_with(sensor_readings=slice(300), saved_features=ALL)
-    readings = pq.read_table(Path(folder, "sensor_readings.parquet"))
-    assert scoring.weekly_refit(spark, folder).count() == len(readings["reading_id"].unique())
-    mapped = {row.feature for row in incremental.stream_pca_axes(spark, folder).collect()}
-    assert mapped and mapped <= set(table("saved_features")["feature"])
-
-
 def test_without_readings_every_feature_and_channel_is_still_listed(spark, folder_with, table):
     folder = folder_with(sensor_readings=NONE, saved_features=ALL, saved_trees=ALL)
     unused = [(name, None, None, None, 0) for name in table("saved_features")["feature"]]
     assert_same_rows(explanations.shap_importance(spark, folder), unused)
-    assert_same_rows(incremental.stream_column_profile(spark, folder), [(c, 0, 0, 0, False, None, None) for c in CHANNELS])
+    unseen = [(channel, 0, 0, 0, False, None, None) for channel in CHANNELS]
+    assert_same_rows(incremental.stream_column_profile(spark, folder), unseen)
     assert maps.pca_quality(spark, folder).isEmpty() and scoring.weekly_refit(spark, folder).isEmpty()
 
 
