@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outskirts.llm import mixing, packing, pii, queries, simhash, toxicity
 from outskirts.storage import discard, materialize
@@ -27,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and recount ``n_chars`` where there is a text. Every row stays."""
-    return pii.redact(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Replace personal data by placeholders, and recount ``n_chars`` where that changes the text. Every row stays."""
+    return pii.redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

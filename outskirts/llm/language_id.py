@@ -128,6 +128,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     Also returned are the ``host``, the ``declared_language``, and the ``text_language`` that the text alone suggests;
     each is null where the page has none, and is then left out of the verdict. A page with none of the three is "und"
     with confidence 0. Ties go to the first language by name, and repeated pages count as often as they occur.
+    Pages of any length are read whole, a null id stays null, other columns are ignored, and no pages give no rows.
     """
     languages, n = model.languages, len(model.languages)
     evidence = materialize(

@@ -44,6 +44,7 @@ def score_documents(
     names. Their weights start as the vocabulary's scores, and ``n_passes`` of expectation maximisation adapt them to
     the training words; with 0 they are used as they are. A text's tokens are its words, with A to Z in lower case,
     and one end, so an empty or null text has one token. Repeated rows count and are returned as often as they occur.
+    Texts and words of any length are scored whole, other columns are ignored, and no documents give no rows.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` of them that occur in training, the number of
     ``train_tokens``, and two log10 probabilities: ``base_score`` by add-one word counts, and the model's ``score``.

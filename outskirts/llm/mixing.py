@@ -4,6 +4,9 @@ Of all document rates that give each source its target number of words, those cl
 in relative entropy are ``min(max_copies, exp(tilt * size))``, with one tilt per source. The tilts minimise the
 convex dual, whose gradient is each source's surplus of words and whose Hessian is diagonal. Each Newton step is
 one aggregation. Sources stay in tables throughout, so there may be millions of them.
+
+Long documents move a source's words most, so their rates move most: a source that shrinks loses its long documents
+first, and one that grows repeats them first.
 """
 
 from __future__ import annotations
@@ -39,7 +42,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copie
     Sources share ``budget`` times the corpus's words by the ``weight`` that ``weights`` gives each ``source``.
     No target exceeds ``max_copies`` times its source's size; the excess is shared out again. Null is a source like
     any other, and one without a weight gets nothing. Documents without words get no copies, and repeated rows all
-    get the same number. Reruns agree.
+    get the same number. Equal sizes are ordered by a hash, so reruns agree. Texts of any length are counted whole,
+    other columns are ignored, and no documents give no rows.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
     ``target``, ``rate``, ``copies``, and the ``key`` by which ``take_mix`` finds it.

@@ -47,7 +47,7 @@ class SpanClassifier:
         kinds, held_out, labels = _labelled_candidates(examples[:n_held_out])
         trees = BoostedTrees.fit(*training).calibrated(held_out, labels)
 
-        options = np.array(sorted(np.arange(0.1, 0.95, 0.05), key=lambda option: abs(option - 1 / (1 + miss_cost))))
+        options = np.array(sorted(np.arange(2, 19) / 20, key=lambda option: abs(option - 1 / (1 + miss_cost))))
         is_redacted = trees.probabilities(held_out) >= options[:, None]
         costs = np.where(labels, miss_cost * ~is_redacted, is_redacted)
         return cls(trees, {kind: float(options[costs[:, kinds == kind].sum(1).argmin()]) for kind in KINDS})
@@ -89,9 +89,9 @@ def _labelled_candidates(examples: Iterable[tuple[str, list[Span]]]) -> tuple[np
 
 
 @cache
-def default_classifier() -> SpanClassifier:
-    """A classifier trained on 4,000 sentences that are made by rule. It is the same in every run."""
-    return SpanClassifier.from_examples(list(annotated_sentences(4000)))
+def default_classifier(n_sentences: int = 5000) -> SpanClassifier:
+    """A classifier trained on so many sentences that are made by rule. It is the same in every run."""
+    return SpanClassifier.from_examples(list(annotated_sentences(n_sentences)))
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
@@ -100,7 +100,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``, and ``is_certain``
     if its format alone proves it: an e-mail address, an IPv4 address, a card number that passes the Luhn check, or an
     international phone number. Certain spans always stay and may overlap; the classifier adds others. An empty or
-    null text has no spans, and its redacted form is the text itself.
+    null text has no spans, and its redacted form is the text itself. Repeated rows stay, columns named like the new
+    ones are replaced, and no documents give no rows.
     """
     shared = broadcast(docs, classifier or default_classifier())
 
@@ -116,9 +117,16 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 
 
 def redact(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
-    """The same rows and columns, with each span in ``text`` replaced by its kind, as in ``[EMAIL]``."""
+    """The same rows and columns, with each span in ``text`` replaced by its kind, as in ``[EMAIL]``.
+
+    A column ``n_chars``, if there is one, is counted anew where the text has changed.
+    """
     found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), classifier)
-    return found.select(F.col("row").withField("text", F.col("redacted")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("redacted"))
+    if "n_chars" in docs.columns:
+        recounted = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.size("spans") > 0, recounted).otherwise(F.col("row.n_chars")))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

@@ -39,7 +39,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
 
     Both inputs are as ``quantize`` returns them. A query never matches its own id, and ties go to the smaller id.
     A repeated query is answered once; a repeated vector matches as often as it occurs. Shorter vectors count as
-    padded with zeros, and a score beyond 64 bits counts as the nearest that fits.
+    padded with zeros, and a score beyond 64 bits counts as the nearest that fits. Other columns are ignored, and
+    if either table is empty, so is the result.
 
     Shards are searched in waves of growing size. A query enters each wave with its k-th best match so far, which
     prunes the trees from their roots and keeps the rows that come back near k for each doubling of the data.

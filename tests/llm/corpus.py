@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators give to their own columns, one of them twice and some in another case.
 CLASHING = (
     *("key", "KEY", "size", "Score", "spans", "redacted", "kept", "n_words", "n_rows", "fingerprint", "root", "row"),
-    *("copies", "length", "shard", "held_out", "label", "toxicity", "weight", "_salt", "_c0", "_lookup_key"),
+    *("copies", "length", "shard", "held_out", "label", "toxicity", "weight", "Words", "_salt", "_c0", "_lookup_key"),
 )
 
 
@@ -32,7 +32,7 @@ ODD_ROWS = [
     (2, "", "a"),
     (3, " \t\r\n\x0b\x0c", None),
     (4, "One", "b"),
-    (5, "ÀÉ İß two joined  😀 \x00 ▁ é\x1f 日本語", "b"),
+    (5, "ÀÉ İß two\u00a0joined\u2028 😀 \x00 ▁ e\u0301\x1f 日本語", "b"),
     (6, prose(80, 1), "b"),
     (6, prose(80, 1), "b"),
     (7, prose(80, 1), None),

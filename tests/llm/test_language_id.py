@@ -21,7 +21,8 @@ def text(language, seed=0, n_words=40):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(text(tag[:2].lower(), seed, 200), tag) for tag in ("de", "EN", "fr-CA") for seed in range(10)]
-    return TextModel.fit(small_table(spark, [*rows, (None, "de"), ("xyz", None), ("xyz", "?")], "text string, lang string"))
+    rows += [(None, "de"), ("xyz", None), ("xyz", "?")]
+    return TextModel.fit(small_table(spark, rows, "text string, lang string"))
 
 
 def identified(spark, model, rows):
@@ -59,7 +60,8 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 
 
 def test_odd_pages_have_defined_results(spark, model, odd_docs, no_docs):
-    rows = [(1, None, None), (2, "", "<!-- never closed"), (None, "::/", "<" * 50_000), (3, "x", text("de", 1, 100_000))]
+    rows = [(1, None, None), (2, "", "<!-- never closed"), (None, "::/", "<" * 50_000)]
+    rows.append((3, "x", text("de", 1, 100_000)))
     found = identified(spark, model, rows + rows[-1:])
     assert [(found[page_id].language, found[page_id].confidence) for page_id in (1, 2, None)] == [("und", 0)] * 3
     assert (found[3].language, found[3].confidence) == ("de", 1)

@@ -11,7 +11,7 @@ from outskirts.llm.language_model import score_documents
 from outskirts.llm.lattice import Lattice, Vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, in_order, lowered, prose, tuples, words
 
-SCORES = {b" ": -2.0, b" a": -1.5, b"a": -1.0, b"b": -1.2, b"ab": -2.5, b"bab": -3.0, b" abab": -4.0, "é".encode(): -6.0}
+SCORES = {b" ": -2, b" a": -1.5, b"a": -1, b"b": -1.2, b"ab": -2.5, b"bab": -3, b" abab": -4, "é".encode(): -6}
 BASE = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
 
 
@@ -46,8 +46,8 @@ def check_base(scored, rows, is_held_out):
 
 def test_scores_sum_over_every_segmentation(spark, small_limits):
     texts = ["abab BABAB", "é?a ab", "", "b " * 9, "a b ab ba aa bb abab " * 2]
-    chances = piece_chances()
-    scored = score_documents(documents(spark, enumerate(texts)), F.lit(None), Vocabulary.from_scores(SCORES), n_passes=0)
+    chances, docs = piece_chances(), documents(spark, enumerate(texts))
+    scored = score_documents(docs, F.lit(None), Vocabulary.from_scores(SCORES), n_passes=0)
     for doc_id, score in tuples(scored, "doc_id", "score"):
         spelled = [b" " + word.encode() for word in words(lowered(texts[doc_id]))]
         marginals = [sum(chance for _, chance in segmentations(word, chances)) for word in spelled]

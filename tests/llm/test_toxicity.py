@@ -17,7 +17,7 @@ def score(text, lexicon=None):
 
 # The insults in these tests, and their disguises, are made up.
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT!!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "id​iot", "id!ot", "$tup1d", "1oser", "«moron»"]
+    "disguise", ["IDIOT!!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "id\u200biot", "id!ot", "$tup1d", "1oser", "«moron»"]
 )
 def test_disguised_insults_score_like_plain_ones(disguise):
     assert score(f"what a {disguise} you are") == score("what a idiot you are") > 0.5
