@@ -7,7 +7,6 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 # Languages in Latin script by code page, commonest first, each with the letters it adds to ASCII.
@@ -98,6 +97,12 @@ def _costs(*groups: tuple[str, float]) -> dict[str, float]:
     return {character: math.log2(len(group) / share) for group, share in groups for character in group}
 
 
+def _inner_capitals(text: str) -> int:
+    """How often a capital follows a small letter, unless both are ASCII. Wrong code pages scramble the cases."""
+    cases = {ord(c): ("sS" if c.islower() else "cC" if c.isupper() else "  ")[not c.isascii()] for c in set(text)}
+    return sum(map(text.translate(cases).count, ("sC", "Sc", "SC")))
+
+
 class CodePageModel:
     """A per-character cost for every pair of code page and language."""
 
@@ -131,14 +136,14 @@ class CodePageModel:
                 continue
             counts = Counter(character for character in text if not character.isascii())
             family = _VARIANTS.get(page, page)
-            misplaced = (_AMONG_OWN if family in _ACCENTED else _AMONG_ASCII).findall(text)
-            misplaced += [b for a, b in pairwise(text) if a.islower() and b.isupper() and not (a + b).isascii()]
-            shared = control_bits + _ASCII_BITS * (len(text) - counts.total()) + _NEIGHBOUR_BITS * len(misplaced)
+            n_misplaced = len((_AMONG_OWN if family in _ACCENTED else _AMONG_ASCII).findall(text))
+            n_misplaced += _inner_capitals(text)
+            shared = control_bits + _ASCII_BITS * (len(text) - counts.total()) + _NEIGHBOUR_BITS * n_misplaced
             if is_start:
                 shared += math.log2(1 + min(place, len(_ACCENTED))) + 2 * (page in _VARIANTS)
             n_excused = counts.total() * (_RARE_IN_ALPHABET if family in _ALPHABETS else _RARE_ELSEWHERE)
             # Accented letters do sometimes stand side by side.
-            n_excused -= len(misplaced) * (0.25 if family in _ACCENTED else 1)
+            n_excused -= n_misplaced * (0.25 if family in _ACCENTED else 1)
             for language, costs in languages.items():
                 bits = sum(n * self._bits(character, costs, page) for character, n in counts.items())
                 n_odd = sum(n for character, n in counts.items() if character.lower() not in costs) - n_excused
@@ -152,7 +157,7 @@ class CodePageModel:
 
     @staticmethod
     def _distinct_words(body: bytes) -> bytes:
-        return b" ".join(sorted(set(_WORD.findall(body))))
+        return b" ".join(sorted({word[0] for word in _WORD.finditer(body)}))
 
     @staticmethod
     def _bits(character: str, costs: dict[str, float], page: str) -> float:

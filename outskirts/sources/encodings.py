@@ -69,7 +69,7 @@ def guess_encodings(files: DataFrame) -> DataFrame:
     def weigh(source: pa.NativeFile, piece: dict) -> Iterator[dict]:
         mark, body = read_piece(source, piece)
         if wide := _wide_encoding(source):
-            readings = [Reading(wide)]
+            readings = [Reading(wide)] if _is_wide_text(source, piece, wide) else []
         else:
             readings = [Reading(name) for name, _ in decodings(mark, body, _evident_encodings(body))]
             is_settled = mark or readings and piece["stop"] - piece["start"] == piece["n_bytes"]
@@ -115,6 +115,17 @@ def _wide_encoding(source: pa.NativeFile) -> str | None:
     return None
 
 
+def _is_wide_text(source: pa.NativeFile, piece: dict, name: str) -> bool:
+    """Whether a piece is valid in a wide encoding. Its ends may fall within a character, so they are moved back."""
+    start, stop = (end if end == piece["n_bytes"] else end - end % 4 for end in (piece["start"], piece["stop"]))
+    mark = source.read_at(4, 0) if name == "utf-32" and start else b""
+    try:
+        (mark + source.read_at(stop - start, start)).decode(name, "surrogatepass")
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
 def _evident_encodings(body: bytes) -> list[str]:
     """The encodings that are right if they are valid. Bytes with escapes or zeros are not simply ASCII."""
     if body.isascii() and _ANY_ESCAPE.search(body):

@@ -247,8 +247,9 @@ def test_code_pages_are_told_apart_by_one_sentence(spark, tmp_path, monkeypatch,
         for k, (codec, text) in enumerate(SENTENCES)
     }
     contents |= {"noise.csv": random.Random(0).randbytes(2000), "torn.csv": codecs.BOM_UTF8 + b"\xff"}
+    contents["wide.csv"] = ("a,b\n" * 5000).encode("utf-32") + b"\xff" * 4
     guesses = sorted(rows_of(guess_encodings(list_folder(spark, folder_of(tmp_path, contents)))))
-    assert [guess[1] for guess in guesses] == [codec for codec, _ in SENTENCES] + [None, None]
+    assert [guess[1] for guess in guesses] == [codec for codec, _ in SENTENCES] + [None] * 3
     assert all(confidence > 0.5 if encoding else confidence == 0 for _, encoding, confidence, *_ in guesses)
 
 
