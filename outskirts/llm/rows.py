@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from outskirts.operators.partitioning import join_lookup
 
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts at exactly these characters.
 WORD = r"[^\x20\x09-\x0D]+"
-# What a row of a few numbers or a digest takes in a broadcast hash table.
+# What a row of a few numbers takes in a broadcast hash table, beyond its key.
 LOOKUP_ROW_BYTES = 128
 
 
@@ -93,13 +94,18 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), content.alias("content"))
 
 
+def join_per_document(rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame) -> DataFrame:
+    """Left-join a lookup that grows with the corpus. No broadcast is asked for, and the hot keys are salted."""
+    return join_lookup(rows, lookup, key, lookup_bytes=sys.maxsize, key_counts=key_counts)
+
+
 def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Left-join a stored table that has one row per ``key``, and there the ``n_rows`` of ``docs`` with that key.
 
     The documents' own columns come out under stand-in names, so none can clash; ``own_columns`` restores them.
     """
     keyed = docs.select("*", key).toDF(*map(slot, range(len(docs.columns))), "key")
-    return join_lookup(keyed, decisions, "key", decisions.count() * LOOKUP_ROW_BYTES, decisions)
+    return join_per_document(keyed, decisions, "key", decisions)
 
 
 def own_columns(joined: DataFrame, docs: DataFrame, *more: str) -> DataFrame:

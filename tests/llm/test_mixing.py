@@ -60,13 +60,14 @@ def test_rounding_follows_the_rates_and_keeps_the_total():
     assert copies.reshape(2, -1).mean(1) == pytest.approx([0.2, 1.7], abs=0.1)
 
 
-def test_odd_rows_are_planned_alike_in_any_order_and_taken_as_planned(odd_docs):
+def test_odd_rows_are_planned_alike_in_any_order_and_taken_as_planned(odd_docs, request):
     plan = plan_mix(odd_docs, cyclic_weights(odd_docs, (1, 2, 3)))
     planned = tuples(plan, "doc_id", "source", "size", "copies")
     assert in_order(row[:3] for row in planned) == in_order((k, s, len(words(text))) for k, text, s in ODD_ROWS)
     assert dict(tuples(plan, "source", "target")) == pytest.approx(cyclic_targets(ODD_ROWS))
     assert all(copies == 0 for _, _, size, copies in planned if size == 0)
 
+    request.getfixturevalue("small_limits")
     shuffled = odd_docs.repartition(3)
     taken = take_mix(shuffled, plan_mix(shuffled, cyclic_weights(shuffled, (1, 2, 3))))
     assert taken.columns == odd_docs.columns

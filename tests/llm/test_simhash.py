@@ -101,7 +101,7 @@ def test_odd_rows_are_grouped_like_any_others(odd_docs, no_docs):
     assert drop_near_duplicates(no_docs).isEmpty()
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, small_limits):
     docs = with_clashing_columns(spark, [*ODD_ROWS, (20, prose(70_000, 5).upper() + " and a few words more")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
