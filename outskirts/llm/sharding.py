@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.rows import LOOKUP_ROW_BYTES, join_decisions, own_columns, utf8
-from outskirts.operators.partitioning import join_lookup, totals_before
+from outskirts.llm.rows import join_decisions, join_per_document, own_columns, utf8
+from outskirts.operators.partitioning import totals_before
 from outskirts.storage import materialize
 
 # One task differences a pool of about this many groups for every shard.
@@ -28,6 +28,7 @@ def assign_shards(docs: DataFrame, n_shards: int, group: str = "text") -> DataFr
     A document's size is its text's UTF-8 bytes plus 8 for the id. Documents that agree in the column ``group``
     share a shard, where null equals empty; a group larger than a fair share gets a shard to itself. Slots count
     from 0 within a shard in order of ``doc_id``, nulls first, and every copy of a repeated row has its own.
+    Texts of any length are hashed whole, other columns are ignored, and no documents give no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -41,10 +42,8 @@ def assign_shards(docs: DataFrame, n_shards: int, group: str = "text") -> DataFr
         )
     )
     groups = materialize(rows.groupBy("key").agg(F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows")))
-    n_groups, n_rows = groups.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
-    shards = balance_groups(groups, n_shards).select("key", "shard")
-    placed = join_lookup(rows, shards, "key", n_groups * LOOKUP_ROW_BYTES, groups)
-    return totals_before(placed, ["doc_id", "key", "row_no"], {"slot": "1"}, ["shard"], n_rows).drop("row_no")
+    placed = join_per_document(rows, balance_groups(groups, n_shards).select("key", "shard"), "key", groups)
+    return totals_before(placed, ["doc_id", "key", "row_no"], {"slot": "1"}, ["shard"], rows.count()).drop("row_no")
 
 
 def write_shards(docs: DataFrame, n_shards: int, path: str, group: str = "text") -> None:
