@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.rows import LOOKUP_ROW_BYTES
-from outskirts.operators.partitioning import join_lookup
+from outskirts.llm.rows import join_per_document
 from outskirts.storage import discard, materialize
 
 LINKS = "node bigint, root bigint"
@@ -56,8 +55,7 @@ def _skip_roots(links: DataFrame) -> DataFrame:
     """The large-star step: a node whose root has roots of its own is linked to the smallest of those instead."""
     above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
     children = links.groupBy("root").agg(F.count("*").alias("n_rows"))
-    joined = join_lookup(links, above, "root", links.count() * LOOKUP_ROW_BYTES, children)
-    return joined.selectExpr("node", "coalesce(above, root) AS root")
+    return join_per_document(links, above, "root", children).selectExpr("node", "coalesce(above, root) AS root")
 
 
 def _is_settled(links: DataFrame) -> bool:

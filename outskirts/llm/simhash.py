@@ -12,8 +12,7 @@ from xxhash import xxh64_intdigest
 
 from outskirts.llm.components import connected_components
 from outskirts.llm.hamming import N_BITS, bits_of, hamming_links
-from outskirts.llm.rows import LOOKUP_ROW_BYTES, join_decisions, own_columns, per_text, row_key
-from outskirts.operators.partitioning import join_lookup
+from outskirts.llm.rows import join_decisions, join_per_document, own_columns, per_text, row_key
 from outskirts.storage import materialize
 
 _HASH_SEED = 42
@@ -40,6 +39,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Returns one row per document: ``doc_id``, ``fingerprint``, the group's smallest id as ``component_id``, its
     ``component_size`` in rows, its smallest fingerprint as ``root``, and the document's ``key``. Texts without words
     have the fingerprint 0 and are linked like any other. A group in which all ids are null has a null id.
+    Repeated rows are members like any other. Texts of any length are read whole, other columns are ignored, and
+    no documents give no rows.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -50,13 +51,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     )
     roots = connected_components(hamming_links(distinct, max_distance))
 
-    linked = join_lookup(distinct, roots.toDF("fingerprint", "root"), "fingerprint", _lookup_bytes(roots), distinct)
+    linked = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n_rows").alias("n_rows"))
     groups = materialize(groups.where("n_rows > 1"))
-    members = join_lookup(linked.select("fingerprint", "root"), groups, "root", _lookup_bytes(groups), groups)
+    members = join_per_document(linked.select("fingerprint", "root"), groups, "root", groups)
     members = materialize(members.where("n_rows IS NOT NULL"))
-    return join_lookup(rows, members, "fingerprint", _lookup_bytes(members), distinct).selectExpr(
+    return join_per_document(rows, members, "fingerprint", distinct).selectExpr(
         "key.doc_id",
         "fingerprint",
         "coalesce(component_id, key.doc_id) AS component_id",
@@ -66,10 +67,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     )
 
 
-def _lookup_bytes(table: DataFrame) -> int:
-    return table.count() * LOOKUP_ROW_BYTES
-
-
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each group of near duplicates: one with the smallest id, a null id coming last."""
     grouped = near_duplicate_groups(docs, shingle_words, max_distance).where("component_size > 1")
