@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
@@ -27,6 +28,8 @@ _MAX_CACHED_WORD_BYTES = 48
 _ID_BYTES = 4
 _DOCS_PER_BATCH = 256
 _SPACING_PROBE = " It's  a\tTest,\n\n12 é. \r\n"
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([!-&(-/:-@]*)")
+_PLAIN_PROBES = (b"the", b"McDonaldsville,", b"UNHEARDOF?!", b'quick!"#$%&()*+,-./:;<=>?@')
 
 
 class _Encoder(dict):
@@ -48,20 +51,34 @@ class _Encoder(dict):
         probe = _SPACING_PROBE.encode()
         return self._tokenize(probe) == b"".join(map(self._tokenize, probe.split()))
 
+    @cached_property
+    def has_plain_words(self) -> bool:
+        """Whether ASCII letters reach the tokenizer's model in lower case, apart from the punctuation after them."""
+        return all(self._plain(*_PLAIN_WORD.fullmatch(word).groups()) == self._tokenize(word) for word in _PLAIN_PROBES)
+
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split())) if self.drops_spaces else self._tokenize(text)
 
     def _tokenize(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
+        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def _plain(self, letters: bytes, punctuation: bytes) -> bytes:
+        """Skips normalising and splitting, which take most of a word's time."""
+        tokens = self.tokenizer.model.tokenize(letters.lower().decode())
+        return _packed([token.id for token in tokens]) + self[punctuation]
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
+        plain = _PLAIN_WORD.fullmatch(word)
+        ids = self._plain(*plain.groups()) if plain and self.has_plain_words else self._tokenize(word)
         if len(self) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def cut_documents(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut what is longer than ``capacity`` into pieces of that length.
 
@@ -74,7 +91,7 @@ def cut_documents(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: s
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # A worker keeps a broadcast value from one task to the next, and with it the words it has met.
     encoder = broadcast(docs, _Encoder(file.read_text("utf-8")))
-    end, piece_bytes = pack("<I", end_id), capacity * _ID_BYTES
+    end, piece_bytes = _packed([end_id]), capacity * _ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@ import struct
 import zlib
 from collections import defaultdict
 from functools import cache
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from outskirts.llm import queries
 from outskirts.llm.bin_completion import best_fit_decreasing, complete_bins, lower_bound
-from outskirts.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from outskirts.llm.packing import _Encoder, assemble_sequences, cut_documents, pack_pieces
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, tuples
 
 
@@ -19,6 +20,11 @@ def tokenizer_file(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def word_encoder():
+    return _Encoder(Path(tokenizer_file()).read_text("utf-8"))
+
+
 def expected_pieces(rows, capacity, name="word_bpe_49k.json"):
     """(doc_id, piece, start, length, ids), from tokenizing whole texts."""
     texts = [text or "" for _, text, *_ in rows]
@@ -76,6 +82,15 @@ def test_odd_rows_get_the_ids_of_their_whole_texts(odd_docs, name):
     )
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"aZsé '.!<7\n\xa0\u0301Σİ", "ll", "<|endoftext|>"]) | st.text(max_size=3)))
+def test_remembered_words_give_the_ids_of_the_whole_text(parts):
+    text, encoder = "".join(parts), word_encoder()
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.drops_spaces and encoder.has_plain_words
+    assert encoder.encode(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_sequences_hold_every_piece_also_when_one_row_is_a_third_of_all(spark, small_limits):
     rows = [(k, prose(k % 60, k)) for k in range(300)] + [(None, prose(9, 0))] * 150
     packed = pack_pieces(cut_documents(documents(spark, rows), 64, 1).selectExpr("*", "'extra' AS pool"), 64)
@@ -98,5 +113,5 @@ def test_no_documents_give_no_sequences_and_overlong_pieces_are_refused(spark, n
 def test_the_corpus_is_packed_into_the_fewest_sequences(spark, data_dir, stored):
     pieces = list(expected_pieces([(doc["doc_id"], doc["text"]) for doc in stored("documents")], 4096))
     layout = queries.packed_sequences(spark, data_dir).collect()
-    assert in_order(tuple(row)[:5] for row in layout) == in_order((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
+    assert in_order(row[:5] for row in layout) == in_order((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
     assert count_sound_sequences(layout, 4096) <= 1.002 * lower_bound([piece[3] for piece in pieces], 4096)
