@@ -19,10 +19,11 @@ from tokenizers import Tokenizer
 
 from outskirts.llm.bin_completion import complete_bins
 from outskirts.llm.rows import broadcast, utf8, values
-from outskirts.storage import materialize
+from outskirts.storage import discard, materialize
 
-# One task packs a pool of about this many pieces. Each pool may leave one sequence partly empty.
+# One task packs a pool of about this many pieces. The emptiest sequences of several pools are then packed together.
 POOL_PIECES = 4096
+_MERGED_POOLS = 128
 _MAX_CACHED_WORDS = 600_000
 _MAX_CACHED_WORD_BYTES = 48
 _ID_BYTES = 4
@@ -84,7 +85,9 @@ def cut_documents(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: s
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and the ``ids`` as little-endian
     32-bit numbers. An empty or null text is one piece that holds the end alone; a repeated row gives its pieces
-    again. The tokenizer defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    again, and a null id stays null. Other columns are ignored, and no documents give no pieces.
+
+    The tokenizer defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -118,6 +121,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_retries: int = 200) -> Dat
     Only ``length`` is read, which must lie between 1 and ``capacity``; all other columns are carried through one
     shuffle. Pieces are dealt by row into pools of bounded size, so that no key can crowd one, and each pool is packed
     by bin completion. ``max_retries`` bounds a pool's search for a better packing, never what is packed.
+    Equal lengths are ordered by a hash of their place. Columns named like the two new ones are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     dealt = materialize(
@@ -134,13 +138,30 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_retries: int = 200) -> Dat
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("draw")
         bins, offsets = _place(pool["length"].to_pylist(), capacity, max_retries)
-        sequence_ids = pool["pool"].to_numpy() << 24 | bins
-        return pa.table({"piece": pool["piece"], "sequence_id": sequence_ids, "offset": offsets})
-
-    n_pools = max(1, math.ceil(n_pieces / POOL_PIECES))
-    schema = dealt.selectExpr("piece", "0L AS sequence_id", "0L AS offset").schema.toNullable()
-    pools = dealt.withColumn("pool", F.pmod("draw", F.lit(n_pools))).groupBy("pool")
-    return pools.applyInArrow(pack_pool, schema).select("piece.*", "sequence_id", "offset")
+        loads = np.bincount(bins, pool["length"].to_numpy())
+        placement = {
+            "sequence_id": pool["pool"].to_numpy() << 24 | bins,
+            "offset": offsets,
+            "is_leftover": bins == loads.argmin(),
+        }
+        return pa.table(dict(zip(pool.column_names, pool.columns)) | placement)
+
+    def merge_leftovers(leftovers: pa.Table) -> pa.Table:
+        leftovers = leftovers.sort_by("draw")
+        bins, offsets = _place(leftovers["length"].to_pylist(), capacity, max_retries)
+        sequence_ids = np.unique(leftovers["sequence_id"].to_numpy())
+        if bins.max() >= len(sequence_ids):
+            return leftovers.select(["piece", "sequence_id", "offset"])
+        return pa.table({"piece": leftovers["piece"], "sequence_id": sequence_ids[bins], "offset": offsets})
+
+    pooled = dealt.withColumn("pool", F.pmod("draw", F.lit(max(1, math.ceil(n_pieces / POOL_PIECES)))))
+    schema = pooled.selectExpr("*", "0L AS sequence_id", "0L AS offset", "true AS is_leftover").schema.toNullable()
+    packed = materialize(pooled.groupBy("pool").applyInArrow(pack_pool, schema))
+    discard(dealt)
+    settled = packed.where("NOT is_leftover").select("piece", "sequence_id", "offset")
+    leftovers = packed.where("is_leftover").withColumn("pool", F.expr(f"pool DIV {_MERGED_POOLS}")).groupBy("pool")
+    merged = leftovers.applyInArrow(merge_leftovers, settled.schema)
+    return settled.union(merged).select("piece.*", "sequence_id", "offset")
 
 
 def _place(lengths: list[int], capacity: int, max_retries: int) -> tuple[np.ndarray, np.ndarray]:

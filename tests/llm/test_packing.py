@@ -104,6 +104,11 @@ def test_sequences_hold_every_piece_also_when_one_row_is_a_third_of_all(spark, s
     assert in_order(found) == in_order((piece[0], piece[4]) for piece in expected)
 
 
+def test_pools_share_their_last_sequences(spark, small_limits):
+    pieces = spark.range(0, 1024, 1, 2).selectExpr("2L AS length")
+    assert count_sound_sequences(pack_pieces(pieces, 64).collect(), 64) == 32
+
+
 def test_no_documents_give_no_sequences_and_overlong_pieces_are_refused(spark, no_docs):
     assert queries.sequence_layout(no_docs).isEmpty()
     with pytest.raises(ValueError, match="between 1 and 8"):
