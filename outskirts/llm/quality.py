@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.functions.columns import free_name
 from outskirts.llm.rows import WORD, with_fields
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -20,6 +21,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Log-ratios are kept as whole thousandths, so that their sums are exact.
 _UNITS_PER_NAT = 1000
+_MULTIPLIER = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -29,18 +31,17 @@ class LikelihoodRatio:
     log_ratios: list[int]
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, n_buckets: int = 2**15, smoothing: float = 5.0) -> LikelihoodRatio:
-        """Count the n-grams of every ``text`` of both tables.
+    def fit(cls, texts: DataFrame, n_buckets: int = 2**15, smoothing: float = 5.0) -> LikelihoodRatio:
+        """Count the n-grams of every ``text``, for the target where ``in_target`` and the corpus where ``in_raw``.
 
-        The raw counts are scaled to the target's size before ``smoothing`` is added to both, so a bucket that a
-        small target merely has not met stays neutral. If either table has no tokens, all buckets are neutral.
+        A text may belong to both, and null counts as false. The raw counts are scaled to the target's size before
+        ``smoothing`` is added to both, so a bucket that a small target merely has not met stays neutral. If either
+        side has no tokens, all buckets are neutral.
         """
-        both = target.selectExpr("text", "true AS trusted").unionByName(raw.selectExpr("text", "false AS trusted"))
         counts = (
-            both.select("trusted", F.explode(_buckets(n_buckets)).alias("bucket"))
+            texts.select("in_target", "in_raw", F.explode(_buckets(n_buckets)).alias("bucket"))
             .groupBy("bucket")
-            .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-            .toDF("bucket", "in_target", "in_raw")
+            .agg(F.count_if("in_target").alias("in_target"), F.count_if("in_raw").alias("in_raw"))
         )
         expected = "in_raw * try_divide(sum(in_target) OVER (), sum(in_raw) OVER ())"
         log_ratio = f"ln((in_target + {smoothing}) / ({expected} + {smoothing}))"
@@ -49,7 +50,7 @@ class LikelihoodRatio:
 
     def per_ngram(self) -> Column:
         """The mean log-ratio of the n-grams of ``text``, in nats; 0 if it has none."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=",:")), "array<int>")
+        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=",:")), "array<bigint>")
 
         def mean(buckets: Column) -> Column:
             total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + table[bucket])
@@ -70,25 +71,30 @@ def judge_quality(
     The counts are ``n_words``; ``word_chars``; ``n_symbols``; ``n_dup_lines``, the lines with a word that equal an
     earlier line; and ``n_repeat_words``, the words in a three-word window that occurs more than once. A document
     with too few words or too many repeats is ``base_failed``, as is an empty or null text. The others are kept if
-    their mean log-ratio reaches ``min_log_ratio``. Equal texts get equal verdicts.
+    their mean log-ratio reaches ``min_log_ratio``. Equal texts get equal verdicts, and texts of any length are
+    read whole. Columns named like the new ones are replaced, and no documents give no rows.
     """
-
-    def measures(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-            F.regexp_count(_text(), F.lit(_SYMBOL)).cast("bigint").alias("n_symbols"),
-            _repeated_lines().cast("bigint").alias("n_dup_lines"),
-            _repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            model.per_ngram().alias("log_ratio"),
-        )
+    taken = [name.lower() for name in docs.columns]
+    helpers = [free_name(name, taken) for name in ("words", "windows")]
+    words, windows = (F.col(f"`{name}`") for name in helpers)
+    measures = F.struct(
+        F.size(words).cast("bigint").alias("n_words"),
+        F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
+        F.regexp_count(_text(), F.lit(_SYMBOL)).cast("bigint").alias("n_symbols"),
+        _repeated_lines().cast("bigint").alias("n_dup_lines"),
+        _repeated_words(words, windows).cast("bigint").alias("n_repeat_words"),
+        model.per_ngram().alias("log_ratio"),
+    )
 
     def with_verdict(found: Column) -> Column:
         n_words = found["n_words"]
         failed = (n_words < min_words) | (100 * found["n_repeat_words"] > max_repeat_percent * n_words)
         return found.withField("base_failed", failed).withField("kept", ~failed & (found["log_ratio"] >= min_log_ratio))
 
-    return with_fields(docs, _let(_let(F.regexp_extract_all(_text(), F.lit(WORD), 0), measures), with_verdict))
+    # As columns of their own these are compiled, and the sort runs on plain numbers. Lambdas are interpreted.
+    prepared = docs.withColumn(helpers[0], F.regexp_extract_all(_text(), F.lit(WORD), 0))
+    prepared = prepared.withColumn(helpers[1], F.sort_array(_hashed_windows(words)))
+    return with_fields(prepared, _let(measures, with_verdict)).drop(*helpers)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -101,14 +107,14 @@ def _text() -> Column:
 
 
 def _buckets(n_buckets: int) -> Column:
-    def of_tokens(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(n_buckets)))
-        bigrams = F.transform(
-            F.slice(tokens, 2, F.size(tokens)), lambda token, at: F.pmod(F.hash(tokens[at], token), F.lit(n_buckets))
-        )
-        return F.concat(unigrams, bigrams)
+    def with_bigrams(unigrams: Column) -> Column:
+        def bigram(second: Column, at: Column) -> Column:
+            return (unigrams[at] * _MULTIPLIER + second) % n_buckets
 
-    return _let(F.regexp_extract_all(_text(), F.lit(_TOKEN), 0), of_tokens)
+        return F.concat(unigrams, F.transform(F.slice(unigrams, 2, F.size(unigrams)), bigram))
+
+    tokens = F.regexp_extract_all(_text(), F.lit(_TOKEN), 0)
+    return _let(F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(n_buckets))), with_bigrams)
 
 
 def _repeated_lines() -> Column:
@@ -116,11 +122,21 @@ def _repeated_lines() -> Column:
     return _let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows by hash to find the few that may repeat, then sort those by their words to be certain."""
+def _hashed_windows(words: Column) -> Column:
+    """One number per three-word window: its hash in the upper half, and its place in the lower."""
+
+    def of_hashes(hashes: Column) -> Column:
+        def window(third: Column, at: Column) -> Column:
+            mixed = F.shiftright(hashes[at], 32).bitwiseXOR(F.shiftright(hashes[at + 1], 16)).bitwiseXOR(third)
+            return F.shiftleft(mixed, 32) + at
+
+        return F.transform(F.slice(hashes, 3, F.size(hashes)), window)
 
-    def hash_and_place(third: Column, at: Column) -> Column:
-        return F.shiftleft(F.hash(words[at], words[at + 1], third).cast("bigint"), 32) + at
+    return _let(F.transform(words, lambda word: F.xxhash64(word)), of_hashes)
+
+
+def _repeated_words(words: Column, sorted_windows: Column) -> Column:
+    """Equal hashes point to the few windows that may repeat, and sorting those by their words makes it certain."""
 
     def words_and_place(number: Column) -> Column:
         at = number.bitwiseAND(2**31 - 1).cast("int")
@@ -129,19 +145,14 @@ def _repeated_words(words: Column) -> Column:
     def places(window: Column) -> Column:
         return F.array(window["at"], window["at"] + 1, window["at"] + 2)
 
-    hashed = F.transform(F.slice(words, 3, F.size(words)), hash_and_place)
-    suspects = F.transform(_with_twins(hashed, lambda number: F.shiftright(number, 32)), words_and_place)
-    repeats = _with_twins(suspects, lambda window: window["window"])
+    suspects = F.array_distinct(_twins(sorted_windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    by_words = F.sort_array(F.transform(suspects, words_and_place))
+    repeats = _let(by_words, lambda ordered: _twins(ordered, lambda a, b: a["window"] == b["window"]))
     return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
 
 
-def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their key with another. Items must sort by their key first."""
-
-    def of_sorted(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
-
-        return F.filter(ordered, has_twin)
-
-    return _let(F.sort_array(items), of_sorted)
+def _twins(items: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of every pair of neighbours that are alike."""
+    seconds = F.when(F.size(items) > 1, F.sequence(F.lit(1), F.size(items) - 1)).otherwise(F.array())
+    alike = F.filter(seconds, lambda second, first: are_alike(items[first], items[second]))
+    return F.flatten(F.transform(alike, lambda second: F.array(items[second - 1], items[second])))

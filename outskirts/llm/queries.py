@@ -17,7 +17,7 @@ from outskirts.llm import (
     simhash,
     toxicity,
 )
-from outskirts.llm.rows import labelled_sample
+from outskirts.llm.rows import with_drawn_labels
 from outskirts.operators.partitioning import spread
 from outskirts.sources.tables import read_table
 
@@ -25,7 +25,6 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 24
-MAX_TRUSTED_DOCUMENTS = 50_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +83,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents are worth training on, judged against those that are labelled as good."""
+def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 50_000) -> DataFrame:
+    """Which documents are worth training on, judged against up to ``max_trusted`` that are labelled as good."""
     docs = documents(spark, data_dir)
     good = read_table(spark, data_dir, "labels").where("quality = 1")
-    model = quality.LikelihoodRatio.fit(labelled_sample(docs, good, "quality", MAX_TRUSTED_DOCUMENTS), docs)
+    labelled = with_drawn_labels(docs, good, "quality", max_trusted)
+    model = quality.LikelihoodRatio.fit(labelled.selectExpr("text", "label = 1 AS in_target", "true AS in_raw"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

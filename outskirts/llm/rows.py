@@ -114,12 +114,12 @@ def own_columns(joined: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
     return joined.select(*kept, *more).toDF(*kept.values(), *more)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The ``text`` and 0/1 ``label`` of the documents with up to ``max_rows`` of the labelled ids, drawn by hash.
+def with_drawn_labels(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Every document's ``text``, and a 0/1 ``label`` for up to ``max_rows`` of the labelled ids, drawn by hash.
 
     Null labels and ids are left out, and an id that is labelled both ways counts as 1. Only the drawn ids are
     broadcast, so no text is shuffled.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     drawn = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_rows)), "doc_id").drop("doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_rows)), "doc_id", "left").drop("doc_id")

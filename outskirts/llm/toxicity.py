@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.rows import broadcast, labelled_sample, per_text, with_fields
+from outskirts.llm.rows import broadcast, per_text, with_drawn_labels, with_fields
 from outskirts.storage import materialize, scratch_scope
 
 # Common insults in English, German, French and Spanish. Labelled examples add to them and correct their weights.
@@ -150,7 +150,7 @@ def learn_lexicon(
     """
     start = start or Lexicon()
     with scratch_scope():
-        sample = labelled_sample(docs, labels, "toxic", max_examples).distinct()
+        sample = with_drawn_labels(docs, labels, "toxic", max_examples).where("label IS NOT NULL").distinct()
         examples = materialize(sample.select("label", per_text(fold, "string").alias("text")))
         n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         if not n_toxic or not n_clean:

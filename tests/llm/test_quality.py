@@ -20,13 +20,18 @@ def plain_counts(doc_id, text):
     return doc_id, len(tokens), sum(map(len, tokens)), n_symbols, len(lines) - len(set(lines)), n_repeats, failed
 
 
+def fitted(docs, in_target="true", in_raw="true"):
+    return LikelihoodRatio.fit(docs.selectExpr("text", f"{in_target} AS in_target", f"{in_raw} AS in_raw"))
+
+
 def test_counts_of_odd_and_repetitive_texts(spark):
     random = Random(10)
     rows = [(100 + k, "".join(random.choices(["a", "b", "#", " ", " ", "\n", "\r\n"], k=8 * k))) for k in range(60)]
     rows += ODD_ROWS
     docs = with_clashing_columns(spark, rows)
-    judged = judge_quality(docs, LikelihoodRatio.fit(docs, docs))
+    judged = judge_quality(docs, fitted(docs))
     assert tuples(judged, *COUNTS) == in_order(plain_counts(*row[:2]) for row in rows)
+    assert set(tuples(judged, "words")) == {("extra",)}
     assert set(tuples(judged, "base_failed", "kept", "log_ratio")) == {(True, False, 0.0), (False, True, 0.0)}
 
 
@@ -34,15 +39,15 @@ def test_unseen_junk_goes_and_unseen_prose_stays_without_any_python(spark):
     clean = [(k, prose(200, k)) for k in range(120)]
     junk = [(200 + k, prose(200, k).replace(" ", ("!!! ", " | ", "$$ ")[k % 3])) for k in range(30)]
     docs = documents(spark, clean + junk).repartition(2)
-    kept = judge_quality(docs, LikelihoodRatio.fit(docs.where("doc_id < 40"), docs)).where("kept")
+    kept = judge_quality(docs, fitted(docs, "doc_id < 40")).where("kept")
     assert sorted(row.doc_id for row in kept.collect()) == list(range(120))
     assert not re.search("Python|Pandas|Arrow", kept._jdf.queryExecution().executedPlan().toString())
 
 
 def test_without_a_target_only_the_rules_decide(odd_docs, no_docs):
-    model = LikelihoodRatio.fit(no_docs, odd_docs)
-    assert set(model.log_ratios) == set(LikelihoodRatio.fit(odd_docs, no_docs).log_ratios) == {0}
-    assert judge_quality(no_docs, model).isEmpty()
+    model = fitted(odd_docs, "boolean(NULL)")
+    assert set(model.log_ratios) == set(fitted(odd_docs, in_raw="false").log_ratios) == {0}
+    assert judge_quality(no_docs, fitted(no_docs)).isEmpty()
 
 
 def test_the_corpus_verdicts_follow_the_rules_and_agree_with_the_labels(spark, data_dir, stored):
