@@ -6,9 +6,10 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -48,7 +49,7 @@ _ASCII_FOLD = bytes(
     _DIGITS.get(byte, byte) if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in bytes(range(256)).lower()
 )
 _BEYOND_LATIN = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
-_INVISIBLE = regex.compile(r"[\p{Cf}̀-ͯ]+")
+_INVISIBLE = regex.compile(r"[\p{Cf}\u0300-\u036f]+")
 _SEPARATOR = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]+")
 
 # A term's rate is its matches per 100 words, as if every text had this many words more, and at most _MAX_RATE.
@@ -121,7 +122,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.3) ->
     """Add to every row its ``toxicity`` from 0 to 1, its ``toxic_terms``, and ``is_toxic`` from ``threshold`` up.
 
     Only the text is read, and all of it. A text without matches, such as an empty or null one, gets the score of
-    the lexicon's bias alone.
+    the lexicon's bias alone. Repeated rows stay, columns named like the new ones are replaced, and no documents
+    give no rows.
     """
     shared = broadcast(docs, lexicon)
 
@@ -160,8 +162,8 @@ def learn_lexicon(
         priors = dict(start.weights) | {term: 0.0 for term in leaning if _pattern(term) not in known}
         matrix, is_toxic = _rate_matrix(examples, Lexicon(priors, start.exceptions), max_examples)
 
-    given = np.array(list(priors.values()))
-    expected = np.where((given == 0) & _is_telling(*matrix[:2], is_toxic, len(given)), _INSULT_WEIGHT, given)
+    telling = _broadest(compress(priors, _is_telling(*matrix, is_toxic, len(priors))))
+    expected = np.array([weight or _INSULT_WEIGHT * (term in telling) for term, weight in priors.items()])
     weights, bias = _sparse_regression(*matrix, is_toxic, expected, start.bias)
     return Lexicon({term: weight for term, weight in zip(priors, weights.tolist()) if weight}, start.exceptions, bias)
 
@@ -208,12 +210,19 @@ def _rate_matrix(examples: DataFrame, lexicon: Lexicon, max_examples: int) -> tu
     return (pc.list_parent_indices(lists).to_numpy(), terms, found), table["label"].to_numpy()
 
 
-def _is_telling(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """Whether nine in ten of each term's examples are toxic, and they are too many for that to be chance."""
+def _is_telling(rows: np.ndarray, terms: np.ndarray, rates: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Whether nearly all of each term's rate lies in toxic examples, and these are too many for that to be chance."""
     n_toxic, n_all = np.bincount(terms, labels[rows], n_terms), np.bincount(terms, minlength=n_terms)
-    share = labels.mean()
-    log_ratio = n_toxic * np.log(0.95 / share) + (n_all - n_toxic) * np.log(0.05 / (1 - share))
-    return (n_toxic >= 0.9 * n_all) & (log_ratio > math.log(1e5))
+    share, own_share = labels.mean(), (n_toxic + 0.25) / (n_all + 0.5)
+    log_ratio = n_toxic * np.log(own_share / share) + (n_all - n_toxic) * np.log((1 - own_share) / (1 - share))
+    is_pure = np.bincount(terms, rates * labels[rows], n_terms) >= 0.95 * np.bincount(terms, rates, n_terms)
+    return is_pure & (own_share > share) & (log_ratio > math.log(1e5))
+
+
+def _broadest(terms: Iterable[str]) -> set[str]:
+    """The terms that no stem among them covers, so that a word does not start out with several weights."""
+    terms = set(terms)
+    return {term for term in terms if not ({term[:length] + "*" for length in _STEM_LENGTHS} - {term}) & terms}
 
 
 def _sparse_regression(
@@ -224,7 +233,8 @@ def _sparse_regression(
     A new term must occur in two toxic examples, and pays a lasso penalty, so a group of near copies does not bring
     all of its words into the lexicon.
     """
-    lasso, ridge, n_sweeps, max_step = 0.5, 0.02, 40, 1.0
+    # What chance alone gains a term grows with the root of the examples, and so must the penalty.
+    lasso, ridge, n_sweeps, max_step = max(0.5, math.sqrt(labels.sum()) / 10), 0.02, 40, 1.0
     order = np.argsort(terms, kind="stable")
     cuts = np.searchsorted(terms[order], np.arange(1, len(priors)))
     columns = [
