@@ -25,7 +25,7 @@ from outskirts.settings import DEFAULTS
 SHAP = "shap_values"
 EXPLANATION = {SHAP: "array<double>", "top_feature_no": "int", "top_feature": "string", "top_shap_value": "double"}
 # Values closer than this differ only by their last bits, and count as tied.
-_TIE = 1e-11
+TIE = 1e-11
 _FIRST_SAMPLE = 4_000
 _GATHERED_ROWS, _GATHERED_CELLS, _GATHERED_BATCHES = 30_000, 4_000_000, 100
 
@@ -66,7 +66,7 @@ def explain(rows: DataFrame, forest: Forest, where: Column | None = None) -> Dat
     """
     features = F.col(FEATURES) if where is None else F.when(where, F.col(FEATURES))
     largest = f"abs(greatest(array_max({SHAP}), -array_min({SHAP})))"
-    position = f"int(array_position(transform({SHAP}, v -> abs(v) >= top_shap_value - {double(_TIE)}), true)) - 1"
+    position = f"int(array_position(transform({SHAP}, v -> abs(v) >= top_shap_value - {double(TIE)}), true)) - 1"
     return (
         rows.withColumn(SHAP, shap_array(forest, features))
         .withColumn("top_shap_value", F.expr(largest))
@@ -80,6 +80,12 @@ def explain_evenly(selection: DataFrame, forest: Forest, share: float = DEFAULTS
     return explain(selection.repartition(task_count(selection, share)), forest)
 
 
+def explain_each_once(flagged: Flagged, forest: Forest, key: str) -> DataFrame:
+    """Explain one anomaly per key. The same shuffle drops the repeats and evens out the tasks."""
+    n_tasks = task_count(flagged.scored, DEFAULTS.contamination)
+    return explain(flagged.anomalies.repartition(n_tasks, key).dropDuplicates([key]), forest)
+
+
 def unexplained(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"cast(NULL AS {sql_type}) AS {name}" for name, sql_type in EXPLANATION.items()))
 

@@ -65,6 +65,10 @@ class Forest:
         """The score in (0, 1] of a path length. Shorter paths, and so more unusual rows, score higher."""
         return F.pow(2.0, path_length / -float(average_path_length(self.trees.size[0, 1])))
 
+    def length_of(self, score: float) -> float:
+        """The path length that has this score."""
+        return float(-np.log2(score) * average_path_length(self.trees.size[0, 1]))
+
     def score(self, features: Column | str = FEATURES) -> Column:
         return self.score_of(self.path_length(features))
 

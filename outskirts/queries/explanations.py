@@ -11,10 +11,13 @@ from outskirts.operators.flags import FLAG, flag_anomalies
 from outskirts.operators.forest import SCORE
 from outskirts.operators.moments import feature_moments
 from outskirts.operators.partitioning import spread
+from outskirts.operators.patterns import find_patterns
+from outskirts.operators.repairs import suggest_repairs
 from outskirts.queries.datasets import flagged_readings, saved_sensor_model
 from outskirts.sources.tables import read_table
 
 WORST_PER_MACHINE = 5
+FAULT_PATTERNS = 5
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +65,20 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each machine is flagged: its anomalies by main reason."""
     return explain.reasons_per_group(*flagged_readings(spark, data_dir, ["machine_id"]), "machine_id")
+
+
+def anomaly_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels of each flagged reading must return to their set points before it looks normal."""
+    model = saved_sensor_model(spark, data_dir)
+    scored = model.score(read_table(spark, data_dir, "sensor_readings"), ["reading_id"])
+    flagged = flag_anomalies(storage.materialize(scored))
+    explained = explain.explain_each_once(flagged, model.forest, "reading_id")
+    repairs = suggest_repairs(explained, model.forest, model.fill_values, flagged.cutoff)
+    return repairs.select("reading_id", SCORE, "cutoff", "reset_features", "score_after", "cleared")
+
+
+def anomaly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged readings sorted into five fault patterns by their explanations, to be reviewed a group at a time."""
+    flagged, forest = flagged_readings(spark, data_dir)
+    explained = explain.explain_each_once(flagged, forest, "reading_id")
+    return find_patterns(explained, forest.features, "reading_id", FAULT_PATTERNS)

@@ -284,3 +284,31 @@ def _credit_leaf(values: dict, path: dict, length: float) -> None:
     gains = length * (passes - shares[:, None]) * np.einsum("s,isc->ic", weights, by_size)
     for name, gain in zip(path, gains):
         values[name] += gain[case_of_row]
+
+
+def repair(forest: Forest, row: pd.Series, shap: pd.Series, set_points: pd.Series, cutoff: float) -> tuple:
+    """The features to reset, the score after that, and whether it is normal."""
+    suspects = list(shap[(shap.round(10) < 0) & (row != set_points)].round(10).sort_values(kind="stable").index)
+    versions = [row.mask(row.index.isin(suspects[:n]), set_points) for n in range(len(suspects) + 1)]
+    scores = forest.scores(pd.DataFrame(versions))
+    n_resets = next((n for n, score in enumerate(scores) if score <= cutoff), len(suspects))
+    return suspects[:n_resets], float(scores[n_resets]), bool(scores[n_resets] <= cutoff)
+
+
+def scatter_within(points: np.ndarray, groups: np.ndarray) -> float:
+    return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+
+
+def least_scatter(points: np.ndarray, n_groups: int, n_tries: int = 300) -> float:
+    """The least sum of squared distances: of all divisions of a few points, or else of many k-means runs."""
+    if len(points) <= 8:
+        divisions = itertools.product(range(n_groups), repeat=len(points) - 1)
+        return min(scatter_within(points, np.array([0, *groups])) for groups in divisions)
+    rng, costs = np.random.default_rng(1), []
+    for _ in range(n_tries):
+        centres = rng.choice(points, n_groups, replace=False)
+        for _ in range(20):
+            groups = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+            centres = np.array([points[groups == g].mean(0) for g in set(groups)])
+        costs.append(scatter_within(points, groups))
+    return min(costs)

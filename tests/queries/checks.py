@@ -24,3 +24,13 @@ def assert_main_reasons(result: pd.DataFrame, shap: pd.DataFrame) -> None:
     assert list(result.loc[shap.index, "top_feature"]) == list(shap.abs().idxmax(axis=1))
     np.testing.assert_allclose(result.loc[shap.index, "top_shap_value"], shap.abs().max(axis=1), atol=1e-9)
     assert result.drop(shap.index)[["top_feature", "top_shap_value"]].isna().all(axis=None)
+
+
+def assert_patterns_describe(result: pd.DataFrame, profiles: pd.DataFrame) -> None:
+    """Numbers, names and distances follow from the division. Both tables are indexed by ascending key."""
+    assert list(result.index) == list(profiles.index)
+    centres = profiles.groupby(result["pattern_no"]).transform("mean")
+    np.testing.assert_allclose(result["distance"], np.linalg.norm(profiles - centres, axis=1), atol=1e-9)
+    assert list(result["pattern_feature"]) == list(centres.abs().round(10).idxmax(axis=1))
+    ranking = sorted((-len(rows), rows.index[0], number) for number, rows in result.groupby("pattern_no"))
+    assert [number for *_, number in ranking] == list(range(1, len(ranking) + 1))

@@ -29,7 +29,7 @@ _READERS = {
     "sensor_readings saved_features saved_trees": """
         anomaly_score anomaly_flag approx_anomaly_flag contamination_sweep shap_values top_feature shap_importance
         approx_shap_importance shap_dependence top_anomalies anomaly_reasons pca_map_grid stream_explained_scores
-        stream_anomaly_rates result_merge
+        stream_anomaly_rates result_merge anomaly_what_if anomaly_patterns
     """,
     "sensor_readings saved_features saved_trees reading_reviews": "detection_quality cutoff_from_reviews",
 }

@@ -11,7 +11,12 @@ from outskirts.queries import explanations, incremental, maps, profiling, report
 from outskirts.queries.datasets import CHANNELS
 from tests import brute_force
 from tests.compare import assert_same_rows, to_pandas
-from tests.queries.checks import assert_flags_follow_scores, assert_main_reasons, assert_near_typical_scores
+from tests.queries.checks import (
+    assert_flags_follow_scores,
+    assert_main_reasons,
+    assert_near_typical_scores,
+    assert_patterns_describe,
+)
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +108,26 @@ def test_anomaly_reasons(spark, data_dir, readings):
     assert_same_rows(explanations.anomaly_reasons(spark, data_dir), rows)
 
 
+def test_anomaly_what_if(spark, data_dir, table, forest, features, readings, shap):
+    set_points = table("saved_features").set_index("feature")["fill_value"][features.columns]
+    cutoff = brute_force.cutoff_of(readings["anomaly_score"])
+    flagged = readings[readings["is_anomaly"]].drop_duplicates("reading_id")
+    rows = [
+        (key, score, cutoff, *brute_force.repair(forest, features.loc[at], shap.loc[at], set_points, cutoff))
+        for at, key, score in flagged[["reading_id", "anomaly_score"]].itertuples()
+    ]
+    assert_same_rows(explanations.anomaly_what_if(spark, data_dir), rows)
+
+
+def test_anomaly_patterns(spark, data_dir, readings, shap):
+    keys = readings.loc[readings["is_anomaly"], "reading_id"].drop_duplicates()
+    profiles = shap.loc[keys.index].set_index(keys)
+    result = to_pandas(explanations.anomaly_patterns(spark, data_dir), "reading_id").set_index("reading_id")
+    assert_patterns_describe(result, profiles)
+    assert result["pattern_no"].nunique() == 5
+    assert (result["distance"] ** 2).sum() <= 1.001 * brute_force.least_scatter(profiles.to_numpy(), 5)
+
+
 def test_stream_explained_scores(spark, data_dir, readings, shap):
     distinct = readings.drop_duplicates("reading_id")
     result = to_pandas(incremental.stream_explained_scores(spark, data_dir), "reading_id").set_index(distinct.index)

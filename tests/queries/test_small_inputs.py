@@ -46,6 +46,13 @@ def test_without_readings_every_feature_and_channel_is_still_listed(spark, folde
     assert maps.pca_quality(spark, folder).isEmpty() and scoring.weekly_refit(spark, folder).isEmpty()
 
 
+@pytest.mark.parametrize("readings", [NONE, ONE])
+def test_without_anomalies_there_are_no_repairs_and_no_patterns(spark, folder_with, readings):
+    folder = folder_with(sensor_readings=readings, saved_features=ALL, saved_trees=ALL)
+    assert rows_of(explanations.anomaly_what_if(spark, folder)) == []
+    assert rows_of(explanations.anomaly_patterns(spark, folder)) == []
+
+
 def test_one_reading_has_no_correlations_and_no_map(spark, folder_with):
     folder = folder_with(sensor_readings=ONE)
     assert features.drop_correlated(spark, folder).isEmpty()
