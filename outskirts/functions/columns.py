@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,6 +78,13 @@ def doubles(values: Iterable[float]) -> str:
     return array_of(map(double, values), "double")
 
 
+def literal(value: object) -> Column:
+    """A collected value as a column. Unlike ``lit``, this also takes structs."""
+    if isinstance(value, Row):
+        return F.struct(*(literal(field).alias(name) for name, field in value.asDict().items()))
+    return F.lit(value)
+
+
 def total(terms: Sequence[str]) -> str:
     """SQL for a sum, nested evenly so that thousands of terms do not exhaust the planner's stack."""
     half = len(terms) // 2

@@ -81,9 +81,8 @@ def explain_evenly(selection: DataFrame, forest: Forest, share: float = DEFAULTS
 
 
 def explain_each_once(flagged: Flagged, forest: Forest, key: str) -> DataFrame:
-    """Explain one anomaly per key. The same shuffle drops the repeats and evens out the tasks."""
-    n_tasks = task_count(flagged.scored, DEFAULTS.contamination)
-    return explain(flagged.anomalies.repartition(n_tasks, key).dropDuplicates([key]), forest)
+    """Explain one anomaly per key. Each task drops its own repeats first, so no key can crowd the shuffle."""
+    return explain_evenly(flagged.anomalies.dropDuplicates([key]), forest)
 
 
 def unexplained(rows: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def place(table: DataFrame) -> Column:
     stretch = [F.spark_partition_id().alias("partition")]
     if _origin(table).nodeName() == "LogicalRelation" and table.inputFiles():
         # Spark deals the parts of files to partitions by size, so the partition alone says nothing.
-        stretch = [F.input_file_name().alias("file"), F.input_file_block_start().alias("block"), *stretch]
+        path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+        stretch = [path.alias("file"), F.input_file_block_start().alias("block"), *stretch]
     return F.struct(F.struct(*stretch).alias("stretch"), F.monotonically_increasing_id().alias("number"))
 
 

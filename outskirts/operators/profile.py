@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from outskirts.functions.columns import by_position, is_floating, number, stack
+from outskirts.functions.columns import by_position, is_floating, literal, number, pick, stack
 from outskirts.functions.dates import LAYOUTS, fits_layout, parse_date
-from outskirts.functions.free_form_dates import FREE_FORMS, YEAR_FIRST, outer_fields
 from outskirts.operators import partitioning
+from outskirts.operators.dates import detect_free_form_dates
 from outskirts.operators.quantiles import MEDIAN, approx_quantile
 from outskirts.settings import DEFAULTS, Settings
 
@@ -60,18 +60,20 @@ def profile_columns(table: DataFrame) -> list[ColumnProfile]:
 
 
 def detect_date_layouts(
-    table: DataFrame, columns: Sequence[str], key: str, n_rows: int, settings: Settings = DEFAULTS
+    table: DataFrame, columns: Sequence[str], key: str | None, n_rows: int, settings: Settings = DEFAULTS
 ) -> dict[str, str]:
-    """The date layout of each text column whose first non-null values, in ``key`` order, share one."""
-    # A free form wins a tie, as later values may be in other notations than the first ones.
-    layouts = (FREE_FORMS if settings.free_form_dates else ()) + LAYOUTS
-    fitting = " + ".join(f"if({fits_layout('v', layout)}, {1 << k}, 0)" for k, layout in enumerate(layouts))
-    measure, found = f"array({fitting}, {', '.join(outer_fields('v'))})", {}
-    for column, sample in _leading_values(table, columns, key, n_rows, settings.date_sample, measure).items():
-        n_fitting = {layout: sum(bits >> k & 1 for bits, *_ in sample) for k, layout in enumerate(layouts)}
-        n_year_first = n_fitting.pop(YEAR_FIRST, 0)
-        if len({first for _, first, _ in sample}) < len({last for *_, last in sample}):
-            n_fitting = {YEAR_FIRST: n_year_first, **n_fitting}
+    """The date layout of each text column whose first non-null values, in ``key`` order, share one.
+
+    Dates in free form are told from all values instead, and are the only ones that are found without a key.
+    """
+    if settings.free_form_dates and columns:
+        return detect_free_form_dates(pick(table, columns))
+    if key is None:
+        return {}
+    fitting = " + ".join(f"if({fits_layout('v', layout)}, {1 << k}, 0)" for k, layout in enumerate(LAYOUTS))
+    found = {}
+    for column, sample in _leading_values(table, columns, key, n_rows, settings.date_sample, fitting).items():
+        n_fitting = {layout: sum(bits >> k & 1 for bits in sample) for k, layout in enumerate(LAYOUTS)}
         if sample and max(n_fitting.values()) / len(sample) >= settings.date_share:
             found[column] = max(n_fitting, key=n_fitting.get)
     return found
@@ -99,7 +101,7 @@ def _leading_values(
         if n_rows > partitioning.TASK_ROWS:
             bound = head.sample(0.01 / n_head, attempt).agg(F.min(slots[key])).collect()[0][0]
         if bound is not None:
-            head = head.where(F.col(slots[key]) <= bound)
+            head = head.where(F.col(slots[key]) <= literal(bound))
         measured = f"transform(array({pending_slots}), v -> if(v IS NULL, NULL, {measure}))"
         first_rows = [row[0] for row in head.orderBy(slots[key]).limit(n_head).selectExpr(measured).collect()]
         is_everything = bound is None and len(first_rows) < n_head

@@ -46,7 +46,7 @@ def assign_roles(
 ) -> ColumnRoles:
     """Class ``columns``, by default all but the key, as sparse, boolean, numeric, date, label or frequency.
 
-    Text is tested for dates on its first values in ``key`` order, so without a key it never is.
+    Text is tested for a date layout on its first values in ``key`` order, so without a key it never is.
     Arrays, maps, structs and binary columns are unsupported: they pass through and give no feature.
     """
     if columns is None:

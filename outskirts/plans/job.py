@@ -33,18 +33,20 @@ from outskirts.sources.csv_files import OK, CsvFiles, CsvTable
 log = logging.getLogger(__name__)
 
 RESULT, SHAP_SUMMARY, PCA_2D, PCA_VARIANCE = "result", "shap_summary", "pca_2d", "pca_variance"
-EXCLUDED_COLUMNS, RUN_SUMMARY, SET_ASIDE = "excluded_columns", "run_summary", "set_aside_files"
-REPORTS = (RESULT, SHAP_SUMMARY, PCA_2D, PCA_VARIANCE, EXCLUDED_COLUMNS, RUN_SUMMARY, SET_ASIDE)
+EXCLUDED_COLUMNS, RUN_SUMMARY = "excluded_columns", "run_summary"
+SET_ASIDE, FILE_ENCODINGS = "set_aside_files", "file_encodings"
+REPORTS = (RESULT, SHAP_SUMMARY, PCA_2D, PCA_VARIANCE, EXCLUDED_COLUMNS, RUN_SUMMARY, SET_ASIDE, FILE_ENCODINGS)
 RESULT_COLUMNS = (SCORE, FLAG, "top_feature", "top_shap_value")
 _RUN_MARKER = "_run.json"
 _SET_ASIDE_SCHEMA = "file_path string, status string, reason string"
+_ENCODINGS_SCHEMA = "file_path string, encoding string"
 _SUMMARY_SCHEMA = """n_files bigint, n_files_set_aside bigint, n_rows bigint, n_columns int, n_features int,
                      n_excluded int, n_anomalies bigint, n_explained bigint, pca_warning boolean"""
 
 
 def detect_anomalies(
     spark: SparkSession,
-    source: str | DataFrame,
+    source: str | CsvTable | DataFrame,
     output_dir: str,
     settings: Settings = DEFAULTS,
     *,
@@ -57,7 +59,7 @@ def detect_anomalies(
     """Run the whole job and write its reports, replacing those of any earlier run.
 
     Args:
-        source: A folder of CSV files, or any DataFrame.
+        source: A folder of CSV files, the table that ``CsvFiles`` has loaded from one, or any DataFrame.
         output_dir: The folder that gets one subfolder per report.
         settings: The settings. Each can also be given by name, as in ``contamination=0.02``.
         key, columns, work_dir: See ``AnomalyJob``.
@@ -67,7 +69,7 @@ def detect_anomalies(
         InputError: The folder is missing or has no CSV file, or there are under two rows or no usable feature.
     """
     settings = replace(settings, **overrides)
-    if not isinstance(source, DataFrame):
+    if not isinstance(source, (CsvTable, DataFrame)):
         _refuse_to_overwrite(spark, source, output_dir)
         source = CsvFiles.in_folder(spark, source, settings).load()
     job = AnomalyJob(source, settings, key, columns, work_dir)
@@ -84,7 +86,8 @@ class AnomalyJob:
 
     Args:
         key: A column that identifies and orders the rows. Without one, reports carry a new ``row_index``: the
-            position from 0 in the input, whose files count in order of their paths.
+            position from 0 in the input, whose files count in order of their paths. Date layouts are told from the
+            first rows, so a joined or regrouped input needs a key or a sort for that.
         columns: The columns to make features of; by default all but the key.
     """
 
@@ -98,16 +101,17 @@ class AnomalyJob:
     ):
         if isinstance(source, CsvTable):
             self.table, self.key, self._originals = source.rows, source.key, source.names
-            self._files, self._origin = source.files, source.origin
+            self._files, self._origin, self._citation = source.files, source.origin, source.citation
         else:
             self.table, self.key, self._originals = source, key, source.columns
-            self._files = self._origin = None
+            self._files = self._origin = self._citation = None
         self.spark, self.settings = self.table.sparkSession, settings
         self.columns = [name for name in (self._originals if columns is None else columns) if name != self.key]
         if unknown := [name for name in [*self.columns, self.key] if name and name not in self.table.columns]:
             raise InputError(f"the input has no column {', '.join(unknown)}")
 
         self._row_key = self.key or free_name("row_index", self.table.columns)
+        self._has_order = bool(self.key) or positions.has_order(self.table)
         self._reported = self._originals if self._row_key in self._originals else [self._row_key, *self._originals]
         # Between stages the input's columns go by position, so they cannot collide with the job's own.
         stored_names = dict.fromkeys([*self.table.columns, self._row_key])
@@ -134,7 +138,8 @@ class AnomalyJob:
         with suppress(FileNotFoundError):
             preparation, forest = load_detector(self.spark, self.model_dir)
             return preparation.transform(table, table.columns), forest
-        prepared = prepare_features(table, self.settings, self.key, self.columns, carry=table.columns, reusable=True)
+        order = self._row_key if self._has_order else None
+        prepared = prepare_features(table, self.settings, order, self.columns, carry=table.columns, reusable=True)
         key = self.key and self._slots[self.key]
         forest = fit_forest(self._by_slot(prepared), prepared.names, prepared.moments.n, self.settings, key)
         save_detector(self.spark, prepared.preparation, forest, self.model_dir)
@@ -182,11 +187,19 @@ class AnomalyJob:
         names = self._reported if carry is None else carry
         return self._beside_input(self._finished, names, after=[*RESULT_COLUMNS, "pc1", "pc2"])
 
-    def results_by_file(self) -> DataFrame:
-        """For a folder: each file's share of anomalies and its worst record, which points to faulty exports."""
+    @property
+    def _trace(self) -> list[str]:
         if self._origin is None:
             raise ValueError("only the records of a folder can be traced to files")
-        rows = self.results([self.key, self._origin]).toDF("row_index", "file_path", *RESULT_COLUMNS, "pc1", "pc2")
+        return [self.key, self._origin]
+
+    def results_by_record(self) -> DataFrame:
+        """For a folder: each record's position and file, its number there and cited cells if any, and its results."""
+        return self.results([*self._trace, *self._citation])
+
+    def results_by_file(self) -> DataFrame:
+        """For a folder: each file's share of anomalies and its worst record, which points to faulty exports."""
+        rows = self.results(self._trace).toDF("row_index", "file_path", *RESULT_COLUMNS, "pc1", "pc2")
         worst = f"max(struct({SCORE}, -row_index AS earliest, top_feature))"
         return rows.groupBy("file_path").agg(
             F.expr("count(*) AS n_records"),
@@ -220,11 +233,11 @@ class AnomalyJob:
     def report(self, name: str, ordered: bool = False) -> DataFrame:
         """The rows of one report, under its header names."""
         key = self._slots[self._row_key]
-        if ordered and not self.key and not positions.has_order(self.table):
+        if ordered and not self._has_order:
             raise InputError("the input has no order of its own; sort it, or name a key")
 
         def arranged(rows: DataFrame) -> DataFrame:
-            return rows.orderBy(key) if ordered else rows
+            return reports.in_file_order(rows, key) if ordered else rows
 
         if name == RESULT:
             return self._beside_input(arranged(self._finished), self._reported, after=RESULT_COLUMNS)
@@ -243,6 +256,9 @@ class AnomalyJob:
             return self.summary.coalesce(1)
         if name == SET_ASIDE:
             return self._files.set_aside if self._files else small_table(self.spark, [], _SET_ASIDE_SCHEMA)
+        if name == FILE_ENCODINGS:
+            verdicts = self._files.verdicts if self._files else small_table(self.spark, [], _ENCODINGS_SCHEMA)
+            return verdicts.select("file_path", "encoding")
         raise ValueError(f"there is no report named {name!r}; choose from {REPORTS}")
 
     def write_reports(self, output_dir: str, names: Sequence[str] = REPORTS, ordered: bool = False) -> None:
@@ -287,15 +303,19 @@ class AnomalyJob:
         return selected.toDF(*before, *free_names(names, [*before, *after]), *after)
 
     def _fingerprint(self) -> str:
-        """A digest of the settings and of the input's content, whatever its order."""
+        """A digest of the settings and of the input's content. The order counts only if it numbers the rows."""
         rows, _ = by_position(self.table)
         cells = []
         for field in rows.schema:
             # The hash skips nulls and refuses maps.
             is_plain = isinstance(field.dataType, T.AtomicType)
             cells += [f"{field.name} IS NULL", field.name if is_plain else f"to_json(struct({field.name}))"]
-        checksum = f"string(sum(cast(xxhash64({', '.join(cells)}) AS decimal(20, 0))))"
-        content = rows.selectExpr("count(*)", checksum).collect()[0]
+        digest = F.expr(f"xxhash64({', '.join(cells)})").alias("digest")
+        with storage.scratch_scope():
+            if self._has_order and not self.key:
+                placed = storage.materialize(rows.select(digest, positions.place(self.table).alias("place")))
+                rows, digest = positions.as_positions(placed, "place"), F.xxhash64("digest", "place")
+            content = rows.select(F.count("*"), F.sum(digest.cast("decimal(20, 0)")).cast("string")).collect()[0]
         described = [asdict(self.settings), self.key, self.columns, self.table.dtypes, content]
         return hashlib.sha256(json.dumps(described).encode()).hexdigest()[:32]
 

@@ -49,11 +49,11 @@ def inbox_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_files(read_table(spark, data_dir, "inbox_files")).where(is_csv_in(INPUT_FOLDER))
 
 
-def restored_inbox(spark: SparkSession, data_dir: str) -> str:
-    """The path of the input folder, restored from the inbox archive for the jobs that take a folder."""
-    root = storage.temporary_folder(spark, "inbox")
-    restore_archive(read_table(spark, data_dir, "inbox_files"), root)
-    return storage.join(root, INPUT_FOLDER)
+def restored_inbox(spark: SparkSession, data_dir: str, folder: str = INPUT_FOLDER) -> str:
+    """The path of one folder of the inbox archive, restored for the jobs that take a folder."""
+    root, archive = storage.temporary_folder(spark, "inbox"), read_table(spark, data_dir, "inbox_files")
+    restore_archive(archive.where(archive["file_path"].startswith(f"{folder}/")), root)
+    return storage.join(root, folder)
 
 
 def candidate_payments(spark: SparkSession, data_dir: str) -> Prepared:

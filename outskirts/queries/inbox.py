@@ -22,7 +22,7 @@ from outskirts.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-OVERSEAS_FOLDER = "overseas"
+OVERSEAS_FOLDER = f"{INPUT_FOLDER}/overseas"
 FIRST_RUN_ON = "2024-10-01"
 
 
@@ -100,15 +100,17 @@ def excluded_columns(spark: SparkSession, data_dir: str, output_dir: str | None
 def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the folder, and return every record's score, flag, main reason and coordinates."""
     run = job.detect_anomalies(spark, restored_inbox(spark, data_dir), output_folder(spark, output_dir, "reports"))
-    return run.results(run.table.columns[:2]).toDF("row_index", "file_path", *job.RESULT_COLUMNS, "pc1", "pc2")
+    return run.results_by_record().toDF("row_index", "file_path", *job.RESULT_COLUMNS, "pc1", "pc2")
 
 
 def overseas_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole job on the overseas shops' files, each in its guessed code page, and return every record."""
-    folder = storage.join(restored_inbox(spark, data_dir), OVERSEAS_FOLDER)
-    output_dir = output_folder(spark, output_dir, "reports")
-    run = job.detect_anomalies(spark, folder, output_dir, Settings(guess_encodings=True))
-    return run.results(run.table.columns)
+    """Run the whole job on the overseas shops' files, each in its guessed code page, and show each record's note."""
+    folder, settings = restored_inbox(spark, data_dir, OVERSEAS_FOLDER), Settings(guess_encodings=True)
+    files = CsvFiles.in_folder(spark, folder, settings, known_as=OVERSEAS_FOLDER)
+    run = job.detect_anomalies(spark, files.load(cite=["note"]), output_folder(spark, output_dir, "reports"), settings)
+    return run.results_by_record().toDF(
+        "row_index", "file_path", "record_no", "note", *job.RESULT_COLUMNS, "pc1", "pc2"
+    )
 
 
 def anomalies_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

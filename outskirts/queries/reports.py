@@ -71,10 +71,23 @@ def detect_anomalies_configured(spark: SparkSession, data_dir: str, output_dir:
 
 def anomalies_with_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and explain the payments with their hand-typed due dates read as dates, instead of as labels."""
-    payments, settings = read_table(spark, data_dir, "payments"), Settings(free_form_dates=True, date_share=0.8)
+    payments, settings = read_table(spark, data_dir, "payments"), Settings(free_form_dates=True)
     return AnomalyJob(payments, settings, "payment_id").results(["payment_id", "due_date"])
 
 
+def free_form_date_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole job on the payments with dates found in any notation. The reports keep them as they were typed."""
+    payments, output_dir = read_table(spark, data_dir, "payments"), output_folder(spark, output_dir, "reports")
+    run = job.detect_anomalies(spark, payments, output_dir, key="payment_id", free_form_dates=True)
+    return run.results(["payment_id", "due_date"])
+
+
+def ordered_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole job on the feed, which has no key, numbering its rows by position and reporting in that order."""
+    feed, output_dir = read_table(spark, data_dir, "payment_feed"), output_folder(spark, output_dir, "reports")
+    return job.detect_anomalies(spark, feed, output_dir, ordered=True).results(["row_index", "message_id"])
+
+
 def detect_anomalies_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop a run on the payments once they are flagged, let a new job finish it, and read the finished reports."""
     work_dir, output_dir = storage.temporary_folder(spark, "work"), output_folder(spark, output_dir, "reports")

@@ -32,7 +32,7 @@ class Settings:
     label_limit: float = _setting(0.5, "text with more distinct values per row gets frequencies, not labels")
     date_sample: int = _setting(100, "number of leading values that decide whether text holds dates")
     date_share: float = _setting(1.0, "share of those values that must fit one date layout")
-    free_form_dates: bool = _setting(False, "also accept dates in any common notation")
+    free_form_dates: bool = _setting(False, "instead, take text as dates if most of it reads so in any notation")
     encodings: tuple[str, ...] = _setting(UNMARKED_ENCODINGS, "encodings to try, in order, on unmarked CSV files")
     guess_encodings: bool = _setting(False, "guess each CSV file's code page instead of trying that list")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import InputError
 from outskirts.functions.cells import COMMON_TYPE, SQL_TYPES, narrowest_type, typed, without_null_tokens
-from outskirts.functions.columns import array_of, free_name, pick, slot, stack
+from outskirts.functions.columns import array_of, free_names, pick, slot, stack
 from outskirts.operators.partitioning import join_lookup, totals_before
 from outskirts.settings import DEFAULTS, Settings
 from outskirts.sources.csv_parsing import BLOCK_SCHEMA, FIRST_PASS_SCHEMA, FirstPass, parse_piece
@@ -45,13 +45,17 @@ class CsvColumn:
 
 @dataclass(frozen=True)
 class CsvTable:
-    """The typed records of a set of files. ``rows`` has the ``key`` and ``origin`` columns, then ``columns``."""
+    """The typed records of a set of files.
+
+    ``rows`` has the ``key`` and ``origin`` columns, then ``columns``, and last those that ``citation`` names.
+    """
 
     rows: DataFrame
     key: str
     origin: str
     columns: list[CsvColumn]
     files: CsvFiles
+    citation: list[str]
 
     @property
     def names(self) -> list[str]:
@@ -84,9 +88,11 @@ class CsvFiles:
         self._checked = materialize(_judge_files(checks.where("n_lines IS NOT NULL"), possible))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> CsvFiles:
-        """The ``*.csv`` files directly inside a folder."""
-        files = list_folder(spark, folder).where("endswith(file_path, '.csv')")
+    def in_folder(
+        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, known_as: str | None = None
+    ) -> CsvFiles:
+        """The ``*.csv`` files directly inside a folder. Their paths start with ``known_as``, or else with its name."""
+        files = list_folder(spark, folder, known_as).where("endswith(file_path, '.csv')")
         if files.isEmpty():
             raise InputError(f"the input folder has no CSV file: {folder}")
         return cls(files, settings)
@@ -150,18 +156,25 @@ class CsvFiles:
         misfits = " OR ".join(f"expected_type = '{t}' AND {typed('cell', t)} IS NULL" for t in types)
         return suspects.where(misfits).select("column_name", "expected_type", "file_path", "record_no", "cell")
 
-    def load(self) -> CsvTable:
-        """The typed table. It is stored, so later passes do not touch the files."""
+    def load(self, cite: Sequence[str] = ()) -> CsvTable:
+        """The typed table. It is stored, so later passes do not touch the files.
+
+        If ``cite`` names columns, each record also keeps its number in its file and the text of those cells, whatever
+        their type. A cell that the record lacks is null.
+        """
         described = self._describe_columns(self._blocks()).orderBy("place").limit(MAX_COLUMNS + 1)
         columns = [CsvColumn(*row) for row in described.select("column_name", "column_type", "n_values").collect()]
         if len(columns) > MAX_COLUMNS:
             raise InputError(f"one table cannot have over {MAX_COLUMNS} columns; do all files have a header?")
         names = [column.name for column in columns]
         values = (f"cast({slot(k)} AS {SQL_TYPES[column.type]}) AS {slot(k)}" for k, column in enumerate(columns))
-        rows = materialize(self.records(names, numbered=True).selectExpr("row_index", "file_path", *values))
-        key, origin = free_name("row_index", names), free_name("file_path", names)
+        cited = {"record_no": "record_no"} if cite else {}
+        cited |= {slot(k): f"{name}_text" for k, name in enumerate(cite, start=len(names))}
+        records = self.records([*names, *cite], numbered=True)
+        rows = materialize(records.selectExpr("row_index", "file_path", *values, *cited))
+        key, origin, *citation = free_names(["row_index", "file_path", *cited.values()], names)
         log.info("Loaded %d columns: %s", len(columns), ", ".join(f"{c.name} ({c.type})" for c in columns))
-        return CsvTable(rows.toDF(key, origin, *names), key, origin, columns, self)
+        return CsvTable(rows.toDF(key, origin, *names, *citation), key, origin, columns, self, citation)
 
     def _blocks(self, numbered: bool = False) -> DataFrame:
         """The records of all sound files in small blocks. Only if ``numbered`` does ``first_row`` count from row 0."""

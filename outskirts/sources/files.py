@@ -50,8 +50,8 @@ class FileSystems:
         return store.open_input_file(path)
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly inside a folder. Each ``file_path`` starts with the folder's own name, as in ``in/a.csv``.
+def list_folder(spark: SparkSession, folder: str, known_as: str | None = None) -> DataFrame:
+    """The files directly inside a folder. Each ``file_path`` starts with ``known_as``, or else the folder's own name.
 
     The listing is read a page at a time, and full pages go to a manifest table in the shared folder.
     """
@@ -68,7 +68,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     if manifest:
         listing = listing.union(spark.read.schema(_LISTING).parquet(manifest))
     return listing.select(
-        F.concat(F.lit(posixpath.basename(uri) + "/"), "name").alias("file_path"),
+        F.concat(F.lit((known_as or posixpath.basename(uri)) + "/"), "name").alias("file_path"),
         "n_bytes",
         F.concat(F.lit(uri + "/"), "name").alias("uri"),
     )

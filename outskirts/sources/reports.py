@@ -18,6 +18,8 @@ from outskirts.session import session_config
 from outskirts.storage import replacing
 
 BYTE_ORDER_MARK = "\ufeff"
+# Part files are numbered with five digits or more, so only this many sort rightly by name.
+MAX_ORDERED_PARTS = 100_000
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 _DIALECT = {
@@ -44,6 +46,15 @@ def check_first_name(name: str) -> None:
         raise InputError(f"a report cannot start with a column whose name needs quotes; move or rename {name!r}")
 
 
+def in_file_order(rows: DataFrame, key: str) -> DataFrame:
+    """Sort rows so that their report follows ``key`` also across its files, when those are taken by name."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_PARTS:
+        return rows.orderBy(key)
+    return rows.repartitionByRange(MAX_ORDERED_PARTS, key).sortWithinPartitions(key)
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write UTF-8 CSV in which every file starts with a byte order mark and the header.
 

@@ -1,9 +1,14 @@
 """What must hold for any scored, flagged or explained result."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 
+from outskirts import storage
+from outskirts.operators.forest import Forest
 from tests import brute_force
+from tests.compare import assert_same_rows, to_pandas
 
 
 def assert_near_typical_scores(
@@ -34,3 +39,32 @@ def assert_patterns_describe(result: pd.DataFrame, profiles: pd.DataFrame) -> No
     assert list(result["pattern_feature"]) == list(centres.abs().round(10).idxmax(axis=1))
     ranking = sorted((-len(rows), rows.index[0], number) for number, rows in result.groupby("pattern_no"))
     assert [number for *_, number in ranking] == list(range(1, len(ranking) + 1))
+
+
+def read_parts(report: Path, **options) -> pd.DataFrame:
+    """A CSV report, with its files taken by name."""
+    parts = [pd.read_csv(part, keep_default_na=False, na_values="", **options) for part in sorted(report.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
+
+
+def assert_whole_run(spark, result: pd.DataFrame, preparation, run_dir: str, reports: Path) -> None:
+    """A result, sorted by its first column, follows from the run's saved forest, and the five reports agree with it."""
+    key, features = result.columns[0], preparation.features
+    saved = Forest.load(spark, storage.join(run_dir, "model", "forest"))
+    assert saved.features == preparation.names
+    forest = brute_force.Forest.from_nodes(to_pandas(saved.to_nodes(spark)))
+    shap = forest.shapley(features[result["is_anomaly"] == 1])
+    np.testing.assert_allclose(result["anomaly_score"], forest.scores(features), atol=1e-12)
+    np.testing.assert_allclose(result[["pc1", "pc2"]], preparation.coordinates(features), atol=1e-6)
+    assert_flags_follow_scores(result)
+    assert_main_reasons(result, shap)
+
+    verdicts = [key, "anomaly_score", "is_anomaly", "top_feature"]
+    reasons = [*verdicts, "top_shap_value"]
+    assert_same_rows(read_parts(reports / "result")[reasons], result[reasons])
+    assert_same_rows(read_parts(reports / "pca_2d")[[*verdicts, "PC1", "PC2"]], result[[*verdicts, "pc1", "pc2"]])
+    assert_same_rows(read_parts(reports / "shap_summary"), result[[key]].join(shap, how="inner"))
+    ratios = read_parts(reports / "pca_variance")["explained_variance_ratio"]
+    np.testing.assert_allclose(ratios, brute_force.axes_of(features)[1])
+    (excluded,) = (reports / "excluded_columns").glob("*.txt")
+    assert excluded.read_text().splitlines() == [name for name, _ in preparation.excluded]

@@ -10,11 +10,13 @@ _READERS = {
         anomalies_by_file run_summary detect_anomalies_rerun stream_csv_ingest
     """,
     "lineitem": "lineitem_anomalies",
+    "payment_feed": "ordered_reports",
     "payments": """
         cardinality approx_cardinality detect_dates column_roles drop_sparse encode_boolean expand_datetime
         expand_free_form_dates label_encode frequency_encode impute_mode feature_variance selection_sweep
         prepare_features forest_fit shop_anomalies pca_variance pca_loadings csv_sink result_report shap_report
         pca_report anomalies_with_free_form_dates detect_anomalies_resume forest_grow_until_stable seed_stability
+        free_form_date_anomalies
     """,
     "payments payment_feed": """
         union_by_name prepare_new_rows feature_shift score_new_rows stream_result_upsert category_lookup_merge

@@ -11,7 +11,13 @@ from outskirts.plans import job
 from outskirts.queries import inbox, incremental
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, to_pandas
-from tests.queries.checks import assert_flags_follow_scores, assert_main_reasons, assert_near_typical_scores
+from tests.queries.checks import (
+    assert_flags_follow_scores,
+    assert_main_reasons,
+    assert_near_typical_scores,
+    assert_whole_run,
+    read_parts,
+)
 
 TYPES = ("integer", "float", "boolean", "string")
 # The overseas shops write about receipts, boxes and quantities, and these words give their code pages away.
@@ -71,14 +77,20 @@ def test_guessed_encodings_decode_every_file_to_its_own_script(spark, data_dir,
             assert guesses.loc[path, "confidence"] > 0.8, path
 
 
-def test_overseas_files_go_through_the_whole_job_in_their_own_scripts(spark, data_dir, expected):
+def test_overseas_files_go_through_the_whole_job_in_their_own_scripts(spark, data_dir, expected, written, tmp_path):
     files = sorted((path, content) for path, content in expected.contents.items() if "overseas" in path)
     tables = [pd.read_csv(io.BytesIO(content), encoding=overseas_code_page(content)) for _, content in files]
     records = pd.concat(tables, ignore_index=True)
-    result = to_pandas(inbox.overseas_anomalies(spark, data_dir), "row_index")
-    assert rows_of(result[records.columns]) == rows_of(records)
-    assert_near_typical_scores(result["anomaly_score"], brute_force.Preparation(records).features, within=0.04)
-    assert_flags_follow_scores(result)
+    result = to_pandas(inbox.overseas_anomalies(spark, data_dir, str(tmp_path)), "row_index")
+    places = [(path, record_no) for (path, _), rows in zip(files, tables) for record_no in rows.index]
+    assert rows_of(result[["row_index", "file_path", "record_no"]]) == [(k, *place) for k, place in enumerate(places)]
+    assert rows_of(result[["note"]]) == rows_of(records[["note"]])
+
+    preparation, reports = brute_force.Preparation(records), tmp_path / "reports"
+    assert_near_typical_scores(result["anomaly_score"], preparation.features, within=0.04)
+    assert_whole_run(spark, result, preparation, written["run"], reports)
+    assert rows_of(read_parts(reports / job.RESULT).sort_values("row_index")[records.columns]) == rows_of(records)
+    assert_same_rows(read_parts(reports / job.FILE_ENCODINGS), [(p, overseas_code_page(c)) for p, c in files])
 
 
 def test_csv_file_check(spark, data_dir, expected, written):

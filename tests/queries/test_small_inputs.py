@@ -71,6 +71,14 @@ def test_exclusions_are_listed_when_no_column_is_left(spark, folder_with, tmp_pa
     assert [part.read_text() for part in (tmp_path / "out").glob("*/*.txt")] == ["blank\nflat\n"]
 
 
+@pytest.mark.parametrize("header, notes", [(b"note", ["007", None, "1.50"]), (b"record_no", [None] * 3)])
+def test_overseas_notes_stay_text_and_may_be_lacking(spark, folder_with, header, notes):
+    contents = [b"x," + header + b"\n1,007\n2,NA\n", b"x," + header + b"\n9,1.50\n", b'x\n"open']
+    paths = [f"in/overseas/{name}.csv" for name in "abc"]
+    result = inbox.overseas_anomalies(spark, folder_with(inbox_files={"file_path": paths, "file_bytes": contents}))
+    assert_same_rows(result.select("row_index", "record_no", "note"), zip(range(3), [0, 1, 0], notes))
+
+
 def test_the_sweep_by_hand(spark, folder_with):
     by_limits = {row[:2]: row[2:] for row in rows_of(features.selection_sweep(spark, folder_with(payments=PAYMENTS)))}
     assert by_limits[0.001, 0.8] == (0, 2, ["a", "c"])

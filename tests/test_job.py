@@ -166,6 +166,31 @@ def test_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path, monkeypa
     assert list(result["row_index"]) == list(range(390)) and list(result["x"]) == list(rows["x"][rows["x"] >= 10])
 
 
+def test_paths_count_by_code_point_and_the_first_rows_decide_what_is_a_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1000)
+    names = ["a b", "a!b", "a+b", "az", "a|"]
+    (tmp_path / "in").mkdir()
+    for number, name in enumerate(names):
+        days = [f"2024-03-{1 + k % 28:02d}" if number == 0 else "soon" for k in range(1000)]
+        pd.DataFrame({"file": number, "day": days}).to_parquet(tmp_path / "in" / f"{name}.parquet", index=False)
+    run = AnomalyJob(spark.read.parquet(str(tmp_path / "in")), Settings(n_trees=20, date_sample=1))
+    assert_same_rows(run.results().select("row_index", "file"), [(k, k // 1000) for k in range(5000)])
+    assert "day_dayofweek" in run.model.forest.features
+
+
+def test_an_ordered_report_has_no_more_parts_than_sort_by_name(orders, tmp_path, monkeypatch, as_if_huge):
+    monkeypatch.setattr(reports, "MAX_ORDERED_PARTS", 2)
+    reports.write_csv(reports.in_file_order(orders, "id"), str(tmp_path))
+    parts = sorted(tmp_path.glob("*.csv"))
+    assert len(parts) == 2 and list(pd.concat(map(pd.read_csv, parts))["id"]) == list(range(0, 301, 3))
+
+
+def test_rows_without_a_key_resume_only_in_the_same_order(spark, tmp_path):
+    tables = spark.range(0, 9, 1, 2), spark.range(0, 9, 1, 3), spark.range(8, -1, -1, 2)
+    first, split_otherwise, backwards = (AnomalyJob(table, work_dir=str(tmp_path)).work_dir for table in tables)
+    assert first == split_otherwise != backwards
+
+
 def test_only_rows_that_have_an_order_can_be_reported_in_it(orders, as_if_huge):
     with pytest.raises(InputError, match="no order"):
         AnomalyJob(orders, FEW_TREES).report(job.RESULT, ordered=True)
