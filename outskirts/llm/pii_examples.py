@@ -31,11 +31,16 @@ _EVIDENT = {
     ),
     "national_id": ("###-##-####",),
     "iban": ("DE00" + "#" * 18, "DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "FR00" + "#" * 23),
-    "secret": ("AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-##########-" + "*" * 24),
+    "secret": (
+        *("AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-##########-" + "*" * 24),
+        f"eyJ{'*' * 33}.eyJ{'*' * 60}.{'*' * 43}",
+        f"-----BEGIN PRIVATE KEY-----\n{'*' * 64}\n{'*' * 22}==\n-----END PRIVATE KEY-----",
+    ),
 }
 _HASHES = ("~" * 32, "~" * 40, "~" * 64, "^" * 40, "#" + "*" * 23, "#" + "*" * 43)
 # Shapes that are personal data only after a word that says so.
 _ANNOUNCED = {
+    "email": ("& at &.com", "&.& at &.org"),
     "card": ("%###############", "%### #### #### ####"),
     "phone": ("%#########", "%##-####", "%## ### ###", "0##########"),
     "national_id": ("#########", "### ## ####"),

@@ -63,19 +63,23 @@ _CERTAIN = {
 
 _AT = r"(?: ?[\[({] ?at ?[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({] ?dot ?[\])}] ?| dot |\.)"
+_SPELLED_OUT = r" (?:dot |at [\w-]{1,63}+\.[\w-])"
+_KEY_ARMOUR = r"[A-Z ]{0,24}PRIVATE KEY-----"
 # Loose formats that propose a span, each with a cheap test for something that any match contains.
 _GENERATORS = [
     (kind, regex.compile(hint), regex.compile(pattern))
     for kind, hint, pattern in (
         (
             "email",
-            r"(?i)@|at ?[\])}]|dot[ \])}]",
+            rf"(?i)@|at ?[\])}}]|dot ?[\])}}]|{_SPELLED_OUT}",
             rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}",
         ),
         ("ip", ":", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
         ("iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
         ("secret", "[0-9]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{20,}+"),
         ("secret", "[:=]", r"""[:=](?<=\w["']? ?[:=]) ?["']?\K[^\s"',;:=/]{6,}+"""),
+        ("secret", "eyJ", r"(?<![\w-])eyJ[\w-]{8,}+(?:\.[\w-]{8,}+){2}"),
+        ("secret", "-----BEGIN", rf"-----BEGIN {_KEY_ARMOUR}[A-Za-z0-9+/=\s\\]++-----END {_KEY_ARMOUR}"),
     )
 ]
 _NUMBER = regex.compile(r"\+?\(?[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
@@ -83,6 +87,9 @@ _NUMBER = regex.compile(r"\+?\(?[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
 _NUMBER_KINDS = {"phone": (7, 15), "card": (12, 19), "national_id": (9, 9)}
 _MAX_GROUPS = 6
 _TRIGGER = regex.compile(r"[0-9@:=\[({]")
+_SPELLED_OUT_TRIGGER = regex.compile(f"(?i){_SPELLED_OUT}")
+# How well-known access keys, signed web tokens and private keys begin.
+_SECRET_PREFIXES = ("AKIA", "ghp_", "sk-", "sk_", "xox", "eyJ", "-----BEGIN")
 
 # Words that announce each kind in English, German, French and Spanish, and words that announce harmless look-alikes.
 CUES = {
@@ -107,7 +114,7 @@ _DATE = regex.compile(rf"{_YEAR}[./-]\d\d?[./-]\d\d?\b|\d\d?[./-]\d\d?[./-]{_YEA
 
 def may_hold_spans(text: str) -> bool:
     """False for most prose, which then needs no other search."""
-    return bool(_TRIGGER.search(text)) or " dot " in text
+    return bool(_TRIGGER.search(text) or "eyJ" in text or "-----BEGIN" in text or _SPELLED_OUT_TRIGGER.search(text))
 
 
 def certain_spans(text: str) -> list[Span]:
@@ -169,7 +176,7 @@ def _format_features(kind: str, value: str) -> list[float]:
         round(-sum(count / len(value) * math.log2(count / len(value)) for count in characters.values()), 1),
         value.startswith("0"),
         bool(_DATE.match(value)),
-        value.startswith(("AKIA", "ghp_", "sk-", "sk_", "xox")),
+        value.startswith(_SECRET_PREFIXES),
         iban_remainder(value) == 1 if kind == "iban" else kind == "card" and passes_luhn(_digits(value)),
     ]
 
