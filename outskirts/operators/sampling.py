@@ -71,9 +71,11 @@ def _candidates(hashed: DataFrame, rate: float, seeds: Sequence[int]) -> DataFra
     still heard twice. The hashes that are shuffled therefore grow only with the logarithm of the table.
     """
     lowest_draw = f"least({', '.join(uniform('identity', f'{seed}L') for seed in seeds)}, 1D)"
+    # Spark moves no filter past a random column. With rand() in the filter itself, it would move the filter to the
+    # scan, and there encode and hash every row again for each seed, in code too long for the JVM to compile.
     return (
-        hashed.selectExpr("identity", f"{_copies_needed(lowest_draw, rate)} AS n_needed")
-        .where(f"rand(0) * n_needed < {_VOICES}")
+        hashed.selectExpr("identity", f"{_copies_needed(lowest_draw, rate)} AS n_needed", "rand(0) AS coin")
+        .where(f"coin * n_needed < {_VOICES}")
         .groupBy("identity", "n_needed")
         .count()
         .where(f"count >= if(n_needed <= {_VOICES}, n_needed, 2)")

@@ -100,6 +100,12 @@ def test_a_sample_without_a_key_shuffles_few_rows_yet_misses_no_copies(spark, an
     assert_same_rows(drawn, sampling.draw_pools(rows, 1_800_000, rate, [1, 2], key=None))
 
 
+@pytest.mark.parametrize("n_seeds", [1, 8])
+def test_a_sample_without_a_key_computes_the_features_once_per_row_to_find_candidates(spark, n_seeds):
+    hashed = spark.range(1000).selectExpr("array(sqrt(id)) AS features").selectExpr("xxhash64(features) AS identity")
+    assert plan_of(sampling._candidates(hashed, 0.01, range(n_seeds))).count("SQRT(") == 1
+
+
 def test_forests_fitted_together_may_be_large(spark, cloud):
     variants = [Settings(n_trees=2001, seed=seed) for seed in range(5)]
     assert [forest.n_trees for forest in fit_forests(vectors(spark, cloud[:3]), NAMES, 3, variants, "id")] == [2001] * 5
