@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from outskirts import storage
 from outskirts.functions.columns import array_of, by_position, double, stack, text_columns
 from outskirts.operators.partitioning import join_lookup, totals_before
+from outskirts.operators.profile import ColumnProfile
 from outskirts.settings import DEFAULTS
 
 LABEL, FREQUENCY = "label", "frequency"
@@ -70,8 +71,23 @@ class CategoryStats:
         total, total_of_squares = self.squares / n_values, self.cubes / n_values**2
         return (total_of_squares - total**2 / max(self.n_rows, 1)) / max(self.n_rows - 1, 1)
 
-
-def category_stats(counts: DataFrame, columns: Sequence[str]) -> dict[str, CategoryStats]:
+    def with_singles(self, n_singles: int, n_text_bytes: int) -> CategoryStats:
+        """These figures together with further values that each occur once."""
+        return replace(
+            self,
+            n_rows=self.n_rows + n_singles,
+            n_values=self.n_values + n_singles,
+            n_distinct=self.n_distinct + n_singles,
+            n_bytes=self.n_bytes + n_text_bytes + n_singles * _ENTRY_BYTES,
+            squares=self.squares + n_singles,
+            cubes=self.cubes + n_singles,
+        )
+
+
+def category_stats(
+    counts: DataFrame, columns: Sequence[str], profiles: Mapping[str, ColumnProfile] | None = None
+) -> dict[str, CategoryStats]:
+    """Sum up each column's counts. With ``profiles``, single values are not read: they are what the others leave."""
     measures = (
         "sum(n_rows)",
         "sum(n_values)",
@@ -80,9 +96,18 @@ def category_stats(counts: DataFrame, columns: Sequence[str]) -> dict[str, Categ
         f"sum(if(n_values > 1, octet_length(category) + {_ENTRY_BYTES}L, 0))",
         "sum(double(n_values) * n_values)",
         "sum(double(n_values) * n_values * n_values)",
+        "sum(n_values * octet_length(category))",
     )
-    found = {row[0]: row[1:] for row in counts.groupBy("column_no").agg(*map(F.expr, measures)).collect()}
-    return {name: CategoryStats(*found.get(column_no, ())) for column_no, name in enumerate(columns)}
+    needed = counts.where("NOT is_single") if profiles else counts
+    found = {row[0]: row[1:] for row in needed.groupBy("column_no").agg(*map(F.expr, measures)).collect()}
+    by_column = {}
+    for column_no, name in enumerate(columns):
+        *sums, n_text_bytes = found.get(column_no, [0])
+        stats = CategoryStats(*sums)
+        if profiles:
+            stats = stats.with_singles(profiles[name].n_rows - stats.n_rows, profiles[name].n_text_bytes - n_text_bytes)
+        by_column[name] = stats
+    return by_column
 
 
 def approx_cardinality(table: DataFrame, label_limit: float = DEFAULTS.label_limit, margin: float = 0.03) -> DataFrame:
@@ -120,11 +145,15 @@ class CodedColumn:
 
 @dataclass(frozen=True)
 class Codebook:
-    """The codes of some text columns. ``entries`` has one row per column_no and category, with its code."""
+    """The codes of some text columns. ``entries`` has one row per column_no and category, with its code.
+
+    ``repeated`` has the frequency entries without the values that occur once. It serves the fitted rows only.
+    """
 
     columns: Mapping[str, CodedColumn]
     entries: DataFrame | None
     loaded_from: str | None = None
+    repeated: DataFrame | None = None
 
     def attach(
         self, rows: DataFrame, slots: Mapping[str, str], fitted_rows: bool = False
@@ -137,14 +166,14 @@ class Codebook:
         found, lookups = self._inlined(slots), []
         for name in slots.keys() - found.keys():
             column = self.columns[name]
-            entries, n_bytes = self.entries.where(f"column_no = {column.column_no}"), column.stats.n_bytes
+            entries, n_bytes = self.entries, column.stats.n_bytes
             found[name] = f"_code{column.column_no}"
-            if fitted_rows and column.encoder == FREQUENCY:
+            if fitted_rows and column.encoder == FREQUENCY and self.repeated is not None:
                 # Most values of such a column occur once. They share one code, and need not be joined.
                 once = double(1 / max(column.stats.n_values, 1))
-                entries, n_bytes = entries.where(f"code > {once}"), column.stats.n_repeated_bytes
+                entries, n_bytes = self.repeated, column.stats.n_repeated_bytes
                 found[name] = f"coalesce({found[name]}, {once})"
-            lookups.append((n_bytes, column.column_no, slots[name], entries))
+            lookups.append((n_bytes, column.column_no, slots[name], entries.where(f"column_no = {column.column_no}")))
 
         joined, total_bytes = rows, 0
         for n_bytes, column_no, source, entries in sorted(lookups):
@@ -179,7 +208,8 @@ class Codebook:
         columns = {name: column for name, column in self.columns.items() if name in names}
         if not columns:
             return NO_CODES
-        return Codebook(columns, self.entries.where(F.col("column_no").isin([c.column_no for c in columns.values()])))
+        entries = self.entries.where(F.col("column_no").isin([c.column_no for c in columns.values()]))
+        return Codebook(columns, entries, repeated=self.repeated)
 
     def save(self, path: str) -> dict:
         """Write the entries to ``path``, and return the description that ``load`` needs."""
@@ -209,11 +239,17 @@ class CategoryCounts:
     counts: DataFrame | None
 
     @classmethod
-    def of(cls, table: DataFrame, columns: Sequence[str]) -> CategoryCounts:
+    def of(
+        cls, table: DataFrame, columns: Sequence[str], profiles: Mapping[str, ColumnProfile] | None = None
+    ) -> CategoryCounts:
         if not columns:
             return cls({}, None)
-        counts = storage.materialize(count_categories(table, columns))
-        return cls(category_stats(counts, columns), counts)
+        # A near-unique column has a count for almost every row, which few later steps need. Folders let the
+        # other steps skip them, but would scatter the counts of a wide table over too many small files.
+        folders = ["column_no", "is_single"] if 2 * len(columns) < storage.MAX_OPEN_FOLDERS else []
+        marked = count_categories(table, columns).withColumn("is_single", F.expr("n_rows = 1 AND n_values = 1"))
+        counts = storage.materialize(marked, folders)
+        return cls(category_stats(counts, columns, profiles), counts)
 
     def codebook(self, encoders: Mapping[str, str]) -> Codebook:
         """Labels are ranks in code point order, from 0. Frequencies are shares of the non-null values."""
@@ -233,12 +269,13 @@ class CategoryCounts:
             return counts.selectExpr("column_no", "category", "n_rows", f"double({code}) AS code")
 
         totals = array_of((str(max(stats.n_values, 1)) for stats in self.stats.values()), "bigint")
-        entries = coded(counts_for(FREQUENCY), f"n_values / {totals}[column_no]")
+        share = f"n_values / {totals}[column_no]"
+        entries = coded(counts_for(FREQUENCY), share)
         if labelled := [name for name in columns if encoders[name] == LABEL]:
             n_labels = sum(self.stats[name].n_distinct + 1 for name in labelled)
             ranked = totals_before(counts_for(LABEL), ["category"], {"rank": "1"}, by=["column_no"], n_rows=n_labels)
             entries = entries.union(storage.materialize(coded(ranked, "rank")))
-        return Codebook(columns, entries)
+        return Codebook(columns, entries, repeated=coded(counts_for(FREQUENCY).where("NOT is_single"), share))
 
 
 def _encode(table: DataFrame, columns: Sequence[str], encoder: str, code_type: str) -> DataFrame:

@@ -30,6 +30,7 @@ class ColumnProfile:
     n_missing: int
     n_infinite: int
     is_flag: bool
+    n_text_bytes: int
 
     @property
     def missing_ratio(self) -> float | None:
@@ -51,11 +52,12 @@ def profile_columns(table: DataFrame) -> list[ColumnProfile]:
         is_flag = str(isinstance(field.dataType, T.BooleanType))
         if isinstance(field.dataType, T.NumericType):
             is_flag = f"coalesce(sum(abs({value} * ({value} - 1))), 0) = 0"
-        measures.append(f"struct(count({value}), count({finite}), {is_flag})")
+        text_bytes = f"coalesce(sum(octet_length({column})), 0)" if isinstance(field.dataType, T.StringType) else "0"
+        measures.append(f"struct(count({value}), count({finite}), {is_flag}, {text_bytes})")
     n_rows, *counts = rows.selectExpr("count(*)", *measures).collect()[0]
     return [
-        ColumnProfile(field.name, field.dataType, n_rows, n_rows - n_values, n_values - n_finite, is_flag)
-        for field, (n_values, n_finite, is_flag) in zip(table.schema, counts)
+        ColumnProfile(field.name, field.dataType, n_rows, n_rows - n_values, n_values - n_finite, is_flag, n_text_bytes)
+        for field, (n_values, n_finite, is_flag, n_text_bytes) in zip(table.schema, counts)
     ]
 
 

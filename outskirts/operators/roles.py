@@ -57,10 +57,11 @@ def assign_roles(
 
     texts = [name for name, role in roles.items() if role == _TEXT]
     layouts = detect_date_layouts(table, texts, key, n_rows, settings) if key else {}
-    categories = CategoryCounts.of(table, [name for name in texts if name not in layouts])
+    by_name = {profile.name: profile for profile in profiles}
+    categories = CategoryCounts.of(table, [name for name in texts if name not in layouts], by_name)
     for name in texts:
         roles[name] = DATE if name in layouts else categories.stats[name].encoder(settings.label_limit)
-    return ColumnRoles(n_rows, roles, {profile.name: profile for profile in profiles}, layouts, categories)
+    return ColumnRoles(n_rows, roles, by_name, layouts, categories)
 
 
 def drop_sparse(table: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, list[ColumnProfile]]:

@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -14,11 +14,16 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from outskirts.functions.columns import by_position
+from outskirts.functions.columns import by_position, pick
+from outskirts.session import session_config
 
+# A task writes to fewer folders than this as its rows come. For more, it has to sort them first.
+MAX_OPEN_FOLDERS = 32
 _TABLE_MANIFEST = "_table.json"
 # Small dictionaries halve a table of codes and calendar parts; large ones only slow the writer down.
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 * 2**10}
+# The files that a task has open together share the buffers that a single file would get.
+_FOLDER_OPTIONS = {"parquet.block.size": 2**27 // MAX_OPEN_FOLDERS, "parquet.page.size": 2**20 // MAX_OPEN_FOLDERS}
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scoped_tables: ContextVar[list[DataFrame] | None] = ContextVar("scoped_tables", default=None)
 
@@ -144,20 +149,29 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a table in the shared folder, and return that table.
 
     Unlike a cache it outlives executors, and later passes read only the columns they need. It is removed
     by ``discard``, or when the enclosing ``scratch_scope`` ends, or else with the application.
+
+    Each value of the ``partition_by`` columns gets a folder, so that a filter on them skips all other rows.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     stored = by_position(rows)[0] if _names_clash(rows) else rows
-    stored.write.options(**_PARQUET_OPTIONS).parquet(path)
+    writer = stored.write.options(**_PARQUET_OPTIONS)
+    if partition_by:
+        with session_config(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FOLDERS)}):
+            writer.options(**_FOLDER_OPTIONS).partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
     fs, location = _locate(spark, path)
     fs.deleteOnExit(location)
 
-    table = spark.read.schema(stored.schema).parquet(path).toDF(*rows.columns)
+    table = spark.read.schema(stored.schema).parquet(path)
+    # Spark puts the columns that name folders last.
+    table = (pick(table, stored.columns) if partition_by else table).toDF(*rows.columns)
     _materialized[table] = path
     if (scope := _scoped_tables.get()) is not None:
         scope.append(table)

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from contextlib import redirect_stdout
 
 import pandas as pd
@@ -64,6 +65,21 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark, action) -> list[int]:
+    """Run an action, and list how many rows each of its stages read from a source, for those that read any."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = sorted({stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)})
+    return [n_rows for stage in stages if (n_rows := inner.statusStore().lastStageAttempt(stage).inputRecords())]
+
+
 def shuffled_rows(table: DataFrame) -> int:
     """Run a plan, and count the rows that all its shuffles wrote."""
     table.collect()

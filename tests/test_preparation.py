@@ -4,16 +4,28 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from outskirts import storage
 from outskirts.errors import InputError
-from outskirts.operators.categories import approx_cardinality, frequency_encode, impute_mode, label_encode
+from outskirts.operators.categories import (
+    FREQUENCY,
+    LABEL,
+    CategoryCounts,
+    approx_cardinality,
+    category_stats,
+    count_categories,
+    frequency_encode,
+    impute_mode,
+    label_encode,
+)
 from outskirts.operators.moments import Moments
 from outskirts.operators.preparation import Preparation, prepare_features
+from outskirts.operators.profile import profile_columns
 from outskirts.operators.roles import assign_roles, drop_sparse, encode_booleans
 from outskirts.operators.selection import judge_features
 from outskirts.settings import Settings
 from outskirts.sources.tables import union_by_name
 from tests import brute_force
-from tests.compare import assert_same_rows, column_of, in_order, rows_of, table_of, to_pandas
+from tests.compare import assert_same_rows, column_of, in_order, rows_of, rows_read, table_of, to_pandas
 
 NAN = float("nan")
 MESSY_SCHEMA = """id bigint, amount double, refund double, urgent boolean, ordered string, status string,
@@ -73,6 +85,39 @@ def test_saving_a_preparation_over_itself_keeps_its_codes(spark, tmp_path):
     assert in_order(prepared.rows, "features") == [[0], [1], [0], [1]]
 
 
+def test_single_values_are_read_only_to_save_their_codes(spark, tmp_path):
+    columns = ["string(id) AS receipt", "if(id % 4 = 0, 'house', string(id)) AS account", "string(id % 3) AS status"]
+    table = storage.materialize(spark.range(0, 2000, 1, 4).selectExpr(*columns))
+
+    def fit_and_save():
+        codebook = assign_roles(table).categories.codebook({"account": FREQUENCY, "status": LABEL})
+        codebook.attach(table, {name: name for name in codebook.columns}, fitted_rows=True)[0].collect()
+        codebook.save(str(tmp_path))
+
+    # The table is profiled, counted and encoded, 1,500 single accounts are saved, and four values repeat.
+    assert 0 < sum(rows_read(spark, fit_and_save)) - 3 * 2000 - 1500 < 20
+
+
+@pytest.mark.parametrize("width", [1, storage.MAX_OPEN_FOLDERS])
+@pytest.mark.parametrize(
+    "values",
+    [[], [None], [None, None], [None, "nan"], ["nan"], ["a", "b"], ["a", "a", "", "😀", "ｚ", "ｚ", "ｚ", None]],
+)
+def test_single_values_are_summed_up_without_being_read(spark, values, width):
+    table = column_of(spark, "string", values).selectExpr(*(f"x AS x{k}" for k in range(width)))
+    counts = CategoryCounts.of(table, table.columns, {profile.name: profile for profile in profile_columns(table)})
+    assert counts.stats == category_stats(count_categories(table, table.columns), table.columns)
+
+
+def test_a_table_in_folders_keeps_its_rows_and_leaves_the_session_as_it_was(spark):
+    table = table_of(spark, "a int, b boolean, c string", [(1, True, "x"), (1, True, "x"), (None, None, "")])
+    config = spark.conf.getAll
+    stored = storage.materialize(table, partition_by=["a", "b"])
+    assert (stored.dtypes, spark.conf.getAll) == (table.dtypes, config)
+    assert_same_rows(stored, table)
+    assert rows_read(spark, stored.where("a IS NULL").collect) == [1]
+
+
 def test_a_preparation_without_all_medians_refuses_other_rows(spark):
     table = column_of(spark, "int", [1, 5, 9])
     with pytest.raises(ValueError, match="reusable"):
