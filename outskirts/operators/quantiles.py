@@ -114,8 +114,11 @@ def _start_from_sample(rows: DataFrame, searches: Sequence[_Search], n_rows: int
     rate = _sampling_rate(n_rows, n_rows, len(searches))
     if rate < 1:
         sample = rows.sample(rate, 0).selectExpr(*(f"{number(s.value)} AS x{k}" for k, s in enumerate(searches)))
-        for search, values in zip(searches, sample.toArrow().columns):
-            search.close_in(np.sort(values.drop_null().to_numpy()), float(search.share), n_rows)
+        for search, column in zip(searches, sample.toArrow().columns):
+            values = np.sort(column.drop_null().to_numpy())
+            # Gaps lie in no interval. The added 1 allows for values too rare to be in the sample.
+            n_values = math.ceil(n_rows * (len(values) + 1) / (len(column) + 1))
+            search.close_in(values, float(search.share), n_values)
 
 
 def _histograms(rows: DataFrame, searches: list[_Search], rates: list[float], seed: int) -> Iterator[tuple]:

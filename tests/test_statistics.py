@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from outskirts.operators import partitioning, quantiles
 from outskirts.operators.moments import Moments, feature_moments
 from outskirts.operators.quantiles import MEDIAN, exact_quantiles, group_quantiles
-from tests.compare import assert_same_rows, column_of, plan_of, table_of, to_pandas
+from tests.compare import assert_same_rows, column_of, plan_of, rows_read, table_of, to_pandas
 
 SHARES = [Fraction(0), Fraction(1, 3), MEDIAN, Fraction(19, 20), Fraction(999, 1000), Fraction(1)]
 
@@ -37,6 +37,21 @@ def test_medians_of_few_or_no_values(spark):
     ) == [2.5, None, 3]
 
 
+def test_gaps_cost_no_further_pass(spark):
+    values = spark.range(0, 200_000, 1, 4).selectExpr(
+        "if(id % 2 = 0, double(id), NULL) AS half_null",
+        "if(id % 2 = 0, double(id DIV 8), double('nan')) AS half_nan_with_repeats",
+        "if(id < 4, double(id), NULL) AS rare",
+        "double(NULL) AS empty",
+    )
+
+    def search():
+        medians = exact_quantiles(values, [(name, MEDIAN) for name in values.columns], 200_000)
+        assert medians == [99_999, 12_499.5, 1.5, None]
+
+    assert rows_read(spark, search) == [200_000] * 2
+
+
 @pytest.mark.parametrize("low, high", [(10, 20), (900, 950), (0, 499), (500, 500)])
 def test_a_search_recovers_from_an_unlucky_sample(low, high):
     values, search = np.arange(1000.0), quantiles._Search("x", MEDIAN, 10, low, high)
