Test for dates without reading the whole table again

Symptom: feature_variance read the text columns of every payment just to test their first 100 values for a date layout.
Evidence: That stage read 1,000,000 rows to keep 900, and above a million rows a further scan came first, only to find a bound on the key.
Fix: For an integer key, take the bound from the profiling scan and filter on it, so files with only later keys are skipped. If too few values lie below it, the search goes on as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 665 -> 646 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.78 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2532 -> 2388 s, shuffle 16.83 -> 16.85 GB, spill 0.00 -> 0.00 GB, read 19.56 -> 11.52 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 675 -> 656 s, shuffle 1.60 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.77 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,6 +18,8 @@ from outskirts.operators.quantiles import MEDIAN, approx_quantile
 from outskirts.settings import DEFAULTS, Settings
 
 _COLUMNS_PER_TOP_K = 50
+# One key in this many is sampled, so about as many keys come before the least sampled one.
+_KEYS_PER_SAMPLE = 100 * DEFAULTS.date_sample
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class ColumnProfile:
     n_infinite: int
     is_flag: bool
     n_text_bytes: int
+    early_key: int | None = None
 
     @property
     def missing_ratio(self) -> float | None:
@@ -40,8 +43,11 @@ class ColumnProfile:
         return (self.missing_ratio or 0) > missing_limit
 
 
-def profile_columns(table: DataFrame) -> list[ColumnProfile]:
-    """Profile all columns in one scan. A flag is a boolean, or a number that is always 0 or 1."""
+def profile_columns(table: DataFrame, key: str | None = None) -> list[ColumnProfile]:
+    """Profile all columns in one scan. A flag is a boolean, or a number that is always 0 or 1.
+
+    The profile of ``key``, an integer column, also gets an ``early_key``: the least of a thin sample of its values.
+    """
     rows, slots = by_position(table)
     measures = []
     for field in table.schema:
@@ -53,28 +59,38 @@ def profile_columns(table: DataFrame) -> list[ColumnProfile]:
         if isinstance(field.dataType, T.NumericType):
             is_flag = f"coalesce(sum(abs({value} * ({value} - 1))), 0) = 0"
         text_bytes = f"coalesce(sum(octet_length({column})), 0)" if isinstance(field.dataType, T.StringType) else "0"
-        measures.append(f"struct(count({value}), count({finite}), {is_flag}, {text_bytes})")
+        figures = [f"count({value})", f"count({finite})", is_flag, text_bytes]
+        if field.name == key:
+            figures.append(f"min({column}) FILTER (WHERE xxhash64({column}) % {_KEYS_PER_SAMPLE} = 0)")
+        measures.append(f"struct({', '.join(figures)})")
     n_rows, *counts = rows.selectExpr("count(*)", *measures).collect()[0]
     return [
-        ColumnProfile(field.name, field.dataType, n_rows, n_rows - n_values, n_values - n_finite, is_flag, n_text_bytes)
-        for field, (n_values, n_finite, is_flag, n_text_bytes) in zip(table.schema, counts)
+        ColumnProfile(field.name, field.dataType, n_rows, n_rows - n_values, n_values - n_finite, *others)
+        for field, (n_values, n_finite, *others) in zip(table.schema, counts)
     ]
 
 
 def detect_date_layouts(
-    table: DataFrame, columns: Sequence[str], key: str | None, n_rows: int, settings: Settings = DEFAULTS
+    table: DataFrame,
+    columns: Sequence[str],
+    key: str | None,
+    n_rows: int,
+    settings: Settings = DEFAULTS,
+    early_key: int | None = None,
 ) -> dict[str, str]:
     """The date layout of each text column whose first non-null values, in ``key`` order, share one.
 
     Dates in free form are told from all values instead, and are the only ones that are found without a key.
+    The rows up to ``early_key`` are tried first, and usually spare reading the others.
     """
     if settings.free_form_dates and columns:
         return detect_free_form_dates(pick(table, columns))
     if key is None:
         return {}
     fitting = " + ".join(f"if({fits_layout('v', layout)}, {1 << k}, 0)" for k, layout in enumerate(LAYOUTS))
+    samples = _leading_values(table, columns, key, n_rows, settings.date_sample, fitting, early_key)
     found = {}
-    for column, sample in _leading_values(table, columns, key, n_rows, settings.date_sample, fitting).items():
+    for column, sample in samples.items():
         n_fitting = {layout: sum(bits >> k & 1 for bits in sample) for k, layout in enumerate(LAYOUTS)}
         if sample and max(n_fitting.values()) / len(sample) >= settings.date_share:
             found[column] = max(n_fitting, key=n_fitting.get)
@@ -82,7 +98,7 @@ def detect_date_layouts(
 
 
 def _leading_values(
-    table: DataFrame, columns: Sequence[str], key: str, n_rows: int, n_values: int, measure: str
+    table: DataFrame, columns: Sequence[str], key: str, n_rows: int, n_values: int, measure: str, early_key: int | None
 ) -> dict[str, list]:
     """``measure``, SQL over ``v``, of the first ``n_values`` non-null values of each column.
 
@@ -90,6 +106,7 @@ def _leading_values(
     long enough to complete at least one of them each time.
     """
     rows, slots = by_position(table)
+    is_large = n_rows > partitioning.TASK_ROWS
     samples: dict[str, list] = {}
     for attempt in count():
         pending = [column for column in columns if column not in samples][:_COLUMNS_PER_TOP_K]
@@ -99,11 +116,13 @@ def _leading_values(
         pending_slots = ", ".join(slots[column] for column in pending)
         head = rows.where(f"coalesce({pending_slots}) IS NOT NULL")
         # In a large table, the least key of a thin sample keeps most tasks from sending any rows.
-        bound = None
-        if n_rows > partitioning.TASK_ROWS:
+        bound = early_key
+        if bound is None and is_large:
             bound = head.sample(0.01 / n_head, attempt).agg(F.min(slots[key])).collect()[0][0]
         if bound is not None:
-            head = head.where(F.col(slots[key]) <= literal(bound))
+            is_early = F.col(slots[key]) <= literal(bound)
+            # Null keys come first, except in a large table, where they are passed over.
+            head = head.where(is_early if is_large else is_early | F.isnull(slots[key]))
         measured = f"transform(array({pending_slots}), v -> if(v IS NULL, NULL, {measure}))"
         first_rows = [row[0] for row in head.orderBy(slots[key]).limit(n_head).selectExpr(measured).collect()]
         is_everything = bound is None and len(first_rows) < n_head
@@ -111,6 +130,8 @@ def _leading_values(
             values = [row[position] for row in first_rows if row[position] is not None]
             if is_everything or len(values) >= n_values:
                 samples[column] = values[:n_values]
+            else:
+                early_key = None
 
 
 def count_unparsed_dates(table: DataFrame, layouts: dict[str, str]) -> dict[str, int]:

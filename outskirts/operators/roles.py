@@ -51,17 +51,20 @@ def assign_roles(
     """
     if columns is None:
         columns = [name for name in table.columns if name != key]
-    profiles = profile_columns(pick(table, columns))
-    n_rows = profiles[0].n_rows if profiles else table.count()
-    roles = {profile.name: _role_by_type(profile, settings) for profile in profiles}
+    # An integer key is profiled too, which tells the date test where the first rows are.
+    integer_key = key if dict(table.dtypes).get(key) in ("int", "bigint") else None
+    profiled = [*columns, key] if integer_key and key not in columns else columns
+    profiles = {profile.name: profile for profile in profile_columns(pick(table, profiled), integer_key)}
+    n_rows = profiles[profiled[0]].n_rows if profiles else table.count()
+    roles = {name: _role_by_type(profiles[name], settings) for name in columns}
 
     texts = [name for name, role in roles.items() if role == _TEXT]
-    layouts = detect_date_layouts(table, texts, key, n_rows, settings) if key else {}
-    by_name = {profile.name: profile for profile in profiles}
-    categories = CategoryCounts.of(table, [name for name in texts if name not in layouts], by_name)
+    early_key = profiles[key].early_key if integer_key else None
+    layouts = detect_date_layouts(table, texts, key, n_rows, settings, early_key) if key else {}
+    categories = CategoryCounts.of(table, [name for name in texts if name not in layouts], profiles)
     for name in texts:
         roles[name] = DATE if name in layouts else categories.stats[name].encoder(settings.label_limit)
-    return ColumnRoles(n_rows, roles, by_name, layouts, categories)
+    return ColumnRoles(n_rows, roles, profiles, layouts, categories)
 
 
 def drop_sparse(table: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, list[ColumnProfile]]:

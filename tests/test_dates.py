@@ -2,13 +2,15 @@ from datetime import date, datetime
 
 import pytest
 
+from outskirts import storage
 from outskirts.functions.dates import LAYOUTS, parse_date
 from outskirts.functions.free_form_dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST
 from outskirts.operators.dates import detect_free_form_dates, expand_dates
 from outskirts.operators.profile import detect_date_layouts
+from outskirts.operators.roles import assign_roles
 from outskirts.settings import Settings
 from tests import brute_force
-from tests.compare import assert_same_rows, column_of, in_order, table_of
+from tests.compare import assert_same_rows, column_of, in_order, rows_read, table_of
 
 # The broken dates here are made up for the tests.
 TEXTS = [
@@ -120,6 +122,38 @@ def test_leading_values_are_found_in_a_large_shuffled_table(spark, as_if_huge):
     assert detect_date_layouts(table, ["a", "b"], "id", 400_000) == {"a": "Y-M-D"}
 
 
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+def test_dates_are_found_without_another_full_scan(spark, any_size, key_type):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr(f"{key_type}(id) AS id", "'2024-01-05' AS x")
+    table = storage.materialize(rows)
+
+    def classify():
+        assigned = assign_roles(table, key="id")
+        assert (assigned.roles, assigned.layouts) == ({"x": "date"}, {"x": "Y-M-D"})
+
+    profiled, tested = rows_read(spark, classify)
+    assert profiled == 200_000 and tested <= 50_000
+
+
+@pytest.mark.parametrize("early_key", [None, -1, 20, 300])
+def test_an_early_key_changes_no_layout(spark, any_size, early_key):
+    table = spark.range(0, 2000, 1, 3).selectExpr(
+        "id DIV 2 AS repeated_id",
+        "if(id < 100, '2024-01-05', 'junk') AS just_enough",
+        "if(id < 98, '2024-01-05', 'junk') AS too_few",
+        "if(id < 900, NULL, '2024/1/5') AS late",
+        "string(NULL) AS empty",
+    )
+    layouts = detect_date_layouts(table, table.columns[1:], "repeated_id", 2000, early_key=early_key)
+    assert layouts == {"just_enough": "Y-M-D", "late": "Y/M/D"}
+
+
+@pytest.mark.parametrize("n_rows, layouts", [(100_000, {}), (1_100_000, {"x": "Y-M-D"})])
+def test_null_keys_come_first_except_in_a_large_table(spark, n_rows, layouts):
+    table = spark.range(n_rows).selectExpr("nullif(id, 90000) AS key", "if(id = 90000, 'junk', '2024-01-05') AS x")
+    assert assign_roles(table, key="key").layouts == layouts
+
+
 def test_mixed_layouts_are_dates_only_in_free_form(spark):
     table = column_of(spark, "string", ["2024-01-05", "2024/1/5", "25.01.2024"])
     assert detect_date_layouts(table, ["x"], "id", 3) == {}
